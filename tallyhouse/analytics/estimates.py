@@ -6,9 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conversion import type_range
+from tallyhouse.functions.money import PRICE
 from tallyhouse.functions.sketches import distinct_sketch, frequent_values
 from tallyhouse.functions.temporal import sale_month
 
+_VAST_REVENUE = 10**13
+_VAST_QUANTITY = int(_VAST_REVENUE / type_range(PRICE)[1])
+
 
 def active_products(silver: DataFrame, periods: Sequence[int] = (1, 7, 90)) -> DataFrame:
     """About how many different products each region sold in the days up to each of its selling dates.
@@ -30,9 +35,22 @@ def active_products(silver: DataFrame, periods: Sequence[int] = (1, 7, 90)) -> D
 def revenue_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 5_000) -> DataFrame:
     """Percentiles of the revenue per sale in each region and month, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("revenue", [percent / 100 for percent in percents], accuracy)
-    return silver.groupBy("region", sale_month()).agg(
-        F.count("*").alias("sale_count"),
-        *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+    groups = silver.groupBy("region", sale_month()).agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
+
+    # The sketch holds doubles, so an estimate of over 15 digits is traded for the nearest real revenue.
+    # Only a vast quantity gives such a revenue, which lets file statistics skip nearly all of this scan.
+    vast = silver.where((F.col("quantity") > _VAST_QUANTITY) & (F.col("revenue") >= _VAST_REVENUE))
+
+    def real_revenue(index: int) -> Column:
+        estimate = F.col("estimates")[index]
+        nearest = F.min_by("revenue", F.abs(F.col("revenue") - estimate))
+        return F.when(estimate >= _VAST_REVENUE, nearest).otherwise(estimate).alias(f"p{percents[index]}")
+
+    return (
+        groups.join(vast.select("region", sale_month(), "revenue"), ["region", "sale_month"], "left")
+        .groupBy(*groups.columns)
+        .agg(*map(real_revenue, range(len(percents))))
+        .drop("estimates")
     )
 
 

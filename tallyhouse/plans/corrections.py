@@ -1,17 +1,20 @@
 """Bringing stored tables up to date after corrections, without a full refresh."""
 
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts.sales import DAILY_SUMMARY, SALE_COLUMNS, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, SALE_COLUMNS, SILVER, TOP_PRODUCTS
 from tallyhouse.operators.changes import ignored_changes, new_rows, overlay
 from tallyhouse.operators.gold import add_to_daily_summary, add_to_top_products, reversal
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.operators.versions import sale_history
 from tallyhouse.plans.journal import pending_changes
 from tallyhouse.plans.layers import in_stored_order
+from tallyhouse.storage.history import Run
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.updates import insert_unseen, upsert
 from tallyhouse.storage.warehouse import Warehouse
@@ -28,29 +31,25 @@ def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     The origin is ``updated`` if a change replaced a stored sale, ``inserted`` if changes brought the sale
     into the table, and otherwise ``unchanged``. Changes that lack a value go to ``ignored_changes``.
     """
-    bronze = warehouse.bronze
+    bronze = warehouse.layer(BRONZE, origin="string")
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
     if pending := pending_changes(bronze, changes):
-        keys, base = pending.latest.select("sale_id"), bronze.snapshot()
-        replaced = materialize(
-            _with_origin(bronze.read(base)).select("sale_id", "sale_date", "origin").join(keys, "sale_id", "left_semi")
-        )
-        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-        rows = new_rows(pending.latest).join(replaced.drop("sale_date"), "sale_id", "left").withColumn("origin", origin)
-        upsert(bronze, rows, keys, pending.notes, base.periods_of(replaced))
-    return _with_origin(bronze.read())
-
-
-def _with_origin(bronze: DataFrame) -> DataFrame:
-    stored = F.col("origin") if "origin" in bronze.columns else F.lit(None)
-    return bronze.select(*SALE_COLUMNS, F.coalesce(stored, F.lit("unchanged")).alias("origin"))
+        with warehouse.history.recording(Run(), BRONZE):
+            keys, base = pending.latest.select("sale_id"), bronze.snapshot()
+            stored = bronze.read(base).select("sale_id", "sale_date", "origin").fillna({"origin": "updated"})
+            replaced = materialize(stored.join(keys, "sale_id", "left_semi"))
+            rows = new_rows(pending.latest).join(replaced.drop("sale_date"), "sale_id", "left")
+            upsert(bronze, rows.fillna({"origin": "inserted"}), keys, pending.notes, base.periods_of(replaced))
+    return bronze.read().select(*SALE_COLUMNS, "origin").fillna({"origin": "unchanged"})
 
 
 def merge_into_silver(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply changes to stored silver. A correction can bring a rejected sale in or take a good one out."""
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
     if pending := pending_changes(warehouse.silver, changes):
-        upsert(warehouse.silver, to_silver(new_rows(pending.latest)), pending.latest.select("sale_id"), pending.notes)
+        with warehouse.history.recording(Run(), SILVER):
+            rows = to_silver(new_rows(pending.latest))
+            upsert(warehouse.silver, rows, pending.latest.select("sale_id"), pending.notes)
 
 
 def backfill_silver(warehouse: Warehouse, corrected: DataFrame, first: date, last: date) -> DataFrame:
@@ -62,23 +61,23 @@ def backfill_silver(warehouse: Warehouse, corrected: DataFrame, first: date, las
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     silver, in_range = warehouse.silver, F.col("sale_date").between(first, last)
-    rebuilt = materialize(to_silver(corrected).where(in_range))
-    base = silver.snapshot()
-
-    moved = silver.read(base).where(~in_range).join(rebuilt, "sale_id", "left_semi").select("sale_date")
-    days = warehouse.spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")))
-    affected = base.periods_of(moved.union(days))
-    kept = silver.read(base.only(affected)).where(~in_range).join(rebuilt, "sale_id", "left_anti")
-    published = silver.extend(base.without(affected), silver.stage(kept.unionByName(rebuilt), base))
-    return silver.read(published).withColumn("backfilled", in_range)
+    with warehouse.history.recording(Run(), SILVER):
+        rebuilt, base = materialize(to_silver(corrected).where(in_range)), silver.snapshot()
+        moved = silver.read(base).where(~in_range).join(rebuilt, "sale_id", "left_semi").select("sale_date")
+        days = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.sequence(F.lit(first), F.lit(last))))
+        affected = base.periods_of(moved.union(days))
+        kept = silver.read(base.only(affected)).where(~in_range).join(rebuilt, "sale_id", "left_anti")
+        silver.extend(base.without(affected), silver.stage(kept.unionByName(rebuilt), base))
+    return silver.read().withColumn("backfilled", in_range)
 
 
-def add_to_gold(warehouse: Warehouse, layer: str, sales: DataFrame, notes: dict) -> None:
+def add_to_gold(warehouse: Warehouse, layer: str, sales: DataFrame, notes: Mapping[str, Any]) -> None:
     """Fold silver sales and reversals into a stored gold table, publishing ``notes`` in the same step."""
     table = warehouse.layer(layer)
-    base = table.snapshot()
-    rows = in_stored_order(layer, _ADD_TO_GOLD[layer](table.read(base), sales))
-    table.extend(base.only(()), table.stage(rows, base), notes)
+    with warehouse.history.recording(Run(), layer):
+        base = table.snapshot()
+        rows = in_stored_order(layer, _ADD_TO_GOLD[layer](table.read(base), sales))
+        table.extend(base.only(()), table.stage(rows, base), notes)
 
 
 def update_gold(warehouse: Warehouse, layer: str, sales: DataFrame, changes: DataFrame) -> None:

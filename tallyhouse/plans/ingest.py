@@ -37,7 +37,7 @@ def load_deliveries(
     refusals = warehouse.table(REFUSED_DELIVERIES)
     refused = refusals.read(refusals.replace(intake.refused_deliveries(raw, manifest)))
     accepted = intake.typed_sales(raw.join(refused, "delivery_id", "left_anti"))
-    bronze = overwrite_layer(warehouse, BRONZE, intake.latest_versions(accepted), run)
+    bronze = overwrite_layer(warehouse, BRONZE, intake.latest_versions(accepted), run).read()
     resent = bronze.where(F.col("replaced_rows") > 0).select("sale_id", *intake.LINEAGE, "replaced_rows")
     warehouse.table(REPLACED_SALES).replace(resent)
     return bronze

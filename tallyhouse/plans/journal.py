@@ -42,6 +42,7 @@ def pending_changes(table: Table, changes: DataFrame) -> PendingChanges | None:
     newer = latest_changes(changes).join(marks, "sale_id", "left").where(F.col("mark").isNull() | (place > F.col("mark")))
     staged = journal.stage(newer.drop("mark"), absorbed)
     if not staged.written["row_count"]:
+        journal.discard_staged()
         return None
 
     # An attempt that failed before its table was published may have left later versions; skip past them.

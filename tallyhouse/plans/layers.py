@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUMNS, SILVER, TOP_PRODUCTS
-from tallyhouse.functions.logic import any_null, as_rows
+from tallyhouse.functions.logic import any_null
 from tallyhouse.operators.gold import daily_summary, top_products
 from tallyhouse.operators.listings import recent_sample
 from tallyhouse.operators.profiles import bronze_measures, silver_measures
 from tallyhouse.operators.silver import rejected_rows, to_silver
 from tallyhouse.storage.history import Run
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 REJECTED_SALES = "rejected_sales"
@@ -53,16 +55,16 @@ def in_stored_order(layer: str, rows: DataFrame) -> DataFrame:
 
 def overwrite_layer(
     warehouse: Warehouse, layer: str, rows: DataFrame, run: Run | None = None, notes: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Replace the layer with ``rows``, add its metrics to the run history, and return it as stored."""
+) -> Table:
+    """Replace the layer with ``rows`` and add its metrics to the run history."""
     run, table = run or Run(), warehouse.layer(layer)
     with warehouse.history.recording(run, layer) as record:
         staged = table.stage(in_stored_order(layer, rows), measures=_RECIPES[layer].measures())
         record.update(staged.written)
         if layer == DAILY_SUMMARY:
             record["recent_sample"] = [row.asDict() for row in recent_sample(table.read(staged)).collect()]
-        published = table.publish(staged, {**asdict(run), **(notes or {})})
-    return table.read(published)
+        table.publish(staged, {**asdict(run), **(notes or {})})
+    return table
 
 
 def load_bronze(
@@ -79,13 +81,14 @@ def load_bronze(
         copies = bronze.read(staged).where(F.col("sale_id").isNotNull()).groupBy("sale_id").count()
         repeated_keys = copies.where(F.col("count") > 1).count()
         if staged.written["bad_rows"] or repeated_keys:
+            bronze.discard_staged()
             raise LoadRefused(staged.written["bad_rows"], repeated_keys)
         record.update(staged.written)
         bronze.publish(staged, {**asdict(run), **(notes or {})})
 
 
-def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> DataFrame:
-    """Rebuild silver or a gold table alone from its stored upstream, and return it as stored."""
+def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> Table:
+    """Rebuild silver or a gold table alone from its stored upstream."""
     if LAYERS[layer].upstream is None:
         raise ValueError(f"{layer} has no upstream layer; load it from a source")
     upstream = warehouse.layer(LAYERS[layer].upstream)
@@ -105,20 +108,20 @@ def keep_rejected_rows(warehouse: Warehouse) -> DataFrame:
 
 def ensure_layers(warehouse: Warehouse) -> DataFrame:
     """Create the missing layers as empty typed tables, and report on each layer before and after."""
-    findings = []
-    for layer in LAYERS:
+
+    def ensure(layer: str) -> DataFrame:
         table = warehouse.layer(layer)
         existed, before = table.exists(), table.read()
         if not existed:
             table.replace(before)
         after = table.read()
-        findings.append(
-            {
-                "layer": layer,
-                "existed": existed,
-                "rows_before": F.lit(before.count()).cast("bigint"),
-                "rows_after": F.lit(after.count()).cast("bigint"),
-                "column_names": ",".join(after.columns),
-            }
+        both = before.select(F.lit(False).alias("is_after")).union(after.select(F.lit(True)))
+        return both.agg(
+            F.lit(layer).alias("layer"),
+            F.lit(existed).alias("existed"),
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
+            F.lit(",".join(after.columns)).alias("column_names"),
         )
-    return warehouse.spark.range(1, numPartitions=1).select(as_rows(findings))
+
+    return reduce(DataFrame.unionByName, map(ensure, LAYERS))

@@ -44,7 +44,7 @@ DERIVE_REVENUE_SQL = f"SELECT *, {REVENUE} AS revenue FROM source_sales"
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver alone from bronze."""
-    return layers.rebuild_layer(warehouse_with_bronze(spark, data_dir), SILVER)
+    return layers.rebuild_layer(warehouse_with_bronze(spark, data_dir), SILVER).read()
 
 
 SILVER_SALES_SQL = silver_sql("source_sales")
@@ -79,7 +79,7 @@ PRODUCT_TOTALS_SQL = f"WITH {GOLD_VIEWS} SELECT product, total_revenue, total_un
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily summary alone from stored silver."""
-    return layers.rebuild_layer(warehouse_with_silver(spark, data_dir), DAILY_SUMMARY)
+    return layers.rebuild_layer(warehouse_with_silver(spark, data_dir), DAILY_SUMMARY).read()
 
 
 GOLD_DAILY_SUMMARY_SQL = f"WITH {GOLD_VIEWS} SELECT * FROM summary"
@@ -87,7 +87,7 @@ GOLD_DAILY_SUMMARY_SQL = f"WITH {GOLD_VIEWS} SELECT * FROM summary"
 
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the product ranking alone from stored silver."""
-    return layers.rebuild_layer(warehouse_with_silver(spark, data_dir), TOP_PRODUCTS)
+    return layers.rebuild_layer(warehouse_with_silver(spark, data_dir), TOP_PRODUCTS).read()
 
 
 GOLD_TOP_PRODUCTS_SQL = f"WITH {GOLD_VIEWS} SELECT * FROM ranking"

@@ -25,7 +25,7 @@ def stream_load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, upserted from delivered text rows as they land."""
     warehouse = Warehouse.temporary(spark, BY_MONTH)
     layers.load_bronze(warehouse, stream_input(spark, data_dir, "raw_sales")).awaitTermination()
-    return warehouse.bronze.read().select(*SALE_COLUMNS, "row_id")
+    return layers.delivered_bronze(warehouse).read().select(*SALE_COLUMNS, "row_id")
 
 
 STREAM_LOAD_BRONZE_SQL = f"""
@@ -78,7 +78,7 @@ def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's live sales in the hour that starts at every quarter hour."""
     warehouse = Warehouse.temporary(spark)
     monitors.track_region_revenue(warehouse, stream_input(spark, data_dir, "sale_feed")).awaitTermination()
-    return warehouse.table(monitors.REGION_REVENUE).read()
+    return monitors.monitor_table(warehouse, monitors.REGION_REVENUE).read()
 
 
 STREAM_REGION_REVENUE_SQL = f"""
@@ -94,7 +94,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's defects, redeliveries and late sales, hour by hour."""
     warehouse = Warehouse.temporary(spark)
     monitors.monitor_quality(warehouse, stream_input(spark, data_dir, "sale_feed")).awaitTermination()
-    return warehouse.table(monitors.FEED_QUALITY).read()
+    return monitors.monitor_table(warehouse, monitors.FEED_QUALITY).read()
 
 
 STREAM_QUALITY_MONITOR_SQL = """
@@ -112,7 +112,7 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in which a region's feed was silent for over an hour."""
     warehouse = Warehouse.temporary(spark)
     monitors.detect_gaps(warehouse, stream_input(spark, data_dir, "sale_feed")).awaitTermination()
-    return warehouse.table(monitors.FEED_GAPS).read()
+    return monitors.monitor_table(warehouse, monitors.FEED_GAPS).read()
 
 
 STREAM_FEED_GAPS_SQL = """
@@ -127,7 +127,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     monitors.record_usual_prices(warehouse, source_silver(spark, data_dir))
     monitors.alert_on_prices(warehouse, stream_input(spark, data_dir, "sale_feed")).awaitTermination()
-    return warehouse.table(monitors.PRICE_ALERTS).read()
+    return monitors.monitor_table(warehouse, monitors.PRICE_ALERTS).read()
 
 
 STREAM_PRICE_ALERTS_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.contracts.model import ContractError
 from tallyhouse.contracts.sales import SALE_TYPES
 from tallyhouse.storage import files
 from tallyhouse.storage.table import schema_text
@@ -36,7 +37,13 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, with the schema of the named input."""
+    """The Parquet data at ``path``, with the schema of the named input.
+
+    Raises :class:`ContractError` for an absent column, which Spark would quietly read as nulls.
+    """
+    present = {column.lower() for column in spark.read.parquet(path).columns}
+    if absent := [column for column in INPUTS[name] if column not in present]:
+        raise ContractError(f"{path} lacks the {name} column(s) {', '.join(absent)}")
     return spark.read.schema(schema_text(INPUTS[name])).parquet(path)
 
 

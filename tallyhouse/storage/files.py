@@ -32,12 +32,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -54,6 +54,6 @@ class RunHistory:
 
     def read(self) -> DataFrame:
         """The records of all runs so far."""
-        if not files.list_names(self.spark, self.path):
+        if not files.exists(self.spark, self.path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.json(self.path, HISTORY_SCHEMA, mode="FAILFAST")

@@ -15,16 +15,25 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.storage import files
 
-# A partitioning is a SQL expression that gives each row's period. Updates rewrite whole periods.
-BY_DAY = "sale_date"
-BY_MONTH = "trunc(sale_date, 'month')"
+
+def by_day_of(column: str) -> str:
+    """A partitioning: the SQL expression that gives each row's period. Updates rewrite whole periods."""
+    return f"cast({column} AS date)"
+
+
+def by_month_of(column: str) -> str:
+    """Like :func:`by_day_of`, with a period for each month."""
+    return f"trunc({by_day_of(column)}, 'month')"
+
+
+BY_DAY = by_day_of("sale_date")
+BY_MONTH = by_month_of("sale_date")
 
 _PERIOD = "period"
 _ONLY_PERIOD = "all"
@@ -81,8 +90,9 @@ def schema_text(types: Mapping[str, str]) -> str:
 class Table:
     """One table, written by one job at a time.
 
-    Columns in ``types`` are matched by name and cast on every write; any others are stored after them.
-    Without ``partitioning``, a full replacement keeps the layout that the table already has.
+    Columns in ``types`` are matched by name and cast on every write, and read as null from files that
+    predate them; any other columns are stored after them. Without ``partitioning``, a full replacement
+    keeps the layout that the table already has.
     """
 
     def __init__(
@@ -98,6 +108,7 @@ class Table:
         self._types = dict(types or {})
         self._partitioning = partitioning
         self._format = file_format
+        self._unpublished: list[files.OwnFolder] = []
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or the one asked for. A table never written is empty at version 0."""
@@ -105,7 +116,8 @@ class Table:
             version = self._latest_version()
         if version == 0:
             return Snapshot(self._types, self._partitioning)
-        return Snapshot(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
+        manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+        return Snapshot(**manifest | {"types": self._types | manifest["types"]})
 
     def exists(self) -> bool:
         """Whether any version has been published, even an empty one."""
@@ -145,13 +157,20 @@ class Table:
         observation = Observation()
         figures = {"row_count": F.count("*"), **(measures or {})}
         observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        folder = f"data/{uuid4().hex}"
-        observed.write.option("ignoreNullFields", False).save(
-            f"{self.path}/{folder}", self._format, partitionBy=_PERIOD if partitioning else None
-        )
+        target = files.OwnFolder(self.spark, f"{self.path}/data", "write")
+        self._unpublished.append(target)
+        writer = observed.write.format(self._format).option("ignoreNullFields", False).mode("append")
+        writer.save(target.path, partitionBy=_PERIOD if partitioning else None)
+
+        folder = target.path.removeprefix(f"{self.path}/")
         folders = self._period_folders(folder) if partitioning else {_ONLY_PERIOD: [folder]}
         return Snapshot(types, partitioning, folders, written=observation.get)
 
+    def discard_staged(self) -> None:
+        """Remove what this very object has staged since it last published."""
+        while self._unpublished:
+            self._unpublished.pop().remove()
+
     def publish(self, staged: Snapshot, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make the staged rows the whole content of the table."""
         return self._add_version(dataclasses.replace(staged, notes=notes or {}, version=self._latest_version()))
@@ -161,7 +180,10 @@ class Table:
 
         Raises ``FileExistsError`` if another job has published since ``base`` was read.
         """
-        content = base.plus(staged) if staged.written["row_count"] else base.plus(staged.only(()))
+        if not staged.written["row_count"]:
+            self.discard_staged()
+            staged = staged.only(())
+        content = base.plus(staged)
         crowded = {name for name, held in content.folders.items() if len(held) > _MAX_FOLDERS_PER_PERIOD}
         if crowded:
             content = content.without(crowded).plus(self.stage(self.read(content.only(crowded)), content))
@@ -184,14 +206,14 @@ class Table:
         """Folders that the latest version does not read, for a retention job to clear between runs."""
         used = set(self.paths())
         unused = []
-        for name in files.list_names(self.spark, f"{self.path}/data"):
+        for name in files.subfolders(self.spark, f"{self.path}/data"):
             parts = [folder for (folder,) in self._period_folders(f"data/{name}").values()] or [f"data/{name}"]
             unused += (path for part in parts if (path := f"{self.path}/{part}") not in used)
         return unused
 
     def _period_folders(self, folder: str) -> dict[str, list[str]]:
         prefix = f"{_PERIOD}="
-        names = (name for name in files.list_names(self.spark, f"{self.path}/{folder}") if name.startswith(prefix))
+        names = (name for name in files.subfolders(self.spark, f"{self.path}/{folder}") if name.startswith(prefix))
         return {unquote(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
 
     def _latest_version(self) -> int:
@@ -208,6 +230,7 @@ class Table:
     def _add_version(self, content: Snapshot) -> Snapshot:
         published = dataclasses.replace(content, version=content.version + 1)
         manifest = json.dumps(asdict(published), default=str)
+        self._unpublished.clear()
         files.create_text(self.spark, self._manifest_path(published.version), manifest)
         return published
 

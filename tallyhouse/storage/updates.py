@@ -49,6 +49,8 @@ def insert_unseen(table: Table, rows: DataFrame, key: str) -> None:
     staged = stage_unseen(table, base, rows, key)
     if staged.written["row_count"] or base.version == 0:
         table.extend(base, staged)
+    else:
+        table.discard_staged()
 
 
 def accumulate(

@@ -1,14 +1,19 @@
 """The warehouse: the four layers, their side tables and the run history under one root folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.contracts.sales import BRONZE, LAYERS, SILVER
+from tallyhouse.storage import files
 from tallyhouse.storage.history import RunHistory
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Table
 
+# These hold no further tables, except for a journal, whose table may point to an older version of it.
+_NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", "journal")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,14 +33,14 @@ class Warehouse:
         """A new, empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"), partitioning)
 
-    def layer(self, name: str) -> Table:
-        """One of the four layers, with the columns that the sales contract declares."""
+    def layer(self, name: str, **lineage: str) -> Table:
+        """One of the four layers, with its contract's columns and any typed ``lineage`` columns after them."""
         partitioning = self.partitioning if name in (BRONZE, SILVER) else None
-        return Table(self.spark, f"{self.root}/{name}", LAYERS[name].types, partitioning)
+        return Table(self.spark, f"{self.root}/{name}", LAYERS[name].types | lineage, partitioning)
 
-    def table(self, name: str, partitioning: str | None = None) -> Table:
-        """A side table, such as a quarantine or a report. It takes the columns of what is written."""
-        return Table(self.spark, f"{self.root}/{name}", partitioning=partitioning)
+    def table(self, name: str, types: Mapping[str, str] | None = None, partitioning: str | None = None) -> Table:
+        """A side table, such as a quarantine or a report. Without ``types`` it takes what is written."""
+        return Table(self.spark, f"{self.root}/{name}", types, partitioning)
 
     @property
     def bronze(self) -> Table:
@@ -51,3 +56,14 @@ class Warehouse:
     def history(self) -> RunHistory:
         """The record of every layer build."""
         return RunHistory(self.spark, f"{self.root}/run_history")
+
+    def unused_paths(self) -> list[str]:
+        """The folders of all tables that no latest version reads. Nothing here deletes them."""
+        unused, folders = [], [self.root.rstrip("/")]
+        while folders:
+            folder = folders.pop()
+            names = files.subfolders(self.spark, folder)
+            if "data" in names:
+                unused += Table(self.spark, folder).unused_paths()
+            folders += (f"{folder}/{name}" for name in names if name not in _NOT_SEARCHED)
+        return sorted(unused)

@@ -40,14 +40,14 @@ def invalid_sales(feed: DataFrame) -> DataFrame:
     return feed.where(~is_valid_sale()).withColumn("reasons", joined_labels(missing | broken, "; "))
 
 
-def count_once(batch: Batch, target: Table, add: Callable[[DataFrame], object], by_date: str = BY_DAY) -> None:
+def count_once(batch: Batch, target: Table, add: Callable[[DataFrame], object], partitioning: str = BY_DAY) -> None:
     """Call ``add`` with the batch's sales that this job has never seen, one copy of each.
 
     ``add`` must publish ``target`` with the batch's receipt. The sales are marked as seen only after
     that, so a batch that is repeated after a failure between the two steps finds the same sales again
     and just finishes the marking.
     """
-    seen = Table(target.spark, f"{target.path}/seen/{batch.job}", partitioning=by_date)
+    seen = Table(target.spark, f"{target.path}/seen/{batch.job}", partitioning=partitioning)
     base = seen.snapshot()
     arrivals = stage_unseen(seen, base, batch.rows, "sale_id")
     if not batch.is_in(target):

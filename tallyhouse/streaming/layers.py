@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.contracts.sales import DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.operators import intake
 from tallyhouse.plans.corrections import add_to_gold, merge_into_silver
+from tallyhouse.storage.history import Run
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Table, by_month_of
 from tallyhouse.storage.updates import insert_unseen, upsert
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.feed import count_once, invalid_sales, valid_sales
@@ -21,6 +22,11 @@ INVALID_SALES = "invalid_live_sales"
 _GOLD_INPUTS = {DAILY_SUMMARY: ("revenue",), TOP_PRODUCTS: ("product", "quantity", "revenue")}
 
 
+def delivered_bronze(warehouse: Warehouse) -> Table:
+    """Bronze with the row and delivery that each sale came from; both are null for a typed extract's."""
+    return warehouse.layer(BRONZE, **dict.fromkeys(intake.LINEAGE, "bigint"))
+
+
 def load_bronze(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert delivered text rows into bronze, where the readable row with the greatest id wins.
 
@@ -33,7 +39,9 @@ def load_bronze(warehouse: Warehouse, raw: DataFrame, interval: str | None = Non
         if not batch.is_in(quarantine):
             unusable = typed.where(~is_usable).select(*intake.LINEAGE, "delivered.*", "fault", "bad_column")
             quarantine.append(unusable, batch.receipt)
-        _upsert_later_rows(warehouse.bronze, intake.latest_versions(typed.where(is_usable)).drop("replaced_rows"))
+        with warehouse.history.recording(Run(), BRONZE):
+            arrivals = intake.latest_versions(typed.where(is_usable)).drop("replaced_rows")
+            _upsert_later_rows(delivered_bronze(warehouse), arrivals)
 
     return start_job(warehouse, "load_bronze", raw, write, interval)
 
@@ -43,13 +51,13 @@ def _upsert_later_rows(bronze: Table, arrivals: DataFrame) -> None:
     if not base.folders:
         bronze.append(arrivals)
         return
-    arrivals, stored = materialize(arrivals), bronze.read(base)
-    # Sales loaded from a typed extract have no row id, and any delivered row supersedes them.
-    stored_row_id = F.col("row_id") if "row_id" in stored.columns else F.lit(None).cast("bigint")
+    arrivals = materialize(arrivals)
+    stays = (F.col("stored_row_id") >= F.col("row_id")).eqNullSafe(True)
     matches = materialize(
-        stored.select("sale_id", "sale_date", stored_row_id.alias("stored_row_id"))
+        bronze.read(base)
+        .select("sale_id", "sale_date", F.col("row_id").alias("stored_row_id"))
         .join(arrivals.select("sale_id", "row_id"), "sale_id")
-        .select("sale_id", "sale_date", (F.col("stored_row_id") >= F.col("row_id")).eqNullSafe(True).alias("stays"))
+        .select("sale_id", "sale_date", stays.alias("stays"))
     )
     superseded = matches.where(~F.col("stays"))
     winners = arrivals.join(matches.where("stays"), "sale_id", "left_anti")
@@ -58,11 +66,12 @@ def _upsert_later_rows(bronze: Table, arrivals: DataFrame) -> None:
 
 def load_silver(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Add each valid live sale to silver once, and each invalid one to ``invalid_live_sales``."""
-    quarantine = warehouse.table(INVALID_SALES, "trunc(to_date(sent_at), 'month')")
+    quarantine = warehouse.table(INVALID_SALES, partitioning=by_month_of("sent_at"))
 
     def write(batch: Batch) -> None:
         insert_unseen(quarantine, invalid_sales(batch.rows), "sale_id")
-        insert_unseen(warehouse.silver, valid_sales(batch.rows).select(*LAYERS[SILVER].columns), "sale_id")
+        with warehouse.history.recording(Run(), SILVER):
+            insert_unseen(warehouse.silver, valid_sales(batch.rows).select(*LAYERS[SILVER].columns), "sale_id")
 
     return start_job(warehouse, "load_silver", feed, write, interval)
 

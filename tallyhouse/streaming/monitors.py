@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.contracts.sales import BRONZE, LAYERS, REGIONS
 from tallyhouse.functions.logic import any_null, first_label
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import PRICE, TOTAL, total
 from tallyhouse.functions.temporal import floor_time, minutes, seconds_between
 from tallyhouse.operators.profiles import silver_measures
 from tallyhouse.operators.silver import passes_quality
 from tallyhouse.operators.timeline import activity_slots, silences
+from tallyhouse.storage.table import Table, by_day_of, by_month_of
 from tallyhouse.storage.updates import accumulate, insert_unseen
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.feed import FEED_COLUMNS, count_once, valid_sales
@@ -26,10 +27,31 @@ _FRESHNESS_MINUTES = LAYERS[BRONZE].freshness_minutes
 _PERIOD_MINUTES = 60
 _STEP_MINUTES = 15
 
+_TIME = "timestamp_ntz"
+_DEFECTS = ("with_null", "non_positive", "bad_region", "empty_product", "late")
+_TYPES = {
+    REGION_REVENUE: {"region": "string", "period_start": _TIME, "period_end": _TIME}
+    | {"sale_count": "bigint", "units": "bigint", "revenue": TOTAL},
+    FEED_QUALITY: {"sent_hour": _TIME} | dict.fromkeys(("messages", "sale_count", *_DEFECTS), "bigint"),
+    FEED_GAPS: {"region": "string", "silent_from": _TIME, "silent_until": _TIME, "silent_seconds": "bigint"},
+    PRICE_ALERTS: {"sale_id": "bigint", "sold_at": _TIME, "product": "string"}
+    | {"unit_price": PRICE, "avg_unit_price": PRICE, "alert": "string"},
+}
+_PARTITIONINGS = {
+    REGION_REVENUE: by_month_of("period_start"),
+    FEED_QUALITY: by_month_of("sent_hour"),
+    PRICE_ALERTS: by_month_of("sold_at"),
+}
+
+
+def monitor_table(warehouse: Warehouse, name: str) -> Table:
+    """The table that one of the monitors keeps. It is empty until the first batch has arrived."""
+    return warehouse.table(name, _TYPES[name], _PARTITIONINGS.get(name))
+
 
 def track_region_revenue(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each region's sales, units and revenue for the hour that starts at every quarter hour."""
-    table = warehouse.table(REGION_REVENUE, "trunc(to_date(period_start), 'month')")
+    table = monitor_table(warehouse, REGION_REVENUE)
     key = ("region", "period_start", "period_end")
 
     def write(batch: Batch) -> None:
@@ -57,7 +79,7 @@ def _period_shares(sales: DataFrame) -> DataFrame:
 
 def monitor_quality(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep hourly counts of messages, of distinct sales, and of the sales with each kind of defect."""
-    table = warehouse.table(FEED_QUALITY, "trunc(to_date(sent_hour), 'month')")
+    table = monitor_table(warehouse, FEED_QUALITY)
     defects = {
         "with_null": any_null(FEED_COLUMNS),
         "non_positive": ~passes_quality(),
@@ -75,7 +97,7 @@ def monitor_quality(warehouse: Warehouse, feed: DataFrame, interval: str | None
             counts = messages.unionByName(findings, allowMissingColumns=True).fillna(0)
             accumulate(table, counts, ["sent_hour"], batch.receipt)
 
-        count_once(batch, table, add, by_date="to_date(sent_hour)")
+        count_once(batch, table, add, by_day_of("sent_hour"))
 
     flags = (defect.alias(name) for name, defect in defects.items())
     judged = feed.select("sale_id", floor_time(F.col("sent_at"), 60).alias("sent_hour"), *flags)
@@ -92,7 +114,7 @@ def detect_gaps(warehouse: Warehouse, feed: DataFrame, interval: str | None = No
     def write(batch: Batch) -> None:
         gaps = silences(batch.rows, "region", _FRESHNESS_MINUTES)
         seconds = seconds_between(F.col("silent_from"), F.col("silent_until"))
-        warehouse.table(FEED_GAPS).replace(gaps.withColumn("silent_seconds", seconds))
+        monitor_table(warehouse, FEED_GAPS).replace(gaps.withColumn("silent_seconds", seconds))
 
     slots = activity_slots(feed.where(F.col("region").isin(*REGIONS)), "region", "sent_at", _FRESHNESS_MINUTES)
     return start_job(warehouse, FEED_GAPS, slots, write, interval, output_mode="complete")
@@ -111,7 +133,7 @@ def alert_on_prices(warehouse: Warehouse, feed: DataFrame, interval: str | None
     restarts too, until :func:`record_usual_prices` replaces them.
     """
     usual_prices = warehouse.table(USUAL_PRICES)
-    alerts = warehouse.table(PRICE_ALERTS, "trunc(to_date(sold_at), 'month')")
+    alerts = monitor_table(warehouse, PRICE_ALERTS)
     if not usual_prices.exists():
         record_usual_prices(warehouse, warehouse.silver.read())
     price, usual = F.col("unit_price"), F.col("avg_unit_price")
