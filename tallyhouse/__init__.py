@@ -1,3 +1 @@
 """Tallyhouse: a bronze, silver and gold sales warehouse on PySpark."""
-
-__version__ = "0.1.0"

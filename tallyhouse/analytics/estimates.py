@@ -1,4 +1,4 @@
-"""Sketches and samples: answers from one pass, with a shuffle whose size is fixed per group."""
+"""Sketches and samples: answers from a shuffle whose size is fixed per group."""
 
 import math
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from tallyhouse.functions.conversion import type_range
 from tallyhouse.functions.money import PRICE
 from tallyhouse.functions.sketches import distinct_sketch, frequent_values
 from tallyhouse.functions.temporal import sale_month
+from tallyhouse.operators.keyed import lookup_join
 
 _VAST_REVENUE = 10**13
 _VAST_QUANTITY = int(_VAST_REVENUE / type_range(PRICE)[1])
@@ -71,13 +72,18 @@ def best_sellers(silver: DataFrame, share: float = 0.01) -> DataFrame:
 def audit_sample(silver: DataFrame, per_stratum: int = 20, seed: int = 42) -> DataFrame:
     """A uniform sample of each region and month, with the ``weight`` that scales it up to the whole.
 
-    The sales with the lowest hash of their id are drawn, so the sample does not depend on row order.
-    Each task passes on only its own best few of a stratum.
+    Each sale draws a lot between 0 and 1 from the hash of its id, and the lowest lots win, so the sample
+    does not depend on row order. Only the lots low enough to stand a chance are sorted. The limit lets
+    so many more through than needed that the odds of too few are below one in 10^40.
     """
-    strata = ["region", "sale_month"]
-    sales = silver.select("sale_id", "region", sale_month(), "revenue", F.xxhash64(F.lit(seed), "sale_id").alias("lot"))
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("lot", "sale_id"))
-    drawn = sales.withColumn("place", place).where(F.col("place") <= per_stratum)
+    strata, size = ["region", "sale_month"], F.col("stratum_rows")
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "sale_id"), 11) / 2**53
+    sales = silver.select("sale_id", "region", sale_month(), "revenue", lot.alias("lot"))
     sizes = sales.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return drawn.join(sizes, strata).select("sale_id", *strata, "revenue", "stratum_rows", weight.alias("weight"))
+    return (
+        lookup_join(sales, sizes, strata)
+        .where(F.col("lot") * size < 3 * per_stratum + 150)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*strata).orderBy("lot", "sale_id")))
+        .where(F.col("place") <= per_stratum)
+        .select("sale_id", *strata, "revenue", size, (size / F.least(size, F.lit(per_stratum))).alias("weight"))
+    )

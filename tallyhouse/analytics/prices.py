@@ -41,7 +41,9 @@ def price_outliers(silver: DataFrame, factor: int = 3, min_sales: int = 10) -> D
 def price_drift(silver: DataFrame, live: DataFrame) -> DataFrame:
     """For each region in both, the Kolmogorov-Smirnov ``distance`` between stored and live prices."""
     sides = {"silver_rows": silver, "live_rows": live}
-    stored, arriving = (rows.groupBy("region", "unit_price").agg(F.count("*").alias(name)) for name, rows in sides.items())
+    stored, arriving = (
+        rows.groupBy("region", "unit_price").agg(F.count("*").alias(name)) for name, rows in sides.items()
+    )
     by_region = Window.partitionBy("region")
 
     def share_up_to_price(name: str) -> Column:

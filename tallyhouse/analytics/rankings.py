@@ -1,5 +1,7 @@
 """Product rankings by region, by moving period and by share of revenue."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallyhouse.functions.logic import as_rows, first_label
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.temporal import sale_month
 from tallyhouse.operators.gold import product_totals, with_product_rank
+from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
@@ -15,11 +18,12 @@ def regional_top_products(silver: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` ranks of each region and month, with each product's rank in the month before."""
     groups = ["region", "sale_month"]
     ranked = with_product_rank(product_totals(silver.select("*", sale_month()), groups), groups)
-    leaders, key = ranked.where(F.col("rank") <= top), [*groups, "product"]
+    leaders, key = materialize(ranked.where(F.col("rank") <= top)), [*groups, "product"]
     a_month_on = ranked.select(
         "region", F.add_months("sale_month", 1).alias("sale_month"), "product", F.col("rank").alias("previous_rank")
     )
-    return leaders.join(a_month_on, key, "left")
+    # Picking the leaders' rows out first spares the long tail a further shuffle.
+    return leaders.join(a_month_on.join(leaders, key, "left_semi"), key, "left")
 
 
 def revenue_concentration(silver: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -48,35 +52,43 @@ def trailing_leaderboard(silver: DataFrame, days: int = 90, top: int = 10, block
     """For every date with sales, the ``top`` ranks over the ``days`` that end on it.
 
     Totalling every product for every date would multiply the data by ``days``. Instead, dates are taken
-    in blocks, and each product gets a ceiling per block: all its revenue that any date in the block can
-    see. Exact totals of the few highest ceilings show what it takes to be listed, and only the products
-    whose ceiling reaches that bar are totalled in the end. No other product can be, so this is exact.
+    in blocks, of which a period overlaps a few at most. Exact totals of each block's best sellers show
+    the least that it takes to be listed. A product can clear that bar only by earning its share of it
+    within one of those few blocks, so totalling just the products that did gives the exact answer.
     """
-    block_of_day = F.floor(F.col("day") / block_days).cast("int")
+    blocks_per_period = math.ceil((days - 1) / block_days) + 1
+    block = F.floor(F.col("day") / block_days).cast("int").alias("block")
+
+    def in_each_block_reached(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.explode(F.sequence("block", F.col("block") + blocks_per_period - 1)))
+
     daily = materialize(
-        product_totals(silver.withColumn("day", F.unix_date("sale_date")), ["day"]).toDF(
-            "day", "product", "revenue", "units"
-        )
+        product_totals(silver.withColumn("day", F.unix_date("sale_date")), ["day"])
+        .toDF("day", "product", "revenue", "units")
+        .select("*", block)
     )
-    dates = daily.select("day").distinct()
-    last_block = F.floor((F.col("day") + days - 1) / block_days).cast("int")
-    visible = daily.withColumn("block", F.explode(F.sequence(block_of_day, last_block)))
-    ceilings = materialize(visible.groupBy("block", "product").agg(F.sum("revenue").alias("ceiling")))
+    dates = daily.select("block", "day").distinct()
+    earnings = materialize(daily.groupBy("block", "product").agg(F.sum("revenue").alias("earned")))
 
-    def ranked(contenders: DataFrame) -> DataFrame:
-        sales = visible.join(materialize(contenders), ["block", "product"], "left_semi")
+    def ranked(chosen: DataFrame) -> DataFrame:
+        key = ["block", "product"]
+        sales = lookup_join(in_each_block_reached(daily), chosen.select(*key).distinct(), key, "left_semi")
         rank = F.dense_rank().over(Window.partitionBy("day").orderBy(F.desc("total_revenue")))
         return _trailing_totals(sales, days, block_days).withColumn("rank", rank).where(F.col("rank") <= top)
 
-    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("ceiling"), "product"))
-    favourites = ceilings.withColumn("place", place).where(F.col("place") <= 3 * top)
-    # A date on which the favourites do not fill the list has no bar, and so has its block.
+    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("earned"), "product"))
+    best_sellers = in_each_block_reached(earnings.withColumn("place", place).where(F.col("place") <= 2 * top))
+    # A date on which the best sellers do not fill the list has no bar, and so has its block.
     bars = (
-        dates.join(ranked(favourites).where(F.col("rank") == top), "day", "left")
-        .groupBy(block_of_day.alias("block"))
+        dates.join(ranked(best_sellers).where(F.col("rank") == top), "day", "left")
+        .groupBy("block")
         .agg(F.min(F.zeroifnull("total_revenue")).alias("bar"))
     )
-    contenders = ceilings.join(F.broadcast(bars), "block").where(F.col("ceiling") >= F.col("bar"))
+    contenders = (
+        in_each_block_reached(earnings)
+        .join(F.broadcast(bars), "block")  # One row per block of the calendar.
+        .where(F.col("earned") * blocks_per_period >= F.col("bar"))
+    )
     return (
         ranked(contenders)
         .join(dates, "day", "left_semi")
@@ -96,7 +108,8 @@ def _trailing_totals(sales: DataFrame, days: int, block_days: int) -> DataFrame:
         return F.sum(F.col("sign") * F.col(name)).over(in_order)
 
     return (
-        sales.select("*", as_rows([enters, leaves]))
+        sales.where(F.col("day") + days > start)
+        .select("*", as_rows([enters, leaves]))
         .where(F.col("since") < end)
         .select(
             "product",

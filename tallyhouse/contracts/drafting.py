@@ -4,107 +4,125 @@ Past data has defects of its own. A rule is therefore proposed when nearly all v
 validating the same data against the draft then shows how many rows each rule would flag.
 """
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.model import ColumnContract, LayerContract
-from tallyhouse.functions.conversion import from_text, type_range
-from tallyhouse.functions.sketches import distinct_sketch, frequent_values
+from tallyhouse.functions.conversion import from_text, is_spelled_as, type_range
+from tallyhouse.functions.logic import first_label
 
-_MAX_VOCABULARY = 20
-# A word of a vocabulary makes up this share of the values and occurs this many times, at least.
+# A word of a vocabulary fills this share of the rows and occurs this many times, at least.
 _WORD_SHARE = 0.01
 _WORD_COUNT = 5
 # Resends repeat even a true key, so a column is proposed as one when this share of it is distinct.
 _KEY_SHARE = 0.75
 # A type leaves room for values this many times as large as the usual ones.
 _HEADROOM = 1000
+_MAX_PLACES = 10
 
 
-def draft_contract(rows: DataFrame, columns: Sequence[str], name: str = "draft", support: float = 0.95) -> LayerContract:
+def draft_contract(
+    rows: DataFrame, columns: Sequence[str], name: str = "draft", support: float = 0.95
+) -> LayerContract:
     """A contract for the named columns: types, nullability, vocabularies, plausible ranges and a key.
 
     ``support`` is the share of the values that must agree with a type, a vocabulary or not being null.
     """
-    profiles = {row.column_name: row for row in _profiles(rows, columns, support).collect()}
-    contracts = {column: _draft_column(profiles.get(column), support) for column in columns}
-    candidates = [
-        column
+    size = rows.count()
+    found = _value_classes(rows, columns, max(_WORD_SHARE * size, _WORD_COUNT)).collect()
+    classes = {column: [row for row in found if row.column_name == column] for column in columns}
+    contracts = {column: _draft_column(classes[column], size, support) for column in columns}
+
+    distinct = {
+        column: sum(row.distinct for row in classes[column])
         for column, contract in contracts.items()
-        if not contract.nullable
-        and contract.type in ("int", "bigint", "string")
-        and profiles[column].distinct >= _KEY_SHARE * profiles[column].present
-    ]
-    if not candidates:
+        if not contract.nullable and contract.type in ("int", "bigint", "string")
+    }
+    key = max(distinct, key=distinct.get, default=None)
+    if key is None or distinct[key] < _KEY_SHARE * size:
         return LayerContract(name, contracts)
-    key = max(candidates, key=lambda column: profiles[column].distinct)
     # Keys keep growing, so the past gives no range for them.
     open_ended = ColumnContract("string" if contracts[key].type == "string" else "bigint")
     return LayerContract(name, contracts | {key: open_ended}, key=(key,))
 
 
-def _profiles(rows: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
-    """One row of counts and sketches per column, from a single scan."""
-    text = F.col("text")
-    cells = rows.select(*(F.col(name).cast("string") for name in columns)).unpivot([], list(columns), "column_name", "text")
-    parsed = cells.withColumns(
-        {"number": from_text(text, "decimal(38,10)").cast("double"), "day": from_text(text, "date")}
-    )
-    places = F.when(text.contains("."), F.length(F.rtrim(F.substring_index(text, ".", -1), F.lit("0")))).otherwise(0)
-    usual = [1 - support, support]
-    return parsed.groupBy("column_name").agg(
-        F.count("*").alias("rows"),
-        F.count(text).alias("present"),
-        F.count_if(F.col("number").isNotNull() & ~text.contains(".")).alias("integers"),
-        F.count("number").alias("numbers"),
-        F.count("day").alias("dates"),
-        F.hll_sketch_estimate(distinct_sketch(text)).alias("distinct"),
-        frequent_values(text, _MAX_VOCABULARY + 1).alias("frequent"),
-        F.percentile_approx(F.coalesce("number", F.year("day")), usual, 1000).alias("range"),
-        F.percentile_approx(F.when(F.col("number").isNotNull(), places), support, 1000).alias("places"),
-        F.percentile_approx(F.length(text), usual, 1000).alias("lengths"),
+def _value_classes(rows: DataFrame, columns: Sequence[str], word_count: float) -> DataFrame:
+    """Each column's non-null values, counted by kind, order of magnitude, decimal places and length.
+
+    Only a frequent value stands for itself, as ``word``, so the classes do not multiply with the data.
+    """
+    text, kind, number = F.col("text"), F.col("kind"), F.col("number")
+    kinds = {"date": from_text(text, "date").isNotNull(), "integer": is_spelled_as(text, "bigint")}
+    kinds |= {"decimal": is_spelled_as(text, "decimal"), "string": F.lit(True)}
+    places = F.length(F.rtrim(F.substring_index(text, ".", -1), F.lit("0")))
+    return (
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "text")
+        .where(text.isNotNull())
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("kind", first_label(kinds))
+        .withColumn("number", F.when(kind.isin("integer", "decimal"), text.cast("double")))
+        .groupBy(
+            "column_name",
+            "kind",
+            F.when(F.col("rows") >= word_count, text).alias("word"),
+            F.when(kind == "date", F.left(text, F.lit(4)).cast("int")).alias("year"),
+            _plain_bound(number).alias("bound"),
+            F.when(kind == "decimal", F.least(places, F.lit(_MAX_PLACES))).otherwise(0).alias("places"),
+            _plain_bound(F.length(text)).alias("length"),
+        )
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct"))
     )
 
 
-def _draft_column(profile: Row | None, support: float) -> ColumnContract:
-    if profile is None or not profile.present:
+def _plain_bound(number: Column) -> Column:
+    """The first power of ten that is at least twice as far from zero as the number, on the same side."""
+    exponent = F.least(F.greatest(F.ceil(F.log10(2 * F.abs(number))), F.lit(0)), F.lit(18))
+    return (F.signum(number) * F.pow(10, exponent)).cast("bigint")
+
+
+def _rows(classes: Sequence[Row]) -> int:
+    return sum(row.rows for row in classes)
+
+
+def _quantile(classes: Sequence[Row], trait: str, share: float) -> int:
+    ordered = sorted(classes, key=lambda row: row[trait])
+    needed, so_far = share * _rows(classes), accumulate(row.rows for row in ordered)
+    return next(row[trait] for row, reached in zip(ordered, so_far) if reached >= needed)
+
+
+def _draft_column(classes: Sequence[Row], size: int, support: float) -> ColumnContract:
+    if not classes:
         return ColumnContract("string", nullable=True, min_length=0)
-    enough = support * profile.present
-    if profile.dates >= enough:
-        terms = {"type": "date", "minimum": f"{max(int(profile.range[0]) - 1, 1):04d}-01-01"}
-    elif profile.numbers >= enough:
-        terms = _number_terms(*profile.range, places=None if profile.integers >= enough else profile.places)
+    enough = support * _rows(classes)
+    dates = [row for row in classes if row.kind == "date"]
+    numbers = [row for row in classes if row.kind in ("integer", "decimal")]
+    words = [row for row in classes if row.word is not None]
+    if _rows(dates) >= enough:
+        terms = {"type": "date", "minimum": f"{max(_quantile(dates, 'year', 1 - support) - 1, 1):04d}-01-01"}
+    elif _rows(numbers) >= enough:
+        terms = _number_terms(numbers, support)
+    elif _rows(words) >= enough:
+        terms = {"type": "string", "enum": sorted(row.word for row in words)}
+    else:
+        shortest, longest = (_quantile(classes, "length", share) for share in (1 - support, support))
+        terms = {"type": "string", "min_length": min(shortest, 1), "max_length": longest}
+    return ColumnContract(nullable=_rows(classes) < support * size, **terms)
+
+
+def _number_terms(numbers: Sequence[Row], support: float) -> dict[str, Any]:
+    low, high = (_quantile(numbers, "bound", share) for share in (1 - support, support))
+    room = max(high, -low, 1) * _HEADROOM
+    if _rows([row for row in numbers if row.kind == "integer"]) >= support * _rows(numbers):
+        step, terms = 1, {"type": "int" if room <= type_range("int")[1] else "bigint"}
     else:
-        terms = _text_terms(profile, enough)
-    return ColumnContract(nullable=profile.present < support * profile.rows, **terms)
-
-
-def _number_terms(low: float, high: float, places: int | None) -> dict[str, Any]:
-    step = 1 if places is None else Decimal(1).scaleb(-min(places, 10))
-    maximum = _power_of_ten_above(high)
-    minimum = step if low > 0 else -_power_of_ten_above(-low)
-    room = max(maximum, -minimum, 1) * _HEADROOM
-    terms = {"minimum": minimum, "maximum": maximum}
-    if places is None:
-        return terms | {"type": "int" if room <= type_range("int")[1] else "bigint"}
-    scale = min(places, 10)
-    return terms | {"type": f"decimal({min(len(str(room)) + scale, 38)},{scale})", "multiple_of": step}
-
-
-def _text_terms(profile: Row, enough: float) -> dict[str, Any]:
-    least_count = max(_WORD_SHARE * profile.present, _WORD_COUNT)
-    words = {word: count for word, count in profile.frequent if word is not None and count >= least_count}
-    if sum(words.values()) >= enough:
-        return {"type": "string", "enum": sorted(words)}
-    shortest, longest = profile.lengths
-    return {"type": "string", "min_length": min(shortest, 1), "max_length": _power_of_ten_above(longest)}
-
-
-def _power_of_ten_above(usual: float) -> int:
-    """A plain bound at least twice as far from zero as a positive ``usual``; zero for any other."""
-    return 10 ** min(max(math.ceil(math.log10(2 * usual)), 0), 18) if usual > 0 else 0
+        scale = _quantile(numbers, "places", support)
+        step = Decimal(1).scaleb(-scale)
+        terms = {"type": f"decimal({len(str(room)) + scale},{scale})", "multiple_of": step}
+    return terms | {"minimum": step if low > 0 else low, "maximum": max(high, 0)}

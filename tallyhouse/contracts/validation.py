@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts.model import ALERT, ColumnContract, ContractError, LayerContract
 from tallyhouse.functions.conversion import decimal_digits, from_text, has_digits_beyond, type_family
 from tallyhouse.functions.logic import all_of, as_rows
+from tallyhouse.functions.money import is_multiple_of
 
 _DELIVERED = "_delivered"
 _REPORT = ("check_name", "column_name", "requirement", "action", "rows_checked", "violations")
@@ -127,7 +128,7 @@ def _constraints(
     if column.maximum is not None:
         yield "maximum", f"at most {column.maximum}", value > F.lit(column.maximum)
     if column.multiple_of is not None:
-        off_step = value % F.lit(column.multiple_of) != 0
+        off_step = ~is_multiple_of(value, column.multiple_of)
         if stored_type == "string" and type_family(column.type) == "decimal":
             # Conversion has already rounded the value, so only the text still shows further digits.
             off_step |= value.isNotNull() & has_digits_beyond(delivered, decimal_digits(column.type)[1])

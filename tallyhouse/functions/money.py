@@ -31,10 +31,17 @@ def mean_amount(amount: Column, count: Column) -> Column:
     """``amount / count`` rounded once to cents, halves away from zero; null for a count of zero.
 
     Spark rounds a decimal quotient to a few places by itself, which can lift 0.0049999 to 0.005 and
-    from there to a whole cent. Taking the remainder off first makes the division exact.
+    from there to a whole cent. Multiplying back shows when that has happened.
     """
-    size = F.abs(amount).cast("decimal(34,2)")
-    step = count.cast("decimal(19,0)") * F.lit(CENT)
-    remainder = F.try_mod(size, step)
-    rounded = F.try_divide(size - remainder, count) + F.when(remainder * 2 >= step, CENT).otherwise(0)
-    return F.when(amount < 0, -rounded).otherwise(rounded).cast(TOTAL)
+    rounded = F.try_divide(amount, count).cast("decimal(34,2)")
+    lifted = (F.abs(rounded) - F.lit(CENT / 2)) * count > F.abs(amount)
+    return (rounded - F.when(~lifted, 0).when(amount > 0, CENT).otherwise(-CENT)).cast(TOTAL)
+
+
+def is_multiple_of(value: Column, step: Decimal | int) -> Column:
+    """Whether ``value`` is a whole number of steps."""
+    _, digits, exponent = Decimal(step).normalize().as_tuple()
+    if digits == (1,) and exponent <= 0:
+        # Rounding a decimal is several times faster than taking its remainder.
+        return F.round(value, -exponent) == value
+    return value % F.lit(step) == 0

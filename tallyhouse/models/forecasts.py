@@ -4,7 +4,6 @@ import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,11 +68,12 @@ def fit_levels(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("region").orderBy(F.desc("weeks_back"))
     levels = {f"last_{span}": F.avg("mean").over(in_order.rowsBetween(1 - span, 0)) for span in _LEVEL_SPANS_IN_WEEKS}
     trials = weeks.withColumns({"outcome": F.avg("mean").over(in_order.rowsBetween(1, HORIZON_WEEKS)), **levels})
-    candidates = (
-        F.struct(F.sum(F.abs(F.col(name) - F.col("outcome"))).alias("error"), F.min_by(name, "weeks_back").alias("level"))
-        for name in levels
-    )
-    return trials.groupBy("region").agg(F.least(*candidates)["level"].alias("level"))
+
+    def candidate(name: str) -> Column:
+        error = F.sum(F.abs(F.col(name) - F.col("outcome")))
+        return F.struct(error.alias("error"), F.min_by(name, "weeks_back").alias("level"))
+
+    return trials.groupBy("region").agg(F.least(*map(candidate, levels))["level"].alias("level"))
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,10 @@ def product_demand_forecast(silver: DataFrame) -> DataFrame:
     (last_day,) = silver.agg(F.max(F.unix_date("sale_date"))).first()
     period = F.floor((F.lit(last_day).cast("int") - F.unix_date("sale_date")) / HORIZON_DAYS)
     columns = [f"units_{number}" for number in range(max(_SHARE_SPANS_IN_PERIODS) + 2)]
-    units = (F.sum(F.when(F.col("period") == n, F.col("quantity")).otherwise(0)).alias(name) for n, name in enumerate(columns))
+    units = (
+        F.sum(F.when(F.col("period") == number, F.col("quantity")).otherwise(0)).alias(name)
+        for number, name in enumerate(columns)
+    )
     demand, totals = materialize_measured(
         silver.withColumn("period", period)
         .groupBy("product")

@@ -29,12 +29,17 @@ def monthly_price_index(silver: DataFrame) -> DataFrame:
     centred = observations.select(
         "month",
         (F.col("log_price") - F.avg("log_price").over(by_product)).alias("deviation"),
-        F.collect_list("month").over(by_product).alias("sold_in"),
+        F.sort_array(F.collect_list("month").over(by_product)).alias("sold_in"),
     )
-    shares = F.transform(months, lambda month: F.array_contains("sold_in", month).cast("int") / F.size("sold_in"))
+    # Products that sold in the same months weigh on the equations alike.
+    patterns = centred.groupBy("month", "sold_in").agg(
+        F.count("*").alias("products"), F.sum("deviation").alias("deviation")
+    )
+    share = F.col("products") / F.size("sold_in")
+    shares = F.transform(months, lambda month: F.when(F.array_contains("sold_in", month), share).otherwise(0.0))
     equations = materialize(
-        centred.groupBy("month").agg(
-            F.count("*").alias("product_count"),
+        patterns.groupBy("month").agg(
+            F.sum("products").alias("product_count"),
             F.sum("deviation").alias("deviation"),
             Summarizer.sum(array_to_vector(shares)).alias("overlap"),
         )

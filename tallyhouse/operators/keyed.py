@@ -27,3 +27,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     adaptive execution splits a hot key over many tasks; it cannot when one side ends in an aggregate.
     """
     return rows.join(materialize(lookup), on, how)
+
+
+def count_repeated_ids(rows: DataFrame, name: str) -> int:
+    """How many values occur more than once in an integer column that is expected to be unique.
+
+    Every 64 neighbouring ids are first folded into the bits of one number, so that ids which were handed
+    out in sequence barely shuffle. Only if that loses an id are they all counted one by one.
+    """
+    value = F.col(name).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(value, 6)).agg((F.count(value) - F.bit_count(F.bit_or(bit))).alias("lost"))
+    if not words.where(F.col("lost") > 0).count():
+        return 0
+    return rows.groupBy(name).agg(F.count(name).alias("copies")).where(F.col("copies") > 1).count()

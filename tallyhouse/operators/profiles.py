@@ -1,4 +1,4 @@
-"""The figures that describe a layer. A refresh measures the same ones while it writes."""
+"""The figures that describe a layer. A refresh adds the same ones to the run history."""
 
 from collections.abc import Mapping
 

@@ -30,7 +30,7 @@ def sale_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     )
     endings = events.select("sale_id", (F.col("event_no") - 1).alias("event_no"), F.col("changed_at").alias("valid_to"))
 
-    originals = sales.join(endings.where(F.col("event_no") == 0), "sale_id", "left").select(
+    originals = lookup_join(sales, endings.where(F.col("event_no") == 0), "sale_id", "left").select(
         *SALE_COLUMNS, F.lit(1).alias("version"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to"
     )
     superseded = originals.where(F.col("valid_to").isNotNull()).select("sale_id", "version")

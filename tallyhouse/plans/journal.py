@@ -39,7 +39,8 @@ def pending_changes(table: Table, changes: DataFrame) -> PendingChanges | None:
     place = F.struct(*CHANGE_ORDER)
     marks = known.join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
     marks = marks.groupBy("sale_id").agg(F.max(place).alias("mark"))
-    newer = latest_changes(changes).join(marks, "sale_id", "left").where(F.col("mark").isNull() | (place > F.col("mark")))
+    is_newer = F.col("mark").isNull() | (place > F.col("mark"))
+    newer = latest_changes(changes).join(marks, "sale_id", "left").where(is_newer)
     staged = journal.stage(newer.drop("mark"), absorbed)
     if not staged.written["row_count"]:
         journal.discard_staged()

@@ -1,18 +1,19 @@
 """Building one layer of a warehouse."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUMNS, SILVER, TOP_PRODUCTS
 from tallyhouse.functions.logic import any_null
 from tallyhouse.operators.gold import daily_summary, top_products
+from tallyhouse.operators.keyed import count_repeated_ids
 from tallyhouse.operators.listings import recent_sample
-from tallyhouse.operators.profiles import bronze_measures, silver_measures
+from tallyhouse.operators.profiles import bronze_measures, silver_profile
 from tallyhouse.operators.silver import rejected_rows, to_silver
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.table import Table
@@ -20,20 +21,8 @@ from tallyhouse.storage.warehouse import Warehouse
 
 REJECTED_SALES = "rejected_sales"
 
-
-@dataclass(frozen=True)
-class _Recipe:
-    derive: Callable[[DataFrame], DataFrame] | None = None
-    measures: Callable[[], dict[str, Column]] = dict
-    order: Sequence[str] = ()
-
-
-_RECIPES = {
-    BRONZE: _Recipe(measures=bronze_measures),
-    SILVER: _Recipe(to_silver, measures=silver_measures),
-    DAILY_SUMMARY: _Recipe(daily_summary, order=("sale_date",)),
-    TOP_PRODUCTS: _Recipe(top_products, order=("rank", "product")),
-}
+_DERIVATIONS = {SILVER: to_silver, DAILY_SUMMARY: daily_summary, TOP_PRODUCTS: top_products}
+_ORDERS = {DAILY_SUMMARY: ("sale_date",), TOP_PRODUCTS: ("rank", "product")}
 
 
 class LoadRefused(ValueError):
@@ -49,8 +38,7 @@ class LoadRefused(ValueError):
 
 def in_stored_order(layer: str, rows: DataFrame) -> DataFrame:
     """Sort gold rows by date or by rank, so that a read of the top or the latest skips most files."""
-    order = _RECIPES[layer].order
-    return rows.orderBy(*order) if order else rows
+    return rows.orderBy(*_ORDERS[layer]) if layer in _ORDERS else rows
 
 
 def overwrite_layer(
@@ -59,9 +47,12 @@ def overwrite_layer(
     """Replace the layer with ``rows`` and add its metrics to the run history."""
     run, table = run or Run(), warehouse.layer(layer)
     with warehouse.history.recording(run, layer) as record:
-        staged = table.stage(in_stored_order(layer, rows), measures=_RECIPES[layer].measures())
+        staged = table.stage(in_stored_order(layer, rows), measures=bronze_measures() if layer == BRONZE else None)
         record.update(staged.written)
-        if layer == DAILY_SUMMARY:
+        if layer == SILVER:
+            # Reading two columns back costs far less than summing decimals during the write.
+            record.update(silver_profile(table.read(staged)).drop("rows_enriched").collect()[0].asDict())
+        elif layer == DAILY_SUMMARY:
             record["recent_sample"] = [row.asDict() for row in recent_sample(table.read(staged)).collect()]
         table.publish(staged, {**asdict(run), **(notes or {})})
     return table
@@ -78,8 +69,7 @@ def load_bronze(
     with warehouse.history.recording(run, BRONZE) as record:
         measures = bronze_measures() | {"bad_rows": F.count_if(any_null(SALE_COLUMNS))}
         staged = bronze.stage(sales.select(*SALE_COLUMNS), measures=measures)
-        copies = bronze.read(staged).where(F.col("sale_id").isNotNull()).groupBy("sale_id").count()
-        repeated_keys = copies.where(F.col("count") > 1).count()
+        repeated_keys = count_repeated_ids(bronze.read(staged), "sale_id")
         if staged.written["bad_rows"] or repeated_keys:
             bronze.discard_staged()
             raise LoadRefused(staged.written["bad_rows"], repeated_keys)
@@ -95,7 +85,7 @@ def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> T
     snapshot = upstream.snapshot()
     if snapshot.version == 0:
         raise FileNotFoundError(f"{layer} is built from {upstream.path}, which does not exist yet")
-    rows = _RECIPES[layer].derive(upstream.read(snapshot))
+    rows = _DERIVATIONS[layer](upstream.read(snapshot))
     return overwrite_layer(warehouse, layer, rows, run, {"built_from": snapshot.version})
 
 

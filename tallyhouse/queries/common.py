@@ -95,7 +95,8 @@ changes AS (
     WHERE is_delete OR (sale_date IS NOT NULL AND product IS NOT NULL AND region IS NOT NULL
                         AND quantity IS NOT NULL AND unit_price IS NOT NULL)),
 latest AS (
-    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC) = 1),
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, change_id DESC) = 1),
 corrected AS (
     SELECT {SALE} FROM source_sales ANTI JOIN latest USING (sale_id)
     UNION ALL SELECT {SALE} FROM latest WHERE NOT is_delete),

@@ -99,7 +99,8 @@ def silver_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_DIFF_SQL = f"""
 WITH {SILVER_VIEW}, {CHANGE_VIEWS}
 SELECT sale_id,
-    CASE WHEN was.revenue IS NULL THEN 'added' WHEN now.revenue IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+    CASE WHEN was.revenue IS NULL THEN 'added' WHEN now.revenue IS NULL THEN 'removed'
+         ELSE 'changed' END AS change_type,
     nullif(concat_ws(',', CASE WHEN was.sale_date <> now.sale_date THEN 'sale_date' END,
                           CASE WHEN was.product <> now.product THEN 'product' END,
                           CASE WHEN was.region <> now.region THEN 'region' END,

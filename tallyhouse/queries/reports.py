@@ -132,7 +132,8 @@ medians AS (
     SELECT product, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median_price
     FROM silver GROUP BY product HAVING count(*) >= 10)
 SELECT sale_id, product, unit_price, median_price,
-       CASE WHEN unit_price > 3 * median_price THEN 'high' WHEN 3 * unit_price < median_price THEN 'low' END AS direction
+       CASE WHEN unit_price > 3 * median_price THEN 'high'
+            WHEN 3 * unit_price < median_price THEN 'low' END AS direction
 FROM silver JOIN medians USING (product) WHERE direction IS NOT NULL"""
 
 

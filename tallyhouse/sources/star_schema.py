@@ -17,7 +17,8 @@ def flatten_orders(
     lineitem: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame
 ) -> DataFrame:
     """One sale, still without an id, per order line whose dimensions exist and whose values fit bronze."""
-    sales_region = F.when(F.col("r_name") == "AMERICA", "AMER").when(F.col("r_name") == "ASIA", "APAC").otherwise("EMEA")
+    continent = F.col("r_name")
+    sales_region = F.when(continent == "AMERICA", "AMER").when(continent == "ASIA", "APAC").otherwise("EMEA")
     supplier_regions = (
         supplier.join(nation, F.col("s_nationkey") == F.col("n_nationkey"))
         .join(region, F.col("n_regionkey") == F.col("r_regionkey"))

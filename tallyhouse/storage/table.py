@@ -37,6 +37,7 @@ BY_MONTH = by_month_of("sale_date")
 
 _PERIOD = "period"
 _ONLY_PERIOD = "all"
+_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 # Appends add a folder each. A period with more than this many is rewritten as one.
 _MAX_FOLDERS_PER_PERIOD = 64
 
@@ -73,13 +74,9 @@ class Snapshot:
         """The stored periods into which any of ``rows`` falls. The calendar bounds their number."""
         if not self.folders:
             return set()
-        labels = rows.select(_period(self.partitioning)).distinct().collect()
-        return {label for (label,) in labels} & self.folders.keys()
-
-
-def _period(partitioning: str | None) -> Column:
-    label = F.expr(partitioning).cast("string") if partitioning else F.lit(_ONLY_PERIOD)
-    return F.coalesce(label, F.lit("unknown"))
+        period = F.expr(self.partitioning) if self.partitioning else F.lit(_ONLY_PERIOD)
+        labels = rows.select(period.alias(_PERIOD)).distinct().select(F.col(_PERIOD).cast("string")).collect()
+        return {label or _NULL_PERIOD for (label,) in labels} & self.folders.keys()
 
 
 def schema_text(types: Mapping[str, str]) -> str:
@@ -152,7 +149,7 @@ class Table:
         types = dict(rows.dtypes)
         if partitioning:
             # A rebalance gathers small periods into few files and splits a crowded one over many tasks.
-            rows = rows.withColumn(_PERIOD, _period(partitioning)).hint("rebalance", _PERIOD)
+            rows = rows.withColumn(_PERIOD, F.expr(partitioning)).hint("rebalance", _PERIOD)
 
         observation = Observation()
         figures = {"row_count": F.count("*"), **(measures or {})}
@@ -187,7 +184,8 @@ class Table:
         crowded = {name for name, held in content.folders.items() if len(held) > _MAX_FOLDERS_PER_PERIOD}
         if crowded:
             content = content.without(crowded).plus(self.stage(self.read(content.only(crowded)), content))
-        return self._add_version(dataclasses.replace(content, written=staged.written, notes={**base.notes, **(notes or {})}))
+        all_notes = {**base.notes, **(notes or {})}
+        return self._add_version(dataclasses.replace(content, written=staged.written, notes=all_notes))
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make ``rows`` the whole content of the table, creating it if it is missing."""

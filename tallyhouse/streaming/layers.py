@@ -78,7 +78,11 @@ def load_silver(warehouse: Warehouse, feed: DataFrame, interval: str | None = No
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply corrections and cancellations to silver in whatever order they arrive."""
-    return start_job(warehouse, "merge_changes", changes, lambda batch: merge_into_silver(warehouse, batch.rows), interval)
+
+    def write(batch: Batch) -> None:
+        merge_into_silver(warehouse, batch.rows)
+
+    return start_job(warehouse, "merge_changes", changes, write, interval)
 
 
 def update_daily_summary(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pathlib import Path
 from random import Random
 
 from tallyhouse.contracts.sales import LAYERS, SALE_COLUMNS, SALE_VALUES
-from tests.rows import day, sale, write_file
+from tests.rows import sale, write_file
 
 LONG_NAME = "Crate " * 60
 PRODUCTS = (
@@ -169,8 +169,8 @@ def _sale_changes(random: Random) -> list[dict]:
         is_delete = random.random() < 0.25
         if is_delete and random.random() < 0.8:
             row = {"sale_id": sale_id}
-        changed_at = CLOCK_CHANGE + timedelta(days=random.choice((0, 0, 1, 5, 40)), minutes=30 * random.randrange(-1, 8))
-        rows.append(row | {"change_id": change_id, "changed_at": changed_at, "is_delete": is_delete})
+        delay = timedelta(days=random.choice((0, 0, 1, 5, 40)), minutes=30 * random.randrange(-1, 8))
+        rows.append(row | {"change_id": change_id, "changed_at": CLOCK_CHANGE + delay, "is_delete": is_delete})
     late = {"changed_at": CLOCK_CHANGE + timedelta(days=3), "is_delete": False}
     rows.append(late | {"change_id": 900, "sale_id": 2**63 - 1, "is_delete": True})
     rows.append(late | {"change_id": 901} | sale(6000, date(2024, 2, 29), "Late booking"))
@@ -234,11 +234,12 @@ def _star_schema(random: Random) -> dict[str, list[dict]]:
         for _ in range(500)
     ]
     plain_line = {"l_partkey": 4, "l_suppkey": 0, "l_quantity": 1.0, "l_shipdate": datetime(1997, 1, 1)}
+    parts = [{"p_partkey": key, "p_name": f"part {key}", "p_retailprice": price} for key, price in enumerate(prices)]
+    continents = ("AMERICA", "ASIA", "AFRICA", None)
     return {
         "lineitem": _with_copies(random, [plain_line, *lines]),
-        "part": [{"p_partkey": key, "p_name": f"part {key}", "p_retailprice": price} for key, price in enumerate(prices)]
-        + [{"p_partkey": 10, "p_retailprice": 1.0}],
+        "part": [*parts, {"p_partkey": 10, "p_retailprice": 1.0}],
         "supplier": [{"s_suppkey": key, "s_nationkey": key} for key in range(6)],
         "nation": [{"n_nationkey": key, "n_regionkey": key} for key in range(5)],
-        "region": [{"r_regionkey": key, "r_name": name} for key, name in enumerate(("AMERICA", "ASIA", "AFRICA", None))],
+        "region": [{"r_regionkey": key, "r_name": name} for key, name in enumerate(continents)],
     }

@@ -38,7 +38,8 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
 
 
 def test_a_refused_load_exits_with_a_failure(run, tmp_path):
-    status, (report,) = run("refresh", "--source", write_file(tmp_path / "s.parquet", "source_sales", [sale(1), sale(1)]))
+    source = write_file(tmp_path / "source.parquet", "source_sales", [sale(1), sale(1)])
+    status, (report,) = run("refresh", "--source", source)
     assert (status, report["success"], report["repeated_keys"]) == (1, False, 1)
 
 

@@ -45,7 +45,13 @@ def test_older_changes_merged_later_neither_overwrite_nor_revive(spark, warehous
     snapshot = warehouse.bronze.snapshot()
     merge(warehouse, NEWER + MIXED)
 
-    assert merged == [(1, 7, "updated"), (3, 1, "unchanged"), (4, 3, "updated"), (5, 1, "unchanged"), (9, 4, "inserted")]
+    assert merged == [
+        (1, 7, "updated"),
+        (3, 1, "unchanged"),
+        (4, 3, "updated"),
+        (5, 1, "unchanged"),
+        (9, 4, "inserted"),
+    ]
     assert warehouse.bronze.snapshot() == snapshot
     ignored = warehouse.table(corrections.IGNORED_CHANGES).read()
     assert values(ignored, "change_id", "missing_columns") == [(13, "region")]

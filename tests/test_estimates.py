@@ -40,7 +40,8 @@ def test_active_products(spark, data_dir):
 
 
 def test_revenue_quantiles_are_revenues_of_nearly_the_right_rank(spark, data_dir):
-    strata = {(region, month): revenues for region, month, _, revenues in sql_rows(estimates.SALES_BY_STRATUM_SQL, data_dir)}
+    exact = sql_rows(estimates.SALES_BY_STRATUM_SQL, data_dir)
+    strata = {(region, month): revenues for region, month, _, revenues in exact}
     found = estimates.approx_revenue_quantiles(spark, data_dir).collect()
     assert len(found) == len(strata)
     for region, month, size, *quantiles in found:
@@ -53,7 +54,8 @@ def test_revenue_quantiles_are_revenues_of_nearly_the_right_rank(spark, data_dir
 
 
 def test_best_sellers(spark, data_dir):
-    found = {(region, product): rest for region, product, *rest in estimates.approx_best_sellers(spark, data_dir).collect()}
+    sellers = estimates.approx_best_sellers(spark, data_dir).collect()
+    found = {(region, product): rest for region, product, *rest in sellers}
     for region, product, size, sales in sql_rows(estimates.EXACT_PRODUCT_COUNTS_SQL, data_dir):
         reported, size = found.pop((region, product), None), int(size)
         if reported:
@@ -86,7 +88,8 @@ def test_audit_sample(spark, data_dir):
 
 def test_the_audit_sample_ignores_row_order(spark, data_dirs):
     silver = source_silver(spark, data_dirs["sf0.001"])
-    assert values(audit_sample(silver)) == values(audit_sample(silver.repartition(7))) != values(audit_sample(silver, seed=1))
+    sample = values(audit_sample(silver))
+    assert values(audit_sample(silver.repartition(7))) == sample != values(audit_sample(silver, seed=1))
 
 
 def test_generated_sales_are_uniform(spark, data_dirs):

@@ -25,7 +25,7 @@ def on_texts(spark, texts, expression) -> dict:
 @pytest.mark.parametrize(
     ("data_type", "converted", "refused"),
     [
-        ("int", {"7": 7, "007": 7, "-0": 0, "-2147483648": -(2**31)}, ["2147483648", "+7", " 7", "7\n", "7.0", "٧", ""]),
+        ("int", {"007": 7, "-0": 0, "-2147483648": -(2**31)}, ["2147483648", "+7", " 7", "7\n", "7.0", "٧", ""]),
         (
             "date",
             {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)},

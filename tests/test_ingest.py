@@ -65,7 +65,9 @@ def test_csv_files_are_read_by_their_own_headers(spark, warehouse, tmp_path):
         "4,2026-01-01,,EMEA,2,3.50\r\n"
         "5,2026-01-01,Kettle,EMEA,two,3.50\r\n"
     )
-    (folder / "b.csv").write_text("unit_price,quantity,note,region,product,sale_date,sale_id\n9,1,x,APAC,NULL,2026-01-02,6")
+    (folder / "b.csv").write_text(
+        "unit_price,quantity,note,region,product,sale_date,sale_id\n9,1,x,APAC,NULL,2026-01-02,6"
+    )
     (folder / "c.csv").write_text("sale_id;sale_date\n7;2026-01-01\n")
 
     sales = ingest.load_csv(warehouse, read_lines(spark, str(folder)))

@@ -58,7 +58,8 @@ def test_the_latest_days_keep_the_means_of_the_whole_summary(spark):
 def test_tied_products_share_a_rank_and_are_listed_by_name(spark):
     silver = silver_frame(spark, [sale(1, product="b"), sale(2, product="B"), sale(3, product="", price="5")])
     board = listings.leaderboard(gold.top_products(silver))
-    assert values(board, "position", "rank", "product", "product_count") == [(1, 1, "B", 3), (2, 1, "b", 3), (3, 2, "", 3)]
+    assert values(board, "position", "rank", "product") == [(1, 1, "B"), (2, 1, "b"), (3, 2, "")]
+    assert values(board, "product_count") == [3, 3, 3]
 
 
 def test_reversals_take_emptied_dates_and_products_out_of_gold(spark):

@@ -120,7 +120,8 @@ def test_cancellation_risk(spark, data_dirs, data):
 
 
 def test_risk_does_not_see_the_changes_to_scored_sales(spark, data_dirs):
-    silver, changes = source_silver(spark, data_dirs["sf0.001"]), read_input(spark, data_dirs["sf0.001"], "sale_changes")
+    silver = source_silver(spark, data_dirs["sf0.001"])
+    changes = read_input(spark, data_dirs["sf0.001"], "sale_changes")
     scored = cancellations.cancellation_risk(silver, changes).drop("cancelled")
     blind = cancellations.cancellation_risk(silver, changes.join(scored, "sale_id", "left_anti"))
     assert_same(blind.drop("cancelled"), scored.toArrow())

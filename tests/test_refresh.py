@@ -77,7 +77,8 @@ def test_the_history_has_each_layer_in_order_and_the_latest_days(demo):
 
 
 def test_listings_are_delivered_in_order_with_their_counts(demo):
-    days, board, sample = exports.serve_latest_days(demo), exports.serve_leaderboard(demo), exports.serve_bronze_sample(demo)
+    days, board = exports.serve_latest_days(demo), exports.serve_leaderboard(demo)
+    sample = exports.serve_bronze_sample(demo)
     dates = [record["sale_date"] for record in records(days)]
     assert (days.count, dates) == (30, sorted(set(dates), reverse=True))
     assert (board.count, [record["rank"] for record in records(board)]) == (5, [1, 2, 3, 4, 5])

@@ -71,7 +71,10 @@ JOBS = {
 
 def run_with_crashes(spark, data_dir: str, landing: Path, job: Job) -> Warehouse:
     """Land the input in three files. The second and third each crash once and are then resumed."""
-    warehouse = warehouse_with_silver(spark, data_dir, BY_MONTH) if job.needs_silver else Warehouse.temporary(spark, BY_MONTH)
+    if job.needs_silver:
+        warehouse = warehouse_with_silver(spark, data_dir, BY_MONTH)
+    else:
+        warehouse = Warehouse.temporary(spark, BY_MONTH)
     rows = awkward.tables()[job.source]
 
     def catch_up() -> None:
