@@ -45,10 +45,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-csv", commands.load_csv, "CSV file, folder or pattern")
     add("load-orders", commands.load_orders, "folder with lineitem, part, supplier, nation and region")
 
+    add("correct", commands.correct).add_argument("--changes", required=True, help="Parquet table of changes")
+    add("catch-up", commands.catch_up).add_argument("layer", choices=(DAILY_SUMMARY, TOP_PRODUCTS))
     command = add("merge", commands.merge)
     command.add_argument("layer", choices=(BRONZE, SILVER))
     command.add_argument("--changes", required=True, help="Parquet table of changes")
-    command = add("update-gold", commands.update_gold, "Parquet extract that the table was last rebuilt from")
+    command = add("update-gold", commands.update_gold, "Parquet extract of the last full load")
     command.add_argument("layer", choices=(DAILY_SUMMARY, TOP_PRODUCTS))
     command.add_argument("--changes", required=True, help="Parquet table of changes")
     command = add("backfill", commands.backfill)

@@ -15,7 +15,7 @@ from tallyhouse.contracts.model import FAIL_LOAD, ContractError, format_contract
 from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_COLUMNS
 from tallyhouse.contracts.validation import enforce_layer, validate_layer
 from tallyhouse.operators.changes import apply_changes
-from tallyhouse.plans import audits, corrections, exports, ingest, layers, refresh
+from tallyhouse.plans import audits, corrections, exports, incremental, ingest, layers, refresh
 from tallyhouse.plans.status import layer_status
 from tallyhouse.queries.index import all_queries
 from tallyhouse.sources.csv_files import read_lines
@@ -99,6 +99,19 @@ def load_orders(warehouse: Warehouse, source: str) -> None:
     _print_report(ingest.extract_orders(warehouse, star))
 
 
+def correct(warehouse: Warehouse, changes: str) -> None:
+    """Carry corrections and cancellations through all four layers."""
+    incremental.incremental_refresh(warehouse, read_as(warehouse.spark, changes, "sale_changes"))
+    for layer in LAYERS:
+        _print_version(warehouse, layer)
+
+
+def catch_up(warehouse: Warehouse, layer: str) -> None:
+    """Bring a gold table level with silver, reading only what has changed there."""
+    incremental.catch_up_gold(warehouse, layer)
+    _print_version(warehouse, layer)
+
+
 def merge(warehouse: Warehouse, layer: str, changes: str) -> None:
     """Merge corrections and cancellations into bronze or silver."""
     apply = corrections.merge_into_bronze if layer == BRONZE else corrections.merge_into_silver
@@ -107,10 +120,10 @@ def merge(warehouse: Warehouse, layer: str, changes: str) -> None:
 
 
 def update_gold(warehouse: Warehouse, layer: str, source: str, changes: str) -> None:
-    """Update a gold table from changes; the source is the extract that it was last rebuilt from."""
+    """Update a gold table from changes; the source is the extract of the last full load."""
     spark = warehouse.spark
     sales, later = read_as(spark, source, "source_sales"), read_as(spark, changes, "sale_changes")
-    corrections.update_gold(warehouse, layer, sales, later)
+    incremental.update_gold(warehouse, layer, sales, later)
     _print_version(warehouse, layer)
 
 

@@ -99,7 +99,7 @@ def _quantile(classes: Sequence[Row], trait: str, share: float) -> int:
 
 def _draft_column(classes: Sequence[Row], size: int, support: float) -> ColumnContract:
     if not classes:
-        return ColumnContract("string", nullable=True, min_length=0)
+        return ColumnContract("string", nullable=True)
     enough = support * _rows(classes)
     dates = [row for row in classes if row.kind == "date"]
     numbers = [row for row in classes if row.kind in ("integer", "decimal")]

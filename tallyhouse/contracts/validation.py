@@ -38,18 +38,7 @@ def validate_layer(rows: DataFrame, layer: LayerContract, by: Sequence[str] = ()
     if a required column is absent.
     """
     typed, checks = _prepare(rows, layer)
-    findings = (
-        {
-            "check_name": check.name,
-            "column_name": F.lit(check.column).cast("string"),
-            "requirement": check.requirement,
-            "action": check.action,
-            "rows_checked": F.count("*"),
-            "violations": F.count_if(check.offends),
-        }
-        for check in checks
-    )
-    report = typed.groupBy(*by).agg(as_rows(findings))
+    report = _row_report(typed, checks, by) if checks else _key_report(typed, layer, by).limit(0)
     if layer.key:
         report = report.unionByName(_key_report(typed, layer, by))
     return report.select(*by, *_REPORT, (F.col("violations") == 0).alias("passed"))
@@ -97,8 +86,6 @@ def _prepare(rows: DataFrame, layer: LayerContract) -> tuple[DataFrame, list[_Ro
     checks += (
         _RowCheck(rule.name, rule.column, rule.holds, rule.action, ~F.expr(rule.holds)) for rule in layer.rules
     )
-    if not checks:
-        raise ContractError(f"{layer.name} puts no constraint on any row")
     return rows.withColumn(_DELIVERED, F.struct("*")).withColumns(conversions), checks
 
 
@@ -143,6 +130,21 @@ def _constraints(
         yield "pattern", f"matches {column.pattern}", ~value.rlike(column.pattern)
 
 
+def _row_report(typed: DataFrame, checks: Sequence[_RowCheck], by: Sequence[str]) -> DataFrame:
+    findings = (
+        {
+            "check_name": check.name,
+            "column_name": F.lit(check.column).cast("string"),
+            "requirement": check.requirement,
+            "action": check.action,
+            "rows_checked": F.count("*"),
+            "violations": F.count_if(check.offends),
+        }
+        for check in checks
+    )
+    return typed.groupBy(*by).agg(as_rows(findings))
+
+
 def _key_report(typed: DataFrame, layer: LayerContract, by: Sequence[str]) -> DataFrame:
     key = [_column(name) for name in layer.key]
     copies = typed.groupBy(*by, *(_column(name) for name in layer.key if name not in by)).agg(

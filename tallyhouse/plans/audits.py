@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.contracts.sales import DAILY_SUMMARY, TOP_PRODUCTS
 from tallyhouse.functions.temporal import utc_now
 from tallyhouse.operators.silver import rejected_rows
-from tallyhouse.plans.layers import REJECTED_SALES
+from tallyhouse.plans.layers import BUILT_FROM, REJECTED_SALES
 from tallyhouse.quality.gold import audit_gold
 from tallyhouse.quality.reconciliation import reconcile_revenue, reconcile_row_counts
 from tallyhouse.quality.runs import freshness
@@ -30,7 +30,7 @@ def row_count_audit(warehouse: Warehouse) -> DataFrame:
     """
     snapshot, kept = warehouse.bronze.snapshot(), warehouse.table(REJECTED_SALES)
     bronze = warehouse.bronze.read(snapshot)
-    is_current = kept.snapshot().notes.get("built_from") == snapshot.version
+    is_current = kept.snapshot().notes.get(BUILT_FROM) == snapshot.version
     return reconcile_row_counts(bronze, warehouse.silver.read(), kept.read() if is_current else rejected_rows(bronze))
 
 

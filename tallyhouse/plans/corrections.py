@@ -1,30 +1,25 @@
-"""Bringing stored tables up to date after corrections, without a full refresh."""
+"""Applying corrections to the stored sales of bronze and silver, without a full refresh."""
 
-from collections.abc import Mapping
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, SALE_COLUMNS, SILVER, TOP_PRODUCTS
-from tallyhouse.operators.changes import ignored_changes, new_rows, overlay
-from tallyhouse.operators.gold import add_to_daily_summary, add_to_top_products, reversal
+from tallyhouse.contracts.sales import BRONZE, SALE_COLUMNS, SILVER
+from tallyhouse.operators.changes import ignored_changes, new_rows
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.operators.versions import sale_history
 from tallyhouse.plans.journal import pending_changes
-from tallyhouse.plans.layers import in_stored_order
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.updates import insert_unseen, upsert
 from tallyhouse.storage.warehouse import Warehouse
 
 IGNORED_CHANGES = "ignored_changes"
 SALE_HISTORY = "sale_history"
 
-_ADD_TO_GOLD = {DAILY_SUMMARY: add_to_daily_summary, TOP_PRODUCTS: add_to_top_products}
-
 
+@scratch_scope()
 def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply changes to stored bronze, and return it with each sale's ``origin``.
 
@@ -33,7 +28,7 @@ def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     bronze = warehouse.layer(BRONZE, origin="string")
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
-    if pending := pending_changes(bronze, changes):
+    if pending := pending_changes(warehouse, BRONZE, changes):
         with warehouse.history.recording(Run(), BRONZE):
             keys, base = pending.latest.select("sale_id"), bronze.snapshot()
             stored = bronze.read(base).select("sale_id", "sale_date", "origin").fillna({"origin": "updated"})
@@ -46,12 +41,13 @@ def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 def merge_into_silver(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply changes to stored silver. A correction can bring a rejected sale in or take a good one out."""
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
-    if pending := pending_changes(warehouse.silver, changes):
+    if pending := pending_changes(warehouse, SILVER, changes):
         with warehouse.history.recording(Run(), SILVER):
             rows = to_silver(new_rows(pending.latest))
             upsert(warehouse.silver, rows, pending.latest.select("sale_id"), pending.notes)
 
 
+@scratch_scope()
 def backfill_silver(warehouse: Warehouse, corrected: DataFrame, first: date, last: date) -> DataFrame:
     """Rebuild silver from ``first`` to ``last`` out of corrected sales, and return the whole table.
 
@@ -71,47 +67,7 @@ def backfill_silver(warehouse: Warehouse, corrected: DataFrame, first: date, las
     return silver.read().withColumn("backfilled", in_range)
 
 
-def add_to_gold(warehouse: Warehouse, layer: str, sales: DataFrame, notes: Mapping[str, Any]) -> None:
-    """Fold silver sales and reversals into a stored gold table, publishing ``notes`` in the same step."""
-    table = warehouse.layer(layer)
-    with warehouse.history.recording(Run(), layer):
-        base = table.snapshot()
-        rows = in_stored_order(layer, _ADD_TO_GOLD[layer](table.read(base), sales))
-        table.extend(base.only(()), table.stage(rows, base), notes)
-
-
-def update_gold(warehouse: Warehouse, layer: str, sales: DataFrame, changes: DataFrame) -> None:
-    """Apply changes to a stored gold table that was last rebuilt from ``sales``.
-
-    Each changed sale's previous version is taken out and its new one added. ``sales`` is only searched
-    for those previous versions; nothing else in it is aggregated again.
-    """
-    table = warehouse.layer(layer)
-    if not table.exists():
-        raise FileNotFoundError(f"{table.path} must be built before it can be updated")
-    if pending := pending_changes(table, changes):
-        previous = overlay(sales.join(pending.latest, "sale_id", "left_semi"), pending.earlier)
-        movements = reversal(to_silver(previous)).unionByName(to_silver(new_rows(pending.latest)))
-        add_to_gold(warehouse, layer, movements, pending.notes)
-
-
-def update_daily_summary(warehouse: Warehouse, sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """:func:`update_gold` for the daily summary. Returns it with the dates that were ``restated``."""
-    table, figures = warehouse.layer(DAILY_SUMMARY), F.struct("daily_revenue", "rolling_7d_rev")
-    before = table.read().select("sale_date", figures.alias("before"))
-    update_gold(warehouse, DAILY_SUMMARY, sales, changes)
-    compared = table.read().join(before, "sale_date", "left")
-    return compared.withColumn("restated", ~figures.eqNullSafe(F.col("before"))).drop("before")
-
-
-def update_top_products(warehouse: Warehouse, sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """:func:`update_gold` for the product ranking. Returns it with each product's ``previous_rank``."""
-    table = warehouse.layer(TOP_PRODUCTS)
-    before = table.read().select("product", F.col("rank").alias("previous_rank"))
-    update_gold(warehouse, TOP_PRODUCTS, sales, changes)
-    return table.read().join(before, "product", "left")
-
-
+@scratch_scope()
 def store_sale_history(warehouse: Warehouse, sales: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace the table of all versions of all sales, and return it as stored."""
     table = warehouse.table(SALE_HISTORY)

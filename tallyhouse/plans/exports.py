@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import DAILY_SUMMARY, LAYERS, TOP_PRODUCTS
 from tallyhouse.operators import listings
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table, schema_text
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -61,6 +62,7 @@ def serve_latest_days(warehouse: Warehouse, rows: int = 30) -> Export:
     return export_records(warehouse, "latest_days", latest.orderBy("position"))
 
 
+@scratch_scope()
 def serve_leaderboard(warehouse: Warehouse) -> Export:
     """Deliver the whole stored product ranking, best first."""
     board = listings.leaderboard(warehouse.layer(TOP_PRODUCTS).read())

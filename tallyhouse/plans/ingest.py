@@ -14,7 +14,7 @@ from tallyhouse.plans.layers import keep_rejected_rows, overwrite_layer, rebuild
 from tallyhouse.sources.csv_files import file_layouts, parse_lines
 from tallyhouse.sources.star_schema import flatten_orders, with_surrogate_key
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
 REFUSED_DELIVERIES = "refused_deliveries"
@@ -69,6 +69,7 @@ def load_usable_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return judged.select(*intake.LINEAGE, "outcome", "bad_column", "revenue")
 
 
+@scratch_scope()
 def load_csv(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace ``csv_sales`` with the readable lines in bronze's schema, and return it as stored.
 

@@ -1,4 +1,8 @@
-"""Remembering which changes a table has absorbed, so that none is applied twice or out of order."""
+"""Remembering which changes a layer has absorbed, so that none is applied twice or out of order.
+
+The warehouse keeps one journal of changes, and each layer notes the version of it that it reflects. A
+layer built from its upstream inherits that note, while a fresh load of bronze starts without one.
+"""
 
 import dataclasses
 from collections.abc import Mapping
@@ -9,15 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import CHANGE_ORDER, latest_changes
 from tallyhouse.sources.inputs import INPUTS
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import JOURNAL, Warehouse
+
+JOURNAL_VERSION = "journal_version"
 
 
 @dataclasses.dataclass(frozen=True)
 class PendingChanges:
-    """The changes that a table has yet to absorb.
+    """The changes that a layer has yet to absorb.
 
     ``latest`` has one change per sale, and ``earlier`` the last absorbed change of those same sales.
-    They count as absorbed once the table is published with ``notes``, and not before.
+    They count as absorbed once the layer is published with ``notes``, and not before.
     """
 
     latest: DataFrame
@@ -25,15 +31,13 @@ class PendingChanges:
     notes: Mapping[str, Any]
 
 
-def pending_changes(table: Table, changes: DataFrame) -> PendingChanges | None:
-    """Journal the changes that are newer than what ``table`` knows of their sales; ``None`` if none is.
+def pending_changes(warehouse: Warehouse, layer: str, changes: DataFrame) -> PendingChanges | None:
+    """Journal the changes that are newer than what the layer knows of their sales; ``None`` if none is.
 
-    Deletes are journalled too, which keeps a late older change from reviving a sale. The table's notes
-    point to a version of the journal, so a full rebuild of the table starts with an empty one.
+    Deletes are journalled too, which keeps a late older change from reviving a sale.
     """
-    journal = Table(table.spark, f"{table.path}/journal", INPUTS["sale_changes"])
-    notes = table.snapshot().notes
-    absorbed = journal.snapshot(notes.get("journal_version", 0))
+    journal = warehouse.table(JOURNAL, INPUTS["sale_changes"])
+    absorbed = journal.snapshot(warehouse.layer(layer).snapshot().notes.get(JOURNAL_VERSION, 0))
     known = journal.read(absorbed)
 
     place = F.struct(*CHANGE_ORDER)
@@ -46,8 +50,8 @@ def pending_changes(table: Table, changes: DataFrame) -> PendingChanges | None:
         journal.discard_staged()
         return None
 
-    # An attempt that failed before its table was published may have left later versions; skip past them.
+    # Other layers and failed attempts may have added versions since. Number past them, but leave them out.
     entry = journal.extend(dataclasses.replace(absorbed, version=journal.snapshot().version), staged)
     latest = journal.read(staged)
     earlier = latest_changes(known.join(latest, "sale_id", "left_semi"))
-    return PendingChanges(latest, earlier, {**notes, "journal_version": entry.version})
+    return PendingChanges(latest, earlier, {JOURNAL_VERSION: entry.version})

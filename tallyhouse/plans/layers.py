@@ -15,11 +15,15 @@ from tallyhouse.operators.keyed import count_repeated_ids
 from tallyhouse.operators.listings import recent_sample
 from tallyhouse.operators.profiles import bronze_measures, silver_profile
 from tallyhouse.operators.silver import rejected_rows, to_silver
+from tallyhouse.plans.journal import JOURNAL_VERSION
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.table import Snapshot, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 REJECTED_SALES = "rejected_sales"
+# The note in which a table names the state of the source or upstream version that it reflects.
+BUILT_FROM = "built_from"
 
 _DERIVATIONS = {SILVER: to_silver, DAILY_SUMMARY: daily_summary, TOP_PRODUCTS: top_products}
 _ORDERS = {DAILY_SUMMARY: ("sale_date",), TOP_PRODUCTS: ("rank", "product")}
@@ -77,6 +81,12 @@ def load_bronze(
         bronze.publish(staged, {**asdict(run), **(notes or {})})
 
 
+def derived_notes(upstream: Snapshot) -> dict[str, int]:
+    """The notes of a layer that reflects this version of its upstream, and so the same changes."""
+    return {BUILT_FROM: upstream.version, JOURNAL_VERSION: upstream.notes.get(JOURNAL_VERSION, 0)}
+
+
+@scratch_scope()
 def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> Table:
     """Rebuild silver or a gold table alone from its stored upstream."""
     if LAYERS[layer].upstream is None:
@@ -86,14 +96,14 @@ def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> T
     if snapshot.version == 0:
         raise FileNotFoundError(f"{layer} is built from {upstream.path}, which does not exist yet")
     rows = _DERIVATIONS[layer](upstream.read(snapshot))
-    return overwrite_layer(warehouse, layer, rows, run, {"built_from": snapshot.version})
+    return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot))
 
 
 def keep_rejected_rows(warehouse: Warehouse) -> DataFrame:
     """Replace the table of bronze sales that silver rejects, and return it as stored."""
     table, bronze = warehouse.table(REJECTED_SALES), warehouse.bronze.snapshot()
     rejected = rejected_rows(warehouse.bronze.read(bronze))
-    return table.read(table.replace(rejected, {"built_from": bronze.version}))
+    return table.read(table.replace(rejected, {BUILT_FROM: bronze.version}))
 
 
 def ensure_layers(warehouse: Warehouse) -> DataFrame:

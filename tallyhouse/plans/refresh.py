@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.contracts.sales import BRONZE, LAYERS
-from tallyhouse.plans.layers import LoadRefused, load_bronze, rebuild_layer
+from tallyhouse.plans.layers import BUILT_FROM, LoadRefused, load_bronze, rebuild_layer
 from tallyhouse.sources.inputs import fingerprint, read_as
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.warehouse import Warehouse
@@ -44,7 +44,7 @@ def refresh(
     if stop_after:
         layers = layers[: layers.index(stop_after) + 1]
     try:
-        load_bronze(warehouse, sales, run, {"built_from": source_id})
+        load_bronze(warehouse, sales, run, {BUILT_FROM: source_id})
     except LoadRefused as refusal:
         return RefreshReport(run, bad_rows=refusal.bad_rows, repeated_keys=refusal.repeated_keys)
     for layer in layers[1:]:
@@ -65,15 +65,15 @@ def resume_refresh(warehouse: Warehouse, source: str) -> RefreshReport:
     current state of the source or of a complete upstream. A changed source starts a new refresh.
     """
     snapshots = {layer: warehouse.layer(layer).snapshot() for layer in LAYERS}
-    if snapshots[BRONZE].notes.get("built_from") != fingerprint(warehouse.spark, source):
+    if snapshots[BRONZE].notes.get(BUILT_FROM) != fingerprint(warehouse.spark, source):
         return refresh_from(warehouse, source)
 
     complete = [BRONZE]
     for layer, contract in LAYERS.items():
         upstream = contract.upstream
-        if upstream in complete and snapshots[layer].notes.get("built_from") == snapshots[upstream].version:
+        if upstream in complete and snapshots[layer].notes.get(BUILT_FROM) == snapshots[upstream].version:
             complete.append(layer)
-    attempts = max(snapshots[layer].notes["attempt"] for layer in complete)
+    attempts = max(snapshots[layer].notes.get("attempt", 1) for layer in complete)
     run = Run(snapshots[BRONZE].notes["run_id"], attempts + 1)
     remaining = [layer for layer in LAYERS if layer not in complete]
     for layer in remaining:

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.contracts.sales import DAILY_SUMMARY, TOP_PRODUCTS
 from tallyhouse.functions.money import TOTAL, total_or_zero
+from tallyhouse.operators.gold import daily_revenue, product_totals
 
 
 def reconcile_row_counts(bronze: DataFrame, silver: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -43,3 +45,26 @@ def reconcile_revenue(
         .withColumn("difference", excess("product_total"))
         .withColumn("passed", F.greatest(F.abs(excess("daily_total")), F.abs("difference")) < F.lit(tolerance))
     )
+
+
+def stale_gold_entries(silver: DataFrame, summary: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The dates and products whose revenue in gold is not silver's; a side that lacks the entry has zero.
+
+    This shows where a failed :func:`reconcile_revenue` comes from, and also catches errors that cancel
+    out in the totals, such as a sale moved to another date.
+    """
+
+    def compare(layer: str, stored: DataFrame, fresh: DataFrame, key: str, amount: str) -> DataFrame:
+        return (
+            stored.select(key, F.col(amount).alias("gold_revenue"))
+            .join(fresh.select(key, F.col(amount).alias("silver_revenue")), key, "full")
+            .select(
+                F.lit(layer).alias("layer"),
+                F.col(key).cast("string").alias("entry"),
+                *(F.zeroifnull(name).alias(name) for name in ("gold_revenue", "silver_revenue")),
+            )
+        )
+
+    days = compare(DAILY_SUMMARY, summary, daily_revenue(silver), "sale_date", "daily_revenue")
+    products = compare(TOP_PRODUCTS, ranking, product_totals(silver), "product", "total_revenue")
+    return days.unionByName(products).where(F.col("gold_revenue") != F.col("silver_revenue"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.model import LayerContract
-from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, REGIONS, SILVER, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, REGIONS, SALE_VALUES, SILVER, TOP_PRODUCTS
 from tallyhouse.functions.conversion import type_range
 from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import CENT, TOTAL, sale_revenue, total_or_zero
@@ -93,6 +93,22 @@ def misstated_revenue(silver: DataFrame, keep: Sequence[str] = ("sale_id",), tol
     )
 
 
+def double_bookings(silver: DataFrame) -> DataFrame:
+    """For each date, the sales that equal another in everything but their id, and the revenue they add.
+
+    The key check cannot see a batch that was loaded again under new ids. Some sales are alike by chance,
+    so it is a jump in ``repeated_share`` that gives one away.
+    """
+    kinds = silver.groupBy(*SALE_VALUES).agg(F.count("*").alias("copies"))
+    sales, repeats = F.sum("copies"), F.col("copies") - 1
+    return kinds.groupBy("sale_date").agg(
+        sales.alias("sale_count"),
+        F.sum(repeats).alias("repeated_sales"),
+        total_or_zero(F.when(repeats > 0, repeats * sale_revenue())).alias("repeated_revenue"),
+        (F.sum(repeats) / sales).alias("repeated_share"),
+    )
+
+
 def product_date_coverage(silver: DataFrame, period_days: int = 90, min_days: int = 80) -> DataFrame:
     """On how many of silver's last ``period_days`` each product sold, and its longest run without a sale.
 

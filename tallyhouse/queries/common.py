@@ -69,6 +69,16 @@ def top_products_sql(silver: str) -> str:
     FROM {silver} GROUP BY product"""
 
 
+def stacked_gold_sql(silver: str) -> str:
+    """Both gold tables of a view of silver rows, one below the other."""
+    return f"""
+    SELECT 'gold_daily_summary' AS layer, CAST(sale_date AS VARCHAR) AS entry, daily_revenue AS revenue,
+           rolling_7d_rev, NULL AS total_units, NULL AS rank
+    FROM ({daily_summary_sql(silver)})
+    UNION ALL
+    SELECT 'gold_top_products', product, total_revenue, NULL, total_units, rank FROM ({top_products_sql(silver)})"""
+
+
 def typed_sql(text_rows: str) -> str:
     """A view of text rows with the sale columns converted, their texts as ``*_text``, and ``usable``."""
     return f"""

@@ -9,8 +9,10 @@ from tallyhouse.operators import versions
 from tallyhouse.operators.changes import apply_changes, silver_effect
 from tallyhouse.operators.gold import daily_summary, top_products
 from tallyhouse.operators.silver import to_silver
-from tallyhouse.plans import corrections
+from tallyhouse.plans import corrections, incremental
 from tallyhouse.plans.layers import overwrite_layer
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.status import stacked_gold
 from tallyhouse.queries.common import (
     CHANGE_VIEWS,
     GOLD_VIEWS,
@@ -20,6 +22,7 @@ from tallyhouse.queries.common import (
     daily_summary_sql,
     month_sql,
     source_sales,
+    stacked_gold_sql,
     top_products_sql,
     warehouse_with_silver,
 )
@@ -52,7 +55,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     sales, changes = _sales_and_changes(spark, data_dir)
     overwrite_layer(warehouse, DAILY_SUMMARY, daily_summary(to_silver(sales)))
-    return corrections.update_daily_summary(warehouse, sales, changes)
+    return incremental.update_daily_summary(warehouse, sales, changes)
 
 
 INCREMENTAL_DAILY_SUMMARY_SQL = f"""
@@ -67,7 +70,7 @@ def incremental_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     sales, changes = _sales_and_changes(spark, data_dir)
     overwrite_layer(warehouse, TOP_PRODUCTS, top_products(to_silver(sales)))
-    return corrections.update_top_products(warehouse, sales, changes)
+    return incremental.update_top_products(warehouse, sales, changes)
 
 
 INCREMENTAL_TOP_PRODUCTS_SQL = f"""
@@ -75,6 +78,18 @@ WITH {GOLD_VIEWS}, {CHANGE_VIEWS}, updated AS ({top_products_sql("corrected_silv
 SELECT updated.*, ranking.rank AS previous_rank FROM updated LEFT JOIN ranking USING (product)"""
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the extract, carry the changes through all layers, and return both gold tables."""
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
+    sales, changes = _sales_and_changes(spark, data_dir)
+    refresh(warehouse, sales).require_success()
+    incremental.incremental_refresh(warehouse, changes)
+    return stacked_gold(warehouse)
+
+
+INCREMENTAL_REFRESH_SQL = f"WITH {CHANGE_VIEWS} {stacked_gold_sql('corrected_silver')}"
+
+
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver by day and rebuild March 2026 in it from the corrected sales."""
     warehouse = warehouse_with_silver(spark, data_dir, BY_DAY)

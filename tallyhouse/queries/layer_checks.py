@@ -84,6 +84,19 @@ SELECT reseller, sale_id, revenue,
 FROM reseller_sales WHERE difference <> 0"""
 
 
+def check_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date by date, the silver sales that repeat another one under a different id."""
+    return values.double_bookings(source_silver(spark, data_dir))
+
+
+CHECK_DOUBLE_BOOKINGS_SQL = f"""
+WITH {SILVER_VIEW}
+SELECT sale_date, count(*) AS sale_count, count(*) FILTER (copy > 1) AS repeated_sales,
+       coalesce(sum(revenue) FILTER (copy > 1), 0) AS repeated_revenue, repeated_sales / sale_count AS repeated_share
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_date, product, region, quantity, unit_price) AS copy FROM silver)
+GROUP BY sale_date"""
+
+
 def check_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product sold on at least 80 of the last 90 days, and its longest pause."""
     return values.product_date_coverage(source_silver(spark, data_dir))

@@ -7,7 +7,7 @@ from tallyhouse.contracts.sales import SILVER
 from tallyhouse.operators.intake import typed_sales
 from tallyhouse.plans import status
 from tallyhouse.plans.refresh import refresh, refresh_from, resume_refresh
-from tallyhouse.queries.common import GOLD_VIEWS, SALE, TYPED_VIEW, silver_sql
+from tallyhouse.queries.common import GOLD_VIEWS, SALE, SILVER_VIEW, TYPED_VIEW, silver_sql, stacked_gold_sql
 from tallyhouse.queries.layers import BRONZE_PROFILE_SQL, GOLD_PROFILE_SQL, SILVER_PROFILE_SQL
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.storage.warehouse import Warehouse
@@ -20,12 +20,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.stacked_gold(warehouse)
 
 
-FULL_REFRESH_SQL = f"""
-WITH {GOLD_VIEWS}
-SELECT 'gold_daily_summary' AS layer, CAST(sale_date AS VARCHAR) AS entry, daily_revenue AS revenue,
-       rolling_7d_rev, NULL AS total_units, NULL AS rank
-FROM summary
-UNION ALL SELECT 'gold_top_products', product, total_revenue, NULL, total_units, rank FROM ranking"""
+FULL_REFRESH_SQL = f"WITH {SILVER_VIEW} {stacked_gold_sql('silver')}"
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts.drafting import draft_contract
 from tallyhouse.contracts.model import packaged_contract
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUMNS, SILVER, TOP_PRODUCTS
-from tallyhouse.contracts.validation import validate_layer
+from tallyhouse.contracts.validation import enforce_layer, validate_layer
 from tallyhouse.operators.changes import apply_changes
-from tallyhouse.operators.gold import daily_summary, top_products
+from tallyhouse.operators.gold import daily_revenue, daily_summary, product_totals, top_products
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.plans import audits
 from tallyhouse.plans.layers import keep_rejected_rows, overwrite_layer, rebuild_layer
-from tallyhouse.quality import gold
+from tallyhouse.quality import gold, reconciliation
 from tallyhouse.queries.common import (
     CHANGE_VIEWS,
     GOLD_VIEWS,
+    SILVER_VIEW,
     TYPED_VIEW,
+    source_sales,
     source_silver,
+    stacked_gold_sql,
     warehouse_with_silver,
 )
 from tallyhouse.sources.inputs import input_path, read_input
@@ -94,6 +97,21 @@ SELECT reseller, split_part(name, ' ', 1) AS check_name, split_part(name, ' ', 2
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (reseller, rows_checked)) INTO NAME name VALUE violations)"""
 
 
+def enforce_silver_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resellers' rows that the silver contract does not admit, as submitted and with every reason."""
+    _, held_back = enforce_layer(_as_stored(spark, data_dir, "reseller_sales"), LAYERS[SILVER])
+    return held_back
+
+
+ENFORCE_SILVER_CONTRACT_SQL = f"""
+SELECT *, concat_ws('; ',
+    {", ".join(f"CASE WHEN {name} IS NULL THEN '{name}: not_null' END" for name in (*SALE_COLUMNS, "revenue"))},
+    CASE WHEN quantity <= 0 THEN 'quantity: positive' END,
+    CASE WHEN unit_price <= 0 THEN 'unit_price: positive' END) AS reasons
+FROM reseller_sales WHERE reasons <> ''
+"""
+
+
 def validate_custom_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold outlets' and resellers' rows to a team's own document, here the example ``partners.json``."""
     contract = packaged_contract("partners")
@@ -200,3 +218,17 @@ totals AS (
 SELECT *, product_total - silver_total AS difference,
        abs(difference) < 1 AND abs(daily_total - silver_total) < 1 AS passed
 FROM totals"""
+
+
+def stale_gold_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates and products for which the gold of the extract is wrong once silver has taken the changes."""
+    sales = source_sales(spark, data_dir)
+    silver, corrected = to_silver(sales), apply_changes(sales, read_input(spark, data_dir, "sale_changes"))
+    return reconciliation.stale_gold_entries(to_silver(corrected), daily_revenue(silver), product_totals(silver))
+
+
+STALE_GOLD_ENTRIES_SQL = f"""
+WITH {SILVER_VIEW}, {CHANGE_VIEWS}
+SELECT layer, entry, coalesce(was.revenue, 0) AS gold_revenue, coalesce(now.revenue, 0) AS silver_revenue
+FROM ({stacked_gold_sql("silver")}) was FULL JOIN ({stacked_gold_sql("corrected_silver")}) now USING (layer, entry)
+WHERE gold_revenue <> silver_revenue"""

@@ -39,7 +39,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long-lived job does not pile them up."""
+    """Remove the scratch folders made inside the block or decorated job, so that they do not pile up.
+
+    A DataFrame that is used afterwards must not read from them.
+    """
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:

@@ -70,6 +70,12 @@ class Snapshot:
         grown = {name: [*self.folders.get(name, ()), *added] for name, added in staged.folders.items()}
         return dataclasses.replace(self, types={**self.types, **staged.types}, folders={**self.folders, **grown})
 
+    def minus(self, other: "Snapshot") -> "Snapshot":
+        """The folders of this snapshot that ``other`` does not have."""
+        shared = {folder for held in other.folders.values() for folder in held}
+        own = {name: [folder for folder in held if folder not in shared] for name, held in self.folders.items()}
+        return dataclasses.replace(self, folders={name: held for name, held in own.items() if held})
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The stored periods into which any of ``rows`` falls. The calendar bounds their number."""
         if not self.folders:

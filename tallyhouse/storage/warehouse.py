@@ -11,8 +11,10 @@ from tallyhouse.storage.history import RunHistory
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Table
 
-# These hold no further tables, except for a journal, whose table may point to an older version of it.
-_NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", "journal")
+JOURNAL = "journal"
+
+# Folders without further tables in them, and the journal, of which layers also read older versions.
+_NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", JOURNAL)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.operators import intake
-from tallyhouse.plans.corrections import add_to_gold, merge_into_silver
+from tallyhouse.plans.corrections import merge_into_silver
+from tallyhouse.plans.incremental import add_to_gold
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table, by_month_of

@@ -160,6 +160,8 @@ def test_a_draft_holds_on_later_deliveries(spark, data_dirs):
     assert report.where("violations > 0.1 * rows_checked").collect() == []
 
 
-@pytest.mark.parametrize("data", ["awkward", "empty"])
-def test_rules_are_suggested_for_any_data(spark, data_dirs, data):
-    assert set(values(validation.suggest_contract_rules(spark, data_dirs[data]), "column_name")) == set(SALE_COLUMNS)
+def test_rules_are_suggested_for_every_column_that_has_values(spark, data_dirs):
+    suggested = validation.suggest_contract_rules(spark, data_dirs["awkward"])
+    assert set(values(suggested, "column_name")) == set(SALE_COLUMNS)
+    nothing = validation.suggest_contract_rules(spark, data_dirs["empty"])
+    assert (nothing.dtypes, nothing.count()) == (suggested.dtypes, 0)

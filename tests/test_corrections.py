@@ -6,8 +6,9 @@ from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, SILVER, TOP_PRODUC
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.gold import daily_summary, top_products
 from tallyhouse.operators.silver import to_silver
-from tallyhouse.plans import corrections
-from tallyhouse.plans.layers import overwrite_layer
+from tallyhouse.plans import audits, corrections, incremental
+from tallyhouse.plans.layers import overwrite_layer, rebuild_layer
+from tallyhouse.plans.refresh import refresh
 from tallyhouse.storage.table import BY_DAY
 from tallyhouse.storage.warehouse import Warehouse
 from tests.failures import Crash, crash_on_publish
@@ -76,14 +77,56 @@ def test_stepwise_gold_updates_equal_a_full_rebuild(spark, warehouse, layer, bui
     sales = sales_frame(spark, SALES)
     table = overwrite_layer(warehouse, layer, build(to_silver(sales)))
     with crash_on_publish(layer), pytest.raises(Crash):
-        corrections.update_gold(warehouse, layer, sales, frame(spark, "sale_changes", MIXED))
+        incremental.update_gold(warehouse, layer, sales, frame(spark, "sale_changes", MIXED))
     for changes in (NEWER, MIXED, NEWER + MIXED):
-        corrections.update_gold(warehouse, layer, sales, frame(spark, "sale_changes", changes))
+        incremental.update_gold(warehouse, layer, sales, frame(spark, "sale_changes", changes))
 
     rebuilt = build(to_silver(apply_changes(sales, frame(spark, "sale_changes", NEWER + MIXED))))
     assert (values(table.read()), table.snapshot().version) == (values(rebuilt), 3)
 
 
+def test_an_incremental_refresh_survives_a_crash_and_spares_gold_a_rebuild(spark, warehouse, monkeypatch):
+    sales = sales_frame(spark, [*SALES, *(sale(number, on=number) for number in range(10, 25))])
+    changes = frame(spark, "sale_changes", NEWER + MIXED)
+    refresh(warehouse, sales)
+    monkeypatch.delattr(incremental, "rebuild_layer")
+    with crash_on_publish(TOP_PRODUCTS), pytest.raises(Crash):
+        incremental.incremental_refresh(warehouse, changes)
+
+    incremental.incremental_refresh(warehouse, changes)
+
+    silver = to_silver(apply_changes(sales, changes))
+    assert values(warehouse.layer(DAILY_SUMMARY).read()) == values(daily_summary(silver))
+    assert values(warehouse.layer(TOP_PRODUCTS).read()) == values(top_products(silver))
+    assert set(values(audits.row_count_audit(warehouse), "passed")) == {True}
+
+
+def test_catching_up_does_not_count_changes_twice_that_gold_took_directly(spark, warehouse):
+    sales, changes = sales_frame(spark, SALES), frame(spark, "sale_changes", [change(1, 9, on=9)])
+    refresh(warehouse, sales, stop_after=DAILY_SUMMARY)
+    incremental.update_gold(warehouse, DAILY_SUMMARY, sales, changes)
+    corrections.merge_into_silver(warehouse, changes)
+
+    incremental.catch_up_gold(warehouse, DAILY_SUMMARY)
+
+    assert values(warehouse.layer(DAILY_SUMMARY).read()) == values(daily_summary(warehouse.silver.read()))
+
+
+def test_layers_rebuilt_from_merged_bronze_know_which_changes_they_hold(spark, warehouse):
+    sales, changes = sales_frame(spark, SALES), frame(spark, "sale_changes", MIXED)
+    overwrite_layer(warehouse, BRONZE, sales)
+    merge(warehouse, NEWER)
+    for layer in (SILVER, DAILY_SUMMARY):
+        rebuild_layer(warehouse, layer)
+
+    corrections.merge_into_silver(warehouse, changes)
+    incremental.update_gold(warehouse, DAILY_SUMMARY, sales, changes)
+
+    silver = to_silver(apply_changes(sales, frame(spark, "sale_changes", NEWER + MIXED)))
+    assert values(warehouse.silver.read()) == values(silver)
+    assert values(warehouse.layer(DAILY_SUMMARY).read()) == values(daily_summary(silver))
+
+
 def test_a_backfill_rewrites_only_the_range_and_the_dates_that_sales_left(spark, warehouse):
     old = [sale(number, on=number) for number in range(1, 7)]
     before = overwrite_layer(warehouse, SILVER, to_silver(sales_frame(spark, [*old, sale(7, on=1)]))).snapshot()
