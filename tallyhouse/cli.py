@@ -5,8 +5,9 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse import commands
-from tallyhouse.contracts.model import ContractError
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.queries.index import all_queries
 from tallyhouse.session import start_session
@@ -88,6 +89,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         target = Warehouse(target, options.pop("warehouse"), _PARTITIONINGS.get(options.pop("partition_by")))
     try:
         return int(run(target, **options) is False)
-    except (ContractError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1

@@ -12,7 +12,7 @@ from tallyhouse.operators.versions import sale_history
 from tallyhouse.plans.journal import pending_changes
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.scratch import materialize, scratch_scope
-from tallyhouse.storage.updates import insert_unseen, upsert
+from tallyhouse.storage.updates import insert_unseen, replace_rows
 from tallyhouse.storage.warehouse import Warehouse
 
 IGNORED_CHANGES = "ignored_changes"
@@ -30,21 +30,23 @@ def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
     if pending := pending_changes(warehouse, BRONZE, changes):
         with warehouse.history.recording(Run(), BRONZE):
-            keys, base = pending.latest.select("sale_id"), bronze.snapshot()
-            stored = bronze.read(base).select("sale_id", "sale_date", "origin").fillna({"origin": "updated"})
-            replaced = materialize(stored.join(keys, "sale_id", "left_semi"))
-            rows = new_rows(pending.latest).join(replaced.drop("sale_date"), "sale_id", "left")
-            upsert(bronze, rows.fillna({"origin": "inserted"}), keys, pending.notes, base.periods_of(replaced))
+            base = bronze.snapshot()
+            old = materialize(pending.affected(bronze.read(base).select("sale_id", "sale_date", "origin")))
+            origins = old.select("sale_id", "origin").fillna({"origin": "updated"})
+            new = new_rows(pending.latest).join(origins, "sale_id", "left").fillna({"origin": "inserted"})
+            replace_rows(bronze, base, old, new, "sale_id", pending.notes)
     return bronze.read().select(*SALE_COLUMNS, "origin").fillna({"origin": "unchanged"})
 
 
+@scratch_scope()
 def merge_into_silver(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply changes to stored silver. A correction can bring a rejected sale in or take a good one out."""
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
     if pending := pending_changes(warehouse, SILVER, changes):
         with warehouse.history.recording(Run(), SILVER):
-            rows = to_silver(new_rows(pending.latest))
-            upsert(warehouse.silver, rows, pending.latest.select("sale_id"), pending.notes)
+            silver, base = warehouse.silver, warehouse.silver.snapshot()
+            old = materialize(pending.affected(silver.read(base).select("sale_id", "sale_date")))
+            replace_rows(silver, base, old, to_silver(new_rows(pending.latest)), "sale_id", pending.notes)
 
 
 @scratch_scope()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
-from tallyhouse.operators.changes import new_rows, overlay
+from tallyhouse.operators.changes import latest_changes, new_rows, overlay
 from tallyhouse.operators.gold import add_to_daily_summary, add_to_top_products, reversal
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.plans.corrections import merge_into_bronze, merge_into_silver
@@ -73,7 +73,7 @@ def update_gold(warehouse: Warehouse, layer: str, sales: DataFrame, changes: Dat
     if not table.exists():
         raise FileNotFoundError(f"{table.path} must be built before it can be updated")
     if pending := pending_changes(warehouse, layer, changes):
-        previous = overlay(sales.join(pending.latest, "sale_id", "left_semi"), pending.earlier)
+        previous = overlay(pending.affected(sales), latest_changes(pending.affected(pending.absorbed)))
         movements = reversal(to_silver(previous)).unionByName(to_silver(new_rows(pending.latest)))
         add_to_gold(warehouse, layer, movements, pending.notes)
 

@@ -22,14 +22,19 @@ JOURNAL_VERSION = "journal_version"
 class PendingChanges:
     """The changes that a layer has yet to absorb.
 
-    ``latest`` has one change per sale, and ``earlier`` the last absorbed change of those same sales.
-    They count as absorbed once the layer is published with ``notes``, and not before.
+    ``latest`` has one change per sale and ``absorbed`` all that the layer has taken before. The pending
+    ones count as absorbed once the layer is published with ``notes``, and not earlier.
     """
 
     latest: DataFrame
-    earlier: DataFrame
+    absorbed: DataFrame
+    id_range: tuple[int, int]
     notes: Mapping[str, Any]
 
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows of the sales that are about to change. The id range lets the scan skip other files."""
+        return rows.where(F.col("sale_id").between(*self.id_range)).join(self.latest, "sale_id", "left_semi")
+
 
 def pending_changes(warehouse: Warehouse, layer: str, changes: DataFrame) -> PendingChanges | None:
     """Journal the changes that are newer than what the layer knows of their sales; ``None`` if none is.
@@ -45,13 +50,12 @@ def pending_changes(warehouse: Warehouse, layer: str, changes: DataFrame) -> Pen
     marks = marks.groupBy("sale_id").agg(F.max(place).alias("mark"))
     is_newer = F.col("mark").isNull() | (place > F.col("mark"))
     newer = latest_changes(changes).join(marks, "sale_id", "left").where(is_newer)
-    staged = journal.stage(newer.drop("mark"), absorbed)
+    staged = journal.stage(newer.drop("mark"), absorbed, {"first_id": F.min("sale_id"), "last_id": F.max("sale_id")})
     if not staged.written["row_count"]:
         journal.discard_staged()
         return None
 
     # Other layers and failed attempts may have added versions since. Number past them, but leave them out.
     entry = journal.extend(dataclasses.replace(absorbed, version=journal.snapshot().version), staged)
-    latest = journal.read(staged)
-    earlier = latest_changes(known.join(latest, "sale_id", "left_semi"))
-    return PendingChanges(latest, earlier, {JOURNAL_VERSION: entry.version})
+    id_range = staged.written["first_id"], staged.written["last_id"]
+    return PendingChanges(journal.read(staged), known, id_range, {JOURNAL_VERSION: entry.version})

@@ -1,5 +1,6 @@
 """The Parquet inputs of the warehouse, read with their declared schemas as tables or as streams."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.model import ContractError
@@ -36,14 +37,21 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, with the schema of the named input.
-
-    Raises :class:`ContractError` for an absent column, which Spark would quietly read as nulls.
-    """
-    present = {column.lower() for column in spark.read.parquet(path).columns}
+def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Raise for an absent column, which a read with the declared schema would quietly fill with nulls."""
+    try:
+        present = {column.lower() for column in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return  # A folder in which no file has landed yet.
     if absent := [column for column in INPUTS[name] if column not in present]:
         raise ContractError(f"{path} lacks the {name} column(s) {', '.join(absent)}")
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, which must have the columns of the named input."""
+    _require_columns(spark, path, name)
     return spark.read.schema(schema_text(INPUTS[name])).parquet(path)
 
 
@@ -54,6 +62,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, path: str, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
     """The files that land at ``path`` as a stream, taking about ``batch_bytes`` of a backlog at a time."""
+    _require_columns(spark, path, name)
     if files.is_file(spark, path):
         # The file source insists on a folder unless the path is a pattern.
         folder, _, file_name = files.full_path(spark, path).rpartition("/")

@@ -1,6 +1,6 @@
 """Changing part of a stored table. Only the periods that an update reaches are read or rewritten."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,23 +9,17 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.table import Snapshot, Table
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: DataFrame,
-    notes: Mapping[str, Any] | None = None,
-    periods: Collection[str] | None = None,
+def replace_rows(
+    table: Table, base: Snapshot, old: DataFrame, new: DataFrame, key: str, notes: Mapping[str, Any] | None = None
 ) -> Snapshot:
-    """Remove the stored rows that match ``keys`` and add ``rows``, in one step.
+    """Take the ``old`` rows out of ``base`` and put the ``new`` ones in, in one step.
 
-    A row may move to another period. The periods that hold the keys are found by scanning the key
-    columns, unless the caller already knows them. A period that only gains rows is not rewritten.
+    ``old`` needs only the key and the date by which the table is partitioned. It is read twice, so give
+    it from storage. A row may move to another period, and a period that only gains rows is not rewritten.
     """
-    base = table.snapshot()
-    if periods is None:
-        periods = base.periods_of(table.read(base).join(keys, keys.columns, "left_semi"))
-    kept = table.read(base.only(periods)).join(keys, keys.columns, "left_anti")
-    staged = table.stage(kept.unionByName(rows, allowMissingColumns=True), base)
+    periods = base.periods_of(old)
+    kept = table.read(base.only(periods)).join(old, key, "left_anti")
+    staged = table.stage(kept.unionByName(new, allowMissingColumns=True), base)
     return table.extend(base.without(periods), staged, notes)
 
 

@@ -9,9 +9,9 @@ from tallyhouse.operators import intake
 from tallyhouse.plans.corrections import merge_into_silver
 from tallyhouse.plans.incremental import add_to_gold
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_measured
 from tallyhouse.storage.table import Table, by_month_of
-from tallyhouse.storage.updates import insert_unseen, upsert
+from tallyhouse.storage.updates import insert_unseen, replace_rows
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.feed import count_once, invalid_sales, valid_sales
 from tallyhouse.streaming.runner import Batch, start_job
@@ -52,17 +52,17 @@ def _upsert_later_rows(bronze: Table, arrivals: DataFrame) -> None:
     if not base.folders:
         bronze.append(arrivals)
         return
-    arrivals = materialize(arrivals)
+    arrivals, ids = materialize_measured(arrivals, first=F.min("sale_id"), last=F.max("sale_id"))
     stays = (F.col("stored_row_id") >= F.col("row_id")).eqNullSafe(True)
     matches = materialize(
         bronze.read(base)
+        .where(F.col("sale_id").between(ids["first"], ids["last"]))
         .select("sale_id", "sale_date", F.col("row_id").alias("stored_row_id"))
         .join(arrivals.select("sale_id", "row_id"), "sale_id")
         .select("sale_id", "sale_date", stays.alias("stays"))
     )
-    superseded = matches.where(~F.col("stays"))
     winners = arrivals.join(matches.where("stays"), "sale_id", "left_anti")
-    upsert(bronze, winners, superseded.select("sale_id"), periods=base.periods_of(superseded))
+    replace_rows(bronze, base, matches.where(~F.col("stays")), winners, "sale_id")
 
 
 def load_silver(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -11,6 +11,19 @@ from tallyhouse.storage.warehouse import Warehouse
 from tests import awkward
 from tests.failures import create_text_or_crash
 
+# The tests run thousands of jobs on a few rows each, so start-up cost is all that counts.
+MANY_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 # Makes small tables take the paths of large ones, in a zone whose clocks change within the test data.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,16 +35,7 @@ CLUSTER_LIKE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = start_session("local[*]", MANY_TINY_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -43,9 +43,17 @@ def test_a_refused_load_exits_with_a_failure(run, tmp_path):
     assert (status, report["success"], report["repeated_keys"]) == (1, False, 1)
 
 
+def test_a_missing_or_mistaken_source_exits_with_a_failure(run, tmp_path):
+    not_a_feed = write_file(tmp_path / "source.parquet", "source_sales", [sale(1)])
+    assert run("refresh", "--source", str(tmp_path / "nowhere")) == (1, [])
+    assert run("stream", "silver", "--source", not_a_feed) == (1, [])
+
+
 def test_a_stream_catches_up_and_stops(run, tmp_path):
-    write_file(tmp_path / "feed/0.parquet", "sale_feed", [live(1), live(1), live(2)])
     run("init", "--partition-by", "day")
+    (tmp_path / "feed").mkdir()
+    assert run("stream", "silver", "--source", str(tmp_path / "feed")) == (0, [])
+    write_file(tmp_path / "feed/0.parquet", "sale_feed", [live(1), live(1), live(2)])
     assert run("stream", "silver", "--source", str(tmp_path / "feed")) == (0, [])
     assert [layer["row_count"] for layer in run("status")[1]] == [0, 2, 0, 0]
 

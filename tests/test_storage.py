@@ -11,7 +11,7 @@ from tallyhouse.contracts.sales import SALE_TYPES
 from tallyhouse.storage import table as table_module
 from tallyhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.storage.table import BY_DAY, Table
-from tallyhouse.storage.updates import accumulate, insert_unseen, upsert
+from tallyhouse.storage.updates import accumulate, insert_unseen, replace_rows
 from tests.rows import day, sale, sales_frame, values
 
 
@@ -61,11 +61,11 @@ def test_an_update_from_a_stale_version_is_refused(spark, table):
     assert values(table.read(), "sale_id") == [1, 2]
 
 
-def test_an_upsert_rewrites_only_the_periods_that_hold_its_keys(spark, table):
+def test_replacing_rows_rewrites_only_the_periods_that_held_them(spark, table):
     before = table.replace(sales_frame(spark, [sale(1, on=1), sale(2, on=2), sale(3, on=3), sale(4, on=3)]))
     moved = sales_frame(spark, [sale(2, on=1), sale(3, on=9)])
 
-    after = upsert(table, moved, moved.select("sale_id"))
+    after = replace_rows(table, before, table.read().where("sale_id IN (2, 3)"), moved, "sale_id")
 
     assert values(table.read(), "sale_id", "sale_date") == [(1, day(1)), (2, day(1)), (3, day(9)), (4, day(3))]
     assert set(table.paths(before)) & set(table.paths(after)) == set(table.paths(before.only(["2026-01-01"])))
