@@ -1,18 +1,19 @@
-"""Prices that stand out, and prices that drift.
+"""Prices that stand out, and prices that drift. Both are found from counts per distinct price."""
 
-Both work on counts per distinct price. Prices are whole cents within a trading range, so the rows of a
-product or region stay few however many sales it has.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import first_label
 from tallyhouse.operators.keyed import lookup_join
+from tallyhouse.operators.ordering import with_running_totals
 
 
 def median_prices(silver: DataFrame, min_sales: int = 1) -> DataFrame:
-    """The exact lower median of each product's prices, for products with at least ``min_sales``."""
+    """The exact lower median of each product's prices, for products with at least ``min_sales``.
+
+    The window holds a product's distinct prices. Those are whole cents within its trading range, so they
+    stay few however many sales it has.
+    """
     by_product = Window.partitionBy("product")
     prices = (
         silver.groupBy("product", "unit_price")
@@ -40,20 +41,18 @@ def price_outliers(silver: DataFrame, factor: int = 3, min_sales: int = 10) -> D
 
 def price_drift(silver: DataFrame, live: DataFrame) -> DataFrame:
     """For each region in both, the Kolmogorov-Smirnov ``distance`` between stored and live prices."""
-    sides = {"silver_rows": silver, "live_rows": live}
-    stored, arriving = (
-        rows.groupBy("region", "unit_price").agg(F.count("*").alias(name)) for name, rows in sides.items()
+    stored, arriving = F.col("stored"), F.col("arriving")
+    prices = (
+        silver.select("region", "unit_price", F.lit(False).alias("is_live"))
+        .unionByName(live.select("region", "unit_price", F.lit(True).alias("is_live")))
+        .groupBy("region", "unit_price")
+        .agg(F.count_if(~F.col("is_live")).alias("stored"), F.count_if("is_live").alias("arriving"))
     )
-    by_region = Window.partitionBy("region")
-
-    def share_up_to_price(name: str) -> Column:
-        return F.try_divide(F.sum(name).over(by_region.orderBy("unit_price")), F.sum(name).over(by_region))
-
-    return (
-        stored.unionByName(arriving, allowMissingColumns=True)
-        .fillna(0, list(sides))
-        .withColumn("gap", F.abs(share_up_to_price("silver_rows") - share_up_to_price("live_rows")))
-        .groupBy("region")
-        .agg(*(F.sum(name).alias(name) for name in sides), F.max("gap").alias("distance"))
-        .where(F.col("distance").isNotNull())
+    steps = with_running_totals(prices, ["unit_price"], ["region"], stored_so_far=stored, arriving_so_far=arriving)
+    sizes = (
+        steps.groupBy("region")
+        .agg(F.sum(stored).alias("silver_rows"), F.sum(arriving).alias("live_rows"))
+        .where((F.col("silver_rows") > 0) & (F.col("live_rows") > 0))
     )
+    gap = F.abs(F.col("stored_so_far") / F.col("silver_rows") - F.col("arriving_so_far") / F.col("live_rows"))
+    return lookup_join(steps, sizes, "region").groupBy(*sizes.columns).agg(F.max(gap).alias("distance"))

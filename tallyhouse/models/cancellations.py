@@ -1,7 +1,7 @@
 """The risk that a sale is cancelled after the fact."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import REGIONS
-from tallyhouse.functions.temporal import sale_month
+from tallyhouse.operators.timeline import last_sale_date
 from tallyhouse.storage.scratch import materialize_measured
 
-# For training, features are rounded to this step, so that sales collapse into a few thousand kinds.
+# For training, log revenue and log quantity are rounded to this step, so that like sales collapse.
 _FEATURE_STEP = 0.05
+# How far from zero each feature's weight is expected to be. With few cancellations to learn from, the
+# model so falls back on revenue alone; with many, this hardly matters.
+_PRIOR_SPREADS = {"log_revenue": 10.0, "log_quantity": 0.2} | dict.fromkeys(REGIONS, 0.2)
 
 
-def _features() -> list[Column]:
-    regions = ((F.col("region") == region).cast("double") for region in REGIONS)
-    return [F.log("revenue"), F.log("quantity"), *regions]
+def _features() -> dict[str, Column]:
+    regions = {region: (F.col("region") == region).cast("double") for region in REGIONS}
+    return {"log_revenue": F.log("revenue"), "log_quantity": F.log("quantity")} | regions
 
 
 @dataclass(frozen=True)
@@ -27,11 +30,12 @@ class CancellationModel:
     """A logistic regression on a sale's log revenue, log quantity and region."""
 
     intercept: float
-    weights: Sequence[float] = ()
+    weights: Mapping[str, float]
 
     def risk(self) -> Column:
         """The probability of cancellation, as an expression over silver's columns."""
-        log_odds = sum((weight * feature for weight, feature in zip(self.weights, _features())), F.lit(self.intercept))
+        features = _features()
+        log_odds = sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -43,25 +47,27 @@ def with_cancelled(silver: DataFrame, changes: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame) -> CancellationModel:
     """Fit the model to all of ``labelled`` in one pass: the solver iterates over counts of like sales."""
-    rounded = F.array(*(F.rint(feature / _FEATURE_STEP) * _FEATURE_STEP for feature in _features()))
+    steps = (F.floor(feature / _FEATURE_STEP + 0.5).alias(name) for name, feature in _features().items())
     kinds, seen = materialize_measured(
-        labelled.groupBy(rounded.alias("features"), F.col("cancelled").cast("double").alias("label")).count(),
-        sales=F.zeroifnull(F.sum("count")),
-        cancelled=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
+        labelled.groupBy(*steps, "cancelled").count(),
+        kept=F.zeroifnull(F.sum(F.when(~F.col("cancelled"), F.col("count")))),
+        cancelled=F.zeroifnull(F.sum(F.when(F.col("cancelled"), F.col("count")))),
     )
-    kept = seen["sales"] - seen["cancelled"]
-    if not (kept and seen["cancelled"]):
-        return CancellationModel(math.log((seen["cancelled"] + 0.5) / (kept + 0.5)))
-    regression = LogisticRegression(weightCol="count", regParam=1 / seen["sales"], tol=1e-5)
-    fitted = regression.fit(kinds.withColumn("features", array_to_vector("features")))
-    return CancellationModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    if not (seen["kept"] and seen["cancelled"]):
+        return CancellationModel(math.log((seen["cancelled"] + 0.5) / (seen["kept"] + 0.5)), {})
+
+    # The solver has one penalty for all weights, so each feature is scaled by its spread instead.
+    scaled = F.array(*(F.col(name) * _FEATURE_STEP * spread for name, spread in _PRIOR_SPREADS.items()))
+    examples = kinds.withColumns({"features": array_to_vector(scaled), "label": F.col("cancelled").cast("double")})
+    penalty = 1 / (seen["kept"] + seen["cancelled"])
+    fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False).fit(examples)
+    weights = zip(_PRIOR_SPREADS.items(), fitted.coefficients.toArray().tolist())
+    return CancellationModel(fitted.intercept, {name: weight * spread for (name, spread), weight in weights})
 
 
 def cancellation_risk(silver: DataFrame, changes: DataFrame) -> DataFrame:
     """Score the sales of silver's latest month with a model trained on all earlier ones."""
-    month = F.unix_date(sale_month())
-    (latest,) = silver.agg(F.max(month)).first()
-    is_scored = F.col("sale_date") >= F.date_from_unix_date(F.lit(latest).cast("int"))
+    is_scored = F.col("sale_date") >= F.trunc(last_sale_date(silver), "month")
     labelled = with_cancelled(silver, changes)
     model = train(labelled.where(~is_scored))
     return labelled.where(is_scored).select("sale_id", "cancelled", model.risk().alias("risk"))

@@ -1,6 +1,5 @@
 """Four-week forecasts, each trained without silver's last 28 days and set beside what those brought."""
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,17 +7,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import REGIONS
+from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.timeline import regional_calendar
+from tallyhouse.operators.timeline import days_before_last_sale, regional_calendar
 from tallyhouse.storage.scratch import materialize_measured
 
 HORIZON_WEEKS = 4
 HORIZON_DAYS = 7 * HORIZON_WEEKS
 
 # The candidates that training chooses from.
-_LEVEL_SPANS_IN_WEEKS = (1, 2, 4, 8, 13, 26)
+_LEVEL_SPANS_IN_WEEKS = (1, 3, 5, 9, 13, 26)
 _SHARE_SPANS_IN_PERIODS = (1, 2, 4, 8, 13)
 _DEDUCTIONS_IN_UNITS = (0.0, 0.5, 1.0, 2.0, 4.0, 8.0)
+# Demand is counted in periods of the horizon's length: 0 is the test period, 1 the one before, and so on.
+_TRAINING_PERIODS = (1, 2, 3)
+_LAST_PERIOD_WEIGHT = 0.4
 
 
 def daily_revenue_forecast(silver: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
@@ -60,13 +63,14 @@ def fit_weekdays(history: DataFrame) -> DataFrame:
 
 
 def fit_levels(history: DataFrame) -> DataFrame:
-    """Each region's ``level``: its mean daily revenue over the latest weeks.
+    """Each region's ``level``: the median, over its latest weeks, of the mean daily revenue.
 
     How many weeks is learned: the span that, from every past week, best foretold the following four.
     """
     weeks = history.groupBy("region", "weeks_back").agg(F.avg(F.col("daily_revenue").cast("double")).alias("mean"))
     in_order = Window.partitionBy("region").orderBy(F.desc("weeks_back"))
-    levels = {f"last_{span}": F.avg("mean").over(in_order.rowsBetween(1 - span, 0)) for span in _LEVEL_SPANS_IN_WEEKS}
+    median = F.percentile("mean", 0.5)
+    levels = {f"last_{span}": median.over(in_order.rowsBetween(1 - span, 0)) for span in _LEVEL_SPANS_IN_WEEKS}
     trials = weeks.withColumns({"outcome": F.avg("mean").over(in_order.rowsBetween(1, HORIZON_WEEKS)), **levels})
 
     def candidate(name: str) -> Column:
@@ -78,29 +82,19 @@ def fit_levels(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A product keeps its share of the units of the last ``span`` periods, less a ``deduction``.
+    """The units that a product is expected to sell going by ``span`` periods, less a ``deduction``.
 
-    Shares take out the season that all products have in common. The deduction moves the mean towards the
-    median, which is zero for the many products that rarely sell.
+    The deduction moves the mean towards the median, which is zero for the many products that rarely sell.
     """
 
-    span: int
-    deduction: float
-
-    def predict(self, period: int, volumes: Sequence[int]) -> Column:
-        """The units for ``period``, counted back from the test period, from the periods before it only."""
-        earlier = range(period + 1, period + 1 + self.span)
-        all_units = sum(volumes[number] for number in earlier)
-        scale = volumes[period + 1] / all_units if all_units else 0.0
-        units = F.expr(" + ".join(f"units_{number}" for number in earlier))
-        return F.greatest(units * scale - self.deduction, F.lit(0.0))
+    span: int = 1
+    deduction: float = 0.0
 
 
 def product_demand_forecast(silver: DataFrame) -> DataFrame:
     """The units that each product will sell in the test period. The baseline repeats the period before."""
-    (last_day,) = silver.agg(F.max(F.unix_date("sale_date"))).first()
-    period = F.floor((F.lit(last_day).cast("int") - F.unix_date("sale_date")) / HORIZON_DAYS)
-    columns = [f"units_{number}" for number in range(max(_SHARE_SPANS_IN_PERIODS) + 2)]
+    period = F.floor(days_before_last_sale(silver) / HORIZON_DAYS)
+    columns = [f"units_{number}" for number in range(max(_TRAINING_PERIODS) + max(_SHARE_SPANS_IN_PERIODS) + 1)]
     units = (
         F.sum(F.when(F.col("period") == number, F.col("quantity")).otherwise(0)).alias(name)
         for number, name in enumerate(columns)
@@ -113,20 +107,41 @@ def product_demand_forecast(silver: DataFrame) -> DataFrame:
         volumes=F.array(*(F.zeroifnull(F.sum(name)) for name in columns)),
     )
     model = train_demand_model(demand, totals["volumes"])
+    expected = _expected_units(0, model.span, totals["volumes"])
     return demand.select(
         "product",
         F.col("units_0").alias("actual_units"),
         F.col("units_1").alias("baseline_units"),
-        model.predict(0, totals["volumes"]).alias("forecast_units"),
+        F.greatest(expected - model.deduction, F.lit(0.0)).alias("forecast_units"),
     )
 
 
 def train_demand_model(demand: DataFrame, volumes: Sequence[int]) -> DemandModel:
-    """The candidate with the least absolute error on the last period before the test.
+    """The candidate with the least absolute error over all products in the last periods before the test."""
+    trials = (
+        {"span": span, "expected": _expected_units(period, span, volumes), "actual": F.col(f"units_{period}")}
+        for span in _SHARE_SPANS_IN_PERIODS
+        for period in _TRAINING_PERIODS
+    )
+    miss = F.abs(F.greatest(F.col("expected") - F.col("deduction"), F.lit(0.0)) - F.col("actual"))
+    best = (
+        demand.select(as_rows(trials))
+        .withColumn("deduction", F.explode(F.lit(list(_DEDUCTIONS_IN_UNITS))))
+        .groupBy("span", "deduction")
+        .agg(F.sum(miss).alias("error"))
+        .orderBy("error", "span", "deduction")
+        .first()
+    )
+    return DemandModel(best.span, best.deduction) if best else DemandModel()
+
+
+def _expected_units(period: int, span: int, volumes: Sequence[int]) -> Column:
+    """A blend of the product's units in the period before and its usual share of all units sold then.
 
-    All are scored in one aggregate. The first is the baseline itself, which stays unless another beats it.
+    The share is taken over ``span`` periods. It leaves out the season that all products have in common.
     """
-    candidates = [DemandModel(*choice) for choice in itertools.product(_SHARE_SPANS_IN_PERIODS, _DEDUCTIONS_IN_UNITS)]
-    misses = (F.abs(model.predict(1, volumes) - F.col("units_1")) for model in candidates)
-    errors = demand.where(F.col("first_period") > 1).agg(*(F.zeroifnull(F.sum(miss)) for miss in misses)).first()
-    return candidates[errors.index(min(errors))]
+    earlier = range(period + 1, period + 1 + span)
+    all_units = sum(volumes[number] for number in earlier)
+    scale = volumes[period + 1] / all_units if all_units else 0.0
+    usual = F.expr(" + ".join(f"units_{number}" for number in earlier)) * scale
+    return (1 - _LAST_PERIOD_WEIGHT) * usual + _LAST_PERIOD_WEIGHT * F.col(f"units_{period + 1}")

@@ -1,4 +1,4 @@
-"""Holes in time: dates without sales, and silences between events."""
+"""Sales in time: the latest date, dates without sales, and silences between events."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,17 @@ from tallyhouse.operators.gold import daily_revenue
 from tallyhouse.storage.scratch import materialize_measured
 
 
+def last_sale_date(silver: DataFrame) -> Column:
+    """The latest ``sale_date`` as a constant, found at once by a narrow scan; null without any sale."""
+    (number,) = silver.agg(F.max(F.unix_date("sale_date"))).first()
+    return F.date_from_unix_date(F.lit(number).cast("int"))
+
+
+def days_before_last_sale(silver: DataFrame) -> Column:
+    """The age of each sale in days, 0 on the latest date."""
+    return F.datediff(last_sale_date(silver), "sale_date")
+
+
 def regional_calendar(silver: DataFrame) -> DataFrame:
     """Each region's ``daily_revenue`` on every date from silver's first to its last, zero without sales.
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import CENT, TOTAL, sale_revenue, total_or_zero
 from tallyhouse.functions.temporal import sale_month
 from tallyhouse.operators.silver import passes_quality
+from tallyhouse.operators.timeline import days_before_last_sale
 
 # The 32-bit and ten-digit types in which older consumers keep the columns that this warehouse widens.
 NARROW_TYPES = {
@@ -115,8 +116,7 @@ def product_date_coverage(silver: DataFrame, period_days: int = 90, min_days: in
     A product's selling days are gathered as bits, one per day, so a single small row per product and
     task is shuffled in place of every product and date.
     """
-    (last_day,) = silver.agg(F.max(F.unix_date("sale_date"))).first()
-    age = F.lit(last_day).cast("int") - F.unix_date("sale_date")
+    age = days_before_last_sale(silver)
 
     def days_from(start: int) -> Column:
         width = min(_DAYS_PER_WORD, period_days - start)
