@@ -42,9 +42,7 @@ def revenue_concentration(silver: DataFrame, a_percent: int = 80, b_percent: int
         "total_revenue",
         "cumulative_revenue",
         (F.col("cumulative_revenue").cast("double") / revenue.cast("double")).alias("cumulative_share"),
-        first_label({"A": ahead < revenue * a_percent, "B": ahead < revenue * b_percent, "C": F.lit(True)}).alias(
-            "abc_class"
-        ),
+        first_label({"A": ahead < revenue * a_percent, "B": ahead < revenue * b_percent}, "C").alias("abc_class"),
     )
 
 
@@ -78,7 +76,7 @@ def trailing_leaderboard(silver: DataFrame, days: int = 90, top: int = 10, block
 
     place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("earned"), "product"))
     best_sellers = in_each_block_reached(earnings.withColumn("place", place).where(F.col("place") <= 2 * top))
-    # A date on which the best sellers do not fill the list has no bar, and so has its block.
+    # A date on which the best sellers do not fill the list sets the bar of its whole block to zero.
     bars = (
         dates.join(ranked(best_sellers).where(F.col("rank") == top), "day", "left")
         .groupBy("block")

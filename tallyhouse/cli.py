@@ -59,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("last", type=date.fromisoformat, help="last date, included")
     command.add_argument("--changes", help="Parquet table of changes that bronze has not taken yet")
     command = add("stream", commands.stream, "folder in which Parquet files land")
+    command.set_defaults(partition_by="day")
     command.add_argument("job", choices=commands.STREAMS)
     command.add_argument("--interval", help="keep running and look for files this often, e.g. '1 minute'")
 

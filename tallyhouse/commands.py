@@ -129,7 +129,7 @@ def update_gold(warehouse: Warehouse, layer: str, source: str, changes: str) ->
 
 def backfill(warehouse: Warehouse, first: date, last: date, changes: str | None) -> None:
     """Rebuild a range of silver's dates from stored bronze, with any changes applied on top."""
-    sales = warehouse.bronze.read()
+    sales = warehouse.bronze.require().read()
     if changes:
         sales = apply_changes(sales, read_as(warehouse.spark, changes, "sale_changes"))
     silver = corrections.backfill_silver(warehouse, sales, first, last)

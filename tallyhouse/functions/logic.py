@@ -23,9 +23,9 @@ def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.col(name).isNull() for name in columns)
 
 
-def first_label(conditions: Mapping[str, Column]) -> Column:
-    """The label of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
+def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first condition that holds, or ``otherwise``."""
+    return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()), F.lit(otherwise))
 
 
 def joined_labels(conditions: Mapping[str, Column], separator: str) -> Column:

@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TIME = "timestamp_ntz"
+
 
 def utc_now() -> datetime:
     """The current UTC time, without a zone like every timestamp in the warehouse."""
@@ -19,7 +21,7 @@ def time_literal(moment: datetime) -> Column:
     """``moment`` as a ``timestamp_ntz`` in UTC. A moment without a zone is taken to be in UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment.isoformat()).cast(TIME)
 
 
 def sale_month() -> Column:
@@ -40,5 +42,5 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def floor_time(moment: Column, width_minutes: int) -> Column:
     """The start of the slot that holds ``moment``, slots being counted from midnight."""
     minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    midnight = moment.cast("date").cast("timestamp_ntz")
+    midnight = moment.cast("date").cast(TIME)
     return midnight + minutes(minute_of_day - minute_of_day % width_minutes)

@@ -62,7 +62,7 @@ def silver_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     differing = joined_labels({name: was[name] != now[name] for name in SALE_VALUES}, ",")
     return pairs.where(~was.eqNullSafe(now)).select(
         "sale_id",
-        first_label({"added": was.isNull(), "removed": now.isNull(), "changed": F.lit(True)}).alias("change_type"),
+        first_label({"added": was.isNull(), "removed": now.isNull()}, otherwise="changed").alias("change_type"),
         F.nullif(differing, F.lit("")).alias("changed_columns"),
         (F.zeroifnull(now["revenue"]) - F.zeroifnull(was["revenue"])).cast(TOTAL).alias("revenue_delta"),
     )

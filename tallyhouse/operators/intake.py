@@ -88,9 +88,8 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    verdict = first_label(
-        {REPEATED_KEY: F.col("row_id") < F.col("last_row_id"), LOADED: passes_quality(), REJECTED: F.lit(True)}
-    )
+    is_superseded = F.col("row_id") < F.col("last_row_id")
+    verdict = first_label({REPEATED_KEY: is_superseded, LOADED: passes_quality()}, otherwise=REJECTED)
     return (
         lookup_join(typed, resent, "sale_id", "left")
         .withColumn("outcome", F.coalesce("fault", verdict))

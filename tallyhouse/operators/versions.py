@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts.sales import SALE_COLUMNS
 from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import TOTAL, sale_revenue, total
-from tallyhouse.functions.temporal import sale_month
+from tallyhouse.functions.temporal import TIME, sale_month
 from tallyhouse.operators.changes import CHANGE_ORDER, usable_changes
 from tallyhouse.operators.keyed import latest_by, lookup_join
 from tallyhouse.operators.ordering import with_running_totals
@@ -31,7 +31,7 @@ def sale_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     endings = events.select("sale_id", (F.col("event_no") - 1).alias("event_no"), F.col("changed_at").alias("valid_to"))
 
     originals = lookup_join(sales, endings.where(F.col("event_no") == 0), "sale_id", "left").select(
-        *SALE_COLUMNS, F.lit(1).alias("version"), F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to"
+        *SALE_COLUMNS, F.lit(1).alias("version"), F.lit(None).cast(TIME).alias("valid_from"), "valid_to"
     )
     superseded = originals.where(F.col("valid_to").isNotNull()).select("sale_id", "version")
     revisions = (

@@ -69,9 +69,7 @@ def update_gold(warehouse: Warehouse, layer: str, sales: DataFrame, changes: Dat
     Each changed sale's previous version is taken out and its new one added. ``sales`` is only searched
     for those previous versions; nothing else in it is aggregated again.
     """
-    table = warehouse.layer(layer)
-    if not table.exists():
-        raise FileNotFoundError(f"{table.path} must be built before it can be updated")
+    warehouse.layer(layer).require()
     if pending := pending_changes(warehouse, layer, changes):
         previous = overlay(pending.affected(sales), latest_changes(pending.affected(pending.absorbed)))
         movements = reversal(to_silver(previous)).unionByName(to_silver(new_rows(pending.latest)))

@@ -91,10 +91,8 @@ def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> T
     """Rebuild silver or a gold table alone from its stored upstream."""
     if LAYERS[layer].upstream is None:
         raise ValueError(f"{layer} has no upstream layer; load it from a source")
-    upstream = warehouse.layer(LAYERS[layer].upstream)
+    upstream = warehouse.layer(LAYERS[layer].upstream).require()
     snapshot = upstream.snapshot()
-    if snapshot.version == 0:
-        raise FileNotFoundError(f"{layer} is built from {upstream.path}, which does not exist yet")
     rows = _DERIVATIONS[layer](upstream.read(snapshot))
     return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot))
 

@@ -84,8 +84,8 @@ def delivery_sizes(raw: DataFrame, manifest: DataFrame) -> DataFrame:
             "undeclared": expected.isNull(),
             "short": actual < expected,
             "over": actual > expected,
-            "ok": F.lit(True),
-        }
+        },
+        otherwise="ok",
     )
     return (
         manifest.withColumn("listed", F.lit(True))

@@ -5,30 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.model import ContractError
 from tallyhouse.contracts.sales import SALE_TYPES
+from tallyhouse.functions.temporal import TIME
 from tallyhouse.storage import files
 from tallyhouse.storage.table import schema_text
 
-_TIME = "timestamp_ntz"
-
 INPUTS = {
     # The source system's typed extract.
     "source_sales": SALE_TYPES,
     # Sales as outlets deliver them, in text. Later rows have greater ids.
     "raw_sales": {"row_id": "bigint", "delivery_id": "bigint"} | dict.fromkeys(SALE_TYPES, "string"),
     # The manifest of those deliveries.
-    "deliveries": {"delivery_id": "bigint", "producer": "string", "received_at": _TIME, "expected_rows": "bigint"},
+    "deliveries": {"delivery_id": "bigint", "producer": "string", "received_at": TIME, "expected_rows": "bigint"},
     # Headed CSV files, line by line.
     "csv_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
     # Silver rows that resellers submit, unchecked.
     "reseller_sales": SALE_TYPES | {"unit_price": "decimal(12,4)", "revenue": "decimal(18,4)", "reseller": "string"},
     # Corrections, late sales and cancellations.
-    "sale_changes": {"change_id": "bigint", "changed_at": _TIME, "is_delete": "boolean"} | SALE_TYPES,
+    "sale_changes": {"change_id": "bigint", "changed_at": TIME, "is_delete": "boolean"} | SALE_TYPES,
     # Live sales, each delivered at least once.
-    "sale_feed": {"sale_id": "bigint", "sold_at": _TIME, "sent_at": _TIME}
+    "sale_feed": {"sale_id": "bigint", "sold_at": TIME, "sent_at": TIME}
     | {name: data_type for name, data_type in SALE_TYPES.items() if name != "sale_date"},
-    "product_renames": {"old_name": "string", "new_name": "string", "renamed_at": _TIME},
+    "product_renames": {"old_name": "string", "new_name": "string", "renamed_at": TIME},
     # A scheduler's record of layer builds.
-    "run_log": {"run_id": "bigint", "layer": "string", "status": "string", "started_at": _TIME, "finished_at": _TIME},
+    "run_log": {"run_id": "bigint", "layer": "string", "status": "string", "started_at": TIME, "finished_at": TIME},
 }
 
 

@@ -38,7 +38,7 @@ BY_MONTH = by_month_of("sale_date")
 _PERIOD = "period"
 _ONLY_PERIOD = "all"
 _NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-# Appends add a folder each. A period with more than this many is rewritten as one.
+# Appends add a folder each. Once a period has more than this many, all but its first are merged.
 _MAX_FOLDERS_PER_PERIOD = 64
 
 
@@ -126,6 +126,12 @@ class Table:
         """Whether any version has been published, even an empty one."""
         return self._latest_version() > 0
 
+    def require(self) -> "Table":
+        """This table, for a job that would do harm if it took a missing table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} has not been built yet")
+        return self
+
     def paths(self, snapshot: Snapshot | None = None) -> list[str]:
         """The folders that hold the rows, for readers outside this package."""
         folders = (folder for held in (snapshot or self.snapshot()).folders.values() for folder in held)
@@ -186,10 +192,7 @@ class Table:
         if not staged.written["row_count"]:
             self.discard_staged()
             staged = staged.only(())
-        content = base.plus(staged)
-        crowded = {name for name, held in content.folders.items() if len(held) > _MAX_FOLDERS_PER_PERIOD}
-        if crowded:
-            content = content.without(crowded).plus(self.stage(self.read(content.only(crowded)), content))
+        content = self._compacted(base.plus(staged))
         all_notes = {**base.notes, **(notes or {})}
         return self._add_version(dataclasses.replace(content, written=staged.written, notes=all_notes))
 
@@ -215,6 +218,13 @@ class Table:
             unused += (path for part in parts if (path := f"{self.path}/{part}") not in used)
         return unused
 
+    def _compacted(self, content: Snapshot) -> Snapshot:
+        appended = {name: held[1:] for name, held in content.folders.items() if len(held) > _MAX_FOLDERS_PER_PERIOD}
+        if not appended:
+            return content
+        small_folders = dataclasses.replace(content, folders=appended)
+        return content.minus(small_folders).plus(self.stage(self.read(small_folders), content))
+
     def _period_folders(self, folder: str) -> dict[str, list[str]]:
         prefix = f"{_PERIOD}="
         names = (name for name in files.subfolders(self.spark, f"{self.path}/{folder}") if name.startswith(prefix))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Snapshot, Table
 
 
@@ -30,9 +31,10 @@ def stage_unseen(table: Table, base: Snapshot, rows: DataFrame, key: str) -> Sna
     searched, and they collapse before the shuffle however many there are.
     """
     unseen = rows.distinct()
-    if periods := base.periods_of(rows):
+    if base.folders:
+        unseen = materialize(unseen)
         # Narrowing the stored keys first lets a small batch be broadcast in place of shuffling them.
-        seen = table.read(base.only(periods)).select(key).join(unseen, key, "left_semi")
+        seen = table.read(base.only(base.periods_of(unseen))).select(key).join(unseen, key, "left_semi")
         unseen = unseen.join(seen, key, "left_anti")
     return table.stage(unseen, base)
 

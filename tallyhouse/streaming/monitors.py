@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.contracts.sales import BRONZE, LAYERS, REGIONS
 from tallyhouse.functions.logic import any_null, first_label
 from tallyhouse.functions.money import PRICE, TOTAL, total
-from tallyhouse.functions.temporal import floor_time, minutes, seconds_between
+from tallyhouse.functions.temporal import TIME, floor_time, minutes, seconds_between
 from tallyhouse.operators.profiles import silver_measures
 from tallyhouse.operators.silver import passes_quality
 from tallyhouse.operators.timeline import activity_slots, silences
@@ -27,15 +27,34 @@ _FRESHNESS_MINUTES = LAYERS[BRONZE].freshness_minutes
 _PERIOD_MINUTES = 60
 _STEP_MINUTES = 15
 
-_TIME = "timestamp_ntz"
-_DEFECTS = ("with_null", "non_positive", "bad_region", "empty_product", "late")
 _TYPES = {
-    REGION_REVENUE: {"region": "string", "period_start": _TIME, "period_end": _TIME}
-    | {"sale_count": "bigint", "units": "bigint", "revenue": TOTAL},
-    FEED_QUALITY: {"sent_hour": _TIME} | dict.fromkeys(("messages", "sale_count", *_DEFECTS), "bigint"),
-    FEED_GAPS: {"region": "string", "silent_from": _TIME, "silent_until": _TIME, "silent_seconds": "bigint"},
-    PRICE_ALERTS: {"sale_id": "bigint", "sold_at": _TIME, "product": "string"}
-    | {"unit_price": PRICE, "avg_unit_price": PRICE, "alert": "string"},
+    REGION_REVENUE: {
+        "region": "string",
+        "period_start": TIME,
+        "period_end": TIME,
+        "sale_count": "bigint",
+        "units": "bigint",
+        "revenue": TOTAL,
+    },
+    FEED_QUALITY: {
+        "sent_hour": TIME,
+        "messages": "bigint",
+        "sale_count": "bigint",
+        "with_null": "bigint",
+        "non_positive": "bigint",
+        "bad_region": "bigint",
+        "empty_product": "bigint",
+        "late": "bigint",
+    },
+    FEED_GAPS: {"region": "string", "silent_from": TIME, "silent_until": TIME, "silent_seconds": "bigint"},
+    PRICE_ALERTS: {
+        "sale_id": "bigint",
+        "sold_at": TIME,
+        "product": "string",
+        "unit_price": PRICE,
+        "avg_unit_price": PRICE,
+        "alert": "string",
+    },
 }
 _PARTITIONINGS = {
     REGION_REVENUE: by_month_of("period_start"),
@@ -135,7 +154,7 @@ def alert_on_prices(warehouse: Warehouse, feed: DataFrame, interval: str | None
     usual_prices = warehouse.table(USUAL_PRICES)
     alerts = monitor_table(warehouse, PRICE_ALERTS)
     if not usual_prices.exists():
-        record_usual_prices(warehouse, warehouse.silver.read())
+        record_usual_prices(warehouse, warehouse.silver.require().read())
     price, usual = F.col("unit_price"), F.col("avg_unit_price")
     alert = first_label({"unknown_product": usual.isNull(), "high": price > usual * 2, "low": price * 2 < usual})
 

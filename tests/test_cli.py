@@ -47,6 +47,7 @@ def test_a_missing_or_mistaken_source_exits_with_a_failure(run, tmp_path):
     not_a_feed = write_file(tmp_path / "source.parquet", "source_sales", [sale(1)])
     assert run("refresh", "--source", str(tmp_path / "nowhere")) == (1, [])
     assert run("stream", "silver", "--source", not_a_feed) == (1, [])
+    assert run("backfill", "2026-01-01", "2026-01-31") == (1, [])
 
 
 def test_a_stream_catches_up_and_stops(run, tmp_path):

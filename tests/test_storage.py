@@ -91,7 +91,7 @@ def test_many_appends_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "_MAX_FOLDERS_PER_PERIOD", 3)
     for number in range(1, 7):
         assert table.append(sales_frame(spark, [sale(number)])).version == number
-        assert len(table.paths()) <= 3
+        assert len(table.paths()) <= 3 and table.paths()[0] == table.paths(table.snapshot(1))[0]
     assert values(table.read(), "sale_id") == [1, 2, 3, 4, 5, 6]
 
 
