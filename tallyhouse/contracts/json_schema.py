@@ -6,15 +6,9 @@ from typing import Any
 # JSON types have no width, so each maps to a roomy Spark type. A string's format takes precedence.
 _TYPES = {"integer": "bigint", "number": "decimal(24,6)", "string": "string", "boolean": "boolean"}
 _FORMATS = {"date": "date", "date-time": "timestamp_ntz"}
-_CONSTRAINTS = {
-    "minimum": "minimum",
-    "maximum": "maximum",
-    "multipleOf": "multiple_of",
-    "minLength": "min_length",
-    "maxLength": "max_length",
-    "enum": "enum",
-    "pattern": "pattern",
-}
+_RENAMED_CONSTRAINTS = {"multipleOf": "multiple_of", "minLength": "min_length", "maxLength": "max_length"}
+# Any other keyword is passed on, so that a constraint which cannot be checked is refused and not ignored.
+_ANNOTATIONS = ("title", "description", "examples", "default", "$comment", "format", "derivation")
 _LAYER_SETTINGS = {
     "description": "purpose",
     "extends": "extends",
@@ -42,9 +36,12 @@ def translate_layer(entry: Mapping[str, Any]) -> dict[str, Any]:
 
 
 def _translate_column(words: Mapping[str, Any], listed_as_required: bool) -> dict[str, Any]:
-    json_type = words.get("type", "string")
-    nullable = words.get("nullable", not listed_as_required)
-    return {ours: words[theirs] for theirs, ours in _CONSTRAINTS.items() if theirs in words} | {
+    stated = words.get("type", "string")
+    json_types = [stated] if isinstance(stated, str) else stated
+    json_type = " or ".join(name for name in json_types if name != "null")
+    nullable = words.get("nullable", "null" in json_types or not listed_as_required)
+    constraints = {_RENAMED_CONSTRAINTS.get(word, word): words[word] for word in words if word not in _ANNOTATIONS}
+    return constraints | {
         "type": _FORMATS.get(words.get("format")) or _TYPES.get(json_type, json_type),
         "required": listed_as_required or not nullable,
         "nullable": nullable,

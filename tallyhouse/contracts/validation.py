@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.model import ALERT, ColumnContract, ContractError, LayerContract
-from tallyhouse.functions.conversion import decimal_digits, from_text, has_digits_beyond, type_family
+from tallyhouse.functions.conversion import INTEGER_BITS, decimal_digits, from_text, has_digits_beyond, type_family
 from tallyhouse.functions.logic import all_of, as_rows
 from tallyhouse.functions.money import is_multiple_of
 
-_DELIVERED = "_delivered"
+# Each column is also kept unconverted, under its name with this in front.
+_DELIVERED = "_delivered_"
 _REPORT = ("check_name", "column_name", "requirement", "action", "rows_checked", "violations")
 # Families of stored types whose values can stand for the declared family unconverted.
 _STANDS_FOR = {"decimal": ("integer", "decimal"), "double": ("integer", "decimal", "double")}
@@ -56,9 +57,10 @@ def enforce_layer(rows: DataFrame, layer: LayerContract) -> tuple[DataFrame, Dat
         if check.action != ALERT
     )
     judged = typed.withColumn("reasons", F.concat_ws("; ", *broken))
+    as_delivered = (_column(_DELIVERED + name).alias(name) for name in rows.columns)
     return (
-        judged.where(F.col("reasons") == "").drop("reasons", _DELIVERED),
-        judged.where(F.col("reasons") != "").select(f"{_DELIVERED}.*", "reasons"),
+        judged.where(F.col("reasons") == "").select(*map(_column, rows.columns)),
+        judged.where(F.col("reasons") != "").select(*as_delivered, "reasons"),
     )
 
 
@@ -86,12 +88,15 @@ def _prepare(rows: DataFrame, layer: LayerContract) -> tuple[DataFrame, list[_Ro
     checks += (
         _RowCheck(rule.name, rule.column, rule.holds, rule.action, ~F.expr(rule.holds)) for rule in layer.rules
     )
-    return rows.withColumn(_DELIVERED, F.struct("*")).withColumns(conversions), checks
+    originals = {_DELIVERED + name: _column(name) for name in rows.columns}
+    return rows.withColumns(originals | conversions), checks
 
 
 def _conversion(value: Column, stored_type: str, declared_type: str) -> Column | None:
     """How to read a column as its declared type, or ``None`` if it can be checked as it is."""
     stored, declared = type_family(stored_type), type_family(declared_type)
+    if stored == declared == "integer" and INTEGER_BITS[stored_type] > INTEGER_BITS[declared_type]:
+        return value.try_cast(declared_type)
     if stored in _STANDS_FOR.get(declared, (declared,)):
         return None
     if stored == "double" and declared == "decimal":
@@ -105,7 +110,7 @@ def _constraints(
     name: str, column: ColumnContract, stored_type: str, converted: bool
 ) -> Iterator[tuple[str, str, Column]]:
     """Each constraint on a column: its kind, what it demands, and the condition that offends it."""
-    value, delivered = _column(name), F.col(_DELIVERED)[name]
+    value, delivered = _column(name), _column(_DELIVERED + name)
     if not column.nullable:
         yield "not_null", "not null", delivered.isNull()
     if converted:
@@ -156,6 +161,6 @@ def _key_report(typed: DataFrame, layer: LayerContract, by: Sequence[str]) -> Da
         F.lit(",".join(layer.key)).alias("column_name"),
         F.lit("unique").alias("requirement"),
         F.lit(layer.action_of("primary_key")).alias("action"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_checked"),
+        F.zeroifnull(F.sum("_copies")).alias("rows_checked"),
         F.count_if(repeated).alias("violations"),
     )

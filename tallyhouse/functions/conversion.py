@@ -19,7 +19,7 @@ SPELLINGS = {
     "double": "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
     "boolean": "true|false",
     "date": _DATE,
-    "timestamp_ntz": _DATE + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?",
+    "timestamp_ntz": _DATE + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?Z?",
 }
 
 

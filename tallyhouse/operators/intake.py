@@ -27,13 +27,14 @@ def typed_sales(text_rows: DataFrame) -> DataFrame:
     A value that does not convert becomes null. For such a row ``fault`` is ``null_field`` if any text
     is missing and ``bad_value`` otherwise, and ``bad_column`` is the first column with that fault.
     """
-    converted = text_rows.withColumn("delivered", F.struct(*SALE_COLUMNS)).withColumns(
-        {name: from_text(F.col(name), data_type) for name, data_type in SALE_TYPES.items()}
+    first_null = first_label({name: F.col(name).isNull() for name in SALE_COLUMNS})
+    fault = first_label({NULL_FIELD: F.col("_missing").isNotNull(), BAD_VALUE: first_null.isNotNull()})
+    return (
+        text_rows.withColumns({"delivered": F.struct(*SALE_COLUMNS), "_missing": first_null})
+        .withColumns({name: from_text(F.col(name), data_type) for name, data_type in SALE_TYPES.items()})
+        .withColumns({"fault": fault, "bad_column": F.coalesce("_missing", first_null)})
+        .drop("_missing")
     )
-    missing = first_label({name: F.col("delivered")[name].isNull() for name in SALE_COLUMNS})
-    unconverted = first_label({name: F.col(name).isNull() for name in SALE_COLUMNS})
-    fault = first_label({NULL_FIELD: missing.isNotNull(), BAD_VALUE: unconverted.isNotNull()})
-    return converted.withColumns({"fault": fault, "bad_column": F.coalesce(missing, unconverted)})
 
 
 def latest_versions(typed: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def test_enforcing_a_contract_holds_back_all_but_mere_alerts(spark):
     ]
 
 
+def test_numbers_must_fit_a_declared_integer_type(spark):
+    layer = contract({"counts": {"columns": {"wide": {"type": "int"}, "broken": {"type": "int"}}}})["counts"]
+    rows = spark.createDataFrame(pa.table({"wide": [1, 2**31], "broken": [1.0, 1.5]}))
+    assert violations(validate_layer(rows, layer)) == {("type", "wide"): 1, ("type", "broken"): 1}
+
+
 def test_an_absent_required_column_fails_validation(spark):
     with pytest.raises(ContractError, match="region"):
         validate_layer(frame(spark, "raw_sales", [delivered(1, 1, "1")]).drop("region"), LAYERS[BRONZE])
@@ -118,6 +124,7 @@ def test_documents_with_json_schema_keywords_load(spark):
         ({"a": {"extends": "b"}}, "does not define"),
         ({"a": {"columns": {"x": {"type": "money"}}}}, "unsupported column type"),
         ({"a": {"columns": {"x": {"type": "int", "minimun": 1}}}}, "minimun"),
+        ({"a": {"properties": {"x": {"type": ["integer", "null"], "exclusiveMinimum": 0}}}}, "exclusiveMinimum"),
         ({"a": {"key": ["x"]}}, "required column"),
         ({"a": {"actions": {"enum": "shrug"}}}, "unknown action"),
     ],

@@ -33,6 +33,7 @@ def test_the_quality_rules_and_the_column_list_reach_the_scan(spark, data_dirs,
 def test_a_whole_contract_takes_one_scan_and_one_of_the_key(spark, data_dirs, plan_of):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(validation.validate_bronze(spark, data_dirs["sf0.001"])))
     assert len(schemas) == 2 and "struct<sale_id:string>" in schemas
+    assert "delivery_id" not in "".join(schemas)
 
 
 @pytest.mark.parametrize(("broadcast_limit", "join"), [("10MB", "BroadcastHashJoin"), ("-1", "skew=true")])
