@@ -1,6 +1,6 @@
 """Prices that stand out, and prices that drift. Both are found from counts per distinct price."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import first_label
@@ -8,32 +8,32 @@ from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.operators.ordering import with_running_totals
 
 
-def median_prices(silver: DataFrame, min_sales: int = 1) -> DataFrame:
-    """The exact lower median of each product's prices, for products with at least ``min_sales``.
-
-    The window holds a product's distinct prices. Those are whole cents within its trading range, so they
-    stay few however many sales it has.
-    """
-    by_product = Window.partitionBy("product")
-    prices = (
-        silver.groupBy("product", "unit_price")
-        .agg(F.count("*").alias("sales"))
-        .withColumn("through", F.sum("sales").over(by_product.orderBy("unit_price")))
-        .withColumn("all_sales", F.sum("sales").over(by_product))
-    )
-    through, all_sales = F.col("through"), F.col("all_sales")
-    holds_middle = (through * 2 >= all_sales) & ((through - F.col("sales")) * 2 < all_sales)
-    return prices.where(holds_middle & (all_sales >= min_sales)).select(
-        "product", F.col("unit_price").alias("median_price")
-    )
+def median_prices(silver: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The exact lower median price of each product in ``sizes``, which gives its ``sale_count``."""
+    prices = lookup_join(silver, sizes, "product").groupBy("product", "sale_count", "unit_price").count()
+    steps = with_running_totals(prices, ["unit_price"], ["product"], through=F.col("count"))
+    through, size = F.col("through"), F.col("sale_count")
+    holds_middle = (through * 2 >= size) & ((through - F.col("count")) * 2 < size)
+    return steps.where(holds_middle).select("product", F.col("unit_price").alias("median_price"))
 
 
 def price_outliers(silver: DataFrame, factor: int = 3, min_sales: int = 10) -> DataFrame:
-    """The sales priced more than ``factor`` times above or below their product's median."""
+    """The sales priced more than ``factor`` times above or below their product's median.
+
+    Only a product whose own prices lie that far apart can have one, so only those need a median.
+    """
     price, median = F.col("unit_price"), F.col("median_price")
-    direction = first_label({"high": price > median * factor, "low": price * factor < median})
+    suspects = (
+        silver.groupBy("product")
+        .agg(F.count("*").alias("sale_count"), (F.max(price) > F.min(price) * factor).alias("is_spread"))
+        .where(F.col("is_spread") & (F.col("sale_count") >= min_sales))
+    )
+    limits = median_prices(silver, suspects).withColumns(
+        {"lowest": F.ceil(median / factor, 2), "highest": median * factor}
+    )
+    direction = first_label({"high": price > F.col("highest"), "low": price < F.col("lowest")})
     return (
-        lookup_join(silver, median_prices(silver, min_sales), "product")
+        lookup_join(silver, limits, "product")
         .select("sale_id", "product", price, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -6,7 +6,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import PRICE
 from tallyhouse.functions.temporal import sale_month
+from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
 
@@ -71,33 +73,25 @@ def _price_levels(equations: list) -> list[float | None]:
 def price_elasticity(silver: DataFrame, min_sales: int = 30) -> DataFrame:
     """For each product, the least squares line of log quantity on log price; its slope is the elasticity.
 
-    Sales at under half or over twice the product's mean price are set aside as mistyped. The fit needs
-    only totals per distinct price, so the sales are read once and never joined.
+    Sales at under half or over twice the product's mean price are set aside as mistyped.
     """
-    sales, price, by_product = F.col("sales"), F.col("unit_price"), Window.partitionBy("product")
-    prices = (
-        silver.groupBy("product", "unit_price")
-        .agg(F.count("*").alias("sales"), F.sum(F.log("quantity")).alias("sum_y"))
-        .withColumn("all_sales", F.sum(sales).over(by_product))
-        .withColumn("all_prices", F.sum(sales * price).over(by_product))
+    price, sales = F.col("unit_price"), F.count("*")
+    limits = silver.groupBy("product").agg(
+        sales.alias("all_sales"),
+        F.ceil(F.sum(price) / (sales * 2), 2).cast(PRICE).alias("lowest"),
+        F.least(F.floor(F.sum(price) * 2 / sales, 2), F.max(price)).cast(PRICE).alias("highest"),
     )
-    scaled_price, all_prices = price * F.col("all_sales"), F.col("all_prices")
-    x = F.log(price)
-    usable = (
-        prices.where((scaled_price * 2 >= all_prices) & (scaled_price <= all_prices * 2))
-        .withColumn("mean_x", F.sum(sales * x).over(by_product) / F.sum(sales).over(by_product))
-        .withColumn("mean_y", F.sum("sum_y").over(by_product) / F.sum(sales).over(by_product))
-    )
-    dx = x - F.col("mean_x")
-    slope = F.try_divide(F.sum(dx * (F.col("sum_y") - sales * F.col("mean_y"))), F.sum(sales * dx * dx))
+    log_quantity, log_price = F.log("quantity"), F.log(price)
     return (
-        usable.groupBy("product")
+        lookup_join(silver, limits.where(F.col("all_sales") >= min_sales), "product")
+        .where(price.between(F.col("lowest"), F.col("highest")))
+        .groupBy("product")
         .agg(
-            F.count("*").alias("prices"),
-            F.sum(sales).alias("sale_count"),
-            slope.alias("elasticity"),
-            (F.max("mean_y") - slope * F.max("mean_x")).alias("intercept"),
+            (F.min(price) < F.max(price)).alias("prices_vary"),
+            F.count("*").alias("sale_count"),
+            F.regr_slope(log_quantity, log_price).alias("elasticity"),
+            F.regr_intercept(log_quantity, log_price).alias("intercept"),
         )
-        .where((F.col("sale_count") >= min_sales) & (F.col("prices") > 1))
-        .drop("prices")
+        .where(F.col("prices_vary") & (F.col("sale_count") >= min_sales))
+        .drop("prices_vary")
     )

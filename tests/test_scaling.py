@@ -48,8 +48,9 @@ def test_a_lookup_is_broadcast_when_small_and_splits_a_hot_key_when_not(spark, p
 
     joined = lookup_join(rows, rows.groupBy("product").agg(F.max("price").alias("highest")), "product")
 
-    assert len(joined.collect()) == 60_000
-    assert join in plan_of(joined)
+    regrouped = joined.groupBy("product").agg(F.count_if(F.col("price") < F.col("highest")))
+    assert (len(joined.collect()), len(regrouped.collect())) == (60_000, 40_001)
+    assert join in plan_of(joined) and join in plan_of(regrouped)
 
 
 @pytest.mark.parametrize(
