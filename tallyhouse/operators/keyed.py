@@ -26,10 +26,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     shuffle. If not, both sides reach the join as plain shuffles, which is the one shape in which
     adaptive execution splits a hot key over many tasks; it cannot when one side ends in an aggregate.
     """
+    return splittable_join(rows, materialize(lookup), on, how)
+
+
+def splittable_join(rows: DataFrame, stored: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for a table that has already been written out."""
     key = [on] if isinstance(on, str) else on
-    # Nor does Spark split a key if a later step could reuse the join's partitioning. Joining on the key's
+    # Spark does not split a key if a later step could reuse the join's partitioning. Joining on the key's
     # hash as well changes no result, but leaves a partitioning that no later step asks for.
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, materialize(lookup)))
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, stored))
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
