@@ -2,15 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import in_fold, read_table
+from tallyhouse.llm.decontamination import flag_contaminated
 from tallyhouse.llm.language import identify_languages, learn_languages
+from tallyhouse.llm.language_model import score_texts, train_language_model
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.outliers import judge_by_peers
 from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.passages import remove_near_repeats
 from tallyhouse.llm.ranking import fit_ranker, preferences_from_labels, score_quality
+from tallyhouse.llm.suffixes import remove_repeats
 from tallyhouse.llm.tokens import token_pieces
+from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
 
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
@@ -36,6 +42,18 @@ def _predictions(scored: DataFrame, positive_from: float) -> DataFrame:
     return scored.select("doc_id", in_fold(*_LABEL_FOLD).alias("held_out"), "score", predicted.alias("predicted"), *details)
 
 
+def _removal_digest(trimmed: DataFrame, *details: Column | str) -> DataFrame:
+    size = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
+    return trimmed.select(
+        "document.doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        *details,
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from two thirds of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD)
@@ -43,11 +61,31 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses with the 50-word passages that nearly repeat earlier documents, and which those are."""
+    return _removal_digest(remove_near_repeats(read_table(spark, data_dir, "documents")), "source_ids")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether it passes the base rules and resembles its peers."""
     return judge_by_peers(read_table(spark, data_dir, "documents")).drop("n_lines", "n_capitals", "n_stutters")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likelihood under a hidden Markov model and a unigram model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_MODEL_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    trained_on = F.lit(model.total).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score"
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses with the 50-byte strings that an earlier document has too."""
+    return _removal_digest(remove_repeats(read_table(spark, data_dir, "documents")))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The place of every piece of every document in a training sequence, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
@@ -55,8 +93,33 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), _TOXIC_FROM)
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from three quarters of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality")
     ranker = fit_ranker(docs, preferences_from_labels(docs, labels))
     return _predictions(score_quality(docs, ranker, reject=labels, pass_mark=_GOOD_FROM), _GOOD_FROM)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, verbatim or with other numbers, names or units, and which."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.tokens"), F.lit(0)).cast("long").alias("matched_tokens"),
+        F.array_contains("matches.changed", True).alias("reparameterised"),
+        F.col("matches.item_id").alias("item_ids"),
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by 4-word shingles that are 80% alike, and whether it stays."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, percent=80)

@@ -1,8 +1,8 @@
 """Jobs of many steps whose intermediate files must not pile up, and whose sums come back as arrays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import wraps
+from functools import partial, wraps
 from typing import Concatenate, ParamSpec
 
 import numpy as np
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import Columns
-from tallyhouse.storage.scratch import scratch_folder, scratch_scope
+from tallyhouse.storage.files import OwnFolder
+from tallyhouse.storage.scratch import scratch_folder, scratch_scope, shared_folder
 
 Options = ParamSpec("Options")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 CELLS = "cell long, amount double"
 
@@ -30,6 +32,13 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _run_into(spark: SparkSession, folder: str, job: Callable[[], DataFrame]) -> DataFrame:
+    with scratch_scope(), _prompt_shuffle_cleanup(spark):
+        result = job()
+        result.write.parquet(f"{folder}/rows")
+    return spark.read.schema(result.schema).parquet(f"{folder}/rows")
+
+
 def keeps_only_result(
     job: Callable[Concatenate[DataFrame, Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
@@ -38,15 +47,26 @@ def keeps_only_result(
     @wraps(job)
     def run(rows: DataFrame, *args: Options.args, **options: Options.kwargs) -> DataFrame:
         spark = rows.sparkSession
-        path = f"{scratch_folder(spark, 'result')}/rows"
-        with scratch_scope(), _prompt_shuffle_cleanup(spark):
-            result = job(rows, *args, **options)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
+        return _run_into(spark, scratch_folder(spark, "result"), partial(job, rows, *args, **options))
 
     return run
 
 
+def run_stages(docs: DataFrame, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+    """Feed each named stage the written result of the one before, which is removed once it has been used."""
+    spark, (*earlier, (last_name, last_stage)), held = docs.sparkSession, stages, []
+    try:
+        for name, stage in earlier:
+            held.append(OwnFolder(spark, shared_folder(spark), f"tallyhouse-{name}"))
+            docs = _run_into(spark, held[-1].path, partial(stage, spark, docs, data_dir))
+            if len(held) > 1:
+                held.pop(0).remove()
+        return _run_into(spark, scratch_folder(spark, last_name), partial(last_stage, spark, docs, data_dir))
+    finally:
+        for folder in held:
+            folder.remove()
+
+
 def as_cells(amounts: np.ndarray) -> Columns:
     """A task's share of an array sum, as rows of ``CELLS``."""
     cells = np.flatnonzero(amounts)
