@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import bounds_of, from_binary, ranges, run_starts, to_binary, true_runs
+from tallyhouse.llm.arrays import bounds_of, from_binary, ranges, run_starts, span_hashes, to_binary, true_runs
 from tallyhouse.llm.texts import Texts, fold_case, translate
 
 # Longer words and sentences count as several, which bounds the cost of each and loses no character.
@@ -40,8 +40,10 @@ def _cut_every(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def read_sentences(texts: Texts) -> Sentences:
-    """Sentences end at a line break, or at ``.``, ``!`` or ``?`` before a space. Words keep only folded letters
-    and digits, and three or more single letters in a row are one word: ``F.o.o.l`` and ``f o o l`` are ``fool``.
+    """The sentences of a block, which end at a line break, or at ``.``, ``!`` or ``?`` before a space.
+
+    Words keep only folded letters and digits, and three or more single letters in a row are one word, so that
+    ``F.o.o.l`` and ``f o o l`` are ``fool``. A word that is said again at once counts once.
     """
     words, sentence_sizes, text_sizes = [], [], []
     for block in texts.split():
@@ -58,11 +60,14 @@ def read_sentences(texts: Texts) -> Sentences:
         is_edge[ranges(firsts[spelt] + 1, (ends - firsts - 1)[spelt])] = False
         is_edge[np.searchsorted(edges, letters_before[text_bounds])] = True
         starts = _cut_every(edges[is_edge][:-1], edges[is_edge][1:], _WORD_LETTERS)
+        cuts = np.append(starts, len(letters))
+        is_new = run_starts(span_hashes(letters, starts, cuts[1:]), np.searchsorted(letters_before[text_bounds], cuts[1:]))
+        starts = starts[is_new]
 
         stops = np.flatnonzero((codes == _BREAK) | (is_space & (np.roll(codes, 1) == _STOP)))
         breaks = np.append(0, np.searchsorted(starts, letters_before[stops]))
         openers = _cut_every(breaks[:-1], breaks[1:], _SENTENCE_WORDS)
-        words.append(to_binary(letters, np.append(starts, len(letters))))
+        words.append(to_binary(letters, cuts).filter(is_new))
         sentence_sizes.append(np.diff(openers, append=len(starts)))
         text_sizes.append(np.diff(np.searchsorted(starts[openers], letters_before[text_bounds])))
     return Sentences(pa.chunked_array(words), *(bounds_of(np.concatenate(sizes)) for sizes in (sentence_sizes, text_sizes)))

@@ -8,25 +8,29 @@ A labelled text may be one sentence or many. No sentence of a clean text is toxi
 text is, so training alternates between choosing the sentences that matter and fitting the machine to them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import blocks, bounds_of, from_binary, list_sums, owners, ranges, to_binary
+from tallyhouse.llm.arrays import blocks, bounds_of, from_binary, list_sums, mix, owners, ranges, span_hashes, to_binary
 from tallyhouse.llm.corpus import label_sample
 from tallyhouse.llm.linear import fit_classifier, logistic_loss, sigmoid, squared_hinge_loss
 from tallyhouse.llm.string_kernel import Sentences, SubsequenceKernel, read_sentences
 from tallyhouse.llm.texts import Columns, Texts, map_texts, per_text
+from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.storage.scratch import materialize_measured, scratch_scope
 
 # The kernel is evaluated once per distinct word of a block.
 _BLOCK_BYTES = 2**25
 # A text is judged, and learned from, by this many of its worst sentences.
 _WORST = 3
+# A part of this length may add up to this many times a word's own evidence.
+_PART_LETTERS, _VOUCHING = 5, 4
 
 
 @dataclass(frozen=True)
@@ -53,11 +57,11 @@ class ToxicityModel:
 
     def evidence(self, sentences: Sentences) -> np.ndarray:
         """A row per text: its worst margins, how much of it is toxic, and its length, which invites chance hits."""
-        margins = self.margins(sentences).clip(-1, 1)
+        margins = self.margins(sentences).clip(-1, 3)
         text, rank, sentence = _worst(margins, sentences.bounds)
         worst = np.full((len(sentences.bounds) - 1, _WORST), -1.0)
-        worst[text, rank] = margins[sentence]
-        amount = list_sums(((margins + 1) / 2) ** 2, sentences.bounds)
+        worst[text, rank] = margins[sentence].clip(max=1)
+        amount = list_sums((margins + 1) / 2, sentences.bounds)
         words = np.diff(sentences.word_bounds[sentences.bounds])
         return np.column_stack([worst, np.sqrt(100 * amount / np.maximum(words, 100)), np.log1p(words / 100)])
 
@@ -75,7 +79,7 @@ def train_toxicity(
     max_examples: int = 8000,
     landmarks: int = 192,
     passes: int = 3,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that have a ``(doc_id, label)`` row.
@@ -89,9 +93,8 @@ def train_toxicity(
         toxic=F.count_if(F.col("label") == 1),
         clean=F.count_if(F.col("label") == 0),
     )
-    toxic, clean = counted["toxic"], counted["clean"]
-    words = _telling_words(examples, toxic, clean, landmarks) if toxic and clean else pa.array([], pa.binary())
-    base_odds = float(np.log((toxic + 1) / (clean + 9)))
+    words = _telling_words(examples, landmarks)
+    base_odds = float(np.log((counted["toxic"] + 1) / (counted["clean"] + 9)))
     model = ToxicityModel(kernel, words, np.zeros(len(words)), -1.0, np.zeros(_WORST + 2), base_odds)
     if not len(words):
         return model
@@ -112,35 +115,70 @@ def train_toxicity(
     def pool(texts: Texts, rows: pa.RecordBatch) -> Columns:
         return _labelled_rows(model.evidence(read_sentences(texts)), rows["label"])
 
-    pooling, prior = fit_classifier(*_collect(examples, pool, len(model.pooling)), logistic_loss, penalty)
+    pooling, prior = fit_classifier(*_collect(examples, pool, len(model.pooling)), logistic_loss, penalty / 10)
     return replace(model, pooling=pooling, prior=prior)
 
 
-def _telling_words(examples: DataFrame, toxic: int, clean: int, count: int) -> pa.Array:
-    """The words whose presence in a text speaks most for label 1, by a one-sided chi-square test."""
+def _telling_words(examples: DataFrame, count: int) -> pa.Array:
+    """The words that speak most for label 1, by likelihood-ratio tests of themselves and their best part.
 
-    def distinct_words(texts: Texts, rows: pa.RecordBatch) -> Columns:
+    The part lets the rare forms of one stem vouch for each other. A word counts once per text, and once
+    between the same neighbours, so that the many copies of one toxic text do not make all its words suspect.
+    """
+
+    def uses(texts: Texts, rows: pa.RecordBatch) -> Columns:
         sentences = read_sentences(texts)
-        text = owners(sentences.word_bounds[sentences.bounds])
-        present = pa.table({"word": sentences.words, "text": text}).group_by(["word", "text"], use_threads=False)
-        words, text = (column.combine_chunks() for column in present.aggregate([]).columns)
-        return {"word": words, "label": rows["label"].take(text)}
+        words, text = sentences.words.combine_chunks(), owners(sentences.word_bounds[sentences.bounds])
+        letters, bounds = from_binary(words)
+        hashes = span_hashes(letters, bounds[:-1], bounds[1:])
+        _, firsts = np.unique(hashes ^ mix(text), return_index=True)
+        before, after = (np.roll(hashes, step) * (np.roll(text, step) == text) for step in (1, -1))
+        neighbours = (mix(before) + after).view(np.int64)
+        return {"word": words.take(firsts), "neighbours": neighbours[firsts], "label": rows["label"].take(text[firsts])}
+
+    used = map_texts(examples, uses, "word binary, neighbours long, label int").distinct()
+    words, totals = materialize_measured(
+        used.groupBy("word").agg(F.count("*").alias("uses"), F.sum("label").alias("toxic")),
+        share=F.try_divide(F.sum("toxic"), F.sum("uses")),
+        words=F.count("*"),
+    )
+    if not 0 < (totals["share"] or 0) < 1:
+        return pa.array([], pa.binary())
+    evidence = _log_likelihood_ratio(F.col("toxic"), F.col("uses"), totals["share"])
+    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - _PART_LETTERS + 1, F.lit(1)))
+    parts = words.withColumn("start", F.explode(starts)).withColumn("part", F.substring("word", "start", _PART_LETTERS))
+    by_part = parts.groupBy("part").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    best = (
+        lookup_join(parts.where(evidence > 0), by_part.select("part", evidence.alias("of_part")), "part")
+        .groupBy("word")
+        .agg(F.max(evidence + F.least("of_part", _VOUCHING * evidence)).alias("evidence"))
+        .orderBy(F.desc("evidence"), F.xxhash64("word"))
+        .limit(count)
+        .collect()
+    )
+    # Among this many words, chance alone gives about this much evidence to one of them.
+    needed = min(np.log(totals["words"]), max((row.evidence for row in best), default=0) / 2)
+    return pa.array([bytes(row.word) for row in best if row.evidence >= needed], pa.binary())
 
-    holders, share = F.count("*"), toxic / (toxic + clean)
-    surplus = (F.sum("label") - holders * share) / F.sqrt(holders + 1)
-    ranked = map_texts(examples, distinct_words, "word binary, label int").groupBy("word").agg(surplus.alias("surplus"))
-    best = ranked.where("surplus > 0").orderBy(F.desc("surplus"), F.xxhash64("word")).limit(count)
-    return pa.array([bytes(row.word) for row in best.collect()], pa.binary())
+
+def _log_likelihood_ratio(toxic: Column, uses: Column, usual_share: float) -> Column:
+    """How much better its own share of toxic uses explains a word than the usual one; 0 unless it is higher."""
+    expected = uses * usual_share
+    terms = [F.zeroifnull(seen * F.log(seen / due)) for seen, due in ((toxic, expected), (uses - toxic, uses - expected))]
+    return F.when(toxic > expected, terms[0] + terms[1]).otherwise(0.0)
 
 
 def _deciding_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-    """Kernel values and labels of each text's worst sentence, and of further toxic ones in toxic texts."""
+    """Kernel values and labels of each clean text's worst sentence, and of the suspect sentences of toxic texts.
+
+    A toxic text without any is taken to be mislabelled, and teaches nothing.
+    """
 
     def choose(texts: Texts, rows: pa.RecordBatch) -> Columns:
         sentences, label = read_sentences(texts), rows["label"].to_numpy()
         margins = model.margins(sentences)
         text, rank, sentence = _worst(margins, sentences.bounds)
-        chosen = (rank == 0) | ((label[text] == 1) & (margins[sentence] > 0))
+        chosen = np.where(label[text] == 1, margins[sentence] > np.where(rank == 0, -0.75, -0.25), rank == 0)
         starts, sizes = sentences.word_bounds[sentence[chosen]], np.diff(sentences.word_bounds)[sentence[chosen]]
         words, bounds = sentences.words.take(ranges(starts, sizes)).combine_chunks(), bounds_of(sizes)
         features = np.empty((len(sizes), len(model.landmarks)), np.float32)
@@ -157,7 +195,9 @@ def _labelled_rows(features: np.ndarray, labels: np.ndarray | pa.Array) -> Colum
     return {"features": to_binary(features.astype(np.float32).ravel(), bounds), "label": labels}
 
 
-def _collect(examples: DataFrame, describe, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _collect(
+    examples: DataFrame, describe: Callable[[Texts, pa.RecordBatch], Columns], width: int
+) -> tuple[np.ndarray, np.ndarray]:
     rows = map_texts(examples, describe, "features binary, label int", _BLOCK_BYTES).toArrow()
     features, _ = from_binary(rows["features"].combine_chunks(), np.float32)
     return features.reshape(-1, width), rows["label"].to_numpy()
