@@ -5,17 +5,20 @@
    that a million documents share thus makes a million matches, not all their pairs.
 3. An interval join over each document's matches finds the passages that match under enough hash functions.
 4. These are verified, by the exact Jaccard similarity of their shingles, against every source proposed.
+5. The first window of a min-hash may stand badly for the others, as when a passage is put together from parts
+   of earlier texts. Where a passage matched under every function and yet was not confirmed, all passages with
+   its min-hash are compared verbatim.
 
-Nothing is removed without proof. A repeat is overlooked if too few of its min-hashes agree, which cannot
-happen to a verbatim one, or if every one of them is first seen in some text that does not hold the passage.
+So nothing is removed without proof, and no verbatim repeat is overlooked. An edited repeat is overlooked if too
+few of its min-hashes agree, or if each of them is first seen in a text that does not hold the passage.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -45,6 +48,8 @@ _CANDIDATES = "id long, variant long, start long, end long, source_id long, sour
 # Sources are excerpted in tiles of this many passages, so one that is copied often is still read only once.
 _TILE = 128
 _VALUES_AT_ONCE = 2**16
+# The remainder of a signature by this is the number of its hash function.
+_MAX_HASHES = 256
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,10 @@ class PassageRule:
     hashes: int = 8
     votes: int = 4
 
+    def __post_init__(self) -> None:
+        if not (0 < self.votes <= self.hashes <= _MAX_HASHES and 1 < self.width < 2**16):
+            raise ValueError(f"{self} needs 1 <= votes <= hashes <= {_MAX_HASHES} and 2 to 65,535 shingles")
+
     @property
     def width(self) -> int:
         """The shingles of a passage."""
@@ -105,19 +114,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     without an id comes after all others.
     """
     texts = keyed(docs).select(*KEY, "text")
-    candidates = _candidates(_matches(texts, rule), rule)
-
-    own = F.struct("start", (F.col("end") + rule.width - 1).alias("end"))
-    tile_start = F.col("source_start") - F.col("source_start") % _TILE
-    tile = F.struct(tile_start.alias("start"), (tile_start + _TILE + rule.width - 1).alias("end"))
-    asking = candidates.withColumns({"excerpt": own, "tile": tile})
-    excerpts = materialize(_excerpts(texts, asking.select(*KEY, "excerpt").union(asking.select(*_SOURCE, "tile")), rule))
-
-    with_ours = splittable_join(asking, excerpts, [*KEY, "excerpt"])
-    with_both = splittable_join(with_ours, excerpts.toDF(*_SOURCE, "tile", "tile_shingles"), [*_SOURCE, "tile"])
-    theirs = F.substring("tile_shingles", (F.col("source_start") % _TILE * 4 + 1).cast("int"), F.length("shingles"))
-    verified = _verified(with_both.select(*KEY, "source_id", "start", "shingles", theirs.alias("theirs")), rule)
-    return verified.groupBy(KEY).agg(
+    windows = _shared_windows(texts, rule)
+    verified = _verified(_candidates(_matches(windows), rule), texts, rule)
+    found = verified.unionByName(_verbatim_repeats(_unsettled(windows, verified, rule), texts, rule))
+    return found.groupBy(KEY).agg(
         united_spans().alias("word_spans"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
     )
 
@@ -134,7 +134,7 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         text = owners(bounds)[centre]
         return {
             **{name: rows[name].take(text) for name in KEY},
-            "signature": shingles[centre].view(np.int64) + function,
+            "signature": shingles[centre].view(np.int64) * _MAX_HASHES + function,
             "extent": (centre - bounds[text]) << 32 | (centre - first) << 16 | (centre - last),
         }
 
@@ -142,64 +142,81 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 @keeps_only_result
-def _matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose signature a smaller id has too, each with its source and the ``shift`` that aligns it.
+def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows whose signature several ids have, with the smallest of those as ``source_id``.
 
-    A window's passages start from ``start`` to ``end``, and face passages of the source's window from
-    ``common_start`` to ``common_end``. Windows are computed twice rather than stored, as most of them are unique.
+    A window's passages start from ``start`` to ``end``. Windows are computed twice rather than stored, as most
+    of them turn out to be unique.
     """
-    holders = _windows(texts, rule).groupBy("signature").agg(F.min("id").alias("source_id"), F.max("id").alias("latest"))
-    shared = materialize(holders.where("source_id < latest").drop("latest"))
-    windows = materialize(splittable_join(_windows(texts, rule), shared.hint("shuffle_hash"), "signature"))
-    unpacked = windows.withColumns(
-        {
-            "centre": F.shiftright("extent", 32),
-            "farthest": F.shiftright("extent", 16) % 2**16,
-            "nearest": F.col("extent") % 2**16,
-        }
-    )
-    widest = F.min(F.struct(F.expr("nearest - farthest"), "variant", "centre", "farthest", "nearest"))
-    sources = unpacked.where("id = source_id").groupBy("signature").agg(widest.alias("source"))
-    return lookup_join(unpacked.where("id > source_id"), sources, "signature").selectExpr(
+    holders = _windows(texts, rule).groupBy("signature").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
+    shared = materialize(holders.where("source_id < last").drop("last"))
+    return splittable_join(_windows(texts, rule), shared.hint("shuffle_hash"), "signature").selectExpr(
         *KEY,
         "signature",
-        "centre - farthest AS start",
-        "centre - nearest + 1 AS end",
-        "centre - least(farthest, source.farthest) AS common_start",
-        "centre - greatest(nearest, source.nearest) + 1 AS common_end",
         "source_id",
-        "source.variant AS source_variant",
-        "source.centre - centre AS shift",
+        "shiftright(extent, 32) AS centre",
+        "shiftright(extent, 32) - (shiftright(extent, 16) & 65535) AS start",
+        "shiftright(extent, 32) - (extent & 65535) + 1 AS end",
     )
 
 
+def _matches(windows: DataFrame) -> DataFrame:
+    """The later windows of each signature, with the ``shift`` that aligns them with its source's widest one.
+
+    The passages from ``common_start`` to ``common_end`` then face passages of that window.
+    """
+    widest = F.min(F.struct(F.expr("start - end"), "variant", "centre", "start", "end"))
+    sources = windows.where("id = source_id").groupBy("signature").agg(widest.alias("source"))
+    shift = F.col("source.centre") - F.col("centre")
+    return lookup_join(windows.where("id > source_id"), sources, "signature").withColumns(
+        {
+            "common_start": F.greatest("start", F.col("source.start") - shift),
+            "common_end": F.least("end", F.col("source.end") - shift),
+            "source_variant": F.col("source.variant"),
+            "shift": shift,
+        }
+    )
+
+
+def _by_document(
+    rows: DataFrame, fields: Sequence[str], compute: Callable[..., tuple[np.ndarray, Columns]], schema: str
+) -> DataFrame:
+    """Call ``compute(text, *fields)`` on the distinct rows of whole documents, which their lengths bound.
+
+    ``text`` numbers the documents. It returns such a number for each row of its result, and the other columns.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part in blocks(batch["rows"].value_lengths().to_numpy(), _VALUES_AT_ONCE):
+                found, bounds = from_lists(batch["rows"][part])
+                text, columns = compute(owners(bounds), *(found.field(name).to_numpy() for name in fields))
+                yield {**{name: batch[name][part].take(text) for name in KEY}, **columns}
+
+    return map_batches(rows.groupBy(KEY).agg(F.collect_set(F.struct(*fields)).alias("rows")), run, schema)
+
+
 @keeps_only_result
 def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """``_CANDIDATES`` from each document's matches, of which it has no more than its length allows."""
-    fields = ["start", "end", "common_start", "common_end", *_SOURCE, "shift"]
+    """The ``_CANDIDATES`` that the matches of enough hash functions propose."""
 
-    def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for rows in blocks(batch["matches"].value_lengths().to_numpy(), _VALUES_AT_ONCE):
-                found, bounds = from_lists(batch["matches"][rows])
-                text, (starts, ends, *facing) = owners(bounds), (found.field(name).to_numpy() for name in fields)
-                kept = _has_votes(text, starts, ends, rule.votes) & (facing[0] < facing[1])
-                text, proposals = _along_alignments(*(column[kept] for column in (text, *facing)))
-                yield {name: batch[name][rows].take(text) for name in KEY} | proposals
+    def propose(text: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, Columns]:
+        _, starts, ends, *facing = columns
+        kept = _has_votes(text, starts, ends, np.ones_like(text), rule.votes) & (facing[0] < facing[1])
+        return _along_alignments(*(column[kept] for column in (text, *facing)))
 
-    gathered = matches.groupBy(KEY).agg(F.collect_set(F.struct("signature", *fields)).alias("matches"))
-    return map_batches(gathered, propose, _CANDIDATES)
+    fields = ["signature", "start", "end", "common_start", "common_end", *_SOURCE, "shift"]
+    return _by_document(matches, fields, propose, _CANDIDATES)
 
 
-def _has_votes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, votes: int) -> np.ndarray:
-    """The interval join, as a sweep: whether each interval has a point that ``votes`` of its text's share.
+def _has_votes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, votes: np.ndarray, needed: int) -> np.ndarray:
+    """The interval join, as a sweep: whether each interval has a point where its text's have the votes needed.
 
-    The intervals of one hash function never overlap, so those at a point are all of different functions.
+    The windows of one hash function never share a passage, so those at a point are all of different functions.
     """
-    starts, ends = (text << 32) + starts, (text << 32) + ends
-    points, opens = np.divmod(np.sort(np.concatenate([2 * starts + 1, 2 * ends])), 2)
-    agreed_before = bounds_of(np.diff(points) * (np.cumsum(2 * opens - 1)[:-1] >= votes))
-    return agreed_before[np.searchsorted(points, ends)] > agreed_before[np.searchsorted(points, starts)]
+    points, places = np.unique(np.tile(text << 32, 2) + np.concatenate([starts, ends]), return_inverse=True)
+    agreed_before = bounds_of(np.cumsum(np.bincount(places, np.concatenate([votes, -votes]))) >= needed)
+    return agreed_before[places[len(text) :]] > agreed_before[places[: len(text)]]
 
 
 def _along_alignments(
@@ -222,6 +239,11 @@ def _along_alignments(
     }
 
 
+def _excerpt(start: Column, end: Column, rule: PassageRule) -> Column:
+    """The range of the shingles in the passages that start from ``start`` to ``end``."""
+    return F.struct(start.alias("start"), (end + rule.width - 1).alias("end"))
+
+
 def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataFrame:
     """The 32-bit ``shingles`` of each requested ``excerpt``, as far as its text goes."""
 
@@ -240,8 +262,9 @@ def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataF
     return map_texts(texts.dropDuplicates(KEY).join(asked_of, KEY), copy, schema)
 
 
-def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans of words in those passages of each pair of excerpts that are alike enough."""
+@keeps_only_result
+def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans of words in those passages of the candidates that are enough like the passage that they face."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -257,4 +280,47 @@ def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
                 named = {name: rows[name].take(pair) for name in (*KEY, "source_id")}
                 yield named | {"start": firsts + offsets, "end": ends - 1 + offsets + rule.words}
 
+    tile_start = F.col("source_start") - F.col("source_start") % _TILE
+    asking = candidates.withColumns(
+        {"excerpt": _excerpt(F.col("start"), F.col("end"), rule), "tile": _excerpt(tile_start, tile_start + _TILE, rule)}
+    )
+    requests = asking.select(*KEY, "excerpt").union(asking.select(*_SOURCE, "tile"))
+    excerpts = materialize(_excerpts(texts, requests, rule))
+    with_ours = splittable_join(asking, excerpts, [*KEY, "excerpt"])
+    with_both = splittable_join(with_ours, excerpts.toDF(*_SOURCE, "tile", "tile_shingles"), [*_SOURCE, "tile"])
+    theirs = F.substring("tile_shingles", (F.col("source_start") % _TILE * 4 + 1).cast("int"), F.length("shingles"))
+    pairs = with_both.select(*KEY, "source_id", "start", "shingles", theirs.alias("theirs"))
     return map_batches(pairs, verify, "id long, variant long, source_id long, start long, end long")
+
+
+def _unsettled(windows: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """All windows that share the first min-hash of a passage which matched under every function and still stays."""
+
+    def unanimous(text: np.ndarray, signatures: np.ndarray, *intervals: np.ndarray) -> tuple[np.ndarray, Columns]:
+        wanted = _has_votes(text, *intervals, rule.hashes) & (signatures % _MAX_HASHES == 0)
+        return text[wanted], {"signature": signatures[wanted]}
+
+    ballots = windows.where("id > source_id").selectExpr(*KEY, "signature", "start", "end", "1 AS votes")
+    vetoes = verified.selectExpr(*KEY, "0L", "start", f"end - {rule.words - 1}", "-1")
+    fields, schema = ballots.drop(*KEY).columns, "id long, variant long, signature long"
+    signatures = _by_document(ballots.union(vetoes), fields, unanimous, schema).select("signature").distinct()
+    return lookup_join(windows, signatures, "signature")
+
+
+def _verbatim_repeats(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans of those passages of the windows that have the 64-bit hash of one under a smaller id."""
+
+    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            shingles, bounds = from_binary(batch["shingles"], np.uint32)
+            passages, bounds = window_hashes(mix(shingles), bounds, rule.width)
+            starts = ranges(batch["excerpt"].field("start").to_numpy(), np.diff(bounds))
+            named = {name: batch[name].take(owners(bounds)) for name in KEY}
+            yield named | {"start": starts, "passage": passages.view(np.int64)}
+
+    requests = windows.select(*KEY, _excerpt(F.col("start"), F.col("end"), rule).alias("excerpt"))
+    schema = "id long, variant long, start long, passage long"
+    passages = materialize(map_batches(_excerpts(texts, requests, rule), spell_out, schema))
+    earliest = passages.groupBy("passage").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
+    repeats = lookup_join(passages, earliest.where("source_id < last"), "passage").where("id > source_id")
+    return repeats.selectExpr(*KEY, "source_id", "start", f"start + {rule.words} AS end")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import bounds_of, from_binary, ranges, run_starts, span_hashes, to_binary, true_runs
+from tallyhouse.llm.arrays import bounds_of, find, from_binary, ranges, run_starts, span_hashes, to_binary, true_runs
 from tallyhouse.llm.texts import Texts, fold_case, translate
 
 # Longer words and sentences count as several, which bounds the cost of each and loses no character.
@@ -54,12 +54,12 @@ def read_sentences(texts: Texts) -> Sentences:
 
         edges = np.append(0, letters_before[np.flatnonzero(is_space)])
         edges = edges[run_starts(edges)]
-        firsts, ends = true_runs(np.diff(edges) == 1)
-        spelt = ends - firsts >= 3
-        is_edge = np.ones(len(edges), bool)
-        is_edge[ranges(firsts[spelt] + 1, (ends - firsts - 1)[spelt])] = False
-        is_edge[np.searchsorted(edges, letters_before[text_bounds])] = True
-        starts = _cut_every(edges[is_edge][:-1], edges[is_edge][1:], _WORD_LETTERS)
+        is_single = np.diff(edges) == 1
+        on_one_line = find(letters_before[np.flatnonzero(codes == _BREAK)], edges[1:-1]) < 0
+        firsts, ends = true_runs(is_single[:-1] & is_single[1:] & on_one_line)
+        spelt = ends - firsts >= 2
+        edges = np.delete(edges, ranges(firsts[spelt] + 1, (ends - firsts)[spelt]))
+        starts = _cut_every(edges[:-1], edges[1:], _WORD_LETTERS)
         cuts = np.append(starts, len(letters))
         is_new = run_starts(span_hashes(letters, starts, cuts[1:]), np.searchsorted(letters_before[text_bounds], cuts[1:]))
         starts = starts[is_new]
