@@ -1,27 +1,26 @@
 """Four-week forecasts, each trained without silver's last 28 days and set beside what those brought."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import REGIONS
-from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.timeline import days_before_last_sale, regional_calendar
-from tallyhouse.storage.scratch import materialize_measured
+from tallyhouse.storage.scratch import materialize
 
 HORIZON_WEEKS = 4
 HORIZON_DAYS = 7 * HORIZON_WEEKS
 
 # The candidates that training chooses from.
 _LEVEL_SPANS_IN_WEEKS = (1, 3, 5, 9, 13, 26)
-_SHARE_SPANS_IN_PERIODS = (1, 2, 4, 8, 13)
+_DECAYS_PER_PERIOD = (0.6, 0.75, 0.9, 1.0)
+_LAST_PERIOD_WEIGHTS = (0.0, 0.2, 0.4, 0.6, 0.8)
 _DEDUCTIONS_IN_UNITS = (0.0, 0.5, 1.0, 2.0, 4.0, 8.0)
-# Demand is counted in periods of the horizon's length: 0 is the test period, 1 the one before, and so on.
-_TRAINING_PERIODS = (1, 2, 3)
-_LAST_PERIOD_WEIGHT = 0.4
 
 
 def daily_revenue_forecast(silver: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
@@ -82,66 +81,88 @@ def fit_levels(history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """The units that a product is expected to sell going by ``span`` periods, less a ``deduction``.
+    """A blend of a product's units in the last period and its usual share of all units then, less a ``deduction``.
 
-    The deduction moves the mean towards the median, which is zero for the many products that rarely sell.
+    The share is taken over the whole history, in which each period weighs ``decay`` times as much as the next.
+    It leaves out the season that all products have in common. The deduction moves the mean towards the median,
+    which is zero for the many products that rarely sell.
     """
 
-    span: int = 1
+    decay: float = 1.0
+    last_period_weight: float = 1.0
     deduction: float = 0.0
 
+    def units(self, usual: str) -> str:
+        """The forecast as SQL over ``last_units``, given SQL for the usual units under this decay."""
+        weight = self.last_period_weight
+        return f"greatest({1 - weight}D * {usual} + {weight}D * last_units - {self.deduction}D, 0D)"
+
 
 def product_demand_forecast(silver: DataFrame) -> DataFrame:
     """The units that each product will sell in the test period. The baseline repeats the period before."""
-    period = F.floor(days_before_last_sale(silver) / HORIZON_DAYS)
-    columns = [f"units_{number}" for number in range(max(_TRAINING_PERIODS) + max(_SHARE_SPANS_IN_PERIODS) + 1)]
-    units = (
-        F.sum(F.when(F.col("period") == number, F.col("quantity")).otherwise(0)).alias(name)
-        for number, name in enumerate(columns)
-    )
-    demand, totals = materialize_measured(
-        silver.withColumn("period", period)
-        .groupBy("product")
-        .agg(F.max("period").alias("first_period"), *units)
-        .where(F.col("first_period") > 0),
-        volumes=F.array(*(F.zeroifnull(F.sum(name)) for name in columns)),
-    )
-    model = train_demand_model(demand, totals["volumes"])
-    expected = _expected_units(0, model.span, totals["volumes"])
-    return demand.select(
+    outlooks = materialize(_outlooks(silver))
+    model = train_demand_model(outlooks.where(F.col("period") > 0))
+    return outlooks.where(F.col("period") == 0).select(
         "product",
-        F.col("units_0").alias("actual_units"),
-        F.col("units_1").alias("baseline_units"),
-        F.greatest(expected - model.deduction, F.lit(0.0)).alias("forecast_units"),
+        F.col("units").alias("actual_units"),
+        F.col("last_units").alias("baseline_units"),
+        F.expr(model.units(f"usual[{_DECAYS_PER_PERIOD.index(model.decay)}]")).alias("forecast_units"),
     )
 
 
-def train_demand_model(demand: DataFrame, volumes: Sequence[int]) -> DemandModel:
-    """The candidate with the least absolute error over all products in the last periods before the test."""
-    trials = (
-        {"span": span, "expected": _expected_units(period, span, volumes), "actual": F.col(f"units_{period}")}
-        for span in _SHARE_SPANS_IN_PERIODS
-        for period in _TRAINING_PERIODS
+def _outlooks(silver: DataFrame) -> DataFrame:
+    """For every period after a product's first: its ``units``, and what was known of it when the period began.
+
+    That is ``last_units``, and the ``usual`` units under each candidate decay. Periods have the length of the
+    horizon, and count back from 0 for the test period.
+    """
+    period = F.floor(days_before_last_sale(silver) / HORIZON_DAYS).cast("int").alias("period")
+    demand = materialize(silver.groupBy("product", period).agg(F.sum("quantity").alias("units")))
+    # Both the volumes and a product's history have one row per period of the calendar at most.
+    volumes = dict(demand.groupBy("period").sum("units").collect())
+    periods = sorted({*volumes, *(number - 1 for number in volumes if number)})
+    scales = [[_share_scale(volumes, number, decay) for decay in _DECAYS_PER_PERIOD] for number in periods]
+    columns = {"period": pa.array(periods, pa.int32()), "scales": pa.array(scales, pa.list_(pa.float64()))}
+    calendar = silver.sparkSession.createDataFrame(pa.table(columns))
+
+    history = F.map_from_entries(F.array_sort(F.collect_list(F.struct("period", "units")))).alias("history")
+    decayed = (
+        f"scales[{index}] * aggregate(map_entries(history), 0D, "
+        f"(total, sold) -> total + if(sold.key > period, sold.value * pow({decay}D, sold.key - period - 1), 0))"
+        for index, decay in enumerate(_DECAYS_PER_PERIOD)
     )
-    miss = F.abs(F.greatest(F.col("expected") - F.col("deduction"), F.lit(0.0)) - F.col("actual"))
-    best = (
-        demand.select(as_rows(trials))
-        .withColumn("deduction", F.explode(F.lit(list(_DEDUCTIONS_IN_UNITS))))
-        .groupBy("span", "deduction")
-        .agg(F.sum(miss).alias("error"))
-        .orderBy("error", "span", "deduction")
-        .first()
+    return (
+        demand.groupBy("product")
+        .agg(history, F.max("period").alias("first_period"))
+        .withColumn("period", F.explode(F.lit(periods).cast("array<int>")))
+        .where("period < first_period")
+        .join(F.broadcast(calendar), "period")
+        .selectExpr(
+            "product",
+            "period",
+            "zeroifnull(try_element_at(history, period)) AS units",
+            "zeroifnull(try_element_at(history, period + 1)) AS last_units",
+            f"array({', '.join(decayed)}) AS usual",
+        )
     )
-    return DemandModel(best.span, best.deduction) if best else DemandModel()
 
 
-def _expected_units(period: int, span: int, volumes: Sequence[int]) -> Column:
-    """A blend of the product's units in the period before and its usual share of all units sold then.
-
-    The share is taken over ``span`` periods. It leaves out the season that all products have in common.
-    """
-    earlier = range(period + 1, period + 1 + span)
-    all_units = sum(volumes[number] for number in earlier)
-    scale = volumes[period + 1] / all_units if all_units else 0.0
-    usual = F.expr(" + ".join(f"units_{number}" for number in earlier)) * scale
-    return (1 - _LAST_PERIOD_WEIGHT) * usual + _LAST_PERIOD_WEIGHT * F.col(f"units_{period + 1}")
+def _share_scale(volumes: Mapping[int, int], period: int, decay: float) -> float:
+    """What turns a product's decayed units before a period into its share of the last period's volume."""
+    if period + 1 not in volumes:
+        return 0.0
+    earlier = (units * decay ** (number - period - 1) for number, units in volumes.items() if number > period)
+    return volumes[period + 1] / math.fsum(earlier)
+
+
+def train_demand_model(outlooks: DataFrame) -> DemandModel:
+    """The candidate with the least absolute error over all products and all the given periods."""
+    blends = [DemandModel(1.0, weight, units) for weight in _LAST_PERIOD_WEIGHTS for units in _DEDUCTIONS_IN_UNITS]
+    errors = (F.expr(f"sum(abs({blend.units('usual')} - units))") for blend in blends)
+    trials = outlooks.select("units", "last_units", F.posexplode("usual").alias("decay", "usual"))
+    candidates = {
+        replace(blend, decay=_DECAYS_PER_PERIOD[decay]): round(error, 3)
+        for decay, *found in sorted(trials.groupBy("decay").agg(*errors).collect())
+        for blend, error in zip(blends, found)
+    }
+    return min(candidates, key=candidates.get, default=DemandModel())

@@ -95,6 +95,24 @@ def test_the_demand_forecast(spark, data_dirs, data):
         assert absolute_error(products, "forecast", "units") < absolute_error(products, "baseline", "units")
 
 
+@pytest.mark.parametrize("cutoff", ["2025-06-30", "2025-09-30", "2026-02-14"])
+def test_the_demand_forecast_holds_up_at_other_cutoffs(spark, data_dirs, cutoff):
+    silver = source_silver(spark, data_dirs["sf0.01"]).where(F.col("sale_date") <= cutoff)
+    products = forecasts.product_demand_forecast(silver).toPandas()
+    assert absolute_error(products, "forecast", "units") < absolute_error(products, "baseline", "units")
+
+
+def test_the_oldest_of_three_years_can_change_the_demand_forecast(spark):
+    def forecast(oldest_factor: int) -> float:
+        units = np.random.default_rng(0).integers(1, 20, (39, 4))
+        units[:13, 0] *= oldest_factor
+        sales = [sale(0, 28 * period, f"P{name}", quantity=int(sold)) for (period, name), sold in np.ndenumerate(units)]
+        products = forecasts.product_demand_forecast(silver_frame(spark, sales))
+        return products.where("product = 'P0'").first().forecast_units
+
+    assert forecast(2) > forecast(1) + 0.1
+
+
 @pytest.mark.parametrize(
     ("forecast", "actual"),
     [(forecasts.daily_revenue_forecast, "actual_revenue"), (forecasts.product_demand_forecast, "actual_units")],
