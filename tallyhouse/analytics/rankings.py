@@ -46,52 +46,58 @@ def revenue_concentration(silver: DataFrame, a_percent: int = 80, b_percent: int
     )
 
 
-def trailing_leaderboard(silver: DataFrame, days: int = 90, top: int = 10, block_days: int = 30) -> DataFrame:
-    """For every date with sales, the ``top`` ranks over the ``days`` that end on it.
+def trailing_leaderboard(silver: DataFrame, days: int = 90, top: int = 10, block_days: int = 15) -> DataFrame:
+    """For every date with sales, the ``top`` ranks over the ``days`` that end on it."""
+    return _top_ranks(contending_totals(silver, days, top, block_days), top).select(
+        F.date_from_unix_date("day").alias("as_of"), "product", "total_revenue", "total_units", "rank"
+    )
 
-    Totalling every product for every date would multiply the data by ``days``. Instead, dates are taken
-    in blocks, of which a period overlaps a few at most. Exact totals of each block's best sellers show
-    the least that it takes to be listed. A product can clear that bar only by earning its share of it
-    within one of those few blocks, so totalling just the products that did gives the exact answer.
-    """
-    blocks_per_period = math.ceil((days - 1) / block_days) + 1
-    block = F.floor(F.col("day") / block_days).cast("int").alias("block")
 
-    def in_each_block_reached(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block", F.explode(F.sequence("block", F.col("block") + blocks_per_period - 1)))
+def contending_totals(silver: DataFrame, days: int, top: int, block_days: int) -> DataFrame:
+    """The trailing totals on each ``day`` with sales, for just those products that could be in its ``top`` ranks.
 
+    Totalling every product for every date would multiply the data by ``days``. Instead, dates are taken in
+    blocks. What a product earned in the few blocks that a block's periods overlap is a ceiling on its totals
+    there. Exact totals of the products with the highest ceilings show the least that it takes to be listed,
+    and a product whose ceiling is under that bar cannot be.
+    """
+    earlier_blocks = math.ceil((days - 1) / block_days)
     daily = materialize(
         product_totals(silver.withColumn("day", F.unix_date("sale_date")), ["day"])
         .toDF("day", "product", "revenue", "units")
-        .select("*", block)
+        .withColumn("block", F.floor(F.col("day") / block_days).cast("int"))
     )
-    dates = daily.select("block", "day").distinct()
-    earnings = materialize(daily.groupBy("block", "product").agg(F.sum("revenue").alias("earned")))
-
-    def ranked(chosen: DataFrame) -> DataFrame:
-        key = ["block", "product"]
-        sales = lookup_join(in_each_block_reached(daily), chosen.select(*key).distinct(), key, "left_semi")
-        rank = F.dense_rank().over(Window.partitionBy("day").orderBy(F.desc("total_revenue")))
-        return _trailing_totals(sales, days, block_days).withColumn("rank", rank).where(F.col("rank") <= top)
-
-    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("earned"), "product"))
-    best_sellers = in_each_block_reached(earnings.withColumn("place", place).where(F.col("place") <= 2 * top))
-    # A date on which the best sellers do not fill the list sets the bar of its whole block to zero.
+    dates, reached = daily.select("block", "day").distinct(), F.sequence("block", F.col("block") + earlier_blocks)
+    ceilings = materialize(
+        daily.groupBy("product", "block")
+        .agg(F.sum("revenue").alias("earned"))
+        .withColumn("block", F.explode(reached))
+        .groupBy("product", "block")
+        .agg(F.sum("earned").alias("ceiling"))
+    )
+
+    def totals(chosen: DataFrame) -> DataFrame:
+        # Only the chosen products' days are multiplied, and only by the blocks that they were chosen for.
+        sales = lookup_join(daily, chosen.groupBy("product").agg(F.collect_list("block").alias("blocks")), "product")
+        in_each_block = sales.withColumn("block", F.explode(F.array_intersect(reached, "blocks")))
+        return _trailing_totals(in_each_block, days, block_days)
+
+    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("ceiling"), "product"))
+    favourites = ceilings.withColumn("place", place).where(F.col("place") <= 3 * top)
+    # A date on which the favourites do not fill the list sets the bar of its whole block to zero.
     bars = (
-        dates.join(ranked(best_sellers).where(F.col("rank") == top), "day", "left")
+        dates.join(_top_ranks(totals(favourites), top).where(F.col("rank") == top), "day", "left")
         .groupBy("block")
         .agg(F.min(F.zeroifnull("total_revenue")).alias("bar"))
     )
-    contenders = (
-        in_each_block_reached(earnings)
-        .join(F.broadcast(bars), "block")  # One row per block of the calendar.
-        .where(F.col("earned") * blocks_per_period >= F.col("bar"))
-    )
-    return (
-        ranked(contenders)
-        .join(dates, "day", "left_semi")
-        .select(F.date_from_unix_date("day").alias("as_of"), "product", "total_revenue", "total_units", "rank")
-    )
+    # The bars have one row per block of the calendar.
+    contenders = ceilings.join(F.broadcast(bars), "block").where(F.col("ceiling") >= F.col("bar"))
+    return totals(contenders).join(dates, "day", "left_semi")
+
+
+def _top_ranks(totals: DataFrame, top: int) -> DataFrame:
+    rank = F.dense_rank().over(Window.partitionBy("day").orderBy(F.desc("total_revenue")))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
 def _trailing_totals(sales: DataFrame, days: int, block_days: int) -> DataFrame:

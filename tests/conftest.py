@@ -49,15 +49,30 @@ def spread_spark(spark):
     return session
 
 
+class DataFolders(dict):
+    """Looks for a given sample only when a test asks for it, so that the other tests need none."""
+
+    def __missing__(self, name: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by name: the given samples, one full of edge cases and one without any rows."""
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
     tables = awkward.tables()
-    return given | {
-        "awkward": awkward.write(tables, tmp_path_factory.mktemp("awkward")),
-        "empty": awkward.write(dict.fromkeys(tables, []), tmp_path_factory.mktemp("empty")),
-    }
+    return DataFolders(
+        awkward=awkward.write(tables, tmp_path_factory.mktemp("awkward")),
+        empty=awkward.write(dict.fromkeys(tables, []), tmp_path_factory.mktemp("empty")),
+    )
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.fixture(scope="session", autouse=True)

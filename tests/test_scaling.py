@@ -3,10 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.rankings import trailing_leaderboard
+from tallyhouse.analytics.rankings import contending_totals, trailing_leaderboard
 from tallyhouse.operators.keyed import count_repeated_ids, lookup_join
 from tallyhouse.queries import layers, validation
 from tallyhouse.queries.common import source_silver
@@ -14,15 +13,6 @@ from tallyhouse.queries.reports import TRAILING_LEADERBOARD_SQL
 from tests.comparison import assert_same, run_sql
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_the_quality_rules_and_the_column_list_reach_the_scan(spark, data_dirs, plan_of):
     plan = plan_of(layers.daily_revenue(spark, data_dirs["sf0.001"]))
     assert "GreaterThan(quantity,0), GreaterThan(unit_price,0.00)" in plan
@@ -66,3 +56,18 @@ def test_repeated_ids_are_counted_exactly(spark, ids, repeated):
 def test_pruning_the_trailing_leaderboard_never_changes_it(spark, data_dirs, block_days):
     board = trailing_leaderboard(source_silver(spark, data_dirs["sf0.001"]), block_days=block_days)
     assert_same(board, run_sql(TRAILING_LEADERBOARD_SQL, data_dirs["sf0.001"]))
+
+
+def test_a_flat_catalogue_is_not_totalled_for_every_product_on_every_date(spark, tmp_path):
+    products, dates = 2000, 300
+    spark.range(200_000).selectExpr(
+        "id AS sale_id",
+        f"date_add(DATE '2025-01-01', int(id % {dates})) AS sale_date",
+        f"string(pmod(hash(id), {products})) AS product",
+        "'EMEA' AS region",
+        "1 + pmod(hash(id, 1), 20) AS quantity",
+        "CAST(10 + pmod(hash(id, 2), 290) AS decimal(10,2)) AS unit_price",
+    ).write.parquet(str(tmp_path / "source_sales.parquet"))
+    silver = source_silver(spark, str(tmp_path))
+    assert contending_totals(silver, days=90, top=10, block_days=15).count() < products * dates / 10
+    assert_same(trailing_leaderboard(silver), run_sql(TRAILING_LEADERBOARD_SQL, str(tmp_path)))
