@@ -23,18 +23,24 @@ _WORD_COUNT = 5
 _KEY_SHARE = 0.75
 # A type leaves room for values this many times as large as the usual ones.
 _HEADROOM = 1000
-_MAX_PLACES = 10
 
 
 def draft_contract(
-    rows: DataFrame, columns: Sequence[str], name: str = "draft", support: float = 0.95
+    rows: DataFrame,
+    columns: Sequence[str],
+    name: str = "draft",
+    support: float = 0.95,
+    max_places: int = 10,
+    max_exponent: int = 18,
 ) -> LayerContract:
     """A contract for the named columns: types, nullability, vocabularies, plausible ranges and a key.
 
     ``support`` is the share of the values that must agree with a type, a vocabulary or not being null.
+    A proposed type has ``max_places`` decimal places at most, and a proposed bound is at most ten to the
+    ``max_exponent``, which must fit 64 bits. Values beyond these count as if they were at the limit.
     """
     size = rows.count()
-    found = _value_classes(rows, columns, max(_WORD_SHARE * size, _WORD_COUNT)).collect()
+    found = _value_classes(rows, columns, max(_WORD_SHARE * size, _WORD_COUNT), max_places, max_exponent).collect()
     classes = {column: [row for row in found if row.column_name == column] for column in columns}
     contracts = {column: _draft_column(classes[column], size, support) for column in columns}
 
@@ -51,7 +57,9 @@ def draft_contract(
     return LayerContract(name, contracts | {key: open_ended}, key=(key,))
 
 
-def _value_classes(rows: DataFrame, columns: Sequence[str], word_count: float) -> DataFrame:
+def _value_classes(
+    rows: DataFrame, columns: Sequence[str], word_count: float, max_places: int, max_exponent: int
+) -> DataFrame:
     """Each column's non-null values, counted by kind, order of magnitude, decimal places and length.
 
     Only a frequent value stands for itself, as ``word``, so the classes do not multiply with the data.
@@ -73,17 +81,17 @@ def _value_classes(rows: DataFrame, columns: Sequence[str], word_count: float) -
             "kind",
             F.when(F.col("rows") >= word_count, text).alias("word"),
             F.when(kind == "date", F.left(text, F.lit(4)).cast("int")).alias("year"),
-            _plain_bound(number).alias("bound"),
-            F.when(kind == "decimal", F.least(places, F.lit(_MAX_PLACES))).otherwise(0).alias("places"),
-            _plain_bound(F.length(text)).alias("length"),
+            _plain_bound(number, max_exponent).alias("bound"),
+            F.when(kind == "decimal", F.least(places, F.lit(max_places))).otherwise(0).alias("places"),
+            _plain_bound(F.length(text), max_exponent).alias("length"),
         )
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct"))
     )
 
 
-def _plain_bound(number: Column) -> Column:
+def _plain_bound(number: Column, max_exponent: int) -> Column:
     """The first power of ten that is at least twice as far from zero as the number, on the same side."""
-    exponent = F.least(F.greatest(F.ceil(F.log10(2 * F.abs(number))), F.lit(0)), F.lit(18))
+    exponent = F.least(F.greatest(F.ceil(F.log10(2 * F.abs(number))), F.lit(0)), F.lit(max_exponent))
     return (F.signum(number) * F.pow(10, exponent)).cast("bigint")
 
 

@@ -8,7 +8,7 @@ its own entries add to them or override them one constraint at a time.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from decimal import Decimal
 from importlib.resources import files
 from typing import Any
@@ -97,6 +97,23 @@ class LayerContract:
         return self.actions.get(check_name, FAIL_LOAD if check_name in STRUCTURAL_CHECKS else ALERT)
 
 
+@dataclass(frozen=True)
+class ContractTerms:
+    """What a document says beside its layers. ``guarantees`` holds promises to consumers, by topic."""
+
+    name: str | None = None
+    purpose: str | None = None
+    version: str | None = None
+    owner: str | None = None
+    guarantees: Mapping[str, str] = field(default_factory=dict)
+
+
+def parse_terms(text: str) -> ContractTerms:
+    """The terms of a JSON contract document."""
+    document = json.loads(text)
+    return ContractTerms(**{term.name: document[term.name] for term in fields(ContractTerms) if term.name in document})
+
+
 def parse_contract(text: str) -> dict[str, LayerContract]:
     """The layers of a JSON contract document by name, with inheritance resolved."""
     entries = json.loads(text, parse_float=Decimal).get("layers")
@@ -108,19 +125,24 @@ def parse_contract(text: str) -> dict[str, LayerContract]:
     return {name: _build_layer(name, _inherit(entries, name)) for name in entries}
 
 
+def packaged_document(name: str) -> str:
+    """The text of a document that ships with this package: ``sales`` or ``partners``."""
+    return files(__package__).joinpath(f"{name}.json").read_text(encoding="utf-8")
+
+
 def packaged_contract(name: str) -> dict[str, LayerContract]:
-    """One of the documents that ship with this package: ``sales`` or ``partners``."""
-    return parse_contract(files(__package__).joinpath(f"{name}.json").read_text(encoding="utf-8"))
+    """The layers of such a document."""
+    return parse_contract(packaged_document(name))
 
 
-def format_contract(*layers: LayerContract) -> str:
-    """The layers as a document that :func:`parse_contract` reads back."""
+def format_contract(*layers: LayerContract, terms: ContractTerms = ContractTerms()) -> str:
+    """The terms and layers as a document that :func:`parse_terms` and :func:`parse_contract` read back."""
 
     def stated(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
         return {name: value for name, value in pairs if value not in (None, (), [], {})}
 
     entries = [asdict(layer, dict_factory=stated) for layer in layers]
-    document = {"layers": {entry.pop("name"): entry for entry in entries}}
+    document = asdict(terms, dict_factory=stated) | {"layers": {entry.pop("name"): entry for entry in entries}}
     return json.dumps(document, indent=2, ensure_ascii=False, default=float)
 
 

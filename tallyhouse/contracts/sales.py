@@ -1,6 +1,6 @@
 """The warehouse's own contract. Schemas, quality rules and freshness targets all come from it."""
 
-from tallyhouse.contracts.model import packaged_contract
+from tallyhouse.contracts.model import packaged_contract, packaged_document, parse_terms
 
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
@@ -9,6 +9,7 @@ TOP_PRODUCTS = "gold_top_products"
 
 # In build order: a layer comes after its upstream.
 LAYERS = packaged_contract("sales")
+TERMS = parse_terms(packaged_document("sales"))
 
 SALE_TYPES = LAYERS[BRONZE].types
 SALE_COLUMNS = tuple(SALE_TYPES)

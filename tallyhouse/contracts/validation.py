@@ -11,15 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.model import ALERT, ColumnContract, ContractError, LayerContract
-from tallyhouse.functions.conversion import INTEGER_BITS, decimal_digits, from_text, has_digits_beyond, type_family
+from tallyhouse.functions.conversion import (
+    INTEGER_BITS,
+    decimal_digits,
+    from_text,
+    has_digits_beyond,
+    type_family,
+    type_range,
+)
 from tallyhouse.functions.logic import all_of, as_rows
 from tallyhouse.functions.money import is_multiple_of
+from tallyhouse.operators.keyed import lookup_join
 
 # Each column is also kept unconverted, under its name with this in front.
 _DELIVERED = "_delivered_"
 _REPORT = ("check_name", "column_name", "requirement", "action", "rows_checked", "violations")
 # Families of stored types whose values can stand for the declared family unconverted.
 _STANDS_FOR = {"decimal": ("integer", "decimal"), "double": ("integer", "decimal", "double")}
+_PLACES_OF_DOUBLE = 12
 
 
 @dataclass(frozen=True)
@@ -48,9 +57,16 @@ def validate_layer(rows: DataFrame, layer: LayerContract, by: Sequence[str] = ()
 def enforce_layer(rows: DataFrame, layer: LayerContract) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may be stored, converted, and those that may not, as they came.
 
-    A row is held back by any row check whose action is more than an alert; ``reasons`` lists them.
+    A row is held back by any check whose action is more than an alert; ``reasons`` lists them. A repeated key
+    holds back all its rows, since nothing says which of them is right.
     """
     typed, checks = _prepare(rows, layer)
+    if layer.key and (action := layer.action_of("primary_key")) != ALERT:
+        key = [_column(name) for name in layer.key]
+        keyed, has_key = typed.withColumn("_key", F.struct(*key)), all_of(part.isNotNull() for part in key)
+        copies = keyed.where(has_key).groupBy("_key").agg(F.count("*").alias("_copies"))
+        typed = lookup_join(keyed, copies.where(F.col("_copies") > 1), "_key", "left")
+        checks.append(_RowCheck("primary_key", ",".join(layer.key), "unique", action, F.col("_copies") > 1))
     broken = (
         F.when(check.offends, f"{check.column}: {check.name}" if check.column else check.name)
         for check in checks
@@ -100,12 +116,20 @@ def _conversion(value: Column, stored_type: str, declared_type: str) -> Column |
     if stored in _STANDS_FOR.get(declared, (declared,)):
         return None
     if stored == "double" and declared == "decimal":
-        return value.try_cast("decimal(38,12)")
+        # A value that fits keeps its further decimal places, which are for ``multiple_of`` to judge.
+        precision, scale = decimal_digits(declared_type)
+        places = min(max(scale, _PLACES_OF_DOUBLE), 38 - precision + scale)
+        return F.when(value.try_cast(declared_type).isNotNull(), value.try_cast(f"decimal(38,{places})"))
     if stored in ("decimal", "double") and declared == "integer":
         return F.when(value % 1 == 0, value.try_cast(declared_type))
     return from_text(value.cast("string"), declared_type)
 
 
+def _may_overflow(stored_type: str, declared_type: str) -> bool:
+    """Whether a number that needs no conversion can still be too large for a declared decimal."""
+    return type_family(declared_type) == "decimal" and type_range(stored_type)[1] > type_range(declared_type)[1]
+
+
 def _constraints(
     name: str, column: ColumnContract, stored_type: str, converted: bool
 ) -> Iterator[tuple[str, str, Column]]:
@@ -115,6 +139,8 @@ def _constraints(
         yield "not_null", "not null", delivered.isNull()
     if converted:
         yield "type", column.type, delivered.isNotNull() & value.isNull()
+    elif _may_overflow(stored_type, column.type):
+        yield "type", column.type, value.isNotNull() & value.try_cast(column.type).isNull()
     if column.minimum is not None:
         yield "minimum", f"at least {column.minimum}", value < F.lit(column.minimum)
     if column.maximum is not None:

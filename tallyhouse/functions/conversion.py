@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_UTC_OFFSET = "[-+](?:0[0-9]|1[0-7]):[0-5][0-9]"
 # How a value of each family of types must be written.
 SPELLINGS = {
     "integer": "-?[0-9]+",
@@ -19,7 +20,7 @@ SPELLINGS = {
     "double": "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
     "boolean": "true|false",
     "date": _DATE,
-    "timestamp_ntz": _DATE + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?Z?",
+    "timestamp_ntz": _DATE + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?" + f"(?:Z|{_UTC_OFFSET})?",
 }
 
 
@@ -54,11 +55,15 @@ def is_spelled_as(text: Column, data_type: str) -> Column:
 def from_text(text: Column, data_type: str) -> Column:
     """The value of the text, or null if it is misspelled, impossible or too large for the type.
 
-    Decimals are rounded to the type's scale, halves away from zero.
+    Decimals are rounded to the type's scale, halves away from zero. A time with an offset becomes UTC.
     """
     if data_type == "string":
         return text
-    return F.when(is_spelled_as(text, data_type), text.try_cast(data_type))
+    value = text.try_cast(data_type)
+    if data_type == "timestamp_ntz":
+        zone = F.concat(F.lit("UTC"), F.regexp_extract(text, rf"({_UTC_OFFSET})\z", 1))
+        value = F.convert_timezone(zone, F.lit("UTC"), value)
+    return F.when(is_spelled_as(text, data_type), value)
 
 
 def has_digits_beyond(text: Column, scale: int) -> Column:

@@ -67,9 +67,10 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE rows_checked) INTO NAME name VALUE vio
 
 
 def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each reseller's rows to the silver contract, which includes bronze's."""
+    """Hold each reseller's typed rows to the value rules and the key of the silver contract, bronze's included."""
     submitted = _as_stored(spark, data_dir, "reseller_sales")
-    return validate_layer(submitted, LAYERS[SILVER], by=["reseller"]).drop("requirement")
+    report = validate_layer(submitted, LAYERS[SILVER], by=["reseller"]).drop("requirement")
+    return report.where(F.col("check_name") != "type")
 
 
 VALIDATE_SILVER_SQL = f"""
@@ -105,10 +106,13 @@ def enforce_silver_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENFORCE_SILVER_CONTRACT_SQL = f"""
 SELECT *, concat_ws('; ',
-    {", ".join(f"CASE WHEN {name} IS NULL THEN '{name}: not_null' END" for name in (*SALE_COLUMNS, "revenue"))},
+    {", ".join(f"CASE WHEN {name} IS NULL THEN '{name}: not_null' END" for name in SALE_COLUMNS)},
+    CASE WHEN abs(unit_price) >= 99999999.995 THEN 'unit_price: type' END,
+    CASE WHEN revenue IS NULL THEN 'revenue: not_null' END,
     CASE WHEN quantity <= 0 THEN 'quantity: positive' END,
-    CASE WHEN unit_price <= 0 THEN 'unit_price: positive' END) AS reasons
-FROM reseller_sales WHERE reasons <> ''
+    CASE WHEN unit_price <= 0 THEN 'unit_price: positive' END,
+    CASE WHEN count(sale_id) OVER (PARTITION BY sale_id) > 1 THEN 'sale_id: primary_key' END) AS reasons
+FROM reseller_sales QUALIFY reasons <> ''
 """
 
 

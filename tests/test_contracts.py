@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.contracts.drafting import draft_contract
-from tallyhouse.contracts.model import ContractError, format_contract, parse_contract
-from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_COLUMNS, SILVER
+from tallyhouse.contracts.model import ContractError, format_contract, parse_contract, parse_terms
+from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_COLUMNS, SILVER, TERMS
 from tallyhouse.contracts.validation import enforce_layer, validate_layer
 from tallyhouse.functions.conversion import type_family
 from tallyhouse.queries import validation
@@ -53,7 +53,8 @@ def test_the_sales_contract_has_four_layers_and_silver_inherits_from_bronze():
     assert [layer.freshness_minutes for layer in LAYERS.values()] == [60, 90, 120, 120]
     assert tuple(LAYERS[SILVER].columns) == (*SALE_COLUMNS, "revenue")
     assert (LAYERS[SILVER].key, LAYERS[SILVER].columns["region"]) == (("sale_id",), LAYERS[BRONZE].columns["region"])
-    assert parse_contract(format_contract(*LAYERS.values())) == LAYERS
+    document = format_contract(*LAYERS.values(), terms=TERMS)
+    assert (parse_contract(document), parse_terms(document), TERMS.version) == (LAYERS, TERMS, "1.0.0")
 
 
 def test_constraints_keys_and_rules_are_inherited_over_several_layers(spark):
@@ -73,15 +74,36 @@ def test_constraints_keys_and_rules_are_inherited_over_several_layers(spark):
 
 
 def test_enforcing_a_contract_holds_back_all_but_mere_alerts(spark):
-    accepted, held_back = enforce_layer(spark.createDataFrame(pa.table(STOCK_ROWS)), contract(STOCK)["valued"])
-    assert [tuple(row) for row in accepted.collect()] == [("AB", 1, Decimal("0.15")), ("AB", 1, Decimal("1.01"))]
+    merely_alerting = pa.table({"bin": ["odd"], "shelf no.": ["2"], "value": [1.01]})
+    rows = spark.createDataFrame(pa.concat_tables([pa.table(STOCK_ROWS), merely_alerting]))
+    accepted, held_back = enforce_layer(rows, contract(STOCK)["valued"])
+    assert [tuple(row) for row in accepted.collect()] == [("odd", 2, Decimal("1.01"))]
     assert values(held_back, "`shelf no.`", "reasons") == [
+        ("01", "bin,shelf no.: primary_key"),
+        ("1", "bin,shelf no.: primary_key"),
         ("10", "shelf no.: maximum"),
         ("x", "shelf no.: type; value: not_null"),
         ("x", "shelf no.: type; value: type"),
     ]
 
 
+@pytest.mark.parametrize("stored_type", ["string", "bigint", "double", "decimal(20,2)", "decimal(16,4)"])
+def test_numbers_must_fit_a_declared_decimal_however_they_are_stored(spark, stored_type):
+    layer = contract({"prices": {"columns": {"price": {"type": "decimal(10,2)"}}}})["prices"]
+    rows = spark.sql(f"SELECT CAST(col1 AS {stored_type}) AS price FROM VALUES 99999999, -100000000, 123456789012")
+    accepted, held_back = enforce_layer(rows, layer)
+    assert violations(validate_layer(rows, layer)) == {("type", "price"): 2}
+    assert (accepted.first().price, values(held_back, "reasons")) == (99999999, ["price: type"] * 2)
+
+
+def test_a_time_with_an_offset_is_read_as_utc(spread_spark):
+    layer = contract({"visits": {"properties": {"at": {"type": "string", "format": "date-time"}}}})["visits"]
+    times = [f"2026-01-01T10:00:00{zone}" for zone in ("+02:00", "Z", "", "-00:30", "+99:00", "+2")]
+    accepted, held_back = enforce_layer(spread_spark.createDataFrame(pa.table({"at": times})), layer)
+    assert [f"{moment:%H:%M}" for moment in values(accepted)] == ["08:00", "10:00", "10:00", "10:30"]
+    assert values(held_back, "reasons") == ["at: type"] * 2
+
+
 def test_numbers_must_fit_a_declared_integer_type(spark):
     layer = contract({"counts": {"columns": {"wide": {"type": "int"}, "broken": {"type": "int"}}}})["counts"]
     rows = spark.createDataFrame(pa.table({"wide": [1, 2**31], "broken": [1.0, 1.5]}))
