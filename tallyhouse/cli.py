@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("merge", commands.merge)
     command.add_argument("layer", choices=(BRONZE, SILVER))
     command.add_argument("--changes", required=True, help="Parquet table of changes")
+    add("fold", commands.fold).add_argument("layer", choices=(BRONZE, SILVER))
     command = add("update-gold", commands.update_gold, "Parquet extract of the last full load")
     command.add_argument("layer", choices=(DAILY_SUMMARY, TOP_PRODUCTS))
     command.add_argument("--changes", required=True, help="Parquet table of changes")
@@ -65,14 +66,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("serve", commands.serve).add_argument("listing", choices=commands.LISTINGS)
     add("export", commands.export).add_argument("layer", choices=LAYERS)
+    add("ranking", commands.ranking).add_argument("run_id", type=int, help="the run, as its refresh printed it")
+    add("catalog", commands.publish_catalog)
     add("status", commands.status)
     add("unused", commands.unused)
     add("audit", commands.audit).add_argument("check", choices=commands.AUDITS)
+    command = add("check-sizes", commands.check_sizes)
+    command.add_argument("--sales", type=int, required=True, help="rows of bronze; silver must have as many")
+    command.add_argument("--min-days", type=int, required=True, help="least number of dates with sales")
+    command.add_argument("--products", type=int, required=True, help="rows of the product ranking")
 
     command = add("validate", commands.validate, "Parquet table to check", warehouse=False)
     command.add_argument("layer", help="layer of the contract")
     command.add_argument("--contract", help="JSON contract document; the sales contract by default")
-    command.add_argument("--output", help="new folder for the accepted and the held back rows")
+    command.add_argument("--output", help="new folder for the held back rows and, unless the load fails, the others")
     command = add("contract", commands.show_contract, warehouse=False)
     command.add_argument("--draft-from", help="Parquet table to learn a draft from")
     command.add_argument("--columns", nargs="+", help="columns of the draft; the sale columns by default")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.drafting import draft_contract
 from tallyhouse.contracts.model import FAIL_LOAD, ContractError, format_contract, parse_contract
-from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_COLUMNS
+from tallyhouse.contracts.sales import LAYERS, SALE_COLUMNS, TERMS
 from tallyhouse.contracts.validation import enforce_layer, validate_layer
 from tallyhouse.operators.changes import apply_changes
-from tallyhouse.plans import audits, corrections, exports, incremental, ingest, layers, refresh
-from tallyhouse.plans.status import layer_status
+from tallyhouse.plans import audits, catalog, corrections, exports, incremental, ingest, layers, refresh
+from tallyhouse.plans.status import layer_status, run_ranking
 from tallyhouse.queries.index import all_queries
 from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.inputs import input_path, read_as, stream_as
@@ -40,6 +40,7 @@ AUDITS = {
 }
 # Each streaming job with the kind of input that it follows.
 STREAMS = {
+    "warehouse": (layer_streams.update_warehouse, "sale_feed"),
     "bronze": (layer_streams.load_bronze, "raw_sales"),
     "silver": (layer_streams.load_silver, "sale_feed"),
     "changes": (layer_streams.merge_changes, "sale_changes"),
@@ -107,15 +108,20 @@ def correct(warehouse: Warehouse, changes: str) -> None:
 
 
 def catch_up(warehouse: Warehouse, layer: str) -> None:
-    """Bring a gold table level with silver, reading only what has changed there."""
+    """Bring a gold table level with silver, from its last movements if those are all that it lacks."""
     incremental.catch_up_gold(warehouse, layer)
     _print_version(warehouse, layer)
 
 
 def merge(warehouse: Warehouse, layer: str, changes: str) -> None:
     """Merge corrections and cancellations into bronze or silver."""
-    apply = corrections.merge_into_bronze if layer == BRONZE else corrections.merge_into_silver
-    apply(warehouse, read_as(warehouse.spark, changes, "sale_changes"))
+    corrections.merge_changes(warehouse, read_as(warehouse.spark, changes, "sale_changes"), layer)
+    _print_version(warehouse, layer)
+
+
+def fold(warehouse: Warehouse, layer: str) -> None:
+    """Fold the revisions that streams have laid over bronze or silver into its files."""
+    corrections.fold_revisions(warehouse.layer(layer))
     _print_version(warehouse, layer)
 
 
@@ -146,6 +152,16 @@ def export(warehouse: Warehouse, layer: str) -> None:
     _print(asdict(exports.export_layer(warehouse, layer)))
 
 
+def ranking(warehouse: Warehouse, run_id: int) -> None:
+    """Deliver the product ranking that an earlier run published as JSON Lines."""
+    _print(asdict(exports.export_records(warehouse, f"ranking_{run_id}", run_ranking(warehouse, run_id))))
+
+
+def publish_catalog(warehouse: Warehouse) -> None:
+    """Store and show the contract's terms with what every column holds."""
+    _print_report(catalog.publish_catalog(warehouse))
+
+
 def status(warehouse: Warehouse) -> None:
     """Show the size and revenue of each layer."""
     _print_report(layer_status(warehouse))
@@ -162,6 +178,11 @@ def audit(warehouse: Warehouse, check: str) -> bool:
     return all(finding["passed"] for finding in _print_report(AUDITS[check](warehouse)))
 
 
+def check_sizes(warehouse: Warehouse, sales: int, min_days: int, products: int) -> bool:
+    """Check that every layer has the number of rows expected of it."""
+    return all(finding["passed"] for finding in _print_report(audits.size_audit(warehouse, sales, min_days, products)))
+
+
 def stream(warehouse: Warehouse, job: str, source: str, interval: str | None) -> None:
     """Follow the Parquet files that land in a folder, until caught up or at an interval."""
     start, kind = STREAMS[job]
@@ -175,11 +196,13 @@ def validate(spark: SparkSession, source: str, layer: str, contract: str | None,
         raise ContractError(f"the contract has no layer {layer!r}, only {', '.join(document)}")
     rows = spark.read.parquet(source)
     findings = _print_report(validate_layer(rows, document[layer]))
+    loads = all(finding["passed"] for finding in findings if finding["action"] == FAIL_LOAD)
     if output:
         accepted, held_back = enforce_layer(rows, document[layer])
-        accepted.write.parquet(f"{output}/accepted")
         held_back.write.parquet(f"{output}/held_back")
-    return all(finding["passed"] for finding in findings if finding["action"] == FAIL_LOAD)
+        if loads:
+            accepted.write.parquet(f"{output}/accepted")
+    return loads
 
 
 def show_contract(spark: SparkSession, draft_from: str | None, columns: list[str] | None) -> None:
@@ -187,7 +210,7 @@ def show_contract(spark: SparkSession, draft_from: str | None, columns: list[str
     if draft_from:
         print(format_contract(draft_contract(spark.read.parquet(draft_from), columns or SALE_COLUMNS)))
     else:
-        print(format_contract(*LAYERS.values()))
+        print(format_contract(*LAYERS.values(), terms=TERMS))
 
 
 def query(spark: SparkSession, name: str, source: str, output: str | None) -> None:

@@ -1,11 +1,15 @@
 """The quality checks, applied to a warehouse's tables as they are stored. Each result has ``passed``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.contracts.sales import DAILY_SUMMARY, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
+from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.temporal import utc_now
+from tallyhouse.operators.keyed import count_repeated_ids
 from tallyhouse.operators.silver import rejected_rows
 from tallyhouse.plans.layers import BUILT_FROM, REJECTED_SALES
+from tallyhouse.plans.status import layer_status
 from tallyhouse.quality.gold import audit_gold
 from tallyhouse.quality.reconciliation import reconcile_revenue, reconcile_row_counts
 from tallyhouse.quality.runs import freshness
@@ -37,3 +41,35 @@ def row_count_audit(warehouse: Warehouse) -> DataFrame:
 def freshness_audit(warehouse: Warehouse) -> DataFrame:
     """Whether each layer was built recently enough, going by the run history."""
     return freshness(warehouse.history.read(), utc_now())
+
+
+def size_audit(warehouse: Warehouse, sales: int, min_days: int, products: int) -> DataFrame:
+    """Whether each layer has its expected number of rows; one not yet built has none.
+
+    Bronze must have exactly ``sales`` and silver as many as bronze. The daily summary needs at least
+    ``min_days``, and the ranking exactly ``products``.
+    """
+    actual = {layer: F.sum(F.when(F.col("layer") == layer, F.col("row_count"))) for layer in LAYERS}
+    expected = {BRONZE: sales, SILVER: actual[BRONZE], DAILY_SUMMARY: min_days, TOP_PRODUCTS: products}
+    findings = (
+        {
+            "layer": layer,
+            "comparison": "at_least" if layer == DAILY_SUMMARY else "equal",
+            "expected_rows": F.lit(size).cast("bigint"),
+            "actual_rows": actual[layer],
+            "difference": actual[layer] - size,
+            "passed": actual[layer] >= size if layer == DAILY_SUMMARY else actual[layer] == size,
+        }
+        for layer, size in expected.items()
+    )
+    return layer_status(warehouse).agg(as_rows(findings))
+
+
+def require_consistency(warehouse: Warehouse) -> None:
+    """Raise unless no sale id repeats in bronze or silver, and both gold tables add up to silver exactly."""
+    for layer in (BRONZE, SILVER):
+        if repeated := count_repeated_ids(warehouse.layer(layer).read(), "sale_id"):
+            raise ValueError(f"{repeated} sale id(s) are repeated in {layer}")
+    revenues = dict(layer_status(warehouse).where(F.col("layer") != BRONZE).select("layer", "revenue").collect())
+    if len(set(revenues.values())) > 1:
+        raise ValueError(f"the layers disagree on the revenue: {revenues}")

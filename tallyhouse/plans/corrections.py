@@ -5,14 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts.sales import BRONZE, SALE_COLUMNS, SILVER
-from tallyhouse.operators.changes import ignored_changes, new_rows
+from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_COLUMNS, SILVER
+from tallyhouse.operators.changes import ignored_changes, latest_changes, new_rows
+from tallyhouse.operators.gold import reversal
 from tallyhouse.operators.silver import to_silver
 from tallyhouse.operators.versions import sale_history
-from tallyhouse.plans.journal import pending_changes
+from tallyhouse.plans.journal import PendingChanges, absorbed_batches, pending_changes, write_batch
+from tallyhouse.plans.layers import movements_note
 from tallyhouse.storage.history import Run
+from tallyhouse.storage.layer import JOURNAL, LOOSE_CHANGES, Layer, has_revisions, without_revisions
 from tallyhouse.storage.scratch import materialize, scratch_scope
-from tallyhouse.storage.updates import insert_unseen, replace_rows
+from tallyhouse.storage.table import Snapshot, read_folders
+from tallyhouse.storage.updates import insert_unseen, periods_of, replace_rows
 from tallyhouse.storage.warehouse import Warehouse
 
 IGNORED_CHANGES = "ignored_changes"
@@ -20,33 +24,84 @@ SALE_HISTORY = "sale_history"
 
 
 @scratch_scope()
+def merge_changes(warehouse: Warehouse, changes: DataFrame, *layers: str) -> None:
+    """Apply changes to stored bronze, silver or both. Those that lack a value go to ``ignored_changes``.
+
+    A correction can bring a rejected sale into silver or take a good one out. Layers that have absorbed the
+    same changes so far share the work of finding the new ones.
+    """
+    _quarantine(warehouse, changes)
+    pending_after: dict[tuple[str, ...], PendingChanges | None] = {}
+    for layer in layers:
+        absorbed = tuple(absorbed_batches(warehouse.layer(layer)))
+        if absorbed not in pending_after:
+            pending_after[absorbed] = pending_changes(warehouse.layer(layer), changes)
+        if pending := pending_after[absorbed]:
+            with warehouse.history.recording(Run(), layer):
+                {BRONZE: _merge_bronze, SILVER: _merge_silver}[layer](warehouse, pending)
+
+
 def merge_into_bronze(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply changes to stored bronze, and return it with each sale's ``origin``.
 
     The origin is ``updated`` if a change replaced a stored sale, ``inserted`` if changes brought the sale
-    into the table, and otherwise ``unchanged``. Changes that lack a value go to ``ignored_changes``.
+    into the table, and otherwise ``unchanged``.
     """
-    bronze = warehouse.layer(BRONZE, origin="string")
+    merge_changes(warehouse, changes, BRONZE)
+    merged = warehouse.layer(BRONZE, origin="string").read()
+    return merged.select(*SALE_COLUMNS, "origin").fillna({"origin": "unchanged"})
+
+
+def _quarantine(warehouse: Warehouse, changes: DataFrame) -> None:
     insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
-    if pending := pending_changes(warehouse, BRONZE, changes):
-        with warehouse.history.recording(Run(), BRONZE):
-            base = bronze.snapshot()
-            old = materialize(pending.affected(bronze.read(base).select("sale_id", "sale_date", "origin")))
-            origins = old.select("sale_id", "origin").fillna({"origin": "updated"})
-            new = new_rows(pending.latest).join(origins, "sale_id", "left").fillna({"origin": "inserted"})
-            replace_rows(bronze, base, old, new, "sale_id", pending.notes)
-    return bronze.read().select(*SALE_COLUMNS, "origin").fillna({"origin": "unchanged"})
+
+
+def _merge_bronze(warehouse: Warehouse, pending: PendingChanges) -> None:
+    bronze = warehouse.layer(BRONZE, origin="string")
+    base = fold_revisions(bronze)
+    old = materialize(pending.affected(bronze.read(base).select("sale_id", "sale_date", "origin")))
+    origins = old.select("sale_id", "origin").fillna({"origin": "updated"})
+    new = new_rows(pending.latest).join(origins, "sale_id", "left").fillna({"origin": "inserted"})
+    replace_rows(bronze, base, old, new, "sale_id", pending.notes)
+
+
+def _merge_silver(warehouse: Warehouse, pending: PendingChanges) -> None:
+    silver, new = warehouse.silver, to_silver(new_rows(pending.latest))
+    base, folder = fold_revisions(silver), silver.new_folder()
+    reversed_sales = reversal(pending.affected(silver.read(base)).select(new.columns))
+    reversed_sales.unionByName(new).write.parquet(silver.path_of(folder), "append")
+    old = read_folders(warehouse.spark, [silver.path_of(folder)], LAYERS[SILVER].types).where(F.col("quantity") < 0)
+    replace_rows(silver, base, old, new, "sale_id", {**pending.notes, **movements_note(base, folder)})
 
 
 @scratch_scope()
-def merge_into_silver(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply changes to stored silver. A correction can bring a rejected sale in or take a good one out."""
-    insert_unseen(warehouse.table(IGNORED_CHANGES), ignored_changes(changes), "change_id")
-    if pending := pending_changes(warehouse, SILVER, changes):
-        with warehouse.history.recording(Run(), SILVER):
-            silver, base = warehouse.silver, warehouse.silver.snapshot()
-            old = materialize(pending.affected(silver.read(base).select("sale_id", "sale_date")))
-            replace_rows(silver, base, old, to_silver(new_rows(pending.latest)), "sale_id", pending.notes)
+def revise_silver(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Make changes count in silver without reading or rewriting any of it: one row is written per changed sale."""
+    _quarantine(warehouse, changes)
+    silver, base = warehouse.silver, warehouse.silver.snapshot()
+    with warehouse.history.recording(Run(), SILVER):
+        if written := write_batch(silver, latest_changes(changes)):
+            notes = {name: [*base.notes.get(name, ()), written[0]] for name in (JOURNAL, LOOSE_CHANGES)}
+            silver.extend(base, Snapshot(base.types), notes)
+
+
+@scratch_scope()
+def fold_revisions(layer: Layer) -> Snapshot:
+    """Rewrite the periods that streamed revisions have touched, which changes no row but makes reads plain again.
+
+    Returns the layer's version after that. Its loose batches of changes become a single one in the journal.
+    """
+    loose = layer.snapshot()
+    if not has_revisions(loose):
+        return loose
+    base, notes = without_revisions(loose), movements_note(loose)
+    if batches := loose.notes.get(LOOSE_CHANGES):
+        merged, _ = write_batch(layer, latest_changes(layer.changes(batches)))
+        notes[JOURNAL] = [*(batch for batch in loose.notes[JOURNAL] if batch not in batches), merged]
+    stored = layer.read(base)
+    revised, rows = layer.revisions(loose, stored)
+    old = materialize(stored.select("sale_id", "sale_date").join(revised, "sale_id", "left_semi"))
+    return replace_rows(layer, base, old, rows, "sale_id", notes)
 
 
 @scratch_scope()
@@ -60,12 +115,14 @@ def backfill_silver(warehouse: Warehouse, corrected: DataFrame, first: date, las
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     silver, in_range = warehouse.silver, F.col("sale_date").between(first, last)
     with warehouse.history.recording(Run(), SILVER):
-        rebuilt, base = materialize(to_silver(corrected).where(in_range)), silver.snapshot()
+        rebuilt, base = materialize(to_silver(corrected).where(in_range)), fold_revisions(silver)
         moved = silver.read(base).where(~in_range).join(rebuilt, "sale_id", "left_semi").select("sale_date")
         days = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.sequence(F.lit(first), F.lit(last))))
-        affected = base.periods_of(moved.union(days))
-        kept = silver.read(base.only(affected)).where(~in_range).join(rebuilt, "sale_id", "left_anti")
-        silver.extend(base.without(affected), silver.stage(kept.unionByName(rebuilt), base))
+        left, replaced = periods_of(base, moved), periods_of(base, days.toDF("sale_date"))
+        # Of the periods that overlap the range, only the first and the last can have dates outside it.
+        partly_kept = left | {*sorted(replaced)[:1], *sorted(replaced)[-1:]}
+        kept = silver.read(base, partly_kept).where(~in_range).join(rebuilt, "sale_id", "left_anti")
+        silver.extend(base, silver.stage(kept.unionByName(rebuilt), base), replacing=left | replaced)
     return silver.read().withColumn("backfilled", in_range)
 
 

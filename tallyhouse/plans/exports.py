@@ -3,16 +3,18 @@
 A layer that has not been built yet is delivered as no records.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import DAILY_SUMMARY, LAYERS, TOP_PRODUCTS
 from tallyhouse.operators import listings
+from tallyhouse.storage import files
 from tallyhouse.storage.scratch import scratch_scope
-from tallyhouse.storage.table import Table, schema_text
+from tallyhouse.storage.table import schema_text
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -42,13 +44,23 @@ class Export:
 def export_records(warehouse: Warehouse, name: str, rows: DataFrame, total_rows: int | None = None) -> Export:
     """Write one JSON object per row, in place of the previous export of that name.
 
-    Dates become ``yyyy-MM-dd`` strings and amounts exact numbers. The export's manifest names the
-    current folder and holds the counts, so a consumer never picks up a half-written delivery.
+    Dates become ``yyyy-MM-dd`` strings and amounts exact numbers. The records lie in ``exports/<name>``, with
+    their count and types in its ``_EXPORT``. They are written elsewhere first, so a consumer never finds
+    half a delivery. The previous one is put aside, where it is listed as unused.
     """
-    table = Table(warehouse.spark, f"{warehouse.root}/exports/{name}", file_format="json")
-    published = table.replace(rows, {} if total_rows is None else {"total_rows": total_rows})
-    (path,) = table.paths(published)
-    return Export(path, published.types, published.written["row_count"], total_rows)
+    spark, root, counted = warehouse.spark, f"{warehouse.root.rstrip('/')}/exports", Observation()
+    aside = files.OwnFolder(spark, f"{root}/data", name)
+    observed = rows.observe(counted, F.count("*").alias("records"))
+    observed.write.option("ignoreNullFields", False).json(f"{aside.path}/next")
+    export = Export(f"{root}/{name}", dict(rows.dtypes), counted.get["records"], total_rows)
+    files.create_text(spark, f"{aside.path}/next/_EXPORT", json.dumps(asdict(export)))
+
+    if has_previous := files.exists(spark, export.path):
+        files.rename(spark, export.path, f"{aside.path}/previous")
+    files.rename(spark, f"{aside.path}/next", export.path)
+    if not has_previous:
+        aside.remove()
+    return export
 
 
 def export_layer(warehouse: Warehouse, layer: str) -> Export:

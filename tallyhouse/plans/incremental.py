@@ -6,16 +6,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.contracts.sales import DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.operators.changes import latest_changes, new_rows, overlay
 from tallyhouse.operators.gold import add_to_daily_summary, add_to_top_products, reversal
 from tallyhouse.operators.silver import to_silver
-from tallyhouse.plans.corrections import merge_into_bronze, merge_into_silver
+from tallyhouse.plans.corrections import merge_changes
 from tallyhouse.plans.journal import pending_changes
-from tallyhouse.plans.layers import BUILT_FROM, derived_notes, in_stored_order, rebuild_layer
-from tallyhouse.storage import files
+from tallyhouse.plans.layers import BUILT_FROM, MOVEMENTS, derived_notes, in_stored_order, rebuild_layer
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.scratch import scratch_scope
+from tallyhouse.storage.table import NO_PERIOD, read_folders
 from tallyhouse.storage.warehouse import Warehouse
 
 _ADD_TO_GOLD = {DAILY_SUMMARY: add_to_daily_summary, TOP_PRODUCTS: add_to_top_products}
@@ -23,8 +23,7 @@ _ADD_TO_GOLD = {DAILY_SUMMARY: add_to_daily_summary, TOP_PRODUCTS: add_to_top_pr
 
 def incremental_refresh(warehouse: Warehouse, changes: DataFrame) -> None:
     """Carry changes through all four layers. After a failure, running it again finishes the rest."""
-    merge_into_bronze(warehouse, changes)
-    merge_into_silver(warehouse, changes)
+    merge_changes(warehouse, changes, BRONZE, SILVER)
     for layer in _ADD_TO_GOLD:
         catch_up_gold(warehouse, layer)
 
@@ -32,21 +31,16 @@ def incremental_refresh(warehouse: Warehouse, changes: DataFrame) -> None:
 def catch_up_gold(warehouse: Warehouse, layer: str) -> None:
     """Bring a gold table level with silver, whatever merges, backfills or streams have done to it.
 
-    Only the folders that silver has gained or lost since then are read. The table is rebuilt instead if
-    that is no more work, if the lost folders have been deleted, or if it took sales from elsewhere.
+    If it is just one merge or one batch of live sales behind, only the sales that moved are read. Otherwise it
+    is rebuilt. Either way it ends as a rebuild would leave it.
     """
-    silver, version = warehouse.silver, warehouse.layer(layer).snapshot().notes.get(BUILT_FROM)
-    now = silver.snapshot()
-    if version == now.version:
-        return
-    then = silver.snapshot(version or 0)
-    gained, lost = now.minus(then), then.minus(now)
-    lost_paths = silver.paths(lost)
-    saves_work = len(silver.paths(gained)) + len(lost_paths) < len(silver.paths(now))
-    if saves_work and all(files.exists(warehouse.spark, path) for path in lost_paths):
-        added, removed = (silver.read(part).select(*LAYERS[SILVER].columns) for part in (gained, lost))
-        add_to_gold(warehouse, layer, added.unionByName(reversal(removed)), derived_notes(now))
-    else:
+    silver, gold = warehouse.silver.require(), warehouse.layer(layer).snapshot()
+    now, then = silver.snapshot(), gold.notes.get(BUILT_FROM) if gold.version else 0
+    movements = now.notes.get(MOVEMENTS, {})
+    if movements.get("versions") == [then, now.version]:
+        sales = read_folders(warehouse.spark, list(map(silver.path_of, movements["folders"])), LAYERS[SILVER].types)
+        add_to_gold(warehouse, layer, sales, derived_notes(now))
+    elif then != now.version:
         rebuild_layer(warehouse, layer)
 
 
@@ -60,17 +54,17 @@ def add_to_gold(warehouse: Warehouse, layer: str, sales: DataFrame, notes: Mappi
     with warehouse.history.recording(Run(), layer):
         base = table.snapshot()
         rows = in_stored_order(layer, _ADD_TO_GOLD[layer](table.read(base), sales))
-        table.extend(base.only(()), table.stage(rows, base), {BUILT_FROM: None, **notes})
+        table.extend(base, table.stage(rows, base), {BUILT_FROM: None, **notes}, replacing=[NO_PERIOD])
 
 
 def update_gold(warehouse: Warehouse, layer: str, sales: DataFrame, changes: DataFrame) -> None:
     """Apply changes straight to a stored gold table, given the ``sales`` of the last full load.
 
     Each changed sale's previous version is taken out and its new one added. ``sales`` is only searched
-    for those previous versions; nothing else in it is aggregated again.
+    for those previous versions; nothing else in it is aggregated again. It must therefore hold every sale that
+    the table counts. Where silver is stored as well, use :func:`incremental_refresh`.
     """
-    warehouse.layer(layer).require()
-    if pending := pending_changes(warehouse, layer, changes):
+    if pending := pending_changes(warehouse.layer(layer).require(), changes):
         previous = overlay(pending.affected(sales), latest_changes(pending.affected(pending.absorbed)))
         movements = reversal(to_silver(previous)).unionByName(to_silver(new_rows(pending.latest)))
         add_to_gold(warehouse, layer, movements, pending.notes)

@@ -1,6 +1,6 @@
 """Remembering which changes a layer has absorbed, so that none is applied twice or out of order.
 
-The warehouse keeps one journal of changes, and each layer notes the version of it that it reflects. A
+The warehouse keeps batches of changes as plain Parquet folders, and each layer notes those that it reflects. A
 layer built from its upstream inherits that note, while a fresh load of bronze starts without one.
 """
 
@@ -8,14 +8,13 @@ import dataclasses
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import CHANGE_ORDER, latest_changes
 from tallyhouse.sources.inputs import INPUTS
-from tallyhouse.storage.warehouse import JOURNAL, Warehouse
-
-JOURNAL_VERSION = "journal_version"
+from tallyhouse.storage.files import OwnFolder
+from tallyhouse.storage.layer import JOURNAL, Layer
 
 
 @dataclasses.dataclass(frozen=True)
@@ -36,26 +35,35 @@ class PendingChanges:
         return rows.where(F.col("sale_id").between(*self.id_range)).join(self.latest, "sale_id", "left_semi")
 
 
-def pending_changes(warehouse: Warehouse, layer: str, changes: DataFrame) -> PendingChanges | None:
+def absorbed_batches(layer: Layer) -> list[str]:
+    """The batches of the journal that the layer reflects."""
+    return layer.snapshot().notes.get(JOURNAL, [])
+
+
+def write_batch(layer: Layer, changes: DataFrame) -> tuple[str, tuple[int, int]] | None:
+    """Add changes to the journal. Returns the name of their batch and their range of ids, unless there are none."""
+    folder, ids = OwnFolder(layer.spark, layer.journal_path, "batch"), Observation()
+    typed = changes.select(*(F.col(name).cast(data_type) for name, data_type in INPUTS["sale_changes"].items()))
+    observed = typed.observe(ids, F.min("sale_id").alias("first"), F.max("sale_id").alias("last"))
+    observed.write.parquet(folder.path, "append")
+    if ids.get["first"] is None:
+        folder.remove()
+        return None
+    return folder.path.rpartition("/")[2], (ids.get["first"], ids.get["last"])
+
+
+def pending_changes(layer: Layer, changes: DataFrame) -> PendingChanges | None:
     """Journal the changes that are newer than what the layer knows of their sales; ``None`` if none is.
 
     Deletes are journalled too, which keeps a late older change from reviving a sale.
     """
-    journal = warehouse.table(JOURNAL, INPUTS["sale_changes"])
-    absorbed = journal.snapshot(warehouse.layer(layer).snapshot().notes.get(JOURNAL_VERSION, 0))
-    known = journal.read(absorbed)
-
-    place = F.struct(*CHANGE_ORDER)
-    marks = known.join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
-    marks = marks.groupBy("sale_id").agg(F.max(place).alias("mark"))
-    is_newer = F.col("mark").isNull() | (place > F.col("mark"))
-    newer = latest_changes(changes).join(marks, "sale_id", "left").where(is_newer)
-    staged = journal.stage(newer.drop("mark"), absorbed, {"first_id": F.min("sale_id"), "last_id": F.max("sale_id")})
-    if not staged.written["row_count"]:
-        journal.discard_staged()
+    absorbed, newer = absorbed_batches(layer), latest_changes(changes)
+    known, place = layer.changes(absorbed), F.struct(*CHANGE_ORDER)
+    if absorbed:
+        marks = known.join(changes.select("sale_id").distinct(), "sale_id", "left_semi")
+        marks = marks.groupBy("sale_id").agg(F.max(place).alias("mark"))
+        newer = newer.join(marks, "sale_id", "left").where(F.col("mark").isNull() | (place > F.col("mark")))
+    if not (written := write_batch(layer, newer)):
         return None
-
-    # Other layers and failed attempts may have added versions since. Number past them, but leave them out.
-    entry = journal.extend(dataclasses.replace(absorbed, version=journal.snapshot().version), staged)
-    id_range = staged.written["first_id"], staged.written["last_id"]
-    return PendingChanges(journal.read(staged), known, id_range, {JOURNAL_VERSION: entry.version})
+    batch, id_range = written
+    return PendingChanges(layer.changes([batch]), known, id_range, {JOURNAL: [*absorbed, batch]})

@@ -15,8 +15,8 @@ from tallyhouse.operators.keyed import count_repeated_ids
 from tallyhouse.operators.listings import recent_sample
 from tallyhouse.operators.profiles import bronze_measures, silver_profile
 from tallyhouse.operators.silver import rejected_rows, to_silver
-from tallyhouse.plans.journal import JOURNAL_VERSION
 from tallyhouse.storage.history import Run
+from tallyhouse.storage.layer import JOURNAL
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Snapshot, Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -24,6 +24,8 @@ from tallyhouse.storage.warehouse import Warehouse
 REJECTED_SALES = "rejected_sales"
 # The note in which a table names the state of the source or upstream version that it reflects.
 BUILT_FROM = "built_from"
+# The note that says which sales and reversals turned the version before into this one.
+MOVEMENTS = "movements"
 
 _DERIVATIONS = {SILVER: to_silver, DAILY_SUMMARY: daily_summary, TOP_PRODUCTS: top_products}
 _ORDERS = {DAILY_SUMMARY: ("sale_date",), TOP_PRODUCTS: ("rank", "product")}
@@ -51,13 +53,18 @@ def overwrite_layer(
     """Replace the layer with ``rows`` and add its metrics to the run history."""
     run, table = run or Run(), warehouse.layer(layer)
     with warehouse.history.recording(run, layer) as record:
-        staged = table.stage(in_stored_order(layer, rows), measures=bronze_measures() if layer == BRONZE else None)
+        measures = bronze_measures() if layer == BRONZE else None
+        # A run's ranking stays for as long as its record does, so it is not written among the table's other data.
+        parent = "runs" if layer == TOP_PRODUCTS else "data"
+        staged = table.stage(in_stored_order(layer, rows), measures=measures, parent=parent)
         record.update(staged.written)
         if layer == SILVER:
             # Reading two columns back costs far less than summing decimals during the write.
             record.update(silver_profile(table.read(staged)).drop("rows_enriched").collect()[0].asDict())
         elif layer == DAILY_SUMMARY:
             record["recent_sample"] = [row.asDict() for row in recent_sample(table.read(staged)).collect()]
+        elif layer == TOP_PRODUCTS:
+            (record["ranking_folder"],) = staged.folders
         table.publish(staged, {**asdict(run), **(notes or {})})
     return table
 
@@ -81,9 +88,14 @@ def load_bronze(
         bronze.publish(staged, {**asdict(run), **(notes or {})})
 
 
-def derived_notes(upstream: Snapshot) -> dict[str, int]:
+def derived_notes(upstream: Snapshot) -> dict[str, Any]:
     """The notes of a layer that reflects this version of its upstream, and so the same changes."""
-    return {BUILT_FROM: upstream.version, JOURNAL_VERSION: upstream.notes.get(JOURNAL_VERSION, 0)}
+    return {BUILT_FROM: upstream.version, JOURNAL: upstream.notes.get(JOURNAL, [])}
+
+
+def movements_note(base: Snapshot, *folders: str) -> dict[str, Any]:
+    """The note of a version that differs from ``base`` by exactly the sales and reversals in ``folders``."""
+    return {MOVEMENTS: {"versions": [base.version, base.version + 1], "folders": folders}}
 
 
 @scratch_scope()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.storage.table import read_folders
 from tallyhouse.storage.warehouse import Warehouse
 
 _REVENUE_COLUMNS = {SILVER: "revenue", DAILY_SUMMARY: "daily_revenue", TOP_PRODUCTS: "total_revenue"}
@@ -53,6 +54,27 @@ def run_metrics(warehouse: Warehouse, run_id: int) -> DataFrame:
     )
 
 
+def run_ranking(warehouse: Warehouse, run_id: int) -> DataFrame:
+    """The whole ranking that a run published, in rank order and with its ``product_count``, however old it is."""
+    builds = warehouse.history.read().where((F.col("run_id") == run_id) & (F.col("status") == "success"))
+    record = builds.where(F.col("ranking_folder").isNotNull()).orderBy(F.desc("finished_at")).first()
+    if record is None:
+        raise FileNotFoundError(f"run {run_id} has published no ranking")
+    path = warehouse.layer(TOP_PRODUCTS).path_of(record.ranking_folder)
+    ranking = read_folders(warehouse.spark, [path], LAYERS[TOP_PRODUCTS].types)
+    return ranking.withColumn("product_count", F.lit(record.row_count).cast("bigint")).orderBy("rank", "product")
+
+
+def layers_by_date(warehouse: Warehouse) -> DataFrame:
+    """For each date in bronze: its sales there and in silver, and its figures in the daily summary."""
+    bronze, silver = (
+        warehouse.layer(layer).read().groupBy("sale_date").agg(F.count("*").alias(name))
+        for layer, name in ((BRONZE, "bronze_rows"), (SILVER, "silver_rows"))
+    )
+    counts = bronze.join(silver, "sale_date", "left").fillna({"silver_rows": 0})
+    return counts.join(warehouse.layer(DAILY_SUMMARY).read(), "sale_date", "left")
+
+
 def stacked_gold(warehouse: Warehouse) -> DataFrame:
     """Both stored gold tables as one, keyed by ``layer`` and ``entry``: a date or a product."""
     days = warehouse.layer(DAILY_SUMMARY).read()

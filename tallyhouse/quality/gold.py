@@ -35,13 +35,8 @@ def rank_integrity(ranking: DataFrame) -> DataFrame:
     return ranking.agg(as_rows(findings))
 
 
-def expected_size(rows: DataFrame, expected: int) -> DataFrame:
-    """A table must have exactly the ``expected`` number of rows."""
-    return rows.agg(as_rows([_finding("row_count", F.count("*"), eq, expected)]))
-
-
 def audit_gold(summary: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The checks above that need no expected size, and the rows of both tables that break the contract."""
+    """The checks above, and the rows of both tables that break the contract."""
     defects = _defects(summary, LAYERS[DAILY_SUMMARY]).unionByName(_defects(ranking, LAYERS[TOP_PRODUCTS]))
     return (
         rolling_bound(summary)

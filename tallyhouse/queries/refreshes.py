@@ -1,23 +1,37 @@
-"""Whole refreshes: a plain one, an interrupted one and one that must be refused."""
+"""Whole refreshes: plain, interrupted or refused, and what can be looked up after them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import SILVER
+from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.intake import typed_sales
-from tallyhouse.plans import status
+from tallyhouse.plans import audits, catalog, status
 from tallyhouse.plans.refresh import refresh, refresh_from, resume_refresh
-from tallyhouse.queries.common import GOLD_VIEWS, SALE, SILVER_VIEW, TYPED_VIEW, silver_sql, stacked_gold_sql
+from tallyhouse.queries.common import (
+    CHANGE_VIEWS,
+    GOLD_VIEWS,
+    SALE,
+    SILVER_VIEW,
+    TYPED_VIEW,
+    silver_sql,
+    stacked_gold_sql,
+    top_products_sql,
+)
 from tallyhouse.queries.layers import BRONZE_PROFILE_SQL, GOLD_PROFILE_SQL, SILVER_PROFILE_SQL
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all four layers from the extract, and return both gold tables stacked."""
+def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     refresh_from(warehouse, input_path(data_dir, "source_sales")).require_success()
-    return status.stacked_gold(warehouse)
+    return warehouse
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all four layers from the extract, and return both gold tables stacked."""
+    return status.stacked_gold(_refreshed(spark, data_dir))
 
 
 FULL_REFRESH_SQL = f"WITH {SILVER_VIEW} {stacked_gold_sql('silver')}"
@@ -52,8 +66,7 @@ UNION ALL SELECT 'gold_top_products', 2, count(*), sum(total_revenue) FROM ranki
 
 def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from the extract, offer all delivered text as its replacement, and show what remains."""
-    warehouse = Warehouse.temporary(spark)
-    refresh_from(warehouse, input_path(data_dir, "source_sales")).require_success()
+    warehouse = _refreshed(spark, data_dir)
     attempt = refresh(warehouse, typed_sales(read_input(spark, data_dir, "raw_sales")))
     return status.stored_totals(warehouse).select(
         F.lit(attempt.bad_rows).cast("bigint").alias("bad_rows"),
@@ -78,3 +91,43 @@ totals AS (
            sum(revenue) AS total_revenue
     FROM ({silver_sql("bronze")}))
 SELECT * FROM verdict POSITIONAL JOIN totals"""
+
+
+def check_layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, and compare the stored layers with the sizes of the demo: 500 sales, 80 days or more, 5 products."""
+    return audits.size_audit(_refreshed(spark, data_dir), sales=500, min_days=80, products=5)
+
+
+CHECK_LAYER_SIZES_SQL = f"""
+WITH {GOLD_VIEWS},
+sizes(layer, comparison, expected_rows, actual_rows) AS (
+    SELECT 'bronze_sales', 'equal', 500, count(*) FROM source_sales
+    UNION ALL SELECT 'silver_sales', 'equal', (SELECT count(*) FROM source_sales), count(*) FROM silver
+    UNION ALL SELECT 'gold_daily_summary', 'at_least', 80, count(*) FROM summary
+    UNION ALL SELECT 'gold_top_products', 'equal', 5, count(*) FROM ranking)
+SELECT *, actual_rows - expected_rows AS difference,
+       difference = 0 OR (difference > 0 AND comparison = 'at_least') AS passed
+FROM sizes"""
+
+
+def run_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the extract and then from its corrected sales, and follow the history to both rankings."""
+    warehouse, sales = Warehouse.temporary(spark), read_input(spark, data_dir, "source_sales")
+    corrected = apply_changes(sales, read_input(spark, data_dir, "sale_changes"))
+    runs = [refresh(warehouse, loaded).require_success().run for loaded in (sales, corrected)]
+    first, second = (
+        status.run_ranking(warehouse, run.run_id).select(F.lit(number).alias("run_number"), "*")
+        for number, run in enumerate(runs, start=1)
+    )
+    return first.union(second)
+
+
+RUN_LEADERBOARDS_SQL = f"""
+WITH {SILVER_VIEW}, {CHANGE_VIEWS}
+SELECT 1 AS run_number, *, count(*) OVER () AS product_count FROM ({top_products_sql("silver")})
+UNION ALL SELECT 2, *, count(*) OVER () FROM ({top_products_sql("corrected_silver")})"""
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, and publish the contract's terms together with what every stored column holds."""
+    return catalog.publish_catalog(_refreshed(spark, data_dir))

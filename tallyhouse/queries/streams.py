@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.sales import DAILY_SUMMARY, SALE_COLUMNS, TOP_PRODUCTS
+from tallyhouse.plans.audits import require_consistency
+from tallyhouse.plans.incremental import incremental_refresh
+from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.status import layers_by_date
 from tallyhouse.queries.common import (
     CHANGE_VIEWS,
     LIVE_VIEW,
@@ -11,11 +15,13 @@ from tallyhouse.queries.common import (
     TYPED_VIEW,
     daily_summary_sql,
     mean_sql,
+    silver_sql,
+    source_sales,
     source_silver,
     top_products_sql,
     warehouse_with_silver,
 )
-from tallyhouse.sources.inputs import stream_input
+from tallyhouse.sources.inputs import read_input, stream_input
 from tallyhouse.storage.table import BY_DAY, BY_MONTH
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import layers, monitors
@@ -74,6 +80,31 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TOP_PRODUCTS_SQL = f"WITH {LIVE_VIEW} {top_products_sql('live')}"
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four layers by date, after a refresh, the live feed, a merge of the changes and the whole feed again."""
+    warehouse = Warehouse.temporary(spark, BY_MONTH)
+    refresh(warehouse, source_sales(spark, data_dir)).require_success()
+    layers.update_warehouse(warehouse, stream_input(spark, data_dir, "sale_feed")).awaitTermination()
+    incremental_refresh(warehouse, read_input(spark, data_dir, "sale_changes"))
+    layers.take_live_sales(warehouse, read_input(spark, data_dir, "sale_feed"))
+    require_consistency(warehouse)
+    return layers_by_date(warehouse)
+
+
+STREAM_WAREHOUSE_SQL = f"""
+WITH {CHANGE_VIEWS},
+arrived AS (
+    SELECT DISTINCT *, CAST(sold_at AS DATE) AS sale_date FROM sale_feed WHERE COLUMNS(*) IS NOT NULL),
+bronze AS (
+    SELECT * FROM corrected
+    UNION ALL SELECT {SALE} FROM arrived ANTI JOIN source_sales USING (sale_id) ANTI JOIN latest USING (sale_id)),
+silver AS ({silver_sql("bronze")})
+SELECT * FROM (
+    SELECT sale_date, count(*) AS bronze_rows, count(*) FILTER (quantity > 0 AND unit_price > 0) AS silver_rows
+    FROM bronze GROUP BY sale_date)
+LEFT JOIN ({daily_summary_sql("silver")}) USING (sale_date)"""
+
+
 def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's live sales in the hour that starts at every quarter hour."""
     warehouse = Warehouse.temporary(spark)

@@ -3,6 +3,7 @@
 PySpark has no public file system API, so this is the one module that calls into the JVM directly.
 """
 
+import re
 from typing import Any
 from uuid import uuid4
 
@@ -40,6 +41,21 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
+def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the last name in a folder that matches a glob pattern, if any does."""
+    system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    matches = system.globStatus(location)
+    return f"{folder}/{matches[len(matches) - 1].getPath().getName()}" if matches else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

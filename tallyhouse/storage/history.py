@@ -19,7 +19,7 @@ HISTORY_SCHEMA = """
     attempt int, row_count bigint, date_range string, total_revenue decimal(38,2),
     avg_unit_price decimal(10,2),
     recent_sample array<struct<sale_date date, daily_revenue decimal(38,2), rolling_7d_rev decimal(38,2)>>,
-    error string
+    ranking_folder string, error string
 """
 
 

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

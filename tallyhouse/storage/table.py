@@ -1,19 +1,18 @@
-"""A table as folders of Spark output plus a numbered manifest that says which folders are current.
+"""A table as folders of Parquet plus a pointer that says which of them are current.
 
-    <table>/data/<write>/[period=<label>/]part-*.parquet
+    <table>/data/write=<id>/[period=<date>/]part-*.parquet
     <table>/manifests/<version>.json
 
-Overwriting a Parquet folder in place deletes the old rows before the new ones exist. Here Spark always
-writes to a new folder, and the manifest is added last. So a failed job changes nothing, a half-written
-table is never read, and a DataFrame keeps reading the version that it started from.
+Overwriting a Parquet folder in place deletes the old rows before the new ones exist. Here Spark always writes
+to a new folder, and the manifest is added last. So a failed job changes nothing and a half-written table is
+never read. Finding and pruning partitions is left to Spark.
 """
 
 import dataclasses
 import json
-from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,20 +33,19 @@ def by_month_of(column: str) -> str:
 
 BY_DAY = by_day_of("sale_date")
 BY_MONTH = by_month_of("sale_date")
+# The period of rows without a date, and of all rows of a table without partitioning.
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-_PERIOD = "period"
-_ONLY_PERIOD = "all"
-_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-# Appends add a folder each. Once a period has more than this many, all but its first are merged.
-_MAX_FOLDERS_PER_PERIOD = 64
+# By table, the published folders that this application wrote. No others are ever removed.
+_published_here: dict[str, list[files.OwnFolder]] = {}
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """The content of a table at one version; version 0 has not been published.
 
-    ``written`` holds the figures measured on the rows that this version wrote. ``notes`` is for jobs
-    to record their progress in the same step as their data.
+    ``folders`` gives the periods that are current in each folder. ``written`` holds the figures measured on
+    the rows that this version wrote. ``notes`` is for jobs to record their progress in the same step as their data.
     """
 
     types: Mapping[str, str]
@@ -57,32 +55,9 @@ class Snapshot:
     notes: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
 
-    def only(self, periods: Collection[str]) -> "Snapshot":
-        """The part of the snapshot that lies in ``periods``."""
-        return dataclasses.replace(self, folders={name: held for name, held in self.folders.items() if name in periods})
-
-    def without(self, periods: Collection[str]) -> "Snapshot":
-        """The part of the snapshot that lies outside ``periods``."""
-        return self.only(self.folders.keys() - set(periods))
-
-    def plus(self, staged: "Snapshot") -> "Snapshot":
-        """This snapshot with the folders and columns of ``staged`` added."""
-        grown = {name: [*self.folders.get(name, ()), *added] for name, added in staged.folders.items()}
-        return dataclasses.replace(self, types={**self.types, **staged.types}, folders={**self.folders, **grown})
-
-    def minus(self, other: "Snapshot") -> "Snapshot":
-        """The folders of this snapshot that ``other`` does not have."""
-        shared = {folder for held in other.folders.values() for folder in held}
-        own = {name: [folder for folder in held if folder not in shared] for name, held in self.folders.items()}
-        return dataclasses.replace(self, folders={name: held for name, held in own.items() if held})
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The stored periods into which any of ``rows`` falls. The calendar bounds their number."""
-        if not self.folders:
-            return set()
-        period = F.expr(self.partitioning) if self.partitioning else F.lit(_ONLY_PERIOD)
-        labels = rows.select(period.alias(_PERIOD)).distinct().select(F.col(_PERIOD).cast("string")).collect()
-        return {label or _NULL_PERIOD for (label,) in labels} & self.folders.keys()
+    def mentions(self, folder: str) -> bool:
+        """Whether the rows or the notes refer to the folder, whose name is unique."""
+        return folder.rpartition("/")[2] in f"{list(self.folders)}{self.notes}"
 
 
 def schema_text(types: Mapping[str, str]) -> str:
@@ -90,6 +65,13 @@ def schema_text(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """The given columns of some Parquet folders; no rows if there are none."""
+    if not paths:
+        return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items())).limit(0)
+    return spark.read.schema(schema_text(types)).option("recursiveFileLookup", True).parquet(*paths)
+
+
 class Table:
     """One table, written by one job at a time.
 
@@ -99,57 +81,73 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        types: Mapping[str, str] | None = None,
-        partitioning: str | None = None,
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, types: Mapping[str, str] | None = None, partitioning: str | None = None
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._types = dict(types or {})
         self._partitioning = partitioning
-        self._format = file_format
         self._unpublished: list[files.OwnFolder] = []
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest version, or the one asked for. A table never written is empty at version 0."""
-        if version is None:
-            version = self._latest_version()
-        if version == 0:
+    def snapshot(self) -> Snapshot:
+        """The latest version. A table never written is empty at version 0."""
+        latest = files.last_file(self.spark, f"{self.path}/manifests", "*.json")
+        if latest is None:
             return Snapshot(self._types, self._partitioning)
-        manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+        manifest = json.loads(files.read_text(self.spark, latest))
         return Snapshot(**manifest | {"types": self._types | manifest["types"]})
 
     def exists(self) -> bool:
         """Whether any version has been published, even an empty one."""
-        return self._latest_version() > 0
+        return self.snapshot().version > 0
 
-    def require(self) -> "Table":
+    def require(self) -> Self:
         """This table, for a job that would do harm if it took a missing table for an empty one."""
         if not self.exists():
             raise FileNotFoundError(f"{self.path} has not been built yet")
         return self
 
-    def paths(self, snapshot: Snapshot | None = None) -> list[str]:
-        """The folders that hold the rows, for readers outside this package."""
-        folders = (folder for held in (snapshot or self.snapshot()).folders.values() for folder in held)
-        return [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
+    def path_of(self, folder: str) -> str:
+        """Where a folder that a snapshot names lies. Only attached ones are outside the table."""
+        return folder if ":/" in folder else f"{self.path}/{folder}"
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of the latest version or of ``snapshot``.
+    def read(self, snapshot: Snapshot | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows of the latest version or of ``snapshot``, in all ``periods`` or the given ones.
 
         A table never written has no rows. Any other problem, such as a lost folder, is raised.
         """
         snapshot = snapshot or self.snapshot()
-        if not snapshot.folders:
-            columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in snapshot.types.items())
-            return self.spark.range(1).select(*columns).limit(0)
-        return self.spark.read.schema(schema_text(snapshot.types)).load(self.paths(snapshot), self._format)
+        wanted = [
+            (folder, period)
+            for folder, held in snapshot.folders.items()
+            for period in held
+            if periods is None or period in periods
+        ]
+        paths = list(dict.fromkeys(self.path_of(folder) for folder, _ in wanted))
+        if not (paths and snapshot.partitioning):
+            return read_folders(self.spark, paths, snapshot.types)
+        if periods is not None:
+            paths = [f"{self.path_of(folder)}/period={period}" for folder, period in wanted]
+        reader = self.spark.read.schema(schema_text({**snapshot.types, "write": "string", "period": "date"}))
+        current = ", ".join(f"'{folder}/{period}'" for folder, period in wanted)
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        rows = rows.where(f"concat('data/write=', write, '/', nvl(string(period), '{NO_PERIOD}')) IN ({current})")
+        if snapshot.partitioning == BY_DAY:
+            # Taken from the partition column, the date lets Spark prune by any filter on it.
+            rows = rows.withColumn("sale_date", F.col("period"))
+        return rows.drop("write", "period")
+
+    def new_folder(self, parent: str = "data") -> str:
+        """Make a folder for the next version. Under ``data``, it is removed once no version in use mentions it."""
+        self._unpublished.append(files.OwnFolder(self.spark, f"{self.path}/{parent}", "write=id"))
+        return self._unpublished[-1].path.removeprefix(f"{self.path}/")
 
     def stage(
-        self, rows: DataFrame, base: Snapshot | None = None, measures: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        base: Snapshot | None = None,
+        measures: Mapping[str, Column] | None = None,
+        parent: str = "data",
     ) -> Snapshot:
         """Write ``rows`` where no reader sees them yet, laid out like ``base`` if they are to join it.
 
@@ -161,19 +159,19 @@ class Table:
         types = dict(rows.dtypes)
         if partitioning:
             # A rebalance gathers small periods into few files and splits a crowded one over many tasks.
-            rows = rows.withColumn(_PERIOD, F.expr(partitioning)).hint("rebalance", _PERIOD)
-
-        observation = Observation()
-        figures = {"row_count": F.count("*"), **(measures or {})}
-        observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-        target = files.OwnFolder(self.spark, f"{self.path}/data", "write")
-        self._unpublished.append(target)
-        writer = observed.write.format(self._format).option("ignoreNullFields", False).mode("append")
-        writer.save(target.path, partitionBy=_PERIOD if partitioning else None)
+            rows = rows.withColumn("period", F.expr(partitioning)).hint("rebalance", "period")
 
-        folder = target.path.removeprefix(f"{self.path}/")
-        folders = self._period_folders(folder) if partitioning else {_ONLY_PERIOD: [folder]}
-        return Snapshot(types, partitioning, folders, written=observation.get)
+        observation, folder = Observation(), self.new_folder(parent)
+        path, figures = self.path_of(folder), {"row_count": F.count("*"), **(measures or {})}
+        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        if partitioning:
+            # In the order of its first column, a file lets a search for some ids skip most of it.
+            rows.sortWithinPartitions("period", rows[0]).write.parquet(path, "append", "period")
+            periods = [unquote(name).removeprefix("period=") for name in files.subfolders(self.spark, path)]
+        else:
+            rows.write.parquet(path, "append")
+            periods = [NO_PERIOD]
+        return Snapshot(types, partitioning, {folder: periods} if periods else {}, written=observation.get)
 
     def discard_staged(self) -> None:
         """Remove what this very object has staged since it last published."""
@@ -182,19 +180,19 @@ class Table:
 
     def publish(self, staged: Snapshot, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make the staged rows the whole content of the table."""
-        return self._add_version(dataclasses.replace(staged, notes=notes or {}, version=self._latest_version()))
+        return self._succeed(self.snapshot(), dataclasses.replace(staged, notes=notes or {}))
 
-    def extend(self, base: Snapshot, staged: Snapshot, notes: Mapping[str, Any] | None = None) -> Snapshot:
-        """Make ``base`` plus the staged rows the content, keeping the notes that ``notes`` leaves alone.
+    def extend(
+        self, base: Snapshot, staged: Snapshot, notes: Mapping[str, Any] | None = None, replacing: Collection[str] = ()
+    ) -> Snapshot:
+        """Add the staged rows to ``base`` in place of some of its periods, keeping its other notes.
 
         Raises ``FileExistsError`` if another job has published since ``base`` was read.
         """
-        if not staged.written["row_count"]:
-            self.discard_staged()
-            staged = staged.only(())
-        content = self._compacted(base.plus(staged))
-        all_notes = {**base.notes, **(notes or {})}
-        return self._add_version(dataclasses.replace(content, written=staged.written, notes=all_notes))
+        left = {folder: [period for period in held if period not in replacing] for folder, held in base.folders.items()}
+        folders = {folder: held for folder, held in (left | dict(staged.folders)).items() if held}
+        types, all_notes = {**base.types, **staged.types}, {**base.notes, **(notes or {})}
+        return self._succeed(base, Snapshot(types, base.partitioning, folders, staged.written, all_notes))
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make ``rows`` the whole content of the table, creating it if it is missing."""
@@ -207,46 +205,19 @@ class Table:
 
     def attach(self, path: str) -> Snapshot:
         """Make existing files with the declared columns the table's content, without copying them."""
-        return self.publish(Snapshot(self._types, folders={_ONLY_PERIOD: [files.full_path(self.spark, path)]}))
-
-    def unused_paths(self) -> list[str]:
-        """Folders that the latest version does not read, for a retention job to clear between runs."""
-        used = set(self.paths())
-        unused = []
-        for name in files.subfolders(self.spark, f"{self.path}/data"):
-            parts = [folder for (folder,) in self._period_folders(f"data/{name}").values()] or [f"data/{name}"]
-            unused += (path for part in parts if (path := f"{self.path}/{part}") not in used)
-        return unused
-
-    def _compacted(self, content: Snapshot) -> Snapshot:
-        appended = {name: held[1:] for name, held in content.folders.items() if len(held) > _MAX_FOLDERS_PER_PERIOD}
-        if not appended:
-            return content
-        small_folders = dataclasses.replace(content, folders=appended)
-        return content.minus(small_folders).plus(self.stage(self.read(small_folders), content))
-
-    def _period_folders(self, folder: str) -> dict[str, list[str]]:
-        prefix = f"{_PERIOD}="
-        names = (name for name in files.subfolders(self.spark, f"{self.path}/{folder}") if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last without listing the many that a stream leaves."""
-
-        def is_missing(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _add_version(self, content: Snapshot) -> Snapshot:
-        published = dataclasses.replace(content, version=content.version + 1)
+        return self.publish(Snapshot(self._types, folders={files.full_path(self.spark, path): [NO_PERIOD]}))
+
+    def _succeed(self, previous: Snapshot, content: Snapshot) -> Snapshot:
+        """Publish the next version. The previous one stays readable for the queries that are running on it."""
+        published = dataclasses.replace(content, version=previous.version + 1)
+        made, self._unpublished = self._unpublished, []
         manifest = json.dumps(asdict(published), default=str)
-        self._unpublished.clear()
-        files.create_text(self.spark, self._manifest_path(published.version), manifest)
+        files.create_text(self.spark, f"{self.path}/manifests/{published.version:08d}.json", manifest)
+
+        own = _published_here.setdefault(self.path, [])
+        own += (folder for folder in made if folder.path.startswith(f"{self.path}/data/"))
+        for folder in own.copy():
+            if not (published.mentions(folder.path) or previous.mentions(folder.path)):
+                own.remove(folder)
+                folder.remove()
         return published
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:08d}.json"

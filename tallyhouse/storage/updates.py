@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import Snapshot, Table
+from tallyhouse.storage.table import NO_PERIOD, Snapshot, Table
+
+
+def periods_of(base: Snapshot, rows: DataFrame) -> set[str]:
+    """The stored periods into which any of ``rows`` falls. The calendar bounds their number."""
+    stored = {period for held in base.folders.values() for period in held}
+    if not stored:
+        return stored
+    reached = rows.selectExpr(f"{base.partitioning or 'NULL'} AS period").distinct().selectExpr("string(period)")
+    return {period or NO_PERIOD for (period,) in reached.collect()} & stored
 
 
 def replace_rows(
@@ -18,10 +27,9 @@ def replace_rows(
     ``old`` needs only the key and the date by which the table is partitioned. It is read twice, so give
     it from storage. A row may move to another period, and a period that only gains rows is not rewritten.
     """
-    periods = base.periods_of(old)
-    kept = table.read(base.only(periods)).join(old, key, "left_anti")
-    staged = table.stage(kept.unionByName(new, allowMissingColumns=True), base)
-    return table.extend(base.without(periods), staged, notes)
+    periods = periods_of(base, old)
+    kept = table.read(base, periods).join(old, key, "left_anti")
+    return table.extend(base, table.stage(kept.unionByName(new, allowMissingColumns=True), base), notes, periods)
 
 
 def stage_unseen(table: Table, base: Snapshot, rows: DataFrame, key: str) -> Snapshot:
@@ -34,7 +42,7 @@ def stage_unseen(table: Table, base: Snapshot, rows: DataFrame, key: str) -> Sna
     if base.folders:
         unseen = materialize(unseen)
         # Narrowing the stored keys first lets a small batch be broadcast in place of shuffling them.
-        seen = table.read(base.only(base.periods_of(unseen))).select(key).join(unseen, key, "left_semi")
+        seen = table.read(base, periods_of(base, unseen)).select(key).join(unseen, key, "left_semi")
         unseen = unseen.join(seen, key, "left_anti")
     return table.stage(unseen, base)
 
@@ -54,7 +62,7 @@ def accumulate(
 ) -> Snapshot:
     """Add the other columns of ``increments`` to the stored row with the same key, or start that row."""
     base = table.snapshot()
-    periods = base.periods_of(increments)
-    parts = increments.unionByName(table.read(base.only(periods))) if periods else increments
+    periods = periods_of(base, increments)
+    parts = increments.unionByName(table.read(base, periods)) if periods else increments
     sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in increments.dtypes if name not in key)
-    return table.extend(base.without(periods), table.stage(parts.groupBy(*key).agg(*sums), base), notes)
+    return table.extend(base, table.stage(parts.groupBy(*key).agg(*sums), base), notes, periods)

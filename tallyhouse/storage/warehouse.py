@@ -1,6 +1,6 @@
 """The warehouse: the four layers, their side tables and the run history under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,13 +8,12 @@ from pyspark.sql import SparkSession
 from tallyhouse.contracts.sales import BRONZE, LAYERS, SILVER
 from tallyhouse.storage import files
 from tallyhouse.storage.history import RunHistory
+from tallyhouse.storage.layer import JOURNAL, Layer
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Table
 
-JOURNAL = "journal"
-
-# Folders without further tables in them, and the journal, of which layers also read older versions.
-_NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", JOURNAL)
+# Folders without further tables in them.
+_NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", "runs", JOURNAL)
 
 
 @dataclass(frozen=True)
@@ -35,22 +34,22 @@ class Warehouse:
         """A new, empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"), partitioning)
 
-    def layer(self, name: str, **lineage: str) -> Table:
+    def layer(self, name: str, **lineage: str) -> Layer:
         """One of the four layers, with its contract's columns and any typed ``lineage`` columns after them."""
         partitioning = self.partitioning if name in (BRONZE, SILVER) else None
-        return Table(self.spark, f"{self.root}/{name}", LAYERS[name].types | lineage, partitioning)
+        return Layer(self.spark, f"{self.root}/{name}", LAYERS[name].types | lineage, partitioning)
 
     def table(self, name: str, types: Mapping[str, str] | None = None, partitioning: str | None = None) -> Table:
         """A side table, such as a quarantine or a report. Without ``types`` it takes what is written."""
         return Table(self.spark, f"{self.root}/{name}", types, partitioning)
 
     @property
-    def bronze(self) -> Table:
+    def bronze(self) -> Layer:
         """Every sale as received."""
         return self.layer(BRONZE)
 
     @property
-    def silver(self) -> Table:
+    def silver(self) -> Layer:
         """The sales that count as revenue."""
         return self.layer(SILVER)
 
@@ -60,12 +59,23 @@ class Warehouse:
         return RunHistory(self.spark, f"{self.root}/run_history")
 
     def unused_paths(self) -> list[str]:
-        """The folders of all tables that no latest version reads. Nothing here deletes them."""
+        """The folders of all tables that no latest version reads. A job never deletes another run's."""
         unused, folders = [], [self.root.rstrip("/")]
         while folders:
             folder = folders.pop()
             names = files.subfolders(self.spark, folder)
             if "data" in names:
-                unused += Table(self.spark, folder).unused_paths()
+                unused += _unused_folders(Table(self.spark, folder))
             folders += (f"{folder}/{name}" for name in names if name not in _NOT_SEARCHED)
         return sorted(unused)
+
+
+def _unused_folders(table: Table) -> Iterator[str]:
+    current = table.snapshot()
+    for folder in (f"data/{name}" for name in files.subfolders(table.spark, f"{table.path}/data")):
+        path = table.path_of(folder)
+        if not current.mentions(folder):
+            yield path
+        elif folder in current.folders:
+            in_use = {f"period={period}" for period in current.folders[folder]}
+            yield from (f"{path}/{name}" for name in files.subfolders(table.spark, path) if name not in in_use)

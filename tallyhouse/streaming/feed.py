@@ -26,11 +26,14 @@ def is_valid_sale() -> Column:
     return ~any_null(FEED_COLUMNS) & passes_quality()
 
 
+def complete_sales(feed: DataFrame) -> DataFrame:
+    """The rows without a null, copies included, with the UTC ``sale_date``."""
+    return feed.where(~any_null(FEED_COLUMNS)).withColumn("sale_date", F.col("sold_at").cast("date"))
+
+
 def valid_sales(feed: DataFrame) -> DataFrame:
-    """The valid rows, copies included, with the UTC ``sale_date`` and the ``revenue``."""
-    return feed.where(is_valid_sale()).withColumns(
-        {"sale_date": F.col("sold_at").cast("date"), "revenue": sale_revenue()}
-    )
+    """The complete rows that pass silver's rules, with their ``revenue``."""
+    return complete_sales(feed).where(passes_quality()).withColumn("revenue", sale_revenue())
 
 
 def invalid_sales(feed: DataFrame) -> DataFrame:

@@ -1,29 +1,35 @@
-"""Streams that maintain the bronze, silver and gold tables."""
+"""Streams that maintain the bronze, silver and gold tables.
+
+Live sales land in silver once, and gold only ever follows silver. These streams and the batch jobs can
+therefore take turns on one warehouse, in any order.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUMNS, SILVER, TOP_PRODUCTS
+from tallyhouse.functions.logic import any_null
 from tallyhouse.operators import intake
-from tallyhouse.plans.corrections import merge_into_silver
-from tallyhouse.plans.incremental import add_to_gold
+from tallyhouse.plans.arrivals import add_new_sales
+from tallyhouse.plans.corrections import revise_silver
+from tallyhouse.plans.incremental import catch_up_gold
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.scratch import materialize, materialize_measured
-from tallyhouse.storage.table import Table, by_month_of
-from tallyhouse.storage.updates import insert_unseen, replace_rows
+from tallyhouse.storage.layer import LOOSE_DELIVERIES, Layer
+from tallyhouse.storage.table import by_month_of
+from tallyhouse.storage.updates import insert_unseen
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.feed import count_once, invalid_sales, valid_sales
+from tallyhouse.streaming.feed import FEED_COLUMNS, complete_sales, invalid_sales, valid_sales
 from tallyhouse.streaming.runner import Batch, start_job
 
 UNUSABLE_ROWS = "unusable_rows"
 INVALID_SALES = "invalid_live_sales"
 
-# What each gold table needs of a sale, beside its id and date.
-_GOLD_INPUTS = {DAILY_SUMMARY: ("revenue",), TOP_PRODUCTS: ("product", "quantity", "revenue")}
 
-
-def delivered_bronze(warehouse: Warehouse) -> Table:
+def delivered_bronze(warehouse: Warehouse) -> Layer:
     """Bronze with the row and delivery that each sale came from; both are null for a typed extract's."""
     return warehouse.layer(BRONZE, **dict.fromkeys(intake.LINEAGE, "bigint"))
 
@@ -31,9 +37,10 @@ def delivered_bronze(warehouse: Warehouse) -> Table:
 def load_bronze(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert delivered text rows into bronze, where the readable row with the greatest id wins.
 
-    A row with a null or a text that does not convert goes to ``unusable_rows`` and replaces nothing.
+    A row with a null or a text that does not convert goes to ``unusable_rows`` and replaces nothing. A batch
+    neither reads nor rewrites stored sales; it is laid over them until it is folded in.
     """
-    quarantine = warehouse.table(UNUSABLE_ROWS)
+    quarantine, bronze = warehouse.table(UNUSABLE_ROWS), delivered_bronze(warehouse)
 
     def write(batch: Batch) -> None:
         typed, is_usable = intake.typed_sales(batch.rows), F.col("fault").isNull()
@@ -41,64 +48,56 @@ def load_bronze(warehouse: Warehouse, raw: DataFrame, interval: str | None = Non
             unusable = typed.where(~is_usable).select(*intake.LINEAGE, "delivered.*", "fault", "bad_column")
             quarantine.append(unusable, batch.receipt)
         with warehouse.history.recording(Run(), BRONZE):
-            arrivals = intake.latest_versions(typed.where(is_usable)).drop("replaced_rows")
-            _upsert_later_rows(delivered_bronze(warehouse), arrivals)
-
-    return start_job(warehouse, "load_bronze", raw, write, interval)
-
-
-def _upsert_later_rows(bronze: Table, arrivals: DataFrame) -> None:
-    base = bronze.snapshot()
-    if not base.folders:
-        bronze.append(arrivals)
-        return
-    arrivals, ids = materialize_measured(arrivals, first=F.min("sale_id"), last=F.max("sale_id"))
-    stays = (F.col("stored_row_id") >= F.col("row_id")).eqNullSafe(True)
-    matches = materialize(
-        bronze.read(base)
-        .where(F.col("sale_id").between(ids["first"], ids["last"]))
-        .select("sale_id", "sale_date", F.col("row_id").alias("stored_row_id"))
-        .join(arrivals.select("sale_id", "row_id"), "sale_id")
-        .select("sale_id", "sale_date", stays.alias("stays"))
-    )
-    winners = arrivals.join(matches.where("stays"), "sale_id", "left_anti")
-    replace_rows(bronze, base, matches.where(~F.col("stays")), winners, "sale_id")
-
-
-def load_silver(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add each valid live sale to silver once, and each invalid one to ``invalid_live_sales``."""
-    quarantine = warehouse.table(INVALID_SALES, partitioning=by_month_of("sent_at"))
-
-    def write(batch: Batch) -> None:
-        insert_unseen(quarantine, invalid_sales(batch.rows), "sale_id")
-        with warehouse.history.recording(Run(), SILVER):
-            insert_unseen(warehouse.silver, valid_sales(batch.rows).select(*LAYERS[SILVER].columns), "sale_id")
+            arrivals, base = intake.latest_versions(typed.where(is_usable)).drop("replaced_rows"), bronze.snapshot()
+            if base.folders:
+                staged = bronze.stage(arrivals, replace(base, partitioning=None))
+                loose = [*base.notes.get(LOOSE_DELIVERIES, ()), *staged.folders]
+                bronze.extend(base, replace(staged, folders={}), {LOOSE_DELIVERIES: loose})
+            else:
+                bronze.append(arrivals)
 
-    return start_job(warehouse, "load_silver", feed, write, interval)
+    return start_job(warehouse, "load_bronze", raw, write, interval, receipts_in=quarantine)
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Apply corrections and cancellations to silver in whatever order they arrive."""
+    """Apply corrections and cancellations to silver in whatever order they arrive, at the cost of the batch alone."""
+    return start_job(warehouse, "merge_changes", changes, lambda batch: revise_silver(warehouse, batch.rows), interval)
 
-    def write(batch: Batch) -> None:
-        merge_into_silver(warehouse, batch.rows)
 
-    return start_job(warehouse, "merge_changes", changes, write, interval)
+def load_silver(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Add each valid live sale to silver once, and each invalid one to ``invalid_live_sales``."""
+    return _follow_feed(warehouse, "load_silver", [SILVER], feed, interval)
 
 
 def update_daily_summary(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add live sales to the stored daily summary. A late sale restates the means that include its date."""
-    return _update_gold(warehouse, DAILY_SUMMARY, feed, interval)
+    """:func:`load_silver`, followed by the daily summary. A late sale restates the means that include its date."""
+    return _follow_feed(warehouse, f"update_{DAILY_SUMMARY}", [SILVER, DAILY_SUMMARY], feed, interval)
 
 
 def update_top_products(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add live sales to the stored product totals and rank all products anew after each batch."""
-    return _update_gold(warehouse, TOP_PRODUCTS, feed, interval)
+    """:func:`load_silver`, followed by the product totals. All products are ranked anew after each batch."""
+    return _follow_feed(warehouse, f"update_{TOP_PRODUCTS}", [SILVER, TOP_PRODUCTS], feed, interval)
 
 
-def _update_gold(warehouse: Warehouse, layer: str, feed: DataFrame, interval: str | None) -> StreamingQuery:
-    def write(batch: Batch) -> None:
-        count_once(batch, warehouse.layer(layer), lambda sales: add_to_gold(warehouse, layer, sales, batch.receipt))
+def update_warehouse(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Carry live sales into all four layers. Bronze takes every sale without a null, so only those are set aside."""
+    return _follow_feed(warehouse, "update_warehouse", list(LAYERS), feed, interval)
+
+
+def take_live_sales(warehouse: Warehouse, feed: DataFrame, layers: Sequence[str] = tuple(LAYERS)) -> None:
+    """Carry some rows of the feed into silver and the other named layers. Repeating any part changes nothing."""
+    set_aside = invalid_sales(feed.where(any_null(FEED_COLUMNS)) if BRONZE in layers else feed)
+    insert_unseen(warehouse.table(INVALID_SALES, partitioning=by_month_of("sent_at")), set_aside, "sale_id")
+    for layer in layers:
+        if layer == BRONZE:
+            add_new_sales(warehouse, BRONZE, complete_sales(feed).select(*SALE_COLUMNS))
+        elif layer == SILVER:
+            add_new_sales(warehouse, SILVER, valid_sales(feed).select(*LAYERS[SILVER].columns))
+        else:
+            catch_up_gold(warehouse, layer)
+
 
-    sales = valid_sales(feed).select("sale_id", "sale_date", *_GOLD_INPUTS[layer])
-    return start_job(warehouse, f"update_{layer}", sales, write, interval)
+def _follow_feed(
+    warehouse: Warehouse, job: str, layers: Sequence[str], feed: DataFrame, interval: str | None
+) -> StreamingQuery:
+    return start_job(warehouse, job, feed, lambda batch: take_live_sales(warehouse, batch.rows, layers), interval)

@@ -77,7 +77,7 @@ def track_region_revenue(warehouse: Warehouse, feed: DataFrame, interval: str |
         count_once(batch, table, lambda sales: accumulate(table, _period_shares(sales), key, batch.receipt))
 
     sales = valid_sales(feed).select("sale_id", "sale_date", "sold_at", "region", "quantity", "revenue")
-    return start_job(warehouse, REGION_REVENUE, sales, write, interval)
+    return start_job(warehouse, REGION_REVENUE, sales, write, interval, receipts_in=table)
 
 
 def _period_shares(sales: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def monitor_quality(warehouse: Warehouse, feed: DataFrame, interval: str | None
 
     flags = (defect.alias(name) for name, defect in defects.items())
     judged = feed.select("sale_id", floor_time(F.col("sent_at"), 60).alias("sent_hour"), *flags)
-    return start_job(warehouse, FEED_QUALITY, judged, write, interval)
+    return start_job(warehouse, FEED_QUALITY, judged, write, interval, receipts_in=table)
 
 
 def detect_gaps(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -1,28 +1,35 @@
 """Starting a stream whose micro-batches are written to warehouse tables."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.storage import files
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
+class CheckpointMismatch(ValueError):
+    """A stream's checkpoint is not the one with which its table was written."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. After a failure Spark hands the last one over again, with the same rows."""
 
     rows: DataFrame
     job: str
+    query_id: str
     number: int
 
     @property
-    def receipt(self) -> dict[str, int]:
-        """The note to publish with a write that must not happen twice."""
-        return {f"{self.job}_batch": self.number}
+    def receipt(self) -> dict[str, str | int]:
+        """The note to publish with a write that must not happen twice. Batches are numbered per checkpoint."""
+        return {f"{self.job}_query": self.query_id, f"{self.job}_batch": self.number}
 
     def is_in(self, table: Table) -> bool:
         """Whether the table was already published with this batch's receipt."""
@@ -36,17 +43,33 @@ def start_job(
     write: Callable[[Batch], None],
     interval: str | None = None,
     output_mode: str = "append",
+    receipts_in: Table | None = None,
 ) -> StreamingQuery:
-    """Call ``write`` for each micro-batch of ``stream``. It has to tolerate a repeat of the last one."""
+    """Call ``write`` for each micro-batch of ``stream``. It has to tolerate a repeat of the last one.
+
+    A job that relies on receipts for that names their table. It refuses to start if they were issued under
+    another checkpoint, since nothing would then tell which input has been counted.
+    """
+    checkpoint = f"{warehouse.root}/checkpoints/{job}"
+
+    def query_id() -> str | None:
+        path = f"{checkpoint}/metadata"
+        return json.loads(files.read_text(warehouse.spark, path))["id"] if files.exists(warehouse.spark, path) else None
+
+    if receipts_in and receipts_in.snapshot().notes.get(f"{job}_query") not in (None, query_id()):
+        raise CheckpointMismatch(
+            f"{receipts_in.path} was written under a checkpoint that is no longer at {checkpoint}; "
+            "restore that checkpoint, or move the table away to count all input anew"
+        )
 
     def write_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope():
-            write(Batch(rows, job, number))
+            write(Batch(rows, job, query_id(), number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(write_batch)
         .start()

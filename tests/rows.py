@@ -95,6 +95,17 @@ def write_file(path: Path, name: str, rows: list[dict]) -> str:
     return str(path)
 
 
+def files_by_date(rows: DataFrame) -> dict[date, set[str]]:
+    """The files from which the stored sales of each date are read."""
+    found = rows.selectExpr("sale_date", "input_file_name()").collect()
+    return {wanted: {path for sale_date, path in found if sale_date == wanted} for wanted, _ in found}
+
+
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files under a local folder, whether or not any table still reads them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The chosen columns in sorted order, with amounts as text; bare values for a single column."""
     chosen = rows.select(*columns) if columns else rows

@@ -23,7 +23,10 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     source = write_file(tmp_path / "source.parquet", "source_sales", [sale(1), sale(2, on=2), sale(3, quantity=0)])
     changes = write_file(tmp_path / "changes.parquet", "sale_changes", [change(1, 3, quantity=5), delete(2, 2)])
 
-    assert run("refresh", "--source", source, "--partition-by", "day")[1][0]["success"]
+    _, (refreshed,) = run("refresh", "--source", source, "--partition-by", "day")
+    assert refreshed["success"]
+    status, sizes = run("check-sizes", "--sales", "3", "--min-days", "1", "--products", "1")
+    assert (status, [size["passed"] for size in sizes]) == (1, [True, False, True, True])
     assert run("refresh", "--source", source, "--resume")[1][0]["built"] == []
     assert run("merge", "bronze_sales", "--changes", changes) == (0, [{"layer": "bronze_sales", "version": 2}])
     assert run("audit", "row-counts")[0] == 1
@@ -34,7 +37,9 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     assert [layer["revenue"] for layer in run("status")[1]] == [None, "60.00", "60.00", "60.00"]
     assert run("serve", "leaderboard")[1][0]["count"] == 1
     assert run("export", "silver_sales")[1][0]["count"] == 2
-    assert len(run("unused")[1]) == 6
+    assert run("ranking", str(refreshed["run"]["run_id"]))[1][0]["count"] == 1
+    assert run("fold", "silver_sales") == (0, [{"layer": "silver_sales", "version": 2}])
+    assert len(run("unused")[1]) == 5
 
 
 def test_a_refused_load_exits_with_a_failure(run, tmp_path):
@@ -66,6 +71,7 @@ def test_validation_fails_only_for_checks_that_fail_a_load(run, spark, tmp_path)
     assert run("validate", "bronze_sales", "--source", alerting, warehouse=False)[0] == 0
     assert run("validate", "bronze_sales", "--source", failing, "--output", output, warehouse=False)[0] == 1
     assert spark.read.parquet(f"{output}/held_back").first().reasons == "sale_id: type"
+    assert not (tmp_path / "split/accepted").exists()
     assert run("validate", "platinum", "--source", failing, warehouse=False) == (1, [])
 
 

@@ -12,7 +12,7 @@ from tallyhouse.plans.refresh import refresh
 from tallyhouse.storage.table import BY_DAY
 from tallyhouse.storage.warehouse import Warehouse
 from tests.failures import Crash, crash_on_publish
-from tests.rows import change, day, delete, frame, sale, sales_frame, values
+from tests.rows import change, day, delete, files_by_date, frame, sale, sales_frame, silver_frame, values
 
 SALES = [sale(1, on=1), sale(2, on=2, product="Ladder"), sale(3, on=3), sale(4, on=4, quantity=0), sale(5, on=5)]
 NEWER = [
@@ -105,7 +105,7 @@ def test_catching_up_does_not_count_changes_twice_that_gold_took_directly(spark,
     sales, changes = sales_frame(spark, SALES), frame(spark, "sale_changes", [change(1, 9, on=9)])
     refresh(warehouse, sales, stop_after=DAILY_SUMMARY)
     incremental.update_gold(warehouse, DAILY_SUMMARY, sales, changes)
-    corrections.merge_into_silver(warehouse, changes)
+    corrections.merge_changes(warehouse, changes, SILVER)
 
     incremental.catch_up_gold(warehouse, DAILY_SUMMARY)
 
@@ -119,7 +119,7 @@ def test_layers_rebuilt_from_merged_bronze_know_which_changes_they_hold(spark, w
     for layer in (SILVER, DAILY_SUMMARY):
         rebuild_layer(warehouse, layer)
 
-    corrections.merge_into_silver(warehouse, changes)
+    corrections.merge_changes(warehouse, changes, SILVER)
     incremental.update_gold(warehouse, DAILY_SUMMARY, sales, changes)
 
     silver = to_silver(apply_changes(sales, frame(spark, "sale_changes", NEWER + MIXED)))
@@ -129,7 +129,7 @@ def test_layers_rebuilt_from_merged_bronze_know_which_changes_they_hold(spark, w
 
 def test_a_backfill_rewrites_only_the_range_and_the_dates_that_sales_left(spark, warehouse):
     old = [sale(number, on=number) for number in range(1, 7)]
-    before = overwrite_layer(warehouse, SILVER, to_silver(sales_frame(spark, [*old, sale(7, on=1)]))).snapshot()
+    before = files_by_date(overwrite_layer(warehouse, SILVER, silver_frame(spark, [*old, sale(7, on=1)])).read())
     corrected = [sale(1, on=3), sale(2, on=2, quantity=9), sale(3, on=6), sale(5, on=5, quantity=9), sale(7, on=1)]
 
     for _ in range(2):
@@ -142,11 +142,8 @@ def test_a_backfill_rewrites_only_the_range_and_the_dates_that_sales_left(spark,
             (7, day(1), 1, False),
         ]
 
-    after = warehouse.silver.snapshot().folders
-    assert [period for period in before.folders if before.folders[period] == after.get(period)] == [
-        "2026-01-02",
-        "2026-01-06",
-    ]
+    after = files_by_date(warehouse.silver.read())
+    assert sorted(sale_date for sale_date in before if before[sale_date] == after.get(sale_date)) == [day(2), day(6)]
 
 
 def test_a_backfill_needs_a_range_that_runs_forward(spark, warehouse):

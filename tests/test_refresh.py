@@ -11,9 +11,10 @@ from tallyhouse.contracts.model import ContractError
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
 from tallyhouse.contracts.validation import validate_layer
 from tallyhouse.plans import audits, exports
+from tallyhouse.plans.catalog import publish_catalog
 from tallyhouse.plans.layers import ensure_layers, rebuild_layer
 from tallyhouse.plans.refresh import refresh, refresh_from, resume_refresh
-from tallyhouse.quality.gold import expected_size
+from tallyhouse.plans.status import run_ranking
 from tallyhouse.quality.runs import order_violations
 from tallyhouse.sources.synthetic import generate_sales
 from tallyhouse.storage.warehouse import Warehouse
@@ -55,10 +56,23 @@ def test_a_refresh_of_synthetic_sales_passes_every_audit(demo, audit):
     assert set(values(audit(demo), "passed")) == {True}
 
 
-def test_a_refresh_of_synthetic_sales_has_the_expected_sizes(demo):
-    for layer, size in {BRONZE: 500, SILVER: 500, TOP_PRODUCTS: 5}.items():
-        assert expected_size(demo.layer(layer).read(), size).first().passed
-    assert not expected_size(demo.bronze.read(), 499).first().passed
+def test_a_refresh_of_synthetic_sales_has_the_expected_sizes(demo, warehouse):
+    assert set(values(audits.size_audit(demo, sales=500, min_days=80, products=5), "passed")) == {True}
+    assert values(audits.size_audit(demo, 499, 80, 5).where("NOT passed"), "layer", "difference") == [(BRONZE, 1)]
+    assert values(audits.size_audit(warehouse, 500, 80, 5), "actual_rows") == [0, 0, 0, 0]
+
+
+def test_the_catalog_has_the_terms_and_the_extremes_of_every_column(spark, warehouse):
+    refresh(warehouse, sales_frame(spark, SALES), stop_after=DAILY_SUMMARY)
+    publish_catalog(warehouse)
+    entries = {row[:2]: row for row in publish_catalog(warehouse).collect()}
+    assert len(entries) == warehouse.table("catalog").read().count() == 20
+    assert {row[2:4] for row in entries.values()} == {("1.0.0", "data-platform")}
+    assert all(topic in entries[BRONZE, "sale_id"].guarantees for topic in ("idempotency", "complexity", "ordering"))
+    assert entries[BRONZE, "sale_id"][5:] == (None, 60, True, 12, "0", "11")
+    assert entries[SILVER, "revenue"][5:] == (BRONZE, 90, False, 10, "10.00", "100.00")
+    assert entries[DAILY_SUMMARY, "sale_date"][5:] == (SILVER, 120, True, 5, "2025-12-31", "2026-01-04")
+    assert entries[TOP_PRODUCTS, "rank"][5:] == (SILVER, 120, False, 0, None, None)
 
 
 def test_gold_is_stored_in_date_and_rank_order(demo):
@@ -96,7 +110,16 @@ def test_an_export_takes_the_place_of_the_one_before(spark, warehouse):
         warehouse.bronze.replace(sales_frame(spark, [sale(sale_id) for sale_id in sale_ids]))
         export = exports.export_layer(warehouse, BRONZE)
     assert records(export) == [sale(3) | {"sale_date": "2026-01-01"}]
-    assert warehouse.table(f"exports/{BRONZE}").paths() == [export.path]
+    assert values(spark.read.json(f"{warehouse.root}/exports/{BRONZE}"), "sale_id") == [3]
+
+
+def test_refreshes_leave_two_copies_of_the_sales_but_the_ranking_of_every_run(spark, warehouse):
+    runs = [refresh(warehouse, sales_frame(spark, [sale(1, product=name)])).run for name in "abcd"]
+    assert [len(list(Path(warehouse.root, layer, "data").iterdir())) for layer in (BRONZE, SILVER)] == [2, 2]
+    for run, name in zip(runs, "abcd"):
+        assert values(run_ranking(warehouse, run.run_id)) == [(name, "10.00", 1, 1, 1)]
+    with pytest.raises(FileNotFoundError, match="no ranking"):
+        run_ranking(warehouse, 7)
 
 
 def test_a_rerun_leaves_the_same_tables_and_keeps_the_earlier_history(spark, warehouse):
@@ -154,8 +177,8 @@ def test_ensuring_layers_leaves_existing_ones_alone(spark, warehouse):
     ensure_layers(warehouse)
     assert set(values(ensure_layers(warehouse), "existed")) == {True}
     assert versions(warehouse) == [1, 1, 1, 1]
-    (stored,) = warehouse.layer(TOP_PRODUCTS).paths()
-    assert dict(spark.read.parquet(stored).dtypes) == LAYERS[TOP_PRODUCTS].types
+    stored = warehouse.layer(TOP_PRODUCTS).read().inputFiles()
+    assert dict(spark.read.parquet(*stored).dtypes) == LAYERS[TOP_PRODUCTS].types
 
 
 def test_a_layer_cannot_be_rebuilt_before_its_upstream_exists(warehouse):

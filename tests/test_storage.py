@@ -1,5 +1,6 @@
 """Tables, partial updates and scratch space."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,11 +9,11 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import SALE_TYPES
-from tallyhouse.storage import table as table_module
 from tallyhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.storage.table import BY_DAY, Table
 from tallyhouse.storage.updates import accumulate, insert_unseen, replace_rows
-from tests.rows import day, sale, sales_frame, values
+from tallyhouse.storage.warehouse import Warehouse
+from tests.rows import day, files_by_date, sale, sales_frame, values
 
 
 @pytest.fixture
@@ -61,22 +62,31 @@ def test_an_update_from_a_stale_version_is_refused(spark, table):
     assert values(table.read(), "sale_id") == [1, 2]
 
 
-def test_replacing_rows_rewrites_only_the_periods_that_held_them(spark, table):
-    before = table.replace(sales_frame(spark, [sale(1, on=1), sale(2, on=2), sale(3, on=3), sale(4, on=3)]))
-    moved = sales_frame(spark, [sale(2, on=1), sale(3, on=9)])
+def test_replacing_rows_rewrites_only_the_periods_that_held_them(spark, table, tmp_path):
+    base = table.replace(sales_frame(spark, [sale(1, on=1), sale(2, on=2), sale(3, on=3), sale(4, on=3)]))
+    before, moved = files_by_date(table.read()), sales_frame(spark, [sale(2, on=1), sale(3, on=9)])
 
-    after = replace_rows(table, before, table.read().where("sale_id IN (2, 3)"), moved, "sale_id")
+    replace_rows(table, base, table.read().where("sale_id IN (2, 3)"), moved, "sale_id")
 
+    after, unused = files_by_date(table.read()), Warehouse(spark, str(tmp_path)).unused_paths()
     assert values(table.read(), "sale_id", "sale_date") == [(1, day(1)), (2, day(1)), (3, day(9)), (4, day(3))]
-    assert set(table.paths(before)) & set(table.paths(after)) == set(table.paths(before.only(["2026-01-01"])))
-    assert set(table.unused_paths()) == set(table.paths(before.without(["2026-01-01"])))
+    assert [sale_date for sale_date in before if before[sale_date] & after.get(sale_date, set())] == [day(1)]
+    assert [Path(path).name for path in unused] == ["period=2026-01-02", "period=2026-01-03"]
 
 
-def test_inserting_unseen_rows_twice_changes_nothing(spark, table):
+def test_a_range_of_dates_is_a_partition_filter(spark, table, plan_of):
+    table.replace(sales_frame(spark, [sale(number, on=number) for number in range(1, 6)] + [sale(6, on=None)]))
+    chosen = table.read().where(F.col("sale_date").between(day(2), day(3)))
+    assert re.search(r"PartitionFilters: .*period#\d+ >= 2026-01-02.*period#\d+ <= 2026-01-03", plan_of(chosen))
+    assert (values(chosen, "sale_id"), values(table.read().where("sale_date IS NULL"), "sale_id")) == ([2, 3], [6])
+
+
+def test_inserting_unseen_rows_twice_changes_nothing(spark, table, tmp_path):
     insert_unseen(table, sales_frame(spark, [sale(1), sale(1)]), "sale_id")
     for _ in range(2):
         insert_unseen(table, sales_frame(spark, [sale(1), sale(2)]), "sale_id")
-    assert (values(table.read(), "sale_id"), table.snapshot().version, table.unused_paths()) == ([1, 2], 2, [])
+    assert (values(table.read(), "sale_id"), table.snapshot().version) == ([1, 2], 2)
+    assert Warehouse(spark, str(tmp_path)).unused_paths() == []
 
 
 def test_accumulating_adds_to_existing_rows_and_starts_new_ones(spark, tmp_path):
@@ -87,14 +97,22 @@ def test_accumulating_adds_to_existing_rows_and_starts_new_ones(spark, tmp_path)
     assert values(totals.read()) == [(day(1), 1), (day(2), 2), (day(3), 1)]
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "_MAX_FOLDERS_PER_PERIOD", 3)
+def test_no_append_rewrites_an_earlier_one(spark, table):
+    earlier = set()
     for number in range(1, 7):
         assert table.append(sales_frame(spark, [sale(number)])).version == number
-        assert len(table.paths()) <= 3 and table.paths()[0] == table.paths(table.snapshot(1))[0]
+        assert earlier < (earlier := set(table.read().inputFiles()))
     assert values(table.read(), "sale_id") == [1, 2, 3, 4, 5, 6]
 
 
+def test_replacements_remove_their_own_superseded_folders_and_no_others(spark, table):
+    (Path(table.path) / "data/write=of-another-run").mkdir(parents=True)
+    for number in range(10):
+        table.replace(sales_frame(spark, [sale(number)]))
+    left = [path.name for path in (Path(table.path) / "data").iterdir()]
+    assert len(left) == 3 and "write=of-another-run" in left and values(table.read(), "sale_id") == [9]
+
+
 def test_scratch_lies_in_the_sessions_checkpoint_folder_and_only_its_own_is_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

@@ -1,24 +1,46 @@
 """Streams must end with the batch result, whatever the batch boundaries, stops and crashes."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, SILVER, TOP_PRODUCTS
-from tallyhouse.plans.corrections import IGNORED_CHANGES
+from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SILVER, TOP_PRODUCTS
+from tallyhouse.operators.gold import daily_summary, top_products
+from tallyhouse.plans.audits import require_consistency
+from tallyhouse.plans.corrections import IGNORED_CHANGES, fold_revisions, merge_changes
+from tallyhouse.plans.incremental import catch_up_gold
+from tallyhouse.plans.refresh import refresh
 from tallyhouse.queries import streams
 from tallyhouse.queries.common import CHANGE_VIEWS, LIVE_VIEW, TYPED_VIEW, warehouse_with_silver
-from tallyhouse.sources.inputs import stream_as
-from tallyhouse.storage.table import BY_MONTH
+from tallyhouse.sources.inputs import stream_as, stream_input
+from tallyhouse.sources.synthetic import generate_sales
+from tallyhouse.storage.layer import has_revisions
+from tallyhouse.storage.table import BY_DAY, BY_MONTH
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import layers, monitors
+from tallyhouse.streaming.runner import CheckpointMismatch
 from tests import awkward
 from tests.comparison import assert_same, run_sql, sql_rows
 from tests.failures import crash_on_publish
-from tests.rows import at, live, values, write_file
+from tests.rows import (
+    at,
+    change,
+    day,
+    delete,
+    delivered,
+    frame,
+    live,
+    rows_on_disk,
+    sale,
+    sales_frame,
+    values,
+    write_file,
+)
 
 
 class Job(NamedTuple):
@@ -26,7 +48,7 @@ class Job(NamedTuple):
     source: str
     table: str
     sql: str
-    last_write: str = ""
+    other_table: str | None = None
     needs_silver: bool = False
 
 
@@ -34,33 +56,22 @@ JOBS = {
     "bronze": Job(layers.load_bronze, "raw_sales", BRONZE, streams.STREAM_LOAD_BRONZE_SQL),
     "silver": Job(layers.load_silver, "sale_feed", SILVER, streams.STREAM_SILVER_SALES_SQL),
     "changes": Job(layers.merge_changes, "sale_changes", SILVER, streams.STREAM_MERGE_CHANGES_SQL, needs_silver=True),
-    "daily": Job(
-        layers.update_daily_summary,
-        "sale_feed",
-        DAILY_SUMMARY,
-        streams.STREAM_DAILY_SUMMARY_SQL,
-        f"/seen/update_{DAILY_SUMMARY}",
-    ),
-    "products": Job(
-        layers.update_top_products,
-        "sale_feed",
-        TOP_PRODUCTS,
-        streams.STREAM_TOP_PRODUCTS_SQL,
-        f"/seen/update_{TOP_PRODUCTS}",
-    ),
+    "daily": Job(layers.update_daily_summary, "sale_feed", DAILY_SUMMARY, streams.STREAM_DAILY_SUMMARY_SQL, SILVER),
+    "products": Job(layers.update_top_products, "sale_feed", TOP_PRODUCTS, streams.STREAM_TOP_PRODUCTS_SQL, SILVER),
+    "warehouse": Job(layers.update_warehouse, "sale_feed", TOP_PRODUCTS, streams.STREAM_TOP_PRODUCTS_SQL, SILVER),
     "regions": Job(
         monitors.track_region_revenue,
         "sale_feed",
         monitors.REGION_REVENUE,
         streams.STREAM_REGION_REVENUE_SQL,
-        f"/seen/{monitors.REGION_REVENUE}",
+        f"{monitors.REGION_REVENUE}/seen/{monitors.REGION_REVENUE}",
     ),
     "quality": Job(
         monitors.monitor_quality,
         "sale_feed",
         monitors.FEED_QUALITY,
         streams.STREAM_QUALITY_MONITOR_SQL,
-        f"/seen/{monitors.FEED_QUALITY}",
+        f"{monitors.FEED_QUALITY}/seen/{monitors.FEED_QUALITY}",
     ),
     "gaps": Job(monitors.detect_gaps, "sale_feed", monitors.FEED_GAPS, streams.STREAM_FEED_GAPS_SQL),
     "alerts": Job(
@@ -80,8 +91,8 @@ def run_with_crashes(spark, data_dir: str, landing: Path, job: Job) -> Warehouse
     def catch_up() -> None:
         job.start(warehouse, stream_as(spark, str(landing), job.source)).awaitTermination()
 
-    table = f"{Path(warehouse.root).name}/{job.table}"
-    for part, crash_point in enumerate([None, table, table + job.last_write]):
+    tables = (f"{Path(warehouse.root).name}/{name}" for name in (job.table, job.other_table or job.table))
+    for part, crash_point in enumerate([None, *tables]):
         write_file(landing / f"{part}.parquet", job.source, rows[part::3])
         if crash_point:
             with crash_on_publish(crash_point), pytest.raises(StreamingQueryException, match="crashed"):
@@ -103,8 +114,75 @@ def warehouses(spark, data_dirs, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_nothing_is_lost_or_counted_twice(warehouses, data_dirs, name):
     expected = run_sql(JOBS[name].sql, data_dirs["awkward"])
-    stored = warehouses[name].result().table(JOBS[name].table).read()
-    assert_same(stored.select(*expected.column_names), expected)
+    warehouse, table = warehouses[name].result(), JOBS[name].table
+    stored = warehouse.layer(table) if table in LAYERS else warehouse.table(table)
+    assert_same(stored.read().select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", ["bronze", "changes"])
+def test_folding_revisions_in_leaves_the_same_rows_in_plain_files(warehouses, data_dirs, name):
+    expected, warehouse = run_sql(JOBS[name].sql, data_dirs["awkward"]), warehouses[name].result()
+    assert not has_revisions(fold_revisions(warehouse.layer(JOBS[name].table)))
+    assert_same(warehouse.table(JOBS[name].table).read().select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", ["bronze", "silver", "daily", "products", "regions", "quality"])
+def test_a_new_checkpoint_gives_the_right_totals_or_a_clear_error(spark, warehouses, data_dirs, name):
+    job, warehouse = JOBS[name], warehouses[name].result()
+    root = Path(urlparse(warehouse.root).path)
+    (root / "checkpoints").rename(root / "lost_checkpoints")
+    everything = stream_input(spark, data_dirs["awkward"], job.source)
+    if name in ("bronze", "regions", "quality"):
+        with pytest.raises(CheckpointMismatch, match="restore that checkpoint"):
+            job.start(warehouse, everything)
+    else:
+        job.start(warehouse, everything).awaitTermination()
+        assert_same(warehouse.layer(job.table).read(), run_sql(job.sql, data_dirs["awkward"]))
+
+
+def test_streams_and_batch_jobs_take_turns_on_one_warehouse(spark, tmp_path):
+    warehouse, landed = Warehouse(spark, str(tmp_path / "warehouse"), BY_DAY), count()
+
+    def deliver(start, rows: list[dict], source: str = "sale_feed") -> None:
+        write_file(tmp_path / source / f"{next(landed)}.parquet", source, rows)
+        start(warehouse, stream_as(spark, str(tmp_path / source), source)).awaitTermination()
+
+    refresh(warehouse, sales_frame(spark, [sale(10)]))
+    deliver(layers.load_silver, [live(1), live(2), live(10)])
+    catch_up_gold(warehouse, DAILY_SUMMARY)
+    deliver(layers.update_daily_summary, [live(3, product="Ladder")])
+    catch_up_gold(warehouse, DAILY_SUMMARY)
+    assert values(warehouse.layer(DAILY_SUMMARY).read(), "daily_revenue") == ["10.00", "30.00"]
+    corrections = [delete(1, 1, minute=9), change(2, 2, minute=9, on=5), delete(3, 4)]
+    merge_changes(warehouse, frame(spark, "sale_changes", corrections), SILVER)
+    deliver(layers.merge_changes, [change(4, 1), change(5, 3, on=6, quantity=2), delete(6, 5)], "sale_changes")
+    deliver(layers.update_top_products, [live(number) for number in (1, 2, 4, 5, 6)])
+    merge_changes(warehouse, frame(spark, "sale_changes", [change(7, 10, quantity=3)]), SILVER)
+    catch_up_gold(warehouse, TOP_PRODUCTS)
+    deliver(layers.update_daily_summary, [live(1)])
+
+    silver = warehouse.silver.read()
+    sales = values(silver, "sale_id", "sale_date", "quantity")
+    assert sales == [(2, day(5), 1), (3, day(6), 2), (6, day(91), 1), (10, day(1), 3)]
+    assert values(warehouse.layer(DAILY_SUMMARY).read()) == values(daily_summary(silver))
+    assert values(warehouse.layer(TOP_PRODUCTS).read()) == values(top_products(silver))
+    require_consistency(warehouse)
+
+
+@pytest.mark.parametrize("size", [1000, 50_000])
+def test_a_batch_of_a_hundred_revisions_writes_a_hundred_rows(spark, tmp_path, size):
+    warehouse, ids = Warehouse(spark, str(tmp_path / "warehouse"), BY_MONTH), range(1, size, size // 100)
+    refresh(warehouse, generate_sales(spark, size), stop_after=SILVER)
+    batches = [
+        (layers.merge_changes, SILVER, "sale_changes", [change(number, number, quantity=99) for number in ids]),
+        (layers.load_bronze, BRONZE, "raw_sales", [delivered(number, 1, str(number), quantity="99") for number in ids]),
+    ]
+    for start, layer, source, rows in batches:
+        before, landed = rows_on_disk(warehouse.root), write_file(tmp_path / f"{source}.parquet", source, rows)
+        start(warehouse, stream_as(spark, landed, source)).awaitTermination()
+        stored = warehouse.layer(layer).read()
+        assert rows_on_disk(warehouse.root) - before == 100
+        assert (stored.count(), values(stored.where("quantity = 99"), "sale_id")) == (size, list(ids))
 
 
 @pytest.mark.parametrize(
