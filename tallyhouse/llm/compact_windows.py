@@ -52,7 +52,8 @@ def passage_overlaps(ours: np.ndarray, theirs: np.ndarray, width: int) -> tuple[
     behind = np.where(following > 0, our_keys - their_keys[following - 1], width).clip(max=width)
     starts, ends = np.maximum(firsts, places - behind + 1), places + ahead - width + 1
     missing = cover_counts(starts[starts < ends], ends[starts < ends], size)
-    return cover_counts(firsts, places + 1, size) - missing, cover_counts(their_firsts, their_places + 1, size) + missing
+    our_sizes, their_sizes = cover_counts(firsts, places + 1, size), cover_counts(their_firsts, their_places + 1, size)
+    return our_sizes - missing, their_sizes + missing
 
 
 def _first_occurrences(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

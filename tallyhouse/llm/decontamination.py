@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import all_of
 from tallyhouse.llm.arrays import bounds_of, to_lists, window_hashes
 from tallyhouse.llm.corpus import KEY, LAST_ID, keyed
 from tallyhouse.llm.steps import keeps_only_result
@@ -61,18 +62,21 @@ def benchmark_matches(
     items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text")).drop("document").distinct()
     size = per_text(F.col("text"), count_tokens, "tokens int")["tokens"]
     items = materialize(items.withColumn("item_tokens", size).withColumn("width", F.least("item_tokens", F.lit(width))))
-    widths = [row.width for row in items.select("width").where(F.col("width") >= min_words).distinct().collect()] or [width]
+    needed = items.select("width").where(F.col("width") >= min_words).distinct()
+    widths = sorted({width, *(row.width for row in needed.collect())})
 
     item_windows, counted = materialize_measured(
         _windows(items, widths, lambda hashes: np.arange(len(hashes)))
         .join(items.drop("text"), [*KEY, "width"])
         .where(F.col("width") - F.size("slots") >= min_words)
-        .selectExpr("window", "id AS item", "variant AS wording", "item_tokens", "place AS item_place", "slots AS given"),
+        .select("window", *KEY, "item_tokens", "place", "slots")
+        .toDF("window", "item", "wording", "item_tokens", "item_place", "given"),
         windows=F.count("*"),
     )
     windows = _windows(keyed(docs), widths, _bloom_filter(item_windows, counted["windows"]))
     found = _consistent_matches(splittable_join(windows, item_windows, "window"))
-    match = F.struct(F.nullif("item", F.lit(LAST_ID)).alias("item_id"), "tokens", "item_tokens", "changed", "start", "end")
+    item_id = F.nullif("item", F.lit(LAST_ID)).alias("item_id")
+    match = F.struct(item_id, "tokens", "item_tokens", "changed", "start", "end")
     return (
         found.where(F.col("tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         .groupBy(KEY)
@@ -146,10 +150,11 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
         F.max("end").alias("end"),
     )
     names, units = (F.expr(f"filter(fillings, filling -> filling.given & 3 = {kind})") for kind in (NAME, UNIT))
-    unique = [F.size(F.array_distinct(side)) == F.size(side) for side in (names["given"], names["slots"], units["given"])]
+    used_once = names["given"], names["slots"], units["given"]
+    unique = [F.size(F.array_distinct(values)) == F.size(values) for values in used_once]
     counted = F.when(F.col("consistent"), F.col("covered")).otherwise(F.col("verbatim"))
     return (
-        alignments.withColumn("consistent", F.least(*unique))
+        alignments.withColumn("consistent", all_of(unique))
         .groupBy(pair)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set(F.array_distinct(counted))))).alias("tokens"),

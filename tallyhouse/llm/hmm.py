@@ -50,7 +50,9 @@ class Hmm:
         emissions = [np.bincount(seen, weights, self.parts()[2].shape[1]) for weights in posteriors]
         return np.hstack([steps[0][2].sum(axis=1, keepdims=True), moves * transitions, emissions])
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _forward(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Per step: the symbols, their chance in each state, the beliefs about the states, and their scales.
 
         The sequences come longest first, a column each, so those still running are always the first columns.

@@ -7,6 +7,7 @@ Every token is counted, under a 64-bit key, in a table that grows with the corpu
 tokens above a fixed share of the corpus go to the tasks. All others, none of which can be a hot key, are joined.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -110,7 +111,8 @@ def train_language_model(
     vocabulary = count_tokens(docs)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = vocabulary.where(F.col("count") > total // max_frequent).toArrow()
-    tokens, counts = (column.to_numpy() for column in frequent.sort_by([("count", "descending"), ("token", "ascending")]))
+    commonest_first = frequent.sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, counts = (column.to_numpy() for column in commonest_first.columns)
     own = min(own_symbols, len(tokens))
     by_class = vocabulary.select(F.pmod("token", F.lit(_CLASSES)).alias("cell"), (F.col("count") + 1.0).alias("amount"))
     promoted = np.bincount(tokens[:own] % _CLASSES, counts[:own] + 1, _CLASSES)
@@ -189,11 +191,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
     )
-    gain = F.coalesce("gain", F.lit(0.0))
+    gain, log_divisor = F.zeroifnull("gain"), math.log10(model.total + model.distinct + 1)
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("log_counts") + gain - F.col("n_tokens") * F.log10(F.lit(model.total + model.distinct + 1))).alias("base_score"),
+        (F.col("log_counts") + gain - F.col("n_tokens") * log_divisor).alias("base_score"),
         (F.col("log_chance") + gain).alias("score"),
     )

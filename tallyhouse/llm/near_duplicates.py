@@ -145,8 +145,8 @@ def _linked_nodes(sketches: DataFrame, nodes: DataFrame, texts: DataFrame, width
     placed = materialize(_with_root(members, roots))
     divided = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("divided")).where("divided")
     unsettled = lookup_join(placed, divided, "band").select("node", "root").distinct()
-    further = _confirmed(_possible_links(candidates.drop("registers").join(unsettled, "node"), percent), candidates, percent)
-    further, found = materialize_measured(further, links=F.count("*"))
+    possible = _possible_links(candidates.drop("registers").join(unsettled, "node"), percent)
+    further, found = materialize_measured(_confirmed(possible, candidates, percent), links=F.count("*"))
     return _roots(roots.union(further)) if found["links"] else roots
 
 

@@ -57,9 +57,7 @@ def judge_by_peers(
     coordinates = list(_COORDINATES)
 
     peers = materialize(_peer_groups(counted, min_peers))
-    memberships = located.where(~F.col("base_failed")).select(
-        F.explode(F.array("source_group", "language_group", _group())).alias("group"), *coordinates
-    )
+    memberships = located.where("NOT base_failed").select(F.explode(_widening_groups()).alias("group"), *coordinates)
     points = materialize(lookup_join(memberships, peers.select("group").distinct(), "group"))
     estimates = robust_estimates(points, coordinates, support)
 
@@ -77,13 +75,15 @@ def _group(*columns: str) -> Column:
     return F.xxhash64(F.to_json(F.array(F.lit(""), *(F.col(name).cast("string") for name in columns))))
 
 
+def _widening_groups() -> Column:
+    return F.array("source_group", "language_group", _group())
+
+
 def _peer_groups(counted: DataFrame, min_peers: int) -> DataFrame:
     """For each ``source_group``, the narrowest ``group`` around it that is large enough, if any."""
     sources = materialize(
         counted.groupBy("source_group", "language_group").agg(F.count_if(~F.col("base_failed")).alias("rows"))
     )
-    around = sources.select(
-        "source_group", "rows", F.posexplode(F.array("source_group", "language_group", _group())).alias("width", "group")
-    )
+    around = sources.select("source_group", "rows", F.posexplode(_widening_groups()).alias("width", "group"))
     large = around.groupBy("group").agg(F.sum("rows").alias("peers")).where(F.col("peers") >= min_peers)
     return lookup_join(around, large, "group").groupBy("source_group").agg(F.min_by("group", "width").alias("group"))

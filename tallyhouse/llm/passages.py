@@ -251,10 +251,11 @@ def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataF
         (shingles, bounds), (starts, ends, asked) = rule.shingles(block), from_spans(rows["excerpts"])
         text = owners(asked)
         lengths = np.minimum(ends, np.diff(bounds)[text]) - starts
+        copied = shingles[ranges(bounds[text] + starts, lengths)].astype(np.uint32)
         return {
             **{name: rows[name].take(text) for name in KEY},
             "excerpt": rows["excerpts"].flatten(),
-            "shingles": to_binary(shingles[ranges(bounds[text] + starts, lengths)].astype(np.uint32), bounds_of(lengths)),
+            "shingles": to_binary(copied, bounds_of(lengths)),
         }
 
     asked_of = requests.groupBy(KEY).agg(F.collect_set("excerpt").alias("excerpts"))
@@ -281,9 +282,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
                 yield named | {"start": firsts + offsets, "end": ends - 1 + offsets + rule.words}
 
     tile_start = F.col("source_start") - F.col("source_start") % _TILE
-    asking = candidates.withColumns(
-        {"excerpt": _excerpt(F.col("start"), F.col("end"), rule), "tile": _excerpt(tile_start, tile_start + _TILE, rule)}
-    )
+    ours, tile = _excerpt(F.col("start"), F.col("end"), rule), _excerpt(tile_start, tile_start + _TILE, rule)
+    asking = candidates.withColumns({"excerpt": ours, "tile": tile})
     requests = asking.select(*KEY, "excerpt").union(asking.select(*_SOURCE, "tile"))
     excerpts = materialize(_excerpts(texts, requests, rule))
     with_ours = splittable_join(asking, excerpts, [*KEY, "excerpt"])

@@ -28,7 +28,8 @@ _TOXIC_FROM, _GOOD_FROM = 0.3, 0.7
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``(doc_id, label)`` from the named column of ``labels``, without the held-out documents."""
-    return read_table(spark, data_dir, "labels").where(~in_fold(*_LABEL_FOLD)).select("doc_id", F.col(name).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_LABEL_FOLD))
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def default_tokenizer_file() -> str:
@@ -37,9 +38,8 @@ def default_tokenizer_file() -> str:
 
 
 def _predictions(scored: DataFrame, positive_from: float) -> DataFrame:
-    predicted = (F.col("score") >= positive_from).cast("int")
-    details = scored.drop("doc_id", "score").columns
-    return scored.select("doc_id", in_fold(*_LABEL_FOLD).alias("held_out"), "score", predicted.alias("predicted"), *details)
+    held_out, predicted = in_fold(*_LABEL_FOLD), (F.col("score") >= positive_from).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def _removal_digest(trimmed: DataFrame, *details: Column | str) -> DataFrame:

@@ -5,7 +5,6 @@ probability ``sigmoid(difference of strengths)``. Preferences fix no zero point,
 bad is drawn afterwards, at a quantile of the strengths of the whole corpus.
 """
 
-import math
 import string
 from dataclasses import dataclass
 

@@ -10,6 +10,8 @@ from tallyhouse.llm.arrays import bounds_of, from_binary, from_lists, merge_inte
 # Half-open, in order, and neither overlapping nor touching.
 SPANS = "array<struct<start: long, end: long>>"
 
+_MAX_CONTINUATION_BYTES = 3
+
 
 def to_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow array of ``SPANS``."""
@@ -34,38 +36,39 @@ def united_spans() -> Column:
     return unite(F.collect_set(F.col("start").cast("long") * 2**32 + F.col("end")))
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The bytes of a text outside its ``SPANS`` of bytes. Texts without any do not pass through Python."""
+def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes of a text outside its ``SPANS`` of bytes. Texts without any do not pass through Python.
+
+    With ``whole_characters``, a character that a span cuts through goes altogether.
+    """
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         (data, bounds), (starts, ends, span_bounds) = from_binary(texts), from_spans(removed)
-        edges = np.column_stack([starts, ends]) + bounds[owners(span_bounds), None]
-        pieces = to_binary(data, np.concatenate([[0], edges.ravel(), [len(data)]]))
-        kept, _ = from_binary(pieces.take(np.arange(0, len(pieces), 2)))
-        return to_binary(kept, bounds - bounds_of(ends - starts)[span_bounds])
+        lowest, highest = bounds[owners(span_bounds)], bounds[owners(span_bounds) + 1]
+        starts, ends = starts + lowest, ends + lowest
+        for _ in range(_MAX_CONTINUATION_BYTES * whole_characters):
+            starts -= (data[starts] >> 6 == 0b10) & (starts > lowest)
+            ends += (data.take(ends, mode="clip") >> 6 == 0b10) & (ends < highest)
+        edges = np.maximum.accumulate(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
+        kept, _ = from_binary(to_binary(data, edges).take(np.arange(0, len(edges), 2)))
+        return to_binary(kept, bounds - bounds_of(np.diff(edges)[1::2])[span_bounds])
 
     whole, touched = text.cast("binary"), F.size(spans) > 0
     return F.when(touched, cut(F.when(touched, whole).otherwise(b""), spans)).otherwise(whole)
 
 
 def rewritten_documents(trimmed: DataFrame) -> DataFrame:
-    """The input rows again, from the ``document``, ``spans`` and ``kept`` that a deduplication returns.
+    """The input rows again, from the ``document`` and ``spans`` that a deduplication returns.
 
     ``text`` is what was kept, less any character that a span cut through, and ``n_chars``, if there is such a
     column, is its length. A document that has been left without a word goes. Untouched rows stay as they are.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(texts: pa.Array) -> pa.Array:
-        return pa.array([text and text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())
-
-    touched, kept = F.size("spans") > 0, F.col("kept").cast("string")
-    text = F.coalesce(whole_characters(F.when(touched & ~F.is_valid_utf8(kept), F.col("kept"))), kept)
+    touched, text = F.size("spans") > 0, without_spans(F.col("document.text"), F.col("spans"), whole_characters=True)
     changed = F.col("document").withField("text", F.col("text"))
     for field in trimmed.schema["document"].dataType:
         if field.name == "n_chars":
             changed = changed.withField(field.name, F.length("text").cast(field.dataType))
     # Exploding no row or one drops a document without the filter that would have the text cut twice.
     rows = F.when(~touched, F.array("document")).when(F.col("text").rlike(r"\S"), F.array(changed))
-    return trimmed.withColumn("text", text).select(F.inline(rows))
+    return trimmed.withColumn("text", text.cast("string")).select(F.inline(rows))

@@ -61,7 +61,8 @@ def read_sentences(texts: Texts) -> Sentences:
         edges = np.delete(edges, ranges(firsts[spelt] + 1, (ends - firsts)[spelt]))
         starts = _cut_every(edges[:-1], edges[1:], _WORD_LETTERS)
         cuts = np.append(starts, len(letters))
-        is_new = run_starts(span_hashes(letters, starts, cuts[1:]), np.searchsorted(letters_before[text_bounds], cuts[1:]))
+        text = np.searchsorted(letters_before[text_bounds], cuts[1:])
+        is_new = run_starts(span_hashes(letters, starts, cuts[1:]), text)
         starts = starts[is_new]
 
         stops = np.flatnonzero((codes == _BREAK) | (is_space & (np.roll(codes, 1) == _STOP)))
@@ -70,7 +71,8 @@ def read_sentences(texts: Texts) -> Sentences:
         words.append(to_binary(letters, cuts).filter(is_new))
         sentence_sizes.append(np.diff(openers, append=len(starts)))
         text_sizes.append(np.diff(np.searchsorted(starts[openers], letters_before[text_bounds])))
-    return Sentences(pa.chunked_array(words), *(bounds_of(np.concatenate(sizes)) for sizes in (sentence_sizes, text_sizes)))
+    word_bounds, bounds = (bounds_of(np.concatenate(sizes)) for sizes in (sentence_sizes, text_sizes))
+    return Sentences(pa.chunked_array(words), word_bounds, bounds)
 
 
 @dataclass(frozen=True)

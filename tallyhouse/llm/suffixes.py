@@ -187,7 +187,8 @@ def _take(suffixes: Suffixes, rows: np.ndarray) -> Suffixes:
 def _pack(gathered: list[Suffixes]) -> Columns:
     buckets = np.concatenate([part["bucket"] for part in gathered])
     present, sizes = np.unique(buckets, return_counts=True)
-    members = np.split(np.argsort(buckets.astype(np.min_scalar_type(present[-1])), kind="stable"), bounds_of(sizes)[1:-1])
+    by_bucket = np.argsort(buckets.astype(np.min_scalar_type(present[-1])), kind="stable")
+    members = np.split(by_bucket, bounds_of(sizes)[1:-1])
     parcels, compressor = {"bucket": present}, zstandard.ZstdCompressor(level=1)
     for name, dtype in _FIELDS.items():
         values = np.concatenate([part.pop(name) for part in gathered]).astype(dtype, copy=False)

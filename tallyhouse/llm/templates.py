@@ -40,8 +40,10 @@ _GAP, _SEPARATOR, _LOWER, _UPPER, _DIGIT, _SIGN, _IDEOGRAPH = range(7)
 def _character_class(character: str) -> int:
     if character.isdigit():
         return _DIGIT
+    if character.isalpha() and unicodedata.east_asian_width(character) == "W":
+        return _IDEOGRAPH
     if character.isalpha():
-        return _IDEOGRAPH if unicodedata.east_asian_width(character) == "W" else _UPPER if character.isupper() else _LOWER
+        return _UPPER if character.isupper() else _LOWER
     if character in "%°" or unicodedata.category(character) == "Sc":
         return _SIGN
     return _SEPARATOR if character in ".,:/" else _GAP
@@ -52,7 +54,7 @@ def _lexicon() -> tuple[np.ndarray, np.ndarray]:
     kinds = {unit + ending: UNIT for unit in _UNITS for ending in ("", "s")}
     kinds |= dict.fromkeys(_NUMBER_WORDS, NUMBER) | dict.fromkeys(_OPENERS, WORD)
     bounds = bounds_of(np.array([len(word) for word in kinds]))
-    hashes = span_hashes(np.array([ord(letter) for word in kinds for letter in word], np.uint32), bounds[:-1], bounds[1:])
+    hashes = span_hashes(np.array(list(map(ord, "".join(kinds))), np.uint32), bounds[:-1], bounds[1:])
     return np.sort(hashes), np.array(list(kinds.values()), np.uint8)[np.argsort(hashes)]
 
 

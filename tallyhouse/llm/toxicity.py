@@ -164,8 +164,9 @@ def _telling_words(examples: DataFrame, count: int) -> pa.Array:
 def _log_likelihood_ratio(toxic: Column, uses: Column, usual_share: float) -> Column:
     """How much better its own share of toxic uses explains a word than the usual one; 0 unless it is higher."""
     expected = uses * usual_share
-    terms = [F.zeroifnull(seen * F.log(seen / due)) for seen, due in ((toxic, expected), (uses - toxic, uses - expected))]
-    return F.when(toxic > expected, terms[0] + terms[1]).otherwise(0.0)
+    of_toxic = toxic * F.log(toxic / expected)
+    of_clean = F.zeroifnull((uses - toxic) * F.log((uses - toxic) / (uses - expected)))
+    return F.when(toxic > expected, of_toxic + of_clean).otherwise(0.0)
 
 
 def _deciding_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
