@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-rows", commands.load_rows, "Parquet text rows with row_id and delivery_id")
     add("load-csv", commands.load_csv, "CSV file, folder or pattern")
     add("load-orders", commands.load_orders, "folder with lineitem, part, supplier, nation and region")
+    add("consolidate", commands.consolidate, "folder with source_sales, raw_sales, reseller_sales and sale_feed")
 
     add("correct", commands.correct).add_argument("--changes", required=True, help="Parquet table of changes")
     add("catch-up", commands.catch_up).add_argument("layer", choices=(DAILY_SUMMARY, TOP_PRODUCTS))
@@ -59,6 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("first", type=date.fromisoformat, help="first date, as yyyy-mm-dd")
     command.add_argument("last", type=date.fromisoformat, help="last date, included")
     command.add_argument("--changes", help="Parquet table of changes that bronze has not taken yet")
+    command = add("archive", commands.archive)
+    command.add_argument("as_of", type=date.fromisoformat, help="last date of the window, as yyyy-mm-dd")
+    command.add_argument("--days", type=int, default=90, help="length of the window")
     command = add("stream", commands.stream, "folder in which Parquet files land")
     command.set_defaults(partition_by="day")
     command.add_argument("job", choices=commands.STREAMS)

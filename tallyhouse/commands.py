@@ -15,11 +15,22 @@ from tallyhouse.contracts.model import FAIL_LOAD, ContractError, format_contract
 from tallyhouse.contracts.sales import LAYERS, SALE_COLUMNS, TERMS
 from tallyhouse.contracts.validation import enforce_layer, validate_layer
 from tallyhouse.operators.changes import apply_changes
-from tallyhouse.plans import audits, catalog, corrections, exports, incremental, ingest, layers, refresh
+from tallyhouse.plans import (
+    audits,
+    catalog,
+    consolidation,
+    corrections,
+    exports,
+    incremental,
+    ingest,
+    layers,
+    refresh,
+    retention,
+)
 from tallyhouse.plans.status import layer_status, run_ranking
 from tallyhouse.queries.index import all_queries
 from tallyhouse.sources.csv_files import read_lines
-from tallyhouse.sources.inputs import input_path, read_as, stream_as
+from tallyhouse.sources.inputs import input_path, read_as, read_input, stream_as
 from tallyhouse.sources.star_schema import STAR_TABLES
 from tallyhouse.sources.synthetic import generate_sales
 from tallyhouse.storage import files
@@ -100,6 +111,19 @@ def load_orders(warehouse: Warehouse, source: str) -> None:
     _print_report(ingest.extract_orders(warehouse, star))
 
 
+def consolidate(warehouse: Warehouse, source: str) -> None:
+    """Rebuild all layers from a folder with the extract, the deliveries, the resellers' rows and the feed."""
+    inputs = (read_input(warehouse.spark, source, name) for name in consolidation.SOURCES)
+    consolidation.consolidate_sources(warehouse, *inputs)
+    _print_sizes(warehouse, *LAYERS, consolidation.DROPPED_ROWS)
+
+
+def archive(warehouse: Warehouse, as_of: date, days: int) -> None:
+    """Move the sales before a window of days to the archive, and bring all layers in line."""
+    retention.archive_expired_sales(warehouse, as_of, days)
+    _print_report(layer_status(warehouse))
+
+
 def correct(warehouse: Warehouse, changes: str) -> None:
     """Carry corrections and cancellations through all four layers."""
     incremental.incremental_refresh(warehouse, read_as(warehouse.spark, changes, "sale_changes"))

@@ -1,5 +1,7 @@
 """Adding live sales to bronze or silver, each exactly once however often and however late it is delivered."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _MAX_ID_RANGES = 16
 
 @scratch_scope()
 def add_new_sales(warehouse: Warehouse, layer: str, sales: DataFrame) -> None:
-    """Append the sales whose id the layer neither holds nor has absorbed a change to. Copies must be exact.
+    """Append the sales whose id is not stored, archived or changed yet. Copies of a sale must be exact.
 
     A change decides its sale whenever the sale itself arrives, so one that was deleted does not come back.
     """
@@ -39,11 +41,11 @@ def add_new_sales(warehouse: Warehouse, layer: str, sales: DataFrame) -> None:
 
 def _known_ids(warehouse: Warehouse, layer: str, base: Snapshot) -> DataFrame:
     table = warehouse.layer(layer)
-    known = table.read(base).select("sale_id").union(table.changes(base.notes.get(JOURNAL, [])).select("sale_id"))
+    owners = [table.read(base), table.changes(base.notes.get(JOURNAL, [])), warehouse.archive.read()]
     if layer == SILVER:
         # A sale that silver has rejected still owns its id.
-        return known.union(warehouse.bronze.read().where(~passes_quality()).select("sale_id"))
-    return known
+        owners.append(warehouse.bronze.read().where(~passes_quality()))
+    return reduce(DataFrame.union, (rows.select("sale_id") for rows in owners))
 
 
 def _near_ids_of(sales: DataFrame) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.sales import SALE_COLUMNS
-from tallyhouse.quality import deliveries
+from tallyhouse.quality import deliveries, resends
 from tallyhouse.queries.common import CSV_VIEW, SALE, TYPED_VIEW, month_sql
 from tallyhouse.sources.csv_files import file_layouts
 from tallyhouse.sources.inputs import read_input
@@ -124,3 +124,30 @@ SELECT column_name, count(*) AS rows_checked, count(*) - count(text) AS null_cou
        count(*) FILTER (text = '') AS empty_count, max(length(text)) AS max_length,
        count(DISTINCT text) AS distinct_count
 FROM raw_sales UNPIVOT INCLUDE NULLS (text FOR column_name IN ({SALE})) GROUP BY column_name"""
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier delivery that each resend corrects, and how many of its rows differ."""
+    return resends.resent_deliveries(read_input(spark, data_dir, "raw_sales"))
+
+
+RESENT_DELIVERIES_SQL = f"""
+WITH {TYPED_VIEW},
+sent AS (
+    SELECT delivery_id, sale_id, to_json([sale_date_text, product, region, quantity_text, unit_price_text]) AS texts,
+           min(row_id) OVER (PARTITION BY delivery_id) AS arrival
+    FROM typed),
+ids AS (SELECT DISTINCT delivery_id, arrival, sale_id FROM sent WHERE sale_id IS NOT NULL),
+pairs AS (
+    SELECT new.delivery_id, old.delivery_id AS corrects_delivery_id, count(*) AS shared_ids
+    FROM ids new JOIN ids old ON new.sale_id = old.sale_id AND old.arrival < new.arrival
+    GROUP BY new.delivery_id, old.delivery_id, old.arrival
+    QUALIFY row_number() OVER (PARTITION BY new.delivery_id ORDER BY count(*) DESC, old.arrival DESC) = 1),
+compared AS (
+    SELECT pairs.*, (SELECT bool_or(old.texts = new.texts) FROM sent old
+                     WHERE old.delivery_id = corrects_delivery_id AND old.sale_id = new.sale_id) AS same
+    FROM pairs JOIN sent new USING (delivery_id))
+SELECT delivery_id, corrects_delivery_id, shared_ids, count(*) AS row_count, count(*) FILTER (same) AS same_rows,
+       count(*) FILTER (NOT same) AS changed_rows, count(*) - count(same) AS unmatched_rows,
+       (SELECT count(*) FROM ids WHERE ids.delivery_id = corrects_delivery_id) - shared_ids AS missing_ids
+FROM compared GROUP BY delivery_id, corrects_delivery_id, shared_ids"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.contracts.sales import DAILY_SUMMARY, SALE_COLUMNS
-from tallyhouse.plans import ingest
+from tallyhouse.plans import consolidation, ingest
 from tallyhouse.queries.common import CSV_VIEW, REVENUE, SALE, TYPED_VIEW, daily_summary_sql, silver_sql, typed_sql
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.star_schema import STAR_TABLES
@@ -104,3 +104,25 @@ SELECT * FROM (
     FROM lineitem JOIN part ON l_partkey = p_partkey JOIN supplier ON l_suppkey = s_suppkey
     JOIN nation ON s_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey)
 WHERE COLUMNS(*) IS NOT NULL"""
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all four sources of sales into one warehouse, and total its silver by source and date."""
+    warehouse = Warehouse.temporary(spark)
+    consolidation.consolidate_sources(warehouse, *(read_input(spark, data_dir, name) for name in consolidation.SOURCES))
+    return consolidation.revenue_by_source(warehouse)
+
+
+CONSOLIDATE_SOURCES_SQL = f"""
+WITH {TYPED_VIEW},
+sent AS (
+    SELECT DISTINCT * REPLACE (try_cast(round(unit_price, 2) AS DECIMAL(10,2)) AS unit_price) FROM (
+        SELECT 'source_sales' AS source, '' AS reseller, {SALE} FROM source_sales
+        UNION ALL SELECT 'reseller_sales', reseller, {SALE} FROM reseller_sales
+        UNION ALL SELECT 'sale_feed', '', {SALE} FROM (SELECT *, CAST(sold_at AS DATE) AS sale_date FROM sale_feed))),
+sales AS (
+    (SELECT source, {SALE} FROM sent WHERE COLUMNS(*) IS NOT NULL
+     QUALIFY count(*) OVER (PARTITION BY source, reseller, sale_id) = 1)
+    UNION ALL (SELECT 'raw_sales', {SALE} FROM typed WHERE usable QUALIFY {_LAST_OF_SALE}))
+SELECT source, sale_date, count(*) AS sale_count, CAST(sum(quantity) AS BIGINT) AS units, sum({REVENUE}) AS revenue
+FROM sales WHERE quantity > 0 AND unit_price > 0 GROUP BY source, sale_date"""

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, SILVER, TOP_PRODUCTS
 from tallyhouse.operators.gold import daily_revenue, product_totals
 from tallyhouse.operators.silver import to_silver
-from tallyhouse.quality import runs, values
-from tallyhouse.queries.common import GOLD_VIEWS, REVENUE, SILVER_VIEW, month_sql, source_sales, source_silver
+from tallyhouse.quality import completeness, runs, values
+from tallyhouse.queries.common import (
+    GOLD_VIEWS,
+    LIVE_VIEW,
+    REVENUE,
+    SILVER_VIEW,
+    month_sql,
+    source_sales,
+    source_silver,
+)
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.streaming.feed import valid_sales
 
 _TARGETS_VIEW = """
 targets(layer, sla_minutes) AS (
@@ -155,3 +164,25 @@ FROM run_log build JOIN run_log upstream ON upstream.run_id = build.run_id AND u
     WHEN build.layer = 'silver_sales' THEN 'bronze_sales'
     WHEN build.layer IN ('gold_daily_summary', 'gold_top_products') THEN 'silver_sales' END
 WHERE build.status = 'success' GROUP BY build.run_id, build.layer, build.started_at HAVING problem IS NOT NULL"""
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's live revenue had been sent when it ended, and how long the rest took."""
+    return completeness.feed_completeness(valid_sales(read_input(spark, data_dir, "sale_feed")))
+
+
+FEED_COMPLETENESS_SQL = f"""
+WITH {LIVE_VIEW},
+waits AS (
+    SELECT *, greatest((epoch_us(sent_at) - epoch_us(CAST(sale_date + 1 AS TIMESTAMP)) + 999999) // 1000000, 0) AS wait
+    FROM live),
+running AS (
+    SELECT *, sum(revenue) OVER (PARTITION BY sale_date ORDER BY wait) AS so_far,
+           sum(revenue) OVER (PARTITION BY sale_date) AS whole
+    FROM waits)
+SELECT sale_date, count(*) AS sale_count, sum(revenue) AS final_revenue,
+       coalesce(sum(revenue) FILTER (wait = 0), 0) AS revenue_at_close,
+       coalesce(sum(revenue) FILTER (wait <= 7200), 0) AS revenue_at_target,
+       min(wait) FILTER (so_far * 100 >= whole * 99) AS seconds_to_99,
+       min(wait) FILTER (so_far * 1000 >= whole * 999) AS seconds_to_99_9, max(wait) AS seconds_to_final
+FROM running GROUP BY sale_date"""

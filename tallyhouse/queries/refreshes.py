@@ -1,12 +1,14 @@
 """Whole refreshes: plain, interrupted or refused, and what can be looked up after them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import SILVER
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.intake import typed_sales
-from tallyhouse.plans import audits, catalog, status
+from tallyhouse.plans import audits, catalog, retention, status
 from tallyhouse.plans.refresh import refresh, refresh_from, resume_refresh
 from tallyhouse.queries.common import (
     CHANGE_VIEWS,
@@ -20,11 +22,12 @@ from tallyhouse.queries.common import (
 )
 from tallyhouse.queries.layers import BRONZE_PROFILE_SQL, GOLD_PROFILE_SQL, SILVER_PROFILE_SQL
 from tallyhouse.sources.inputs import input_path, read_input
+from tallyhouse.storage.table import BY_MONTH
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+def _refreshed(spark: SparkSession, data_dir: str, partitioning: str | None = None) -> Warehouse:
+    warehouse = Warehouse.temporary(spark, partitioning)
     refresh_from(warehouse, input_path(data_dir, "source_sales")).require_success()
     return warehouse
 
@@ -131,3 +134,18 @@ UNION ALL SELECT 2, *, count(*) OVER () FROM ({top_products_sql("corrected_silve
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, and publish the contract's terms together with what every stored column holds."""
     return catalog.publish_catalog(_refreshed(spark, data_dir))
+
+
+def archive_expired_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, archive all but the 90 days up to the end of March 2026, and show where each product's sales are."""
+    warehouse = _refreshed(spark, data_dir, BY_MONTH)
+    retention.archive_expired_sales(warehouse, date(2026, 3, 31), days=90)
+    return retention.sales_by_place(warehouse)
+
+
+ARCHIVE_EXPIRED_SALES_SQL = f"""
+WITH recent AS (FROM source_sales WHERE sale_date >= '2026-01-01'), silver AS ({silver_sql("recent")})
+SELECT * FROM (
+    SELECT product, count(*) FILTER (sale_date < '2026-01-01') AS archived_rows, count(*) - archived_rows AS bronze_rows
+    FROM source_sales GROUP BY product)
+LEFT JOIN ({top_products_sql("silver")}) USING (product)"""

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.contracts.sales import BRONZE, LAYERS, SILVER
+from tallyhouse.contracts.sales import BRONZE, LAYERS, SALE_TYPES, SILVER
 from tallyhouse.storage import files
 from tallyhouse.storage.history import RunHistory
 from tallyhouse.storage.layer import JOURNAL, Layer
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import BY_MONTH, Table
 
 # Folders without further tables in them.
 _NOT_SEARCHED = ("data", "manifests", "checkpoints", "run_history", "runs", JOURNAL)
@@ -53,6 +53,11 @@ class Warehouse:
         """The sales that count as revenue."""
         return self.layer(SILVER)
 
+    @property
+    def archive(self) -> Table:
+        """The sales that have expired from bronze."""
+        return self.table("archive", SALE_TYPES, BY_MONTH)
+
     @property
     def history(self) -> RunHistory:
         """The record of every layer build."""
