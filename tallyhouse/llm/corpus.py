@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.inputs import input_path
+from tallyhouse.storage.scratch import materialize_measured
 
 # What tells documents apart even where an id is missing or used twice. Rows that agree in both are repeats.
 KEY = ["id", "variant"]
@@ -32,18 +33,27 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """The ``size`` rows in which the columns ``by`` hash lowest, or all rows if there are no more.
+
+    Only a few times as many are ever brought together for sorting.
+    """
+    stored, counted = materialize_measured(rows, rows=F.count("*"))
+    lot = F.xxhash64(*by)
+    stands_a_chance = lot / 2.0**64 + 0.5 <= (2 * size + 1000) / max(counted["rows"], 1)
+    return stored.where(stands_a_chance).orderBy(lot, *by).limit(size)
+
+
 def label_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``(doc_id, label)`` for at most ``max_examples`` of the documents, drawn by a hash of the id.
 
     Labels other than 0 and 1, and those of a document that has both, are left out.
     """
-    return (
+    usable = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-        .select("doc_id", "label")
     )
+    return bounded_sample(usable.select("doc_id", "label"), max_examples, "doc_id")

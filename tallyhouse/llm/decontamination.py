@@ -40,7 +40,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """The rows that match no benchmark item, unchanged."""
-    matches = benchmark_matches(docs, benchmark, **settings).select(KEY).hint("shuffle_hash")
+    matches = benchmark_matches(docs, benchmark, **settings).select(KEY)
     return splittable_join(keyed(docs).drop("text"), matches, KEY, "anti").select("document.*")
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import find, from_binary, to_binary
-from tallyhouse.llm.corpus import label_sample
+from tallyhouse.llm.corpus import bounded_sample, label_sample
 from tallyhouse.llm.linear import logistic_loss, maximise_margins
 from tallyhouse.llm.statistics import byte_counts, text_counts
 from tallyhouse.llm.texts import Columns, Texts, per_text
 from tallyhouse.operators.keyed import lookup_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_scope
 
 # Bytes whose share of a text is a feature. Letters are pooled, so that no language is preferred.
 _BYTE_CLASSES = [
@@ -71,6 +71,7 @@ class Ranker:
         return per_text(text, weigh, "strength double")["strength"]
 
 
+@scratch_scope()
 def preferences_from_labels(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, rivals: int = 3
 ) -> DataFrame:
@@ -88,6 +89,7 @@ def preferences_from_labels(
     return docs.sparkSession.createDataFrame(pa.table(pairs))
 
 
+@scratch_scope()
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 60_000, penalty: float = 1e-7) -> Ranker:
     """Minimise the mean logistic loss on the feature differences of ``(winner_id, loser_id)`` pairs.
 
@@ -96,7 +98,7 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 60_000,
     texts are equally strong.
     """
     ends = ["winner_id", "loser_id"]
-    pairs = preferences.select(ends).dropna().orderBy(F.xxhash64(*ends), *ends).limit(max_pairs).toArrow()
+    pairs = bounded_sample(preferences.select(ends).dropna(), max_pairs, *ends).toArrow()
     winner_ids, loser_ids = (pairs[name].to_numpy() for name in ends)
     named = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.union1d(winner_ids, loser_ids)}))
 
@@ -143,7 +145,7 @@ def quantile_threshold(strengths: DataFrame, reject: float | DataFrame) -> float
     if not isinstance(reject, DataFrame):
         return float(cuts[np.searchsorted(shares, reject, "right") - 1] / _STEPS_PER_UNIT)
     losses = np.append(0, np.cumsum(merits))
-    lowest, *_, highest = np.repeat(np.flatnonzero(losses == losses.min()), 2)
+    lowest, highest = np.flatnonzero(losses == losses.min())[[0, -1]]
     if lowest == 0:
         return float(cuts[0] / _STEPS_PER_UNIT)
     # Where several quantiles do equally well, the middle of their range leaves the most room for error.
