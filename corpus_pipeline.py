@@ -5,22 +5,25 @@ Each stage takes a session, the documents that the stage before it kept, and the
 passes through as one, and the operators' docstrings say what becomes of nulls and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
-from tallyhouse.llm.packing import pack_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces
 from tallyhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, default_tokenizer_file, training_labels
 from tallyhouse.llm.ranking import drop_low_quality, fit_ranker, preferences_from_labels
 from tallyhouse.llm.spans import rewritten_documents
 from tallyhouse.llm.steps import run_stages
 from tallyhouse.llm.suffixes import remove_repeats
 from tallyhouse.llm.tokens import token_pieces
+from tallyhouse.session import start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects. Without labels of both kinds among ``docs``, it rejects nothing."""
+    """Drop what the quality ranker rejects. It rejects nothing unless some of ``docs`` are labelled as bad."""
     labels = training_labels(spark, sf_dir, "quality")
     return drop_low_quality(docs, fit_ranker(docs, preferences_from_labels(docs, labels)), reject=labels)
 
@@ -57,3 +60,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
     return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write one row per training sequence to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(start_session(), options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
