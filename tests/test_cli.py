@@ -1,6 +1,7 @@
 """The command line, from arguments to printed results and exit status."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -39,7 +40,8 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path):
     assert run("export", "silver_sales")[1][0]["count"] == 2
     assert run("ranking", str(refreshed["run"]["run_id"]))[1][0]["count"] == 1
     assert run("fold", "silver_sales") == (0, [{"layer": "silver_sales", "version": 2}])
-    assert len(run("unused")[1]) == 5
+    superseded = [Path(folder["path"]).parts[-3] for folder in run("unused")[1]]
+    assert superseded == ["bronze_sales", "gold_daily_summary", "silver_sales"]
 
 
 def test_a_refused_load_exits_with_a_failure(run, tmp_path):
