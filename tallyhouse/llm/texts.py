@@ -108,6 +108,8 @@ def map_batches(
         for columns in compute(batches):
             if (batch := pa.RecordBatch.from_pydict(dict(columns), arrow_schema)).num_rows:
                 yield batch
+        # Workers outlive their tasks, and would otherwise hold on to their greatest need so far.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -134,6 +136,7 @@ def per_text(text: Column, compute: Callable[[Texts], Columns], schema: str, blo
     def of_texts(column: pa.Array) -> pa.Array:
         parts = [dict(compute(texts)) for _, texts in text_blocks(column, block_bytes)]
         table = pa.Table.from_batches([pa.RecordBatch.from_pydict(part, arrow_schema) for part in parts], arrow_schema)
+        pa.default_memory_pool().release_unused()
         return table.to_struct_array().combine_chunks()
 
     return of_texts(text.cast("binary"))

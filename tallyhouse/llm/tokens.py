@@ -36,20 +36,19 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one block of the texts after another: its rows, their ids and the bounds of each row's ids."""
-        data, bounds = from_binary(texts)
-        parts = blocks(np.diff(bounds), BLOCK_BYTES)
+        parts = list(blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES))
         if not self._by_word:
             for part in parts:
                 yield part, *self._ids(texts[part].to_pylist())
             return
 
-        cuts = _word_cuts(data, bounds)
-        words, first_words = pc.dictionary_encode(to_binary(data, cuts)), np.searchsorted(cuts, bounds)
-        ids_of_word = self._encode_words(words.dictionary)
-        for part in parts:
-            firsts = first_words[part.start : part.stop + 1]
-            ids, word_bounds = from_lists(ids_of_word.take(words.indices[firsts[0] : firsts[-1]]))
-            yield part, ids.to_numpy(), word_bounds[firsts - firsts[0]]
+        chunks, text_bounds = zip(*(_words(texts[part]) for part in parts))
+        words = pc.dictionary_encode(pa.chunked_array(chunks)).combine_chunks()
+        ids_of_word, first = self._encode_words(words.dictionary), 0
+        for part, bounds in zip(parts, text_bounds):
+            ids, word_bounds = from_lists(ids_of_word.take(words.indices[first : first + bounds[-1]]))
+            first += bounds[-1]
+            yield part, ids.to_numpy(), word_bounds[bounds]
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -67,6 +66,13 @@ class _Encoder:
         return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, each with the space before it, and the bounds of each text's words."""
+    data, bounds = from_binary(texts)
+    cuts = _word_cuts(data, bounds)
+    return to_binary(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The given bounds, and each space beside a printable ASCII character. No token reaches across these."""
     printable = data - ord("!") <= ord("~") - ord("!")
