@@ -38,9 +38,9 @@ def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
 
     Only a few times as many are ever brought together for sorting.
     """
-    stored, counted = materialize_measured(rows, rows=F.count("*"))
+    stored, counted = materialize_measured(rows, total=F.count("*"))
     lot = F.xxhash64(*by)
-    stands_a_chance = lot / 2.0**64 + 0.5 <= (2 * size + 1000) / max(counted["rows"], 1)
+    stands_a_chance = lot / 2.0**64 + 0.5 <= (2 * size + 1000) / max(counted["total"], 1)
     return stored.where(stands_a_chance).orderBy(lot, *by).limit(size)
 
 
