@@ -34,6 +34,7 @@ from tallyhouse.sources.inputs import input_path, read_as, read_input, stream_as
 from tallyhouse.sources.star_schema import STAR_TABLES
 from tallyhouse.sources.synthetic import generate_sales
 from tallyhouse.storage import files
+from tallyhouse.storage.updates import gather_periods
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import layers as layer_streams
 from tallyhouse.streaming import monitors
@@ -144,8 +145,9 @@ def merge(warehouse: Warehouse, layer: str, changes: str) -> None:
 
 
 def fold(warehouse: Warehouse, layer: str) -> None:
-    """Fold the revisions that streams have laid over bronze or silver into its files."""
+    """Fold what streams have laid over or appended to bronze or silver into a few files per period."""
     corrections.fold_revisions(warehouse.layer(layer))
+    gather_periods(warehouse.layer(layer))
     _print_version(warehouse, layer)
 
 

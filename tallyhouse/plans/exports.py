@@ -6,6 +6,7 @@ A layer that has not been built yet is delivered as no records.
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import schema_text
 from tallyhouse.storage.warehouse import Warehouse
 
+_THIS_RUN = uuid4().hex
+
 
 @dataclass(frozen=True)
 class Export:
@@ -46,19 +49,22 @@ def export_records(warehouse: Warehouse, name: str, rows: DataFrame, total_rows:
 
     Dates become ``yyyy-MM-dd`` strings and amounts exact numbers. The records lie in ``exports/<name>``, with
     their count and types in its ``_EXPORT``. They are written elsewhere first, so a consumer never finds
-    half a delivery. The previous one is put aside, where it is listed as unused.
+    half a delivery. The previous one is removed if this run made it, and otherwise put aside as unused.
     """
     spark, root, counted = warehouse.spark, f"{warehouse.root.rstrip('/')}/exports", Observation()
     aside = files.OwnFolder(spark, f"{root}/data", name)
     observed = rows.observe(counted, F.count("*").alias("records"))
     observed.write.option("ignoreNullFields", False).json(f"{aside.path}/next")
     export = Export(f"{root}/{name}", dict(rows.dtypes), counted.get["records"], total_rows)
-    files.create_text(spark, f"{aside.path}/next/_EXPORT", json.dumps(asdict(export)))
+    files.create_text(spark, f"{aside.path}/next/_EXPORT", json.dumps(asdict(export) | {"made_by": _THIS_RUN}))
 
-    if has_previous := files.exists(spark, export.path):
+    is_anothers = False
+    if files.exists(spark, export.path):
+        note = f"{export.path}/_EXPORT"
+        is_anothers = not (files.exists(spark, note) and _THIS_RUN in files.read_text(spark, note))
         files.rename(spark, export.path, f"{aside.path}/previous")
     files.rename(spark, f"{aside.path}/next", export.path)
-    if not has_previous:
+    if not is_anothers:
         aside.remove()
     return export
 

@@ -1,5 +1,6 @@
 """Changing part of a stored table. Only the periods that an update reaches are read or rewritten."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -32,6 +33,14 @@ def replace_rows(
     return table.extend(base, table.stage(kept.unionByName(new, allowMissingColumns=True), base), notes, periods)
 
 
+def gather_periods(table: Table) -> None:
+    """Rewrite the periods that appends have spread over several folders, so that they are read from few files."""
+    base = table.snapshot()
+    folders = Counter(period for held in base.folders.values() for period in held)
+    if spread := {period for period, count in folders.items() if count > 1}:
+        table.extend(base, table.stage(table.read(base, spread), base), replacing=spread)
+
+
 def stage_unseen(table: Table, base: Snapshot, rows: DataFrame, key: str) -> Snapshot:
     """Stage one copy of each row whose key ``base`` does not hold yet.
 

@@ -105,12 +105,18 @@ def test_a_warehouse_not_yet_built_serves_no_rows(warehouse):
     assert (sample.count, sample.total_rows, sample.read(warehouse.spark).count()) == (0, 0, 0)
 
 
-def test_an_export_takes_the_place_of_the_one_before(spark, warehouse):
+def test_an_export_takes_the_place_of_the_one_before(spark, warehouse, monkeypatch):
     for sale_ids in ([1, 2], [3]):
         warehouse.bronze.replace(sales_frame(spark, [sale(sale_id) for sale_id in sale_ids]))
         export = exports.export_layer(warehouse, BRONZE)
     assert records(export) == [sale(3) | {"sale_date": "2026-01-01"}]
     assert values(spark.read.json(f"{warehouse.root}/exports/{BRONZE}"), "sale_id") == [3]
+    assert len(list(Path(warehouse.root, "exports").rglob("_EXPORT"))) == 1
+
+    monkeypatch.setattr(exports, "_THIS_RUN", "a later run")
+    exports.export_records(warehouse, BRONZE, sales_frame(spark, [sale(4)]))
+    (aside,) = (path for path in warehouse.unused_paths() if "/exports/" in path)
+    assert [values(spark.read.json(path), "sale_id") for path in (export.path, f"{aside}/previous")] == [[4], [3]]
 
 
 def test_refreshes_leave_two_copies_of_the_sales_but_the_ranking_of_every_run(spark, warehouse):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts.sales import SALE_TYPES
 from tallyhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.storage.table import BY_DAY, Table
-from tallyhouse.storage.updates import accumulate, insert_unseen, replace_rows
+from tallyhouse.storage.updates import accumulate, gather_periods, insert_unseen, replace_rows
 from tallyhouse.storage.warehouse import Warehouse
 from tests.rows import day, files_by_date, sale, sales_frame, values
 
@@ -97,12 +97,13 @@ def test_accumulating_adds_to_existing_rows_and_starts_new_ones(spark, tmp_path)
     assert values(totals.read()) == [(day(1), 1), (day(2), 2), (day(3), 1)]
 
 
-def test_no_append_rewrites_an_earlier_one(spark, table):
+def test_appends_rewrite_nothing_until_they_are_gathered(spark, table):
     earlier = set()
     for number in range(1, 7):
         assert table.append(sales_frame(spark, [sale(number)])).version == number
         assert earlier < (earlier := set(table.read().inputFiles()))
-    assert values(table.read(), "sale_id") == [1, 2, 3, 4, 5, 6]
+    gather_periods(table)
+    assert (values(table.read(), "sale_id"), len(table.read().inputFiles())) == ([1, 2, 3, 4, 5, 6], 1)
 
 
 def test_replacements_remove_their_own_superseded_folders_and_no_others(spark, table):
