@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     def count(texts: Texts, _: pa.RecordBatch) -> Columns:
         return dict(zip(("token", "count"), pc.value_counts(token_keys(texts)[0]).flatten()))
 
-    counted = map_texts(docs.select(F.col("text").cast("string")), count, "token long, count long", _BLOCK_BYTES)
+    counted = map_texts(docs.select("text"), count, "token long, count long", _BLOCK_BYTES)
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
 
 

@@ -19,6 +19,8 @@ Columns = Mapping[str, Any]
 NEWLINE = ord("\n")
 # Small enough for a block's intermediate arrays to stay in the processor's cache.
 BLOCK_BYTES = 2**18
+# What a text counts for beyond its length, since even an empty one gets a row of results.
+_BYTES_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def fold_case(character: str) -> int:
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """An array of texts in blocks, each with the rows that it holds."""
-    for part in blocks(pc.binary_length(column).fill_null(0).to_numpy(), block_bytes):
+    for part in blocks(pc.binary_length(column).fill_null(0).to_numpy() + _BYTES_PER_ROW, block_bytes):
         yield part, Texts.of(column[part])
 
 
@@ -124,7 +126,7 @@ def map_texts(
             for part, texts in text_blocks(batch["text"], block_bytes):
                 yield compute(texts, batch[part])
 
-    return map_batches(rows, run, schema)
+    return map_batches(rows.withColumn("text", F.col("text").cast("string")), run, schema)
 
 
 def per_text(text: Column, compute: Callable[[Texts], Columns], schema: str, block_bytes: int = BLOCK_BYTES) -> Column:
