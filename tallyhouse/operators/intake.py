@@ -7,7 +7,7 @@ from tallyhouse.contracts.sales import SALE_COLUMNS, SALE_TYPES
 from tallyhouse.functions.conversion import from_text
 from tallyhouse.functions.logic import any_null, first_label, joined_labels
 from tallyhouse.functions.money import sale_revenue
-from tallyhouse.operators.keyed import latest_by, lookup_join
+from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.operators.silver import passes_quality
 
 NULL_FIELD = "null_field"
@@ -38,9 +38,18 @@ def typed_sales(text_rows: DataFrame) -> DataFrame:
 
 
 def latest_versions(typed: DataFrame) -> DataFrame:
-    """The last delivered row of each sale, and in ``replaced_rows`` how many earlier ones it stands for."""
-    replaced = (F.count("*") - 1).alias("replaced_rows")
-    return latest_by(typed.select(*SALE_COLUMNS, *LINEAGE), ["sale_id"], ["row_id"], replaced)
+    """The last delivered row of each sale, and in ``replaced_rows`` how many earlier ones it stands for.
+
+    Few sales are resent, so those are found first and the others are not sorted. No row id may occur twice.
+    """
+    marked = lookup_join(typed.select(*SALE_COLUMNS, *LINEAGE), _resent_sales(typed), "sale_id", "left")
+    latest = marked.where(F.col("row_id") == F.coalesce("last_row_id", "row_id"))
+    return latest.select(*SALE_COLUMNS, *LINEAGE, F.zeroifnull("replaced_rows").alias("replaced_rows"))
+
+
+def _resent_sales(typed: DataFrame) -> DataFrame:
+    figures = F.max("row_id").alias("last_row_id"), (F.count("*") - 1).alias("replaced_rows")
+    return typed.groupBy("sale_id").agg(*figures).where(F.col("replaced_rows") > 0)
 
 
 def refused_deliveries(raw: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -82,13 +91,7 @@ def row_outcomes(raw: DataFrame) -> DataFrame:
     else ``rejected`` if it fails silver's rules; else ``loaded``.
     """
     typed = typed_sales(raw)
-    resent = (
-        typed.where(~any_null(SALE_COLUMNS))
-        .groupBy("sale_id")
-        .agg(F.max("row_id").alias("last_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    resent = _resent_sales(typed.where(~any_null(SALE_COLUMNS))).drop("replaced_rows")
     is_superseded = F.col("row_id") < F.col("last_row_id")
     verdict = first_label({REPEATED_KEY: is_superseded, LOADED: passes_quality()}, otherwise=REJECTED)
     return (

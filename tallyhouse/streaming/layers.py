@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUMNS, SILVER, TOP_PRODUCTS
 from tallyhouse.functions.logic import any_null
 from tallyhouse.operators import intake
+from tallyhouse.operators.keyed import latest_by
 from tallyhouse.plans.arrivals import add_new_sales
 from tallyhouse.plans.corrections import revise_silver
 from tallyhouse.plans.incremental import catch_up_gold
@@ -48,7 +49,8 @@ def load_bronze(warehouse: Warehouse, raw: DataFrame, interval: str | None = Non
             unusable = typed.where(~is_usable).select(*intake.LINEAGE, "delivered.*", "fault", "bad_column")
             quarantine.append(unusable, batch.receipt)
         with warehouse.history.recording(Run(), BRONZE):
-            arrivals, base = intake.latest_versions(typed.where(is_usable)).drop("replaced_rows"), bronze.snapshot()
+            usable = typed.where(is_usable).select(*SALE_COLUMNS, *intake.LINEAGE)
+            arrivals, base = latest_by(usable, ["sale_id"], ["row_id"]), bronze.snapshot()
             if base.folders:
                 staged = bronze.stage(arrivals, replace(base, partitioning=None))
                 loose = [*base.notes.get(LOOSE_DELIVERIES, ()), *staged.folders]

@@ -137,6 +137,13 @@ def test_cancellation_risk(spark, data_dirs, data):
         assert area_under_curve(sales.risk, sales.cancelled) >= by_revenue - 0.03
 
 
+def test_cancellation_risk_holds_up_a_month_earlier(spark, data_dirs):
+    silver = source_silver(spark, data_dirs["sf0.1"]).where(F.col("sale_date") < "2026-03-01")
+    scored = cancellations.cancellation_risk(silver, read_input(spark, data_dirs["sf0.1"], "sale_changes"))
+    sales = scored.join(silver.select("sale_id", F.col("revenue").cast("double")), "sale_id").toPandas()
+    assert area_under_curve(sales.risk, sales.cancelled) >= area_under_curve(sales.revenue, sales.cancelled) - 0.03
+
+
 def test_risk_does_not_see_the_changes_to_scored_sales(spark, data_dirs):
     silver = source_silver(spark, data_dirs["sf0.001"])
     changes = read_input(spark, data_dirs["sf0.001"], "sale_changes")
