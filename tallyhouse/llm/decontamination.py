@@ -9,10 +9,11 @@ chance. A question with the same wording but another cast of roles is therefore
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
@@ -21,7 +22,7 @@ from tallyhouse.llm.corpus import KEY, LAST_ID, keyed
 from tallyhouse.llm.steps import keeps_only_result
 from tallyhouse.llm.templates import NAME, UNIT, WORD, read_tokens
 from tallyhouse.llm.texts import Columns, Texts, map_texts, per_text
-from tallyhouse.operators.keyed import splittable_join
+from tallyhouse.operators.keyed import lookup_join, splittable_join
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
 # A slot is the hash of its value, with its kind in the two lowest bits.
@@ -73,15 +74,42 @@ def benchmark_matches(
         .toDF("window", "item", "wording", "item_tokens", "item_place", "given"),
         windows=F.count("*"),
     )
-    windows = _windows(keyed(docs), widths, _bloom_filter(item_windows, counted["windows"]))
-    found = _consistent_matches(splittable_join(windows, item_windows, "window"))
+    suspects = materialize(_patterns(_windows(keyed(docs), widths, _bloom_filter(item_windows, counted["windows"]))))
+    windows = suspects.select("pattern", "windows").dropDuplicates(["pattern"]).select("pattern", F.inline("windows"))
+
     item_id = F.nullif("item", F.lit(LAST_ID)).alias("item_id")
     match = F.struct(item_id, "tokens", "item_tokens", "changed", "start", "end")
-    return (
-        found.where(F.col("tokens") >= F.least("item_tokens", F.lit(min_tokens)))
-        .groupBy(KEY)
+    by_pattern = (
+        _consistent_matches(splittable_join(windows, item_windows, "window"))
+        .where(F.col("tokens") >= F.least("item_tokens", F.lit(min_tokens)))
+        .groupBy("pattern")
         .agg(F.array_sort(F.collect_list(match)).alias("matches"))
     )
+    located = _shifted("matches", start=F.col("origin"), end=F.col("origin"))
+    return lookup_join(suspects, by_pattern, "pattern").select(*KEY, located.alias("matches"))
+
+
+def _shifted(structs: str, **shifts: Column) -> Column:
+    """An array of structs with amounts added to some of their fields."""
+
+    def shift(struct: Column) -> Column:
+        return reduce(lambda moved, name: moved.withField(name, struct[name] + shifts[name]), shifts, struct)
+
+    return F.transform(structs, shift)
+
+
+def _patterns(windows: DataFrame) -> DataFrame:
+    """Each document's ``windows``, counted from the first, whose ``origin`` is kept apart, and their ``pattern``.
+
+    Documents that share a phrase have the same pattern, and each pattern meets the benchmark only once. A phrase
+    of many documents and many items therefore costs their sum, not their product.
+    """
+    in_order = F.array_sort(F.collect_set(F.struct("place", "width", "window", "slots", "start", "end")))
+    gathered = windows.groupBy(KEY).agg(
+        in_order.alias("windows"), F.min("place").alias("first"), F.min("start").alias("origin")
+    )
+    relative = _shifted("windows", place=-F.col("first"), start=-F.col("origin"), end=-F.col("origin"))
+    return gathered.withColumn("windows", relative).withColumn("pattern", F.sha2(F.to_json("windows"), 256))
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], select: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -138,9 +166,9 @@ def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.n
 
 
 def _consistent_matches(hits: DataFrame) -> DataFrame:
-    """How many of each item's tokens a document has. Changed windows count only in a consistent alignment."""
-    pair, covered = [*KEY, "item", "wording", "item_tokens"], F.expr("sequence(item_place, item_place + width - 1)")
-    changed = F.col("given") != F.col("slots")
+    """How many of each item's tokens a pattern has. Changed windows count only in a consistent alignment."""
+    pair, changed = ["pattern", "item", "wording", "item_tokens"], F.col("given") != F.col("slots")
+    covered = F.expr("sequence(item_place, item_place + width - 1)")
     alignments = hits.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "slots")))).alias("fillings"),
         F.flatten(F.collect_set(covered)).alias("covered"),

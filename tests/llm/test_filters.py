@@ -134,6 +134,7 @@ def test_benchmark_items_are_found_under_consistent_changes_only(spark):
         4: reworded(Alice="Zoë", Bob="Ahmed", km="miles"),
         5: "Which river flows past Vienna?",
         6: prose(7, 30),
+        7: f"Homework: {QUESTION}",
     }
     clean = {
         10: reworded(Alice="Zoë", Bob="Zoë"),
@@ -149,9 +150,10 @@ def test_benchmark_items_are_found_under_consistent_changes_only(spark):
     matches = {row.doc_id: match for row in flagged for match in row.matches}
     assert len(flagged) == docs.count() and sum(row.contaminated for row in flagged) == len(leaks)
     assert {doc_id: (match.item_id, match.changed) for doc_id, match in matches.items()} == {
-        **dict.fromkeys([1, 2, 3], (1, False)),
+        **dict.fromkeys([1, 2, 3, 7], (1, False)),
         **{4: (1, True), 5: (2, True), 6: (None, False)},
     }
-    assert leaks[1][matches[1].start : matches[1].end] == QUESTION[:-1] and matches[4].tokens == matches[4].item_tokens
+    assert {leaks[doc_id][matches[doc_id].start : matches[doc_id].end] for doc_id in (1, 7)} == {QUESTION[:-1]}
+    assert matches[4].tokens == matches[4].item_tokens
     kept = drop_contaminated(docs, benchmark).collect()
     assert unordered(kept) == unordered(row for row in docs.collect() if row.doc_id not in leaks)
