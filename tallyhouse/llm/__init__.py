@@ -1,8 +1,7 @@
 """Preparing text corpora for language-model training: scoring, filtering, deduplicating and packing.
 
-Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an operator says
-otherwise, a null text is an empty one, every input row gives one output row, an empty table gives an empty
-result, and other columns have no effect whatever their names.
+Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read it several times, so
+it should be a stored table. Their intermediate results are files under ``spark.checkpoint.dir``.
 """
 
 import sys

@@ -55,6 +55,7 @@ def benchmark_matches(
     slot was ``changed``, and the characters from ``start`` to ``end`` of the document within which it lies.
     It takes ``min_tokens``, or all of a shorter item, in windows of ``width`` that have ``min_words`` words
     besides their slots. Null and empty texts match nothing, and repeated rows on either side count once.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
 
     def count_tokens(texts: Texts) -> Columns:

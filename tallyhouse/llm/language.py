@@ -128,6 +128,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was learned.
     A tie goes to the first language in alphabetical order. Repeated rows are each given their result.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
     names = np.array([UNDETERMINED, *profiles.languages], object)
 

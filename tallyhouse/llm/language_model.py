@@ -161,7 +161,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text, by one forward recursion however long it is.
     ``base_score`` is that of an add-one unigram model, for comparison. ``n_known`` counts the tokens seen in
-    training; the others count as one unknown token, per class. A null or empty text is just an end.
+    training; the others count as one unknown token, per class. A null or empty text is just an end. An empty
+    table gives an empty result, and other columns have no effect.
     """
     lexicon, hmm = model.lexicon, model.hmm
 

@@ -66,6 +66,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest id that links lead to, and ``kept`` says whether that is the row's own. A
     text that is null or has no word is linked with nothing. Rows that share an id are judged each by its own
     text. A row without an id is kept only if its whole group has none.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
     return _groups(docs, width, percent).drop(*KEY)
 

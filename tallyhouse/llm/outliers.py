@@ -41,6 +41,7 @@ def judge_by_peers(
 
     With fewer than ``min_peers`` such rows, a source is judged by its whole language, and a language by the
     whole corpus. If that is too small as well, ``distance`` is null and the base rules decide alone.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     counted = materialize(

@@ -92,7 +92,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps. Equal lengths are placed in the order of ``doc_id``
-    and ``piece``, and every row gets a place of its own, even a repeated one. Other columns are passed on.
+    and ``piece``, and every row gets a place of its own, even a repeated one. Other columns are passed on,
+    unless they have one of the two new names. An empty table gives an empty result.
     """
     content = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("row"), content.alias("content")))

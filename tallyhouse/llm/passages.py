@@ -112,6 +112,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     Null, empty and short texts have no passages. Rows with the same id take nothing from each other, and a row
     without an id comes after all others.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
     texts = keyed(docs).select(*KEY, "text")
     windows = _shared_windows(texts, rule)

@@ -157,6 +157,7 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject: float | DataFrame, pa
 
     The score is the chance of being preferred to a fixed rival, chosen so that a document at the threshold of
     :func:`quantile_threshold` scores ``pass_mark``. Repeated rows each count in the quantile.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
     strengths = materialize(docs.select("doc_id", ranker.strength(F.col("text")).alias("strength")))
     lead = F.col("strength") - quantile_threshold(strengths, reject)

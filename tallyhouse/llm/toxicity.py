@@ -208,6 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or not, from all sentences of its text.
 
     A text that is null or has no word scores as one whose sentences are all clean.
+    Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
 
     def score(texts: Texts) -> Columns:
