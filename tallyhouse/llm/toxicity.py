@@ -31,6 +31,10 @@ _BLOCK_BYTES = 2**25
 _WORST = 3
 # A part of this length may add up to this many times a word's own evidence.
 _PART_LETTERS, _VOUCHING = 5, 4
+# The margins above which a toxic text's worst sentence, and any of its others, is learned as toxic.
+_SUSPECT_WORST, _SUSPECT_OTHER = -0.75, -0.25
+# A sentence counts as two toxic ones at most, and a shorter text as one of this length.
+_MAX_MARGIN, _SHORT_TEXT_WORDS = 3, 100
 
 
 @dataclass(frozen=True)
@@ -56,14 +60,16 @@ class ToxicityModel:
         return self.bias + list_sums(shares[words.indices.to_numpy()], sentences.word_bounds).astype(np.float64)
 
     def evidence(self, sentences: Sentences) -> np.ndarray:
-        """A row per text: its worst margins, how much of it is toxic, and its length, which invites chance hits."""
-        margins = self.margins(sentences).clip(-1, 3)
+        """A row per text: its worst margins, how much of it is toxic, and how far its length explains a hit."""
+        margins = self.margins(sentences).clip(-1, _MAX_MARGIN)
         text, rank, sentence = _worst(margins, sentences.bounds)
         worst = np.full((len(sentences.bounds) - 1, _WORST), -1.0)
         worst[text, rank] = margins[sentence].clip(max=1)
         amount = list_sums((margins + 1) / 2, sentences.bounds)
         words = np.diff(sentences.word_bounds[sentences.bounds])
-        return np.column_stack([worst, np.sqrt(100 * amount / np.maximum(words, 100)), np.log1p(words / 100)])
+        length = words / _SHORT_TEXT_WORDS
+        chances = np.log1p(length) * (worst[:, 0] + 1) / 2
+        return np.column_stack([worst, np.sqrt(amount / np.maximum(length, 1)), chances])
 
 
 def _worst(margins: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +91,8 @@ def train_toxicity(
     """Learn from the whole texts of at most ``max_examples`` documents that have a ``(doc_id, label)`` row.
 
     Only the features of a few sentences per text are collected. An id with several texts stands for the first
-    in sort order. Unless the sample has words under both labels, every text gets the smoothed share of label 1.
+    in sort order. Unless the sample has words under both labels, every text gets its share of label 1, smoothed
+    towards a tenth.
     """
     sampled = docs.select("doc_id", "text").join(F.broadcast(label_sample(docs, labels, max_examples)), "doc_id")
     examples, counted = materialize_measured(
@@ -179,7 +186,8 @@ def _deciding_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[np.n
         sentences, label = read_sentences(texts), rows["label"].to_numpy()
         margins = model.margins(sentences)
         text, rank, sentence = _worst(margins, sentences.bounds)
-        chosen = np.where(label[text] == 1, margins[sentence] > np.where(rank == 0, -0.75, -0.25), rank == 0)
+        is_suspect = margins[sentence] > np.where(rank == 0, _SUSPECT_WORST, _SUSPECT_OTHER)
+        chosen = np.where(label[text] == 1, is_suspect, rank == 0)
         starts, sizes = sentences.word_bounds[sentence[chosen]], np.diff(sentences.word_bounds)[sentence[chosen]]
         words, bounds = sentences.words.take(ranges(starts, sizes)).combine_chunks(), bounds_of(sizes)
         features = np.empty((len(sizes), len(model.landmarks)), np.float32)
