@@ -30,10 +30,12 @@ def united_spans() -> Column:
     @F.arrow_udf(SPANS)
     def unite(column: pa.Array) -> pa.Array:
         packed, bounds = from_lists(column)
-        rows, starts, ends = merge_intervals(owners(bounds), *np.divmod(packed.to_numpy(), 2**32))
+        starts, lengths = np.divmod(packed.to_numpy(), 2**32)
+        rows, starts, ends = merge_intervals(owners(bounds), starts, starts + lengths)
         return to_spans(starts, ends, np.searchsorted(rows, np.arange(len(bounds))))
 
-    return unite(F.collect_set(F.col("start").cast("long") * 2**32 + F.col("end")))
+    # The set hashes a number by the exclusive or of its halves, in which a start and an end would cancel out.
+    return unite(F.collect_set(F.col("start").cast("long") * 2**32 + (F.col("end") - F.col("start"))))
 
 
 def without_spans(text: Column, spans: Column, whole_characters: bool = False) -> Column:
