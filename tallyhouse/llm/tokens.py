@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -25,7 +26,11 @@ class _Encoder:
     """Gives the ids of a ``tokenizers`` definition, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str, by_word: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         self._tokenizer = Tokenizer.from_str(definition)
+        if by_word:
+            # Distinct words gain little from the model's cache, and a worker never gets its memory back.
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
@@ -90,7 +95,8 @@ def _splits_at_spaces(definition: dict) -> bool:
     """Whether this is a byte-level tokenizer that encodes a word alike wherever it stands."""
     splitter = definition["pre_tokenizer"] or {}
     return (
-        splitter.get("type") == "ByteLevel"
+        definition["model"].get("type") == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
