@@ -88,7 +88,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_size: int = 2**18,
 
     def run_wave(wave: int) -> DataFrame:
         parcels = _parcels(texts, layout, splitters, wave, waves)
-        return materialize(parcels.groupBy("bucket").applyInArrow(search, _FINDINGS))
+        one_per_task = parcels.repartitionById(len(splitters) // waves + 1, "bucket")
+        return materialize(one_per_task.groupBy("bucket").applyInArrow(search, _FINDINGS))
 
     findings = reduce(DataFrame.union, map(run_wave, range(min(waves, len(splitters) + 1))))
     at_boundaries = findings.where(F.col("string").isNotNull())
@@ -109,9 +110,15 @@ def _anchors(data: np.ndarray, layout: _Layout) -> np.ndarray:
     return least.astype(np.int32)
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """No tie-break could spread the suffixes of a row that is repeated very often, and one copy stands for all."""
+    _, firsts = np.unique(np.column_stack([batch[name].to_numpy() for name in KEY]), axis=0, return_index=True)
+    return batch.take(firsts) if len(firsts) < batch.num_rows else batch
+
+
 def _chosen_suffixes(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[Suffixes]:
     """The suffixes that stand for all strings, from a bounded stretch of text at a time."""
-    for batch in batches:
+    for batch in map(_without_repeated_rows, batches):
         ids, variants = (batch[name].to_numpy() for name in KEY)
         for rows, texts in text_blocks(batch["text"]):
             for begin in range(0, len(texts.data) - layout.length, BLOCK_BYTES):
@@ -159,15 +166,15 @@ def _splitters(texts: DataFrame, layout: _Layout, bucket_size: int) -> np.ndarra
 
 
 def _parcels(texts: DataFrame, layout: _Layout, splitters: np.ndarray, wave: int, waves: int) -> DataFrame:
-    """The suffixes of one wave's buckets, many to a row."""
+    """The suffixes of one wave's buckets, which are numbered from 0, many to a row."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         columns, starts = np.arange(layout.reach + layout.length), np.arange(layout.reach + 1)[:, None]
         from_first, to_last = (columns >= starts).view(np.uint8), (columns < starts + layout.length).view(np.uint8)
         gathered, count = [], 0
         for suffixes in _chosen_suffixes(batches, layout):
-            suffixes["bucket"] = np.searchsorted(splitters, _range_keys(suffixes, layout)[0])
-            due = _take(suffixes, np.flatnonzero(suffixes["bucket"] % waves == wave))
+            suffixes["bucket"], turn = np.divmod(np.searchsorted(splitters, _range_keys(suffixes, layout)[0]), waves)
+            due = _take(suffixes, np.flatnonzero(turn == wave))
             # Bytes that no string covers are blanked, so that the same strings always give the same context.
             due["context"] *= from_first.take(due["first"], axis=0) & to_last.take(due["last"], axis=0)
             gathered.append(due)
@@ -177,7 +184,7 @@ def _parcels(texts: DataFrame, layout: _Layout, splitters: np.ndarray, wave: int
         if count:
             yield _pack(gathered)
 
-    return map_batches(texts, deal, ", ".join(["bucket long", *(f"{name} binary" for name in _FIELDS)]))
+    return map_batches(texts, deal, ", ".join(["bucket int", *(f"{name} binary" for name in _FIELDS)]))
 
 
 def _take(suffixes: Suffixes, rows: np.ndarray) -> Suffixes:
