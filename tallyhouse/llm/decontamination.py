@@ -6,6 +6,9 @@ be of any size: only a Bloom filter of bounded size goes to the tasks, to keep o
 Windows that line up between a document and an item must fill their slots consistently. Names correspond one
 to one, and a unit always becomes the same unit. Numbers are free, because two equal ones are often equal by
 chance. A question with the same wording but another cast of roles is therefore no match.
+
+A window that an item repeats, a refrain, lines up with a document in many ways and singles out none. Its slots
+need only be consistent within itself, so its occurrences on the two sides are never paired with each other.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,14 +16,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
 from tallyhouse.llm.arrays import bounds_of, to_lists, window_hashes
 from tallyhouse.llm.corpus import KEY, LAST_ID, keyed
 from tallyhouse.llm.steps import keeps_only_result
-from tallyhouse.llm.templates import NAME, UNIT, WORD, read_tokens
+from tallyhouse.llm.templates import NAME, NUMBER, UNIT, WORD, read_tokens
 from tallyhouse.llm.texts import Columns, Texts, map_texts, per_text
 from tallyhouse.operators.keyed import lookup_join, splittable_join
 from tallyhouse.storage.scratch import materialize, materialize_measured
@@ -67,12 +70,14 @@ def benchmark_matches(
     needed = items.select("width").where(F.col("width") >= min_words).distinct()
     widths = sorted({width, *(row.width for row in needed.collect())})
 
+    occurrences = Window.partitionBy(*KEY, "window")
+    is_refrain = F.min("place").over(occurrences) < F.max("place").over(occurrences)
     item_windows, counted = materialize_measured(
         _windows(items, widths, lambda hashes: np.arange(len(hashes)))
         .join(items.drop("text"), [*KEY, "width"])
         .where(F.col("width") - F.size("slots") >= min_words)
-        .select("window", *KEY, "item_tokens", "place", "slots")
-        .toDF("window", "item", "wording", "item_tokens", "item_place", "given"),
+        .select("window", *KEY, "item_tokens", "place", "slots", is_refrain)
+        .toDF("window", "item", "wording", "item_tokens", "item_place", "given", "refrain"),
         windows=F.count("*"),
     )
     suspects = materialize(_patterns(_windows(keyed(docs), widths, _bloom_filter(item_windows, counted["windows"]))))
@@ -81,7 +86,7 @@ def benchmark_matches(
     item_id = F.nullif("item", F.lit(LAST_ID)).alias("item_id")
     match = F.struct(item_id, "tokens", "item_tokens", "changed", "start", "end")
     by_pattern = (
-        _consistent_matches(splittable_join(windows, item_windows, "window"))
+        _consistent_matches(_hits(windows, item_windows))
         .where(F.col("tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         .groupBy("pattern")
         .agg(F.array_sort(F.collect_list(match)).alias("matches"))
@@ -166,11 +171,30 @@ def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.n
     return select
 
 
+def _hits(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The equal windows of patterns and items, each with the ``alignment`` within which its slots must agree.
+
+    A refrain meets only a pattern's first occurrence of each cast, which says what slots hold the same name or
+    unit. A pattern and an item thus make hits in proportion to the sum of their lengths, however periodic they are.
+    """
+    cast = F.expr(f"transform(slots, slot -> if(slot & 3 = {NUMBER}, 0, array_position(slots, slot)))")
+    firsts = (
+        windows.groupBy("pattern", "window", "width", cast)
+        .agg(F.min(F.struct("place", "slots", "start")).alias("first"), F.max("end").alias("end"))
+        .select("pattern", "window", "width", "first.*", "end")
+    )
+    single = splittable_join(windows, item_windows.where(~F.col("refrain")), "window")
+    repeated = splittable_join(firsts, item_windows.where("refrain"), "window")
+    return single.withColumn("alignment", F.array(F.col("place") - F.col("item_place"))).unionByName(
+        repeated.withColumn("alignment", F.array("place", "item_place"))
+    )
+
+
 def _consistent_matches(hits: DataFrame) -> DataFrame:
     """How many of each item's tokens a pattern has. Changed windows count only in a consistent alignment."""
     pair, changed = ["pattern", "item", "wording", "item_tokens"], F.col("given") != F.col("slots")
     covered = F.expr("sequence(item_place, item_place + width - 1)")
-    alignments = hits.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
+    alignments = hits.groupBy(*pair, "alignment").agg(
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("given", "slots")))).alias("fillings"),
         F.flatten(F.collect_set(covered)).alias("covered"),
         F.flatten(F.collect_set(F.when(~changed, covered))).alias("verbatim"),

@@ -157,3 +157,21 @@ def test_benchmark_items_are_found_under_consistent_changes_only(spark):
     assert matches[4].tokens == matches[4].item_tokens
     kept = drop_contaminated(docs, benchmark).collect()
     assert unordered(kept) == unordered(row for row in docs.collect() if row.doc_id not in leaks)
+
+
+def test_periodic_items_and_texts_are_matched_without_pairing_their_repeats(spark):
+    def verses(count: int, giver: str, taker: str) -> str:
+        return " ".join(f"then {giver} hands {taker} all {number} plums" for number in range(count))
+
+    chant, song = "ho hum " * 30_000, verses(10_000, "Zoë", "Ahmed")
+    docs = frame(spark, [(1, chant), (2, song), (3, verses(10_000, "Zoë", "Zoë")), (4, "hum " * 1000)])
+    benchmark = frame(spark, [(1, "ho hum " * 3000), (2, verses(1000, "Alice", "Bob"))], "benchmark")
+
+    flagged = flag_contaminated(docs, benchmark).collect()
+
+    assert {row.doc_id: [tuple(match) for match in row.matches] for row in flagged} == {
+        1: [(1, 6000, 6000, False, 0, len(chant) - 1)],
+        2: [(2, 6000, 6000, True, 0, len(song))],
+        3: [],
+        4: [],
+    }
