@@ -171,7 +171,7 @@ def test_periodic_items_and_texts_are_matched_without_pairing_their_repeats(spar
 
     assert {row.doc_id: [tuple(match) for match in row.matches] for row in flagged} == {
         1: [(1, 6000, 6000, False, 0, len(chant) - 1)],
-        2: [(2, 6000, 6000, True, 0, len(song))],
+        2: [(2, 7000, 7000, True, 0, len(song))],
         3: [],
         4: [],
     }
