@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,9 @@ from tallyhouse.storage.scratch import materialize_measured
 
 # For training, log revenue and log quantity are rounded to this step, so that like sales collapse.
 _FEATURE_STEP = 0.05
-# How far from zero each feature's weight is expected to be. With few cancellations to learn from, the
-# model so falls back on revenue alone; with many, this hardly matters.
-_PRIOR_SPREADS = {"log_revenue": 10.0, "log_quantity": 0.2} | dict.fromkeys(REGIONS, 0.2)
+# A spread says how far from zero a weight is expected to be. This one says next to nothing.
+_VAGUE_SPREAD = 10.0
+_CANDIDATE_SPREADS = np.geomspace(0.01, _VAGUE_SPREAD, 31).tolist()
 
 
 def _features() -> dict[str, Column]:
@@ -32,9 +33,9 @@ class CancellationModel:
     intercept: float
     weights: Mapping[str, float]
 
-    def risk(self) -> Column:
-        """The probability of cancellation, as an expression over silver's columns."""
-        features = _features()
+    def risk(self, features: Mapping[str, Column] | None = None) -> Column:
+        """The probability of cancellation, as an expression over silver's columns or over ready ``features``."""
+        features = features or _features()
         log_odds = sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-log_odds))
 
@@ -46,8 +47,12 @@ def with_cancelled(silver: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> CancellationModel:
-    """Fit the model to all of ``labelled`` in one pass: the solver iterates over counts of like sales."""
-    steps = (F.floor(feature / _FEATURE_STEP + 0.5).alias(name) for name, feature in _features().items())
+    """Fit the model to all of ``labelled`` in one pass: the solver iterates over counts of like sales.
+
+    The weights other than revenue's are drawn towards zero, as strongly as these same sales suggest. With few
+    cancellations to learn from, the model so falls back on revenue alone.
+    """
+    steps = ((F.floor(value / _FEATURE_STEP + 0.5) * _FEATURE_STEP).alias(name) for name, value in _features().items())
     kinds, seen = materialize_measured(
         labelled.groupBy(*steps, "cancelled").count(),
         kept=F.zeroifnull(F.sum(F.when(~F.col("cancelled"), F.col("count")))),
@@ -56,13 +61,35 @@ def train(labelled: DataFrame) -> CancellationModel:
     if not (seen["kept"] and seen["cancelled"]):
         return CancellationModel(math.log((seen["cancelled"] + 0.5) / (seen["kept"] + 0.5)), {})
 
+    sales = seen["kept"] + seen["cancelled"]
+    return _fit(kinds, sales, _likeliest_spread(kinds, _fit(kinds, sales, _VAGUE_SPREAD)))
+
+
+def _fit(kinds: DataFrame, sales: int, spread: float) -> CancellationModel:
+    """The most probable model if all weights but revenue's have this ``spread``."""
+    spreads = dict.fromkeys(_features(), spread) | {"log_revenue": _VAGUE_SPREAD}
     # The solver has one penalty for all weights, so each feature is scaled by its spread instead.
-    scaled = F.array(*(F.col(name) * _FEATURE_STEP * spread for name, spread in _PRIOR_SPREADS.items()))
+    scaled = F.array(*(F.col(name) * scale for name, scale in spreads.items()))
     examples = kinds.withColumns({"features": array_to_vector(scaled), "label": F.col("cancelled").cast("double")})
-    penalty = 1 / (seen["kept"] + seen["cancelled"])
-    fitted = LogisticRegression(weightCol="count", regParam=penalty, standardization=False).fit(examples)
-    weights = zip(_PRIOR_SPREADS.items(), fitted.coefficients.toArray().tolist())
-    return CancellationModel(fitted.intercept, {name: weight * spread for (name, spread), weight in weights})
+    fitted = LogisticRegression(weightCol="count", regParam=1 / sales, standardization=False).fit(examples)
+    weights = zip(spreads.items(), fitted.coefficients.toArray().tolist())
+    return CancellationModel(fitted.intercept, {name: weight * scale for (name, scale), weight in weights})
+
+
+def _likeliest_spread(kinds: DataFrame, free: CancellationModel) -> float:
+    """The spread that, together with sampling error, best explains the weights of an unrestrained model."""
+    features = {name: F.col(name) for name in free.weights}
+    terms, risk = [F.lit(1.0), *features.values()], free.risk(features)
+    sums = kinds.agg(F.array(*(F.sum(F.col("count") * risk * (1 - risk) * a * b) for a in terms for b in terms)))
+    information = np.reshape(sums.first()[0], (len(terms), -1)) + np.eye(len(terms)) / _VAGUE_SPREAD**2
+    # The first two terms are the intercept and revenue.
+    errors, weights = np.linalg.inv(information)[2:, 2:], np.array([free.intercept, *free.weights.values()])[2:]
+
+    def deviance(spread: float) -> float:
+        covariance = errors + spread**2 * np.eye(len(weights))
+        return np.linalg.slogdet(covariance).logabsdet + weights @ np.linalg.solve(covariance, weights)
+
+    return min(_CANDIDATE_SPREADS, key=deviance)
 
 
 def cancellation_risk(silver: DataFrame, changes: DataFrame) -> DataFrame:

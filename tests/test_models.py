@@ -144,6 +144,17 @@ def test_cancellation_risk_holds_up_a_month_earlier(spark, data_dirs):
     assert area_under_curve(sales.risk, sales.cancelled) >= area_under_curve(sales.revenue, sales.cancelled) - 0.03
 
 
+@pytest.mark.parametrize(("in_apac", "log_odds_ratio"), [(48, 0.0), (160, np.log(16))])
+def test_a_region_counts_only_if_it_differs_by_more_than_chance(spark, in_apac, log_odds_ratio):
+    sales = [
+        (region, 1 + number % 2, (10.0, 100.0)[number // 2 % 2], number < cancelled)
+        for region, cancelled in {"EMEA": 40, "AMER": 40, "APAC": in_apac}.items()
+        for number in range(200)
+    ]
+    weights = cancellations.train(spark.createDataFrame(sales, ["region", "quantity", "revenue", "cancelled"])).weights
+    assert weights["APAC"] - weights["EMEA"] == pytest.approx(log_odds_ratio, rel=0.05, abs=0.02)
+
+
 def test_risk_does_not_see_the_changes_to_scored_sales(spark, data_dirs):
     silver = source_silver(spark, data_dirs["sf0.001"])
     changes = read_input(spark, data_dirs["sf0.001"], "sale_changes")
