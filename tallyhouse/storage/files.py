@@ -4,11 +4,15 @@ PySpark has no public file system API, so this is the one module that calls into
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,6 +45,22 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
+@contextmanager
+def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Have Spark's readers list folders with a task per core, unless the session has its own setting.
+
+    By default each folder gets a task, which takes longer to start than to list a day's files.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the last name in a folder that matches a glob pattern, if any does."""
     system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")

@@ -130,7 +130,8 @@ class Table:
             paths = [f"{self.path_of(folder)}/period={period}" for folder, period in wanted]
         reader = self.spark.read.schema(schema_text({**snapshot.types, "write": "string", "period": "date"}))
         current = ", ".join(f"'{folder}/{period}'" for folder, period in wanted)
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        with files.listing_in_one_wave(self.spark):
+            rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
         rows = rows.where(f"concat('data/write=', write, '/', nvl(string(period), '{NO_PERIOD}')) IN ({current})")
         if snapshot.partitioning == BY_DAY:
             # Taken from the partition column, the date lets Spark prune by any filter on it.

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import SALE_TYPES
+from tallyhouse.storage.files import listing_in_one_wave
 from tallyhouse.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.storage.table import BY_DAY, Table
 from tallyhouse.storage.updates import accumulate, gather_periods, insert_unseen, replace_rows
@@ -81,6 +82,17 @@ def test_a_range_of_dates_is_a_partition_filter(spark, table, plan_of):
     assert (values(chosen, "sale_id"), values(table.read().where("sale_date IS NULL"), "sale_id")) == ([2, 3], [6])
 
 
+def test_folders_are_listed_with_a_task_per_core_unless_the_session_says_otherwise(spark):
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with listing_in_one_wave(session):
+        assert int(session.conf.get(setting)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, 77)
+    with listing_in_one_wave(session):
+        assert session.conf.get(setting) == "77"
+    assert session.conf.get(setting) == "77"
+
+
 def test_inserting_unseen_rows_twice_changes_nothing(spark, table, tmp_path):
     insert_unseen(table, sales_frame(spark, [sale(1), sale(1)]), "sale_id")
     for _ in range(2):
