@@ -5,12 +5,12 @@
    that a million documents share thus makes a million matches, not all their pairs.
 3. An interval join over each document's matches finds the passages that match under enough hash functions.
 4. These are verified, by the exact Jaccard similarity of their shingles, against every source proposed.
-5. The first window of a min-hash may stand badly for the others, as when a passage is put together from parts
-   of earlier texts. Where a passage matched under every function and yet was not confirmed, all passages with
-   its min-hash are compared verbatim.
+5. The first window of a min-hash may stand badly for the others, as when a passage is an edit of an edit, or is
+   put together from parts of earlier texts. A passage that has the votes and yet was not confirmed is therefore
+   sought among all earlier passages that have any of its min-hashes, by an exact similarity join.
 
-So nothing is removed without proof, and no verbatim repeat is overlooked. An edited repeat is overlooked if too
-few of its min-hashes agree, or if each of them is first seen in a text that does not hold the passage.
+So nothing is removed without proof, and no verbatim repeat is overlooked. An edited repeat is overlooked only if
+too few of its min-hashes agree with its source's.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -36,6 +36,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.compact_windows import compact_windows, passage_overlaps
 from tallyhouse.llm.corpus import KEY, keyed
+from tallyhouse.llm.passage_join import similar_passages
 from tallyhouse.llm.spans import SPANS, from_spans, to_spans, united_spans, without_spans
 from tallyhouse.llm.steps import keeps_only_result
 from tallyhouse.llm.texts import Columns, Texts, map_batches, map_texts, text_blocks
@@ -117,7 +118,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     texts = keyed(docs).select(*KEY, "text")
     windows = _shared_windows(texts, rule)
     verified = _verified(_candidates(_matches(windows), rule), texts, rule)
-    found = verified.unionByName(_verbatim_repeats(_unsettled(windows, verified, rule), texts, rule))
+    found = verified.unionByName(_remaining_repeats(windows, verified, texts, rule))
     return found.groupBy(KEY).agg(
         united_spans().alias("word_spans"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
     )
@@ -245,14 +246,14 @@ def _excerpt(start: Column, end: Column, rule: PassageRule) -> Column:
     return F.struct(start.alias("start"), (end + rule.width - 1).alias("end"))
 
 
-def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataFrame:
-    """The 32-bit ``shingles`` of each requested ``excerpt``, as far as its text goes."""
+def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule, dtype: type = np.uint32) -> DataFrame:
+    """The ``shingles`` of each requested ``excerpt`` as values of ``dtype``, as far as its text goes."""
 
     def copy(block: Texts, rows: pa.RecordBatch) -> Columns:
         (shingles, bounds), (starts, ends, asked) = rule.shingles(block), from_spans(rows["excerpts"])
         text = owners(asked)
         lengths = np.minimum(ends, np.diff(bounds)[text]) - starts
-        copied = shingles[ranges(bounds[text] + starts, lengths)].astype(np.uint32)
+        copied = shingles[ranges(bounds[text] + starts, lengths)].astype(dtype)
         return {
             **{name: rows[name].take(text) for name in KEY},
             "excerpt": rows["excerpts"].flatten(),
@@ -294,34 +295,26 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
     return map_batches(pairs, verify, "id long, variant long, source_id long, start long, end long")
 
 
-def _unsettled(windows: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """All windows that share the first min-hash of a passage which matched under every function and still stays."""
+@keeps_only_result
+def _unsettled(windows: DataFrame, settled: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``excerpt`` of the windows that share a min-hash with a passage which has the votes and still stays."""
 
-    def unanimous(text: np.ndarray, signatures: np.ndarray, *intervals: np.ndarray) -> tuple[np.ndarray, Columns]:
-        wanted = _has_votes(text, *intervals, rule.hashes) & (signatures % _MAX_HASHES == 0)
+    def voted(text: np.ndarray, signatures: np.ndarray, *intervals: np.ndarray) -> tuple[np.ndarray, Columns]:
+        wanted = _has_votes(text, *intervals, rule.votes)
         return text[wanted], {"signature": signatures[wanted]}
 
     ballots = windows.where("id > source_id").selectExpr(*KEY, "signature", "start", "end", "1 AS votes")
-    vetoes = verified.selectExpr(*KEY, "0L", "start", f"end - {rule.words - 1}", "-1")
+    vetoes = settled.selectExpr(*KEY, "0L", "inline(settled)", f"-{rule.hashes}")
     fields, schema = ballots.drop(*KEY).columns, "id long, variant long, signature long"
-    signatures = _by_document(ballots.union(vetoes), fields, unanimous, schema).select("signature").distinct()
-    return lookup_join(windows, signatures, "signature")
-
-
-def _verbatim_repeats(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans of those passages of the windows that have the 64-bit hash of one under a smaller id."""
-
-    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            shingles, bounds = from_binary(batch["shingles"], np.uint32)
-            passages, bounds = window_hashes(mix(shingles), bounds, rule.width)
-            starts = ranges(batch["excerpt"].field("start").to_numpy(), np.diff(bounds))
-            named = {name: batch[name].take(owners(bounds)) for name in KEY}
-            yield named | {"start": starts, "passage": passages.view(np.int64)}
-
-    requests = windows.select(*KEY, _excerpt(F.col("start"), F.col("end"), rule).alias("excerpt"))
-    schema = "id long, variant long, start long, passage long"
-    passages = materialize(map_batches(_excerpts(texts, requests, rule), spell_out, schema))
-    earliest = passages.groupBy("passage").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
-    repeats = lookup_join(passages, earliest.where("source_id < last"), "passage").where("id > source_id")
-    return repeats.selectExpr(*KEY, "source_id", "start", f"start + {rule.words} AS end")
+    signatures = _by_document(ballots.union(vetoes), fields, voted, schema).select("signature").distinct()
+    holders = lookup_join(windows, signatures, "signature").withColumn("end", F.col("end") + rule.width - 1)
+    return holders.groupBy(KEY).agg(united_spans().alias("spans")).select(*KEY, F.explode("spans").alias("excerpt"))
+
+
+def _remaining_repeats(windows: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans of the passages that the ``verified`` spans leave, and that nearly repeat any earlier holder's."""
+    starts = F.transform("cut", lambda span: span.withField("end", span["end"] - rule.words + 1))
+    settled = materialize(verified.groupBy(KEY).agg(united_spans().alias("cut")).select(*KEY, starts.alias("settled")))
+    excerpts = _excerpts(texts, _unsettled(windows, settled, rule), rule, np.uint64)
+    stretches = excerpts.join(settled, KEY, "left").select(*KEY, "excerpt.start", "shingles", "settled")
+    return similar_passages(stretches, rule.width, rule.percent).withColumn("end", F.col("start") + rule.words)

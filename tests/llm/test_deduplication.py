@@ -1,13 +1,16 @@
 """The three kinds of deduplication, against brute force on corpora with hot groups and odd rows."""
 
+import numpy as np
 import pytest
 
+from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tallyhouse.llm.passages import remove_near_repeats
+from tallyhouse.llm.passage_join import similar_passages
+from tallyhouse.llm.passages import PassageRule, remove_near_repeats
 from tallyhouse.llm.spans import rewritten_documents
 from tallyhouse.llm.suffixes import remove_repeats
 from tests.llm import brute_force
-from tests.llm.corpora import edited, frame, odd_documents, prose, side_by_side, unordered
+from tests.llm.corpora import block, edited, frame, odd_documents, prose, side_by_side, unordered
 
 PASSAGE, LONG, FIFTY_BYTES = prose(1, 60, "bb"), prose(2, 50_000), "0123456789" * 4 + "abcdefghij"
 
@@ -41,6 +44,23 @@ PATCHWORKS = [
 ]
 
 
+def chain(seed: int, length: int, places: list[int]) -> list[str]:
+    """A text and its variants, each of which changes one more word of the one before."""
+    words = prose(seed, length).split()
+    return [
+        " ".join(f"new{seed}x{place}" if place in places[:count] else word for place, word in enumerate(words))
+        for count in range(len(places) + 1)
+    ]
+
+
+# Each variant is enough like the one before it, but not like the older ones that hold most of its min-hashes.
+CHAINS = {
+    "short chains": list(enumerate(text for seed in range(100) for text in chain(seed, 50, [15, 35]))),
+    "long chains": list(enumerate(text for n in range(12) for text in chain(n, 90, [15, 35, 55, 75, 25, 45, 65]))),
+    "copied chains": list(enumerate(text for seed in range(30) for text in chain(seed, 50, [8, 19, 30, 41]) * 3)),
+}
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     jobs = {
@@ -53,6 +73,7 @@ def results(spark):
         "passages": lambda session: remove_near_repeats(frame(session, PASSAGES)),
         "patchworks": lambda session: remove_near_repeats(frame(session, PATCHWORKS)),
         "long passage": lambda session: remove_near_repeats(frame(session, [(1, LONG), (2, f"{PASSAGE} {LONG}")])),
+        **{name: lambda session, name=name: remove_near_repeats(frame(session, CHAINS[name])) for name in CHAINS},
     }
     return side_by_side(spark, {name: lambda session, job=job: job(session).collect() for name, job in jobs.items()})
 
@@ -105,6 +126,51 @@ def test_a_verbatim_repeat_goes_even_if_its_parts_were_first_seen_elsewhere(resu
     assert cut == {10 * number + 3: ([10 * number + 2], b"") for number in range(20)}
 
 
+def without_votes(docs: list[tuple[int, str]], rule: PassageRule = PassageRule()) -> set[int]:
+    """The ids of the texts, given in order, in which no passage has enough min-hashes of earlier texts."""
+    seen, ids = set(), set()
+    for doc_id, text in docs:
+        hashed = rule.shingles(block(text))[0][:, None] * (mix(np.arange(rule.hashes)) | 1)
+        passages = [set(enumerate(run.min(axis=0))) for run in brute_force.runs(hashed, rule.width)]
+        if all(len(passage & seen) < rule.votes for passage in passages):
+            ids.add(doc_id)
+        seen.update(*passages)
+    return ids
+
+
+@pytest.mark.parametrize("name", CHAINS)
+def test_an_edited_repeat_goes_even_if_an_older_and_less_similar_text_has_its_min_hashes(results, name):
+    rows, repeated = results[name].result(), brute_force.nearly_repeated_words(CHAINS[name])
+    found = {(row.document.doc_id, word) for row in rows for span in row.word_spans for word in range(*span)}
+    expected = {(doc_id, word) for doc_id, words in enumerate(repeated) for word in words}
+    assert found <= expected
+    assert {doc_id for doc_id, _ in expected - found} <= without_votes(CHAINS[name])
+
+
+def test_the_join_of_passages_equals_comparing_all_pairs_whatever_their_sizes_and_order(spark):
+    draw = np.random.default_rng(0)
+    texts = [mix(draw.integers(0, 8 + number % 14, 24)) for number in range(80)]
+    rows = [(number // 2, number, 5, text.tobytes(), [(0, 7), (9, 11)]) for number, text in enumerate(texts)]
+    schema = "id long, variant long, start long, shingles binary, settled array<struct<start: long, end: long>>"
+    sets = {(n, start): set(run) for n in range(80) for start, run in enumerate(brute_force.runs(texts[n], 12), 5)}
+    expected = {
+        (number, start, other // 2)
+        for (number, start), ours in sets.items()
+        for (other, _), theirs in sets.items()
+        if other // 2 < number // 2 and start not in (5, 6, 9, 10) and 5 * len(ours & theirs) >= 4 * len(ours | theirs)
+    }
+
+    joined = similar_passages(spark.createDataFrame(rows, schema), width=12, percent=80)
+
+    earliest = {row[:2]: row for row in sorted(expected, reverse=True)}
+    assert unordered(joined.select("variant", "start", "source_id").collect()) == unordered(earliest.values())
+    assert 100 < len(earliest) < 700
+
+
 def test_a_very_long_repeat_goes_as_one_span(results):
     first, second = sorted(results["long passage"].result(), key=lambda row: row.document.doc_id)
-    assert (first.kept.decode(), second.kept.decode()) == (LONG, f"{PASSAGE} ")
+    # The passage that starts five words before the copy still has 41 of 51 shingles in common with its opening.
+    opening = LONG[:1000]
+    assert min(brute_force.nearly_repeated_words([(1, opening), (2, f"{PASSAGE} {opening}")])[1]) == 55
+    assert list(map(tuple, second.word_spans)) == [(55, 50_060)]
+    assert (first.kept.decode(), second.kept.decode()) == (LONG, PASSAGE.removesuffix(PASSAGE.split(None, 55)[-1]))
