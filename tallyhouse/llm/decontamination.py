@@ -7,6 +7,9 @@ Windows that line up between a document and an item must fill their slots consis
 to one, and a unit always becomes the same unit. Numbers are free, because two equal ones are often equal by
 chance. A question with the same wording but another cast of roles is therefore no match.
 
+A window that is mostly slots would fit too many texts as a template. Every window is also read literally, with
+its values in place of slots, so such a one still counts wherever it is copied verbatim.
+
 A window that an item repeats, a refrain, lines up with a document in many ways and singles out none. Its slots
 need only be consistent within itself, so its occurrences on the two sides are never paired with each other.
 """
@@ -56,8 +59,9 @@ def benchmark_matches(
 
     A match gives the ``item_id``, the ``tokens`` of it that were found, its ``item_tokens`` in all, whether a
     slot was ``changed``, and the characters from ``start`` to ``end`` of the document within which it lies.
-    It takes ``min_tokens``, or all of a shorter item, in windows of ``width`` that have ``min_words`` words
-    besides their slots. Null and empty texts match nothing, and repeated rows on either side count once.
+    It takes ``min_tokens``, or all of a shorter item, in windows of ``width`` that are verbatim or have
+    ``min_words`` words besides their slots. An item of fewer than ``min_words`` tokens in all matches nothing.
+    Null and empty texts match nothing, and repeated rows on either side count once.
     Texts of any length count whole, an empty table gives an empty result, and other columns have no effect.
     """
 
@@ -76,6 +80,7 @@ def benchmark_matches(
         _windows(items, widths, lambda hashes: np.arange(len(hashes)))
         .join(items.drop("text"), [*KEY, "width"])
         .where(F.col("width") - F.size("slots") >= min_words)
+        .distinct()
         .select("window", *KEY, "item_tokens", "place", "slots", is_refrain)
         .toDF("window", "item", "wording", "item_tokens", "item_place", "given", "refrain"),
         windows=F.count("*"),
@@ -119,7 +124,7 @@ def _patterns(windows: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int], select: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``_WINDOWS`` of both readings of each text, as far as ``select`` picks their hashes."""
+    """The ``_WINDOWS`` of all readings of each text, as far as ``select`` picks their hashes."""
 
     def cut(block: Texts, rows: pa.RecordBatch) -> Columns:
         tokens, parts = read_tokens(block), []

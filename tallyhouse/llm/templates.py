@@ -72,12 +72,13 @@ class Tokens:
     bounds: np.ndarray
 
     def readings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The template with placeholders for its slots, and the kinds of its tokens; then both without names.
+        """The template with placeholders for its slots, and its tokens' kinds; then without names; then literally.
 
-        Names are told by their capital, so it takes the second reading to match a copy in another case.
+        Names are told by their capital, so it takes the second reading to match a copy in another case. The
+        third has no slots at all, so it matches a verbatim copy however many numbers, names and units that holds.
         """
         placeholders = mix(np.arange(4))
-        for kinds in (self.kinds, self.kinds * (self.kinds != NAME)):
+        for kinds in (self.kinds, self.kinds * (self.kinds != NAME), np.full_like(self.kinds, WORD)):
             template, slots = self.values.copy(), np.flatnonzero(kinds)
             template[slots] = placeholders[kinds[slots]]
             yield template, kinds

@@ -159,6 +159,25 @@ def test_benchmark_items_are_found_under_consistent_changes_only(spark):
     assert unordered(kept) == unordered(row for row in docs.collect() if row.doc_id not in leaks)
 
 
+def test_verbatim_copies_of_items_that_are_mostly_numbers_are_found(spark):
+    # The questions are made up for the test.
+    items = {
+        1: "What is the median of 3, 8, 12, 15, 21, 22, 30, 41, 57?",
+        2: "What is 15% of 240?",
+        3: "Miles run: Alice 12, Bob 7, Carol 31, Dave 4",
+    }
+    leaks = [(number, f"{prose(number, 30)} 5. {item} {prose(-number, 30)}") for number, item in items.items()]
+    leaks += [(10 + number, item.upper()) for number, item in items.items()]
+    clean = [(20, "What is 20% of 310?"), (21, " ".join(map(str, range(60)))), (22, "3, 8, 12, 15, 21, 22, 30, 41, 57")]
+    docs, benchmark = frame(spark, leaks + clean), frame(spark, list(items.items()), "benchmark")
+
+    flagged = flag_contaminated(docs, benchmark).where("contaminated").collect()
+
+    whole = {1: [(1, 14, 14, False)], 2: [(2, 6, 6, False)], 3: [(3, 10, 10, False)]}
+    assert {row.doc_id: [match[:4] for match in row.matches] for row in flagged} == {n: whole[n % 10] for n, _ in leaks}
+    assert {row.doc_id for row in drop_contaminated(docs, benchmark).collect()} == {20, 21, 22}
+
+
 def test_periodic_items_and_texts_are_matched_without_pairing_their_repeats(spark):
     def verses(count: int, giver: str, taker: str) -> str:
         return " ".join(f"then {giver} hands {taker} all {number} plums" for number in range(count))
