@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.contracts.sales import SILVER
 from tallyhouse.functions.logic import any_of
+from tallyhouse.operators.keyed import lookup_join
 from tallyhouse.operators.silver import passes_quality
 from tallyhouse.plans.layers import movements_note
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.layer import JOURNAL
-from tallyhouse.storage.scratch import materialize, scratch_scope
+from tallyhouse.storage.scratch import materialize, materialize_measured, scratch_scope
 from tallyhouse.storage.table import Snapshot
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -26,19 +27,26 @@ def add_new_sales(warehouse: Warehouse, layer: str, sales: DataFrame) -> None:
     """
     table = warehouse.layer(layer)
     with warehouse.history.recording(Run(), layer):
-        base, new = table.snapshot(), sales.distinct()
-        if base.version:
-            new = materialize(new)
-            known = _known_ids(warehouse, layer, base)
-            # Narrowing the known ids first lets a small batch be broadcast in place of shuffling them.
-            new = new.join(known.where(_near_ids_of(new)).join(new, "sale_id", "left_semi"), "sale_id", "left_anti")
-        staged = table.stage(new, base)
+        base = table.snapshot()
+        new = _without_ids(sales, _known_ids(warehouse, layer, base)) if base.version else sales
+        staged = table.stage(new.distinct(), base)
         if staged.written["row_count"] or not base.version:
             table.extend(base, staged, movements_note(base, *staged.folders))
         else:
             table.discard_staged()
 
 
+def _without_ids(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """The sales whose id is not known. Ids are compared on their own, so that a redelivery moves no whole rows."""
+    ids = materialize(sales.select("sale_id", "sale_date").distinct())
+    # Narrowing the known ids first lets a small batch be broadcast in place of shuffling them.
+    seen = known.where(_near_ids_of(ids)).join(ids, "sale_id", "left_semi")
+    seen, counted = materialize_measured(seen, ids=F.count("*"))
+    if not counted["ids"]:
+        return sales
+    return lookup_join(sales, ids.select("sale_id").join(seen, "sale_id", "left_anti"), "sale_id", "left_semi")
+
+
 def _known_ids(warehouse: Warehouse, layer: str, base: Snapshot) -> DataFrame:
     table = warehouse.layer(layer)
     owners = [table.read(base), table.changes(base.notes.get(JOURNAL, [])), warehouse.archive.read()]

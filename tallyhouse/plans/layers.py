@@ -48,15 +48,20 @@ def in_stored_order(layer: str, rows: DataFrame) -> DataFrame:
 
 
 def overwrite_layer(
-    warehouse: Warehouse, layer: str, rows: DataFrame, run: Run | None = None, notes: Mapping[str, Any] | None = None
+    warehouse: Warehouse,
+    layer: str,
+    rows: DataFrame,
+    run: Run | None = None,
+    notes: Mapping[str, Any] | None = None,
+    arranged: bool = False,
 ) -> Table:
-    """Replace the layer with ``rows`` and add its metrics to the run history."""
+    """Replace the layer with ``rows``, which may be ``arranged`` by period, and add its metrics to the run history."""
     run, table = run or Run(), warehouse.layer(layer)
     with warehouse.history.recording(run, layer) as record:
         measures = bronze_measures() if layer == BRONZE else None
         # A run's ranking stays for as long as its record does, so it is not written among the table's other data.
         parent = "runs" if layer == TOP_PRODUCTS else "data"
-        staged = table.stage(in_stored_order(layer, rows), measures=measures, parent=parent)
+        staged = table.stage(in_stored_order(layer, rows), measures=measures, parent=parent, arranged=arranged)
         record.update(staged.written)
         if layer == SILVER:
             # Reading two columns back costs far less than summing decimals during the write.
@@ -79,7 +84,7 @@ def load_bronze(
     run, bronze = run or Run(), warehouse.bronze
     with warehouse.history.recording(run, BRONZE) as record:
         measures = bronze_measures() | {"bad_rows": F.count_if(any_null(SALE_COLUMNS))}
-        staged = bronze.stage(sales.select(*SALE_COLUMNS), measures=measures)
+        staged = bronze.stage(sales.select(*SALE_COLUMNS), measures=measures, arranged=bronze.lies_by_period(sales))
         repeated_keys = count_repeated_ids(bronze.read(staged), "sale_id")
         if staged.written["bad_rows"] or repeated_keys:
             bronze.discard_staged()
@@ -106,7 +111,8 @@ def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> T
     upstream = warehouse.layer(LAYERS[layer].upstream).require()
     snapshot = upstream.snapshot()
     rows = _DERIVATIONS[layer](upstream.read(snapshot))
-    return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot))
+    arranged = warehouse.layer(layer).lies_by_period(rows)
+    return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot), arranged)
 
 
 def keep_rejected_rows(warehouse: Warehouse) -> DataFrame:

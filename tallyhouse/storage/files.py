@@ -6,12 +6,18 @@ PySpark has no public file system API, so this is the one module that calls into
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+_settings_lock = Lock()
+_open_files_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -61,6 +67,23 @@ def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
+@contextmanager
+def writing_without_sort(spark: SparkSession, open_files: int) -> Iterator[None]:
+    """Let each task write to so many partitions at once, and sort only what is left if it meets more.
+
+    Of writes that overlap in time, the last to end restores the session's own setting.
+    """
+    with _settings_lock:
+        before = _open_files_before.setdefault(spark, [])
+        before.append(spark.conf.get(_OPEN_FILES))
+        spark.conf.set(_OPEN_FILES, max(open_files, int(before[-1])))
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_OPEN_FILES, before.pop())
+
+
 def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the last name in a folder that matches a glob pattern, if any does."""
     system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")

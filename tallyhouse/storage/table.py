@@ -11,6 +11,7 @@ never read. Finding and pruning partitions is left to Spark.
 import dataclasses
 import json
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from urllib.parse import unquote
@@ -36,6 +37,9 @@ BY_MONTH = by_month_of("sale_date")
 # The period of rows without a date, and of all rows of a table without partitioning.
 NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows are written without a shuffle if a task then makes at most so many files on average, of at least so many rows.
+_FILES_PER_TASK, _ROWS_PER_FILE = 16, 20_000
+
 # By table, the published folders that this application wrote. No others are ever removed.
 _published_here: dict[str, list[files.OwnFolder]] = {}
 
@@ -72,6 +76,14 @@ def read_folders(spark: SparkSession, paths: Sequence[str], types: Mapping[str,
     return spark.read.schema(schema_text(types)).option("recursiveFileLookup", True).parquet(*paths)
 
 
+def arranged_by_period(rows: DataFrame, partitioning: str) -> DataFrame:
+    """The rows with their ``period``, shuffled into the order in which they are written."""
+    # A rebalance gathers small periods into few files and splits a crowded one over many tasks.
+    gathered = rows.withColumn("period", F.expr(partitioning)).hint("rebalance", "period")
+    # In the order of its first column, a file lets a search for some ids skip most of it.
+    return gathered.sortWithinPartitions("period", gathered[0])
+
+
 class Table:
     """One table, written by one job at a time.
 
@@ -143,31 +155,43 @@ class Table:
         self._unpublished.append(files.OwnFolder(self.spark, f"{self.path}/{parent}", "write=id"))
         return self._unpublished[-1].path.removeprefix(f"{self.path}/")
 
+    def lies_by_period(self, rows: DataFrame, base: Snapshot | None = None) -> bool:
+        """Whether ``rows`` would give each period files of a fair size just as they are. Reads their dates."""
+        if not (partitioning := self._layout(base)):
+            return False
+        pieces = rows.select(F.spark_partition_id().alias("task"), F.expr(partitioning).alias("period"))
+        figures = F.count("*"), F.count_distinct("task"), F.sum("count")
+        ((count, tasks, size),) = pieces.groupBy("task", "period").count().agg(*figures).collect()
+        return count > 0 and count <= min(tasks * _FILES_PER_TASK, size / _ROWS_PER_FILE)
+
     def stage(
         self,
         rows: DataFrame,
         base: Snapshot | None = None,
         measures: Mapping[str, Column] | None = None,
         parent: str = "data",
+        arranged: bool = False,
     ) -> Snapshot:
         """Write ``rows`` where no reader sees them yet, laid out like ``base`` if they are to join it.
 
-        ``row_count`` and the aggregates in ``measures`` are evaluated during the write.
+        ``row_count`` and the aggregates in ``measures`` are evaluated during the write. Rows that are ``arranged``
+        already, as :meth:`lies_by_period` tells, are neither shuffled nor sorted.
         """
-        partitioning = base.partitioning if base else self._partitioning or self.snapshot().partitioning
+        partitioning = self._layout(base)
         declared = (F.col(name).cast(data_type) for name, data_type in self._types.items())
         rows = rows.select(*declared, *(name for name in rows.columns if name not in self._types))
         types = dict(rows.dtypes)
-        if partitioning:
-            # A rebalance gathers small periods into few files and splits a crowded one over many tasks.
-            rows = rows.withColumn("period", F.expr(partitioning)).hint("rebalance", "period")
+        if partitioning and arranged:
+            rows = rows.withColumn("period", F.expr(partitioning))
+        elif partitioning:
+            rows = arranged_by_period(rows, partitioning)
 
         observation, folder = Observation(), self.new_folder(parent)
         path, figures = self.path_of(folder), {"row_count": F.count("*"), **(measures or {})}
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
         if partitioning:
-            # In the order of its first column, a file lets a search for some ids skip most of it.
-            rows.sortWithinPartitions("period", rows[0]).write.parquet(path, "append", "period")
+            with files.writing_without_sort(rows.sparkSession, 2 * _FILES_PER_TASK) if arranged else nullcontext():
+                rows.write.parquet(path, "append", "period")
             periods = [unquote(name).removeprefix("period=") for name in files.subfolders(self.spark, path)]
         else:
             rows.write.parquet(path, "append")
@@ -208,6 +232,9 @@ class Table:
         """Make existing files with the declared columns the table's content, without copying them."""
         return self.publish(Snapshot(self._types, folders={files.full_path(self.spark, path): [NO_PERIOD]}))
 
+    def _layout(self, base: Snapshot | None) -> str | None:
+        return base.partitioning if base else self._partitioning or self.snapshot().partitioning
+
     def _succeed(self, previous: Snapshot, content: Snapshot) -> Snapshot:
         """Publish the next version. The previous one stays readable for the queries that are running on it."""
         published = dataclasses.replace(content, version=previous.version + 1)
