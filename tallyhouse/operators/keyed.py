@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import materialize
 
+# A sieve has at most two to this power words of 64 bits, so it can be broadcast whatever the number of keys.
+_SIEVE_POWER = 20
+
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The last row of each key by ``order``, followed by any ``extra`` aggregates over the key's rows.
@@ -38,6 +41,23 @@ def splittable_join(rows: DataFrame, stored: DataFrame, on: str | list[str], how
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def sift(rows: DataFrame, stored: DataFrame, key: str, doubted: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not in ``stored``, and all other or ``doubted`` ones, without shuffling any.
+
+    Only the second part then needs a join. The sieve is a Bloom filter of bounded size: it never misses a stored
+    key, and holds back few others until there are some ten million. Beyond that, the second part slowly grows.
+    """
+    word = F.shiftrightunsigned("_hash", 64 - _SIEVE_POWER)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    hashes = stored.select(F.xxhash64(key).alias("_hash"))
+    sieve = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    hashed = rows.withColumn("_hash", F.xxhash64(F.col(key).try_cast(stored.schema[key].dataType)))
+    sifted = hashed.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    held_back = F.bitwise_not("_bits").bitwiseAND(bits).eqNullSafe(0) | F.lit(doubted).eqNullSafe(True)
+    clear, suspects = (sifted.where(side).drop("_hash", "_word", "_bits") for side in (~held_back, held_back))
+    return clear, suspects
+
+
 def count_repeated_ids(rows: DataFrame, name: str) -> int:
     """How many values occur more than once in an integer column that is expected to be unique.
 
@@ -45,8 +65,32 @@ def count_repeated_ids(rows: DataFrame, name: str) -> int:
     out in sequence barely shuffle. Only if that loses an id are they all counted one by one.
     """
     value = F.col(name).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-    words = rows.groupBy(F.shiftright(value, 6)).agg((F.count(value) - F.bit_count(F.bit_or(bit))).alias("lost"))
+    word, bit = _word_and_bit(value)
+    words = rows.groupBy(word).agg((F.count(value) - F.bit_count(F.bit_or(bit))).alias("lost"))
     if not words.where(F.col("lost") > 0).count():
         return 0
     return rows.groupBy(name).agg(F.count(name).alias("copies")).where(F.col("copies") > 1).count()
+
+
+def possibly_repeated_ids(rows: DataFrame, name: str, groups: Sequence[str]) -> DataFrame:
+    """Every value that occurs more than once within its group in an integer column, and a few that do not.
+
+    Ids are folded as in :func:`count_repeated_ids`, and one that occurs twice cancels out of an exclusive or.
+    Where that does not account for all the rows, each of the 64 neighbours that occurs at all is given.
+    """
+    word, bit = _word_and_bit(F.col(name).cast("bigint"))
+    present, even = F.bit_or(bit), F.bit_or(bit).bitwiseXOR(F.bit_xor(bit))
+    suspects = F.when(F.count(name) == F.bit_count(present) + F.bit_count(even), even).otherwise(present)
+    return (
+        rows.groupBy(*groups, word.alias("_word"))
+        .agg(suspects.alias("_suspects"))
+        .where("_suspects != 0")
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(_suspects, _bit) = 1")
+        .select(*groups, F.expr("shiftleft(_word, 6) + _bit").alias(name))
+    )
+
+
+def _word_and_bit(value: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    return F.shiftright(value, 6), bit
