@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import CHANGE_ORDER, latest_changes
+from tallyhouse.operators.keyed import sift
 from tallyhouse.sources.inputs import INPUTS
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.layer import JOURNAL, Layer
@@ -32,7 +33,8 @@ class PendingChanges:
 
     def affected(self, rows: DataFrame) -> DataFrame:
         """The rows of the sales that are about to change. The id range lets the scan skip other files."""
-        return rows.where(F.col("sale_id").between(*self.id_range)).join(self.latest, "sale_id", "left_semi")
+        _, suspects = sift(rows.where(F.col("sale_id").between(*self.id_range)), self.latest, "sale_id")
+        return suspects.join(self.latest, "sale_id", "left_semi")
 
 
 def absorbed_batches(layer: Layer) -> list[str]:

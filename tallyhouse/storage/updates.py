@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import sift
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import NO_PERIOD, Snapshot, Table
+from tallyhouse.storage.table import NO_PERIOD, Snapshot, Table, arranged_by_period
 
 
 def periods_of(base: Snapshot, rows: DataFrame) -> set[str]:
@@ -25,12 +26,18 @@ def replace_rows(
 ) -> Snapshot:
     """Take the ``old`` rows out of ``base`` and put the ``new`` ones in, in one step.
 
-    ``old`` needs only the key and the date by which the table is partitioned. It is read twice, so give
+    ``old`` needs only the key and the date by which the table is partitioned. It is read several times, so give
     it from storage. A row may move to another period, and a period that only gains rows is not rewritten.
+    Rows that stay are copied without a shuffle, unless their files are so small that they are better gathered.
     """
     periods = periods_of(base, old)
-    kept = table.read(base, periods).join(old, key, "left_anti")
-    return table.extend(base, table.stage(kept.unionByName(new, allowMissingColumns=True), base), notes, periods)
+    stored = table.read(base, periods)
+    untouched, suspects = sift(stored, old, key)
+    others = suspects.join(old, key, "left_anti").unionByName(new, allowMissingColumns=True)
+    if arranged := table.lies_by_period(stored, base):
+        others = arranged_by_period(others, base.partitioning).drop("period")
+    staged = table.stage(untouched.unionByName(others, allowMissingColumns=True), base, arranged=arranged)
+    return table.extend(base, staged, notes, periods)
 
 
 def gather_periods(table: Table) -> None:
