@@ -8,7 +8,7 @@ from tallyhouse.functions.logic import as_rows
 from tallyhouse.functions.money import TOTAL, sale_revenue, total
 from tallyhouse.functions.temporal import TIME, sale_month
 from tallyhouse.operators.changes import CHANGE_ORDER, usable_changes
-from tallyhouse.operators.keyed import latest_by, lookup_join
+from tallyhouse.operators.keyed import latest_by, lookup_join, sift, splittable_join
 from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.operators.silver import quality_filter
 from tallyhouse.storage.scratch import materialize
@@ -19,7 +19,7 @@ def sale_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
     The row in ``sales`` has no ``valid_from`` and the current version has no ``valid_to``. A delete
     ends a version without starting one. The changes are numbered across tasks and then paired by
-    number, so a sale that changes endlessly is never held by one task.
+    number, so a sale that changes endlessly is never held by one task. Sales without changes bypass the joins.
     """
     events = with_running_totals(
         usable_changes(changes).distinct(),
@@ -30,7 +30,10 @@ def sale_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     )
     endings = events.select("sale_id", (F.col("event_no") - 1).alias("event_no"), F.col("changed_at").alias("valid_to"))
 
-    originals = lookup_join(sales, endings.where(F.col("event_no") == 0), "sale_id", "left").select(
+    first_endings = materialize(endings.where(F.col("event_no") == 0).drop("event_no"))
+    unchanged, suspects = sift(sales.select(*SALE_COLUMNS), first_endings, "sale_id")
+    ended = splittable_join(suspects, first_endings, "sale_id", "left")
+    originals = ended.unionByName(unchanged, allowMissingColumns=True).select(
         *SALE_COLUMNS, F.lit(1).alias("version"), F.lit(None).cast(TIME).alias("valid_from"), "valid_to"
     )
     superseded = originals.where(F.col("valid_to").isNotNull()).select("sale_id", "version")
