@@ -7,7 +7,6 @@ must leave enough after it in both. Forms are therefore joined on their first fe
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,17 @@ from tallyhouse.llm.arrays import (
     bounds_of,
     cover_counts,
     from_binary,
-    from_lists,
     list_sums,
     mix,
     owners,
     ranges,
     run_starts,
+    to_binary,
     to_lists,
 )
 from tallyhouse.llm.corpus import KEY
-from tallyhouse.llm.spans import from_spans
+from tallyhouse.llm.lots import Lots, Values
+from tallyhouse.llm.spans import SPANS, from_spans
 from tallyhouse.llm.steps import keeps_only_result
 from tallyhouse.llm.texts import Columns, map_batches
 from tallyhouse.operators.keyed import lookup_join, splittable_join
@@ -37,11 +37,14 @@ from tallyhouse.storage.scratch import materialize
 # Each member flips one of the ``bits``. A probe's ``rest`` counts the members from itself on.
 _FORMS = (
     "id long, variant long, start long, form long, size long, bits long, "
-    "members array<long>, probes array<struct<shingle: long, rest: long>>"
+    "members binary, probes array<struct<shingle: long, rest: long>>"
+)
+# For each shingle: its ``uses`` if several ids have it, and whether an ``earlier`` or a ``later`` id does.
+_STRETCHES = (
+    f"id long, variant long, start long, shingles binary, settled {SPANS}, lot long, "
+    "uses binary, earlier binary, later binary"
 )
 _SHINGLES_AT_ONCE, _PASSAGES_AT_ONCE = 2**16, 2**11
-# Shingles are shuffled in this many shares, one after another, so that only one share is on disk at a time.
-_WAVES = 3
 
 # From a block of stretches and their bounds, four values per place: whether a passage may start there, whether
 # the shingle is a member, the largest passage for which it may be a probe, and the smallest that it would meet.
@@ -61,19 +64,18 @@ def similar_passages(stretches: DataFrame, width: int, percent: int) -> DataFram
         stretch, size = owners(span_bounds), bounds[-1]
         shifts = bounds[stretch] - rows["start"].to_numpy()[stretch]
         settled = cover_counts(*((edge + shifts).clip(bounds[stretch], bounds[stretch + 1]) for edge in edges), size)
-        return settled == 0, *_by_place(rows["shared"], bounds, "earlier"), np.full(size, width), np.zeros(size)
+        return settled == 0, from_binary(rows["earlier"], bool)[0], np.full(size, width), np.zeros(size)
 
     def offering(rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        sizes = _by_place(rows["wanted"], bounds, "largest", "smallest")
-        return np.ones(bounds[-1], bool), *_by_place(rows["shared"], bounds, "later"), *sizes
+        sizes = (from_binary(rows[name], np.int32)[0] for name in ("largest", "smallest"))
+        return np.ones(bounds[-1], bool), from_binary(rows["later"], bool)[0], *sizes
 
-    stretches = _with_shared_shingles(stretches)
-    seekers = materialize(_forms(stretches, seeking, width, percent))
+    lots = Lots(_with_shared_shingles(stretches), "shingles")
+    seekers = materialize(_forms(lots.rows, seeking, width, percent))
     largest = F.expr(f"max(nvl(rest * {100 + percent} DIV nullif({percent}, 0) - size, {width})) AS largest")
     wanted = seekers.select("size", F.inline("probes")).groupBy("shingle").agg(largest, F.min("size").alias("smallest"))
-    wanted = materialize(wanted)
-    marks = _gathered(stretches, "wanted", lambda occurrences: splittable_join(occurrences, wanted, "shingle"))
-    offers = materialize(_forms(stretches.join(marks, "stretch"), offering, width, percent))
+    marked = lots.apply(lots.look_up(wanted), _with_sizes, f"{_STRETCHES}, largest binary, smallest binary")
+    offers = _forms(marked, offering, width, percent)
     described = (F.first(name).alias(name) for name in ("size", "bits", "members", "probes"))
     sources = materialize(offers.groupBy("form").agg(F.min("id").alias("id"), *described))
     matched = lookup_join(seekers, _earliest_similar(seekers, sources, percent), "form")
@@ -85,20 +87,6 @@ def _alike(common: Column | np.ndarray, sizes: Column | np.ndarray, percent: int
     return common * (100 + percent) >= sizes * percent
 
 
-def _occurrences(stretches: DataFrame, wave: int) -> DataFrame:
-    """A row for every ``place`` in the stretches whose ``shingle`` belongs to the wave."""
-
-    def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, shingles, bounds in _stretch_blocks(batches):
-            places = np.flatnonzero(shingles % _WAVES == wave)
-            stretch = owners(bounds)[places]
-            named = {name: rows[name].take(stretch) for name in ("stretch", "id")}
-            yield named | {"place": (places - bounds[stretch]).astype(np.int32), "shingle": shingles[places]}
-
-    schema = "stretch long, id long, place int, shingle long"
-    return map_batches(stretches.select("stretch", "id", "shingles"), spell_out, schema)
-
-
 def _stretch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some stretches at a time, with their shingles and the bounds of those."""
     for batch in batches:
@@ -106,42 +94,28 @@ def _stretch_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Reco
             yield batch[part], *from_binary(batch["shingles"][part], np.int64)
 
 
-def _gathered(stretches: DataFrame, name: str, annotate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For each stretch, a list of the places of those occurrences that ``annotate`` keeps, and the columns it adds."""
-
-    @keeps_only_result
-    def gather(occurrences: DataFrame) -> DataFrame:
-        kept = annotate(occurrences).drop("id", "shingle")
-        return kept.groupBy("stretch").agg(F.collect_list(F.struct(*kept.drop("stretch").columns)).alias(name))
-
-    waves = reduce(DataFrame.union, (gather(_occurrences(stretches, wave)) for wave in range(_WAVES)))
-    return waves.groupBy("stretch").agg(F.flatten(F.collect_list(name)).alias(name))
-
-
-def _by_place(gathered: pa.Array, bounds: np.ndarray, *fields: str) -> Iterator[np.ndarray]:
-    """Fields of :func:`_gathered` lists for every place of a block; zero where none is listed."""
-    listed, list_bounds = from_lists(gathered)
-    places = bounds[owners(list_bounds)] + listed.field("place").to_numpy()
-    for name in fields:
-        values = listed.field(name).to_numpy(zero_copy_only=False)
-        spread = np.zeros(bounds[-1], values.dtype)
-        spread[places] = values
-        yield spread
-
-
 @keeps_only_result
 def _with_shared_shingles(stretches: DataFrame) -> DataFrame:
-    """The stretches, numbered, with the ``shared`` places whose shingles an ``earlier`` or ``later`` id has too."""
+    """Lots of ``_STRETCHES``."""
+
+    def mark(rows: pa.RecordBatch, bounds: np.ndarray, held: Values) -> Columns:
+        ids, shared = np.repeat(rows["id"].to_numpy(), np.diff(bounds)), held["uses"] > 0
+        return dict(zip(rows.column_names, rows.columns)) | {
+            # Uses only put the shingles in order, and any order will do as long as all passages follow it.
+            "uses": to_binary(held["uses"].astype(np.float32), bounds),
+            "earlier": to_binary(shared & (held["first"] < ids), bounds),
+            "later": to_binary(shared & (held["last"] > ids), bounds),
+        }
+
+    lots = Lots.of(stretches, "shingles")
+    return lots.apply(lots.holders(), mark, _STRETCHES)
 
-    def shared(occurrences: DataFrame) -> DataFrame:
-        holders = occurrences.groupBy("shingle").agg(
-            F.count("*").alias("uses"), F.min("id").alias("first"), F.max("id").alias("last")
-        )
-        held = lookup_join(occurrences, holders.where("first < last"), "shingle")
-        return held.selectExpr("*", "first < id AS earlier", "last > id AS later").drop("first", "last")
 
-    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-    return stretches.join(_gathered(stretches, "shared", shared), "stretch")
+def _with_sizes(rows: pa.RecordBatch, bounds: np.ndarray, wanted: Values) -> Columns:
+    """The stretches that hold a wanted shingle, with the ``largest`` and ``smallest`` sizes for each place."""
+    sizes = {name: to_binary(values.astype(np.int32), bounds) for name, values in wanted.items()}
+    kept = np.flatnonzero(list_sums(wanted["smallest"], bounds))
+    return {name: column.take(kept) for name, column in (dict(zip(rows.column_names, rows.columns)) | sizes).items()}
 
 
 def _forms(stretches: DataFrame, side: Side, width: int, percent: int) -> DataFrame:
@@ -150,7 +124,7 @@ def _forms(stretches: DataFrame, side: Side, width: int, percent: int) -> DataFr
     def describe(rows: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[Columns]:
         may_start, is_member, largest, smallest = side(rows, bounds)
         total, stretch = len(shingles), owners(bounds)
-        order = np.lexsort((shingles, *_by_place(rows["shared"], bounds, "uses")))
+        order = np.lexsort((shingles, from_binary(rows["uses"], np.float32)[0]))
         ranks, ends = np.argsort(order), np.arange(1, total + 1)
         # A place counts for the passages in which it is the first of its shingle.
         previous = np.where(run_starts(shingles[order]), -1, np.roll(order, 1))[ranks]
@@ -178,7 +152,7 @@ def _forms(stretches: DataFrame, side: Side, width: int, percent: int) -> DataFr
                 "form": list_sums(members, member_bounds) + mix(sizes[starts]).view(np.int64),
                 "size": sizes[starts],
                 "bits": flipped[1:] ^ flipped[:-1],
-                "members": to_lists(members, member_bounds),
+                "members": to_binary(members, member_bounds),
                 "probes": to_lists(probes, probe_bounds),
             }
             yield {name: column.take(np.flatnonzero(np.diff(probe_bounds))) for name, column in columns.items()}
@@ -190,11 +164,27 @@ def _forms(stretches: DataFrame, side: Side, width: int, percent: int) -> DataFr
     return map_batches(stretches, run, _FORMS)
 
 
+def _in_common(members: str, others: str) -> Column:
+    """How many members two forms share."""
+
+    @F.arrow_udf("long")
+    def count(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        common = np.zeros(len(ours), np.int64)
+        for part in blocks(np.diff(from_binary(ours, np.int64)[1]), _SHINGLES_AT_ONCE):
+            sides, bounds = zip(*(from_binary(side[part], np.int64) for side in (ours, theirs)))
+            shingles, pairs = np.concatenate(sides), np.concatenate([owners(each) for each in bounds])
+            keys = np.sort(pairs << 32 | np.unique(shingles, return_inverse=True)[1])
+            common[part] = np.bincount(keys[~run_starts(keys)] >> 32, minlength=part.stop - part.start)
+        return pa.array(common)
+
+    return count(members, others)
+
+
 def _earliest_similar(seekers: DataFrame, sources: DataFrame, percent: int) -> DataFrame:
     """For each ``form`` of the seekers, the smallest id of a source that is enough like it, as ``source_id``."""
 
     def probes(forms: DataFrame) -> DataFrame:
-        return forms.select("id", "form", "size", "bits", F.size("members").alias("count"), F.inline("probes"))
+        return forms.select("id", "form", "size", "bits", F.expr("length(members) DIV 8 AS count"), F.inline("probes"))
 
     def of_source(rows: DataFrame) -> DataFrame:
         return rows.withColumnsRenamed({name: f"source_{name}" for name in rows.columns if name != "shingle"})
@@ -212,7 +202,7 @@ def _earliest_similar(seekers: DataFrame, sources: DataFrame, percent: int) -> D
     with_ours = lookup_join(pairs, paired.select("form", "size", "members").dropDuplicates(["form"]), "form")
     return (
         splittable_join(with_ours, of_source(sources), "source_form")
-        .where(_alike(F.size(F.array_intersect("members", "source_members")), sizes, percent))
+        .where(_alike(_in_common("members", "source_members"), sizes, percent))
         .groupBy("form")
         .agg(F.min("source_id").alias("source_id"))
     )

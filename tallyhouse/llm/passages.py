@@ -13,7 +13,7 @@ So nothing is removed without proof, and no verbatim repeat is overlooked. An ed
 too few of its min-hashes agree with its source's.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,6 @@ from tallyhouse.llm.arrays import (
     blocks,
     bounds_of,
     from_binary,
-    from_lists,
     merge_intervals,
     mix,
     owners,
@@ -36,14 +35,17 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.compact_windows import compact_windows, passage_overlaps
 from tallyhouse.llm.corpus import KEY, keyed
+from tallyhouse.llm.lots import Lots, Values
 from tallyhouse.llm.passage_join import similar_passages
 from tallyhouse.llm.spans import SPANS, from_spans, to_spans, united_spans, without_spans
 from tallyhouse.llm.steps import keeps_only_result
 from tallyhouse.llm.texts import Columns, Texts, map_batches, map_texts, text_blocks
-from tallyhouse.operators.keyed import lookup_join, splittable_join
+from tallyhouse.operators.keyed import splittable_join
 from tallyhouse.storage.scratch import materialize
 
 _SOURCE = ["source_id", "source_variant"]
+# The compact windows of a text. An extent holds a window's centre, and how far before that its passages start.
+_WINDOWS = "id long, variant long, signatures binary, extents binary"
 # The passages that start at ``start`` up to ``end`` face those that start at ``source_start`` and after.
 _CANDIDATES = "id long, variant long, start long, end long, source_id long, source_variant long, source_start long"
 # Sources are excerpted in tiles of this many passages, so one that is copied often is still read only once.
@@ -117,7 +119,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """
     texts = keyed(docs).select(*KEY, "text")
     windows = _shared_windows(texts, rule)
-    verified = _verified(_candidates(_matches(windows), rule), texts, rule)
+    verified = _verified(_candidates(windows, rule), texts, rule)
     found = verified.unionByName(_remaining_repeats(windows, verified, texts, rule))
     return found.groupBy(KEY).agg(
         united_spans().alias("word_spans"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
@@ -125,7 +127,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
 
 def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row per compact window: its ``signature``, and in ``extent`` its centre and how far back passages start."""
+    """The ``_WINDOWS`` of each text that has any."""
 
     def find(block: Texts, rows: pa.RecordBatch) -> Columns:
         shingles, bounds = rule.shingles(block)
@@ -134,81 +136,68 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         function = np.repeat(np.arange(rule.hashes), [len(tree[0]) for tree in trees])
         first, last = np.maximum(left, centre - rule.width + 1), np.minimum(centre, right - rule.width)
         text = owners(bounds)[centre]
+        signatures = shingles[centre].view(np.int64) * _MAX_HASHES + function
+        extents = (centre - bounds[text]) << 32 | (centre - first) << 16 | (centre - last)
+        order, counts = np.argsort(centre), np.bincount(text)
+        filled = np.flatnonzero(counts)
         return {
-            **{name: rows[name].take(text) for name in KEY},
-            "signature": shingles[centre].view(np.int64) * _MAX_HASHES + function,
-            "extent": (centre - bounds[text]) << 32 | (centre - first) << 16 | (centre - last),
+            **{name: rows[name].take(filled) for name in KEY},
+            "signatures": to_binary(signatures[order], bounds_of(counts[filled])),
+            "extents": to_binary(extents[order], bounds_of(counts[filled])),
         }
 
-    return map_texts(texts, find, "id long, variant long, signature long, extent long")
-
+    return map_texts(texts, find, _WINDOWS)
 
-@keeps_only_result
-def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose signature several ids have, with the smallest of those as ``source_id``.
 
-    A window's passages start from ``start`` to ``end``. Windows are computed twice rather than stored, as most
-    of them turn out to be unique.
-    """
-    holders = _windows(texts, rule).groupBy("signature").agg(F.min("id").alias("source_id"), F.max("id").alias("last"))
-    shared = materialize(holders.where("source_id < last").drop("last"))
-    return splittable_join(_windows(texts, rule), shared.hint("shuffle_hash"), "signature").selectExpr(
-        *KEY,
-        "signature",
-        "source_id",
-        "shiftright(extent, 32) AS centre",
-        "shiftright(extent, 32) - (shiftright(extent, 16) & 65535) AS start",
-        "shiftright(extent, 32) - (extent & 65535) + 1 AS end",
-    )
+def _reach(extents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centres of windows, and the starts and ends of the intervals in which their passages start."""
+    centres = extents >> 32
+    return centres, centres - (extents >> 16 & 0xFFFF), centres - (extents & 0xFFFF) + 1
 
 
-def _matches(windows: DataFrame) -> DataFrame:
-    """The later windows of each signature, with the ``shift`` that aligns them with its source's widest one.
-
-    The passages from ``common_start`` to ``common_end`` then face passages of that window.
-    """
-    widest = F.min(F.struct(F.expr("start - end"), "variant", "centre", "start", "end"))
-    sources = windows.where("id = source_id").groupBy("signature").agg(widest.alias("source"))
-    shift = F.col("source.centre") - F.col("centre")
-    return lookup_join(windows.where("id > source_id"), sources, "signature").withColumns(
-        {
-            "common_start": F.greatest("start", F.col("source.start") - shift),
-            "common_end": F.least("end", F.col("source.end") - shift),
-            "source_variant": F.col("source.variant"),
-            "shift": shift,
+@keeps_only_result
+def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Lots of the ``_WINDOWS`` whose signature several ids have. Those that a smaller id has too are ``repeats``."""
+
+    def keep_shared(rows: pa.RecordBatch, bounds: np.ndarray, held: Values) -> Columns:
+        shared = held["uses"] > 0
+        fields = {name: from_binary(rows[name], np.int64)[0] for name in ("signatures", "extents")}
+        fields["repeats"] = np.repeat(rows["id"].to_numpy(), np.diff(bounds)) > held["first"]
+        counts = np.diff(bounds_of(shared)[bounds])
+        filled = np.flatnonzero(counts)
+        return {
+            **{name: rows[name].take(filled) for name in (*KEY, "lot")},
+            **{name: to_binary(values[shared], bounds_of(counts[filled])) for name, values in fields.items()},
         }
-    )
-
-
-def _by_document(
-    rows: DataFrame, fields: Sequence[str], compute: Callable[..., tuple[np.ndarray, Columns]], schema: str
-) -> DataFrame:
-    """Call ``compute(text, *fields)`` on the distinct rows of whole documents, which their lengths bound.
 
-    ``text`` numbers the documents. It returns such a number for each row of its result, and the other columns.
-    """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for part in blocks(batch["rows"].value_lengths().to_numpy(), _VALUES_AT_ONCE):
-                found, bounds = from_lists(batch["rows"][part])
-                text, columns = compute(owners(bounds), *(found.field(name).to_numpy() for name in fields))
-                yield {**{name: batch[name][part].take(text) for name in KEY}, **columns}
-
-    return map_batches(rows.groupBy(KEY).agg(F.collect_set(F.struct(*fields)).alias("rows")), run, schema)
+    lots = Lots.of(_windows(texts, rule), "signatures")
+    return lots.apply(lots.holders(), keep_shared, f"{_WINDOWS}, repeats binary, lot long")
 
 
 @keeps_only_result
-def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``_CANDIDATES`` that the matches of enough hash functions propose."""
-
-    def propose(text: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, Columns]:
-        _, starts, ends, *facing = columns
+def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``_CANDIDATES`` that enough hash functions propose, by aligning each window with its source's widest one."""
+    precedence = ["source_id", "narrowness", "source_variant", "extent"]
+
+    def offer(rows: pa.RecordBatch, bounds: np.ndarray) -> Values:
+        ids, variants = (np.repeat(rows[name].to_numpy(), np.diff(bounds)) for name in KEY)
+        extents, _ = from_binary(rows["extents"], np.int64)
+        _, starts, ends = _reach(extents)
+        return dict(zip(precedence, (ids, starts - ends, variants, extents)))
+
+    def propose(rows: pa.RecordBatch, bounds: np.ndarray, sources: Values) -> Columns:
+        repeats = np.flatnonzero(from_binary(rows["repeats"], bool)[0])
+        centres, starts, ends = _reach(from_binary(rows["extents"], np.int64)[0][repeats])
+        source_centres, source_starts, source_ends = _reach(sources["extent"][repeats])
+        text, shifts = owners(bounds)[repeats], source_centres - centres
+        facing = np.maximum(starts, source_starts - shifts), np.minimum(ends, source_ends - shifts)
         kept = _has_votes(text, starts, ends, np.ones_like(text), rule.votes) & (facing[0] < facing[1])
-        return _along_alignments(*(column[kept] for column in (text, *facing)))
+        matches = text, *facing, *(sources[name][repeats] for name in _SOURCE), shifts
+        text, columns = _along_alignments(*(column[kept] for column in matches))
+        return {**{name: rows[name].take(text) for name in KEY}, **columns}
 
-    fields = ["signature", "start", "end", "common_start", "common_end", *_SOURCE, "shift"]
-    return _by_document(matches, fields, propose, _CANDIDATES)
+    lots = Lots(windows, "signatures")
+    return lots.apply(lots.least([*KEY, "extents"], offer, precedence), propose, _CANDIDATES)
 
 
 def _has_votes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, votes: np.ndarray, needed: int) -> np.ndarray:
@@ -299,16 +288,28 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
 def _unsettled(windows: DataFrame, settled: DataFrame, rule: PassageRule) -> DataFrame:
     """Each ``excerpt`` of the windows that share a min-hash with a passage which has the votes and still stays."""
 
-    def voted(text: np.ndarray, signatures: np.ndarray, *intervals: np.ndarray) -> tuple[np.ndarray, Columns]:
-        wanted = _has_votes(text, *intervals, rule.votes)
-        return text[wanted], {"signature": signatures[wanted]}
-
-    ballots = windows.where("id > source_id").selectExpr(*KEY, "signature", "start", "end", "1 AS votes")
-    vetoes = settled.selectExpr(*KEY, "0L", "inline(settled)", f"-{rule.hashes}")
-    fields, schema = ballots.drop(*KEY).columns, "id long, variant long, signature long"
-    signatures = _by_document(ballots.union(vetoes), fields, voted, schema).select("signature").distinct()
-    holders = lookup_join(windows, signatures, "signature").withColumn("end", F.col("end") + rule.width - 1)
-    return holders.groupBy(KEY).agg(united_spans().alias("spans")).select(*KEY, F.explode("spans").alias("excerpt"))
+    def voted(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part in blocks(np.diff(from_binary(batch["repeats"], bool)[1]), _VALUES_AT_ONCE):
+                rows = batch[part]
+                (repeats, bounds), (*spans, vetoed) = from_binary(rows["repeats"], bool), from_spans(rows["settled"])
+                signatures, extents = (from_binary(rows[name], np.int64)[0] for name in ("signatures", "extents"))
+                _, starts, ends = _reach(extents[repeats])
+                ballots = owners(bounds)[repeats], starts, ends, np.ones_like(starts)
+                vetoes = owners(vetoed), *spans, np.full(vetoed[-1], -rule.hashes)
+                wanted = _has_votes(*map(np.concatenate, zip(ballots, vetoes)), rule.votes)
+                yield {"signature": signatures[repeats][wanted[: len(starts)]]}
+
+    def excerpt(rows: pa.RecordBatch, bounds: np.ndarray, answers: Values) -> Columns:
+        wanted = np.flatnonzero(answers["wanted"])
+        _, starts, ends = _reach(from_binary(rows["extents"], np.int64)[0][wanted])
+        text, *edges = merge_intervals(owners(bounds)[wanted], starts, ends + rule.width - 1)
+        excerpts = pa.StructArray.from_arrays(edges, ["start", "end"])
+        return {**{name: rows[name].take(text) for name in KEY}, "excerpt": excerpts}
+
+    signatures = map_batches(windows.drop("lot").join(settled, KEY, "left"), voted, "signature long").distinct()
+    lots, schema = Lots(windows, "signatures"), "id long, variant long, excerpt struct<start: long, end: long>"
+    return lots.apply(lots.look_up(signatures.withColumn("wanted", F.lit(1))), excerpt, schema)
 
 
 def _remaining_repeats(windows: DataFrame, verified: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
