@@ -9,10 +9,12 @@ from tallyhouse.functions.logic import as_rows, first_label
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.temporal import sale_month
 from tallyhouse.operators.gold import product_totals, with_product_rank
-from tallyhouse.operators.keyed import lookup_join
+from tallyhouse.operators.keyed import splittable_join
 from tallyhouse.operators.ordering import with_running_totals
 from tallyhouse.storage.scratch import materialize, materialize_measured
 
+_CEILINGS_PER_TASK = 2**18
+
 
 def regional_top_products(silver: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` ranks of each region and month, with each product's rank in the month before."""
@@ -62,23 +64,26 @@ def contending_totals(silver: DataFrame, days: int, top: int, block_days: int) -
     and a product whose ceiling is under that bar cannot be.
     """
     earlier_blocks = math.ceil((days - 1) / block_days)
-    daily = materialize(
-        product_totals(silver.withColumn("day", F.unix_date("sale_date")), ["day"])
-        .toDF("day", "product", "revenue", "units")
-        .withColumn("block", F.floor(F.col("day") / block_days).cast("int"))
-    )
-    dates, reached = daily.select("block", "day").distinct(), F.sequence("block", F.col("block") + earlier_blocks)
-    ceilings = materialize(
-        daily.groupBy("product", "block")
-        .agg(F.sum("revenue").alias("earned"))
+    dated = silver.withColumn("day", F.unix_date("sale_date"))
+    dated = dated.withColumn("block", F.floor(F.col("day") / block_days).cast("int"))
+    dates = materialize(dated.select("block", "day").distinct())
+    reached = F.sequence("block", F.col("block") + earlier_blocks)
+    earnings = dated.groupBy("product", "block").agg(total("revenue").alias("earned"))
+    earnings, counted = materialize_measured(earnings, size=F.count("*"))
+    # Spark sizes tasks by the bytes that they read, which says nothing of how often those are then multiplied.
+    tasks = counted["size"] * (earlier_blocks + 1) // _CEILINGS_PER_TASK + 1
+    ceilings = (
+        earnings.repartition(tasks, "product")
         .withColumn("block", F.explode(reached))
         .groupBy("product", "block")
         .agg(F.sum("earned").alias("ceiling"))
     )
 
     def totals(chosen: DataFrame) -> DataFrame:
-        # Only the chosen products' days are multiplied, and only by the blocks that they were chosen for.
-        sales = lookup_join(daily, chosen.groupBy("product").agg(F.collect_list("block").alias("blocks")), "product")
+        # Only the chosen products are totalled by day, and multiplied only by the blocks that they were chosen for.
+        chosen = materialize(chosen.groupBy("product").agg(F.collect_list("block").alias("blocks")))
+        daily = product_totals(splittable_join(dated, chosen, "product", "left_semi"), ["block", "day"])
+        sales = splittable_join(daily.toDF("block", "day", "product", "revenue", "units"), chosen, "product")
         in_each_block = sales.withColumn("block", F.explode(F.array_intersect(reached, "blocks")))
         return _trailing_totals(in_each_block, days, block_days)
 
