@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import mean_amount, total
 from tallyhouse.operators.ordering import with_dense_rank
 
 
-def daily_revenue(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The revenue of each date that has sales, separately for each group in ``by``."""
-    return silver.groupBy(*by, "sale_date").agg(total("revenue").alias("daily_revenue"))
+def daily_revenue(silver: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """The revenue and any ``extra`` aggregates of each date that has sales, separately for each group in ``by``."""
+    return silver.groupBy(*by, "sale_date").agg(total("revenue").alias("daily_revenue"), *extra)
 
 
 def product_totals(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,9 +37,10 @@ def with_product_rank(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_dense_rank(totals, "total_revenue", "product", by)
 
 
-def daily_summary(silver: DataFrame, rows: int = 7) -> DataFrame:
-    """The rows of ``gold_daily_summary``."""
-    return with_rolling_mean(daily_revenue(silver), rows=rows)
+def daily_summary(silver: DataFrame, rows: int = 7, subtotals: bool = False) -> DataFrame:
+    """The rows of ``gold_daily_summary``, from the sales or from their ``subtotals`` with one row per date."""
+    daily = silver.select("sale_date", F.col("revenue").alias("daily_revenue")) if subtotals else daily_revenue(silver)
+    return with_rolling_mean(daily, rows=rows)
 
 
 def top_products(silver: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import PRICE, mean_amount, total
+from tallyhouse.operators.gold import daily_revenue
 
 
 def bronze_measures() -> dict[str, Column]:
@@ -14,14 +15,24 @@ def bronze_measures() -> dict[str, Column]:
     return {"date_range": F.concat(first, F.lit(" → "), last)}
 
 
-def silver_measures() -> dict[str, Column]:
-    """The revenue, and the mean price per sale whatever its quantity; both null for an empty layer."""
+def silver_measures(sales: Column | None = None) -> dict[str, Column]:
+    """The revenue, and the mean price per sale whatever its quantity; both null for an empty layer.
+
+    For rows that are subtotals, ``sales`` is the aggregate that counts the sales behind them.
+    """
+    prices = F.count("unit_price") if sales is None else sales
     return {
         "total_revenue": total("revenue"),
-        "avg_unit_price": mean_amount(F.sum("unit_price"), F.count("unit_price")).cast(PRICE),
+        "avg_unit_price": mean_amount(F.sum("unit_price"), prices).cast(PRICE),
     }
 
 
+def subtotals_by_date(silver: DataFrame) -> DataFrame:
+    """Each date's ``sale_count`` and summed ``revenue`` and ``unit_price``: all that a profile or summary needs."""
+    extra = F.count("*").alias("sale_count"), F.sum("unit_price").alias("unit_price")
+    return daily_revenue(silver, extra=extra).withColumnRenamed("daily_revenue", "revenue")
+
+
 def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
     """The exact number of rows, as a one-row table."""
     return _profile(rows, name, {})
@@ -32,9 +43,12 @@ def bronze_profile(bronze: DataFrame) -> DataFrame:
     return _profile(bronze, "rows_loaded", bronze_measures())
 
 
-def silver_profile(silver: DataFrame) -> DataFrame:
-    """One row: ``rows_enriched``, ``total_revenue`` and ``avg_unit_price``."""
-    return _profile(silver, "rows_enriched", silver_measures())
+def silver_profile(silver: DataFrame, subtotals: bool = False) -> DataFrame:
+    """One row: ``rows_enriched``, ``total_revenue`` and ``avg_unit_price``, from the sales or their ``subtotals``."""
+    if not subtotals:
+        return _profile(silver, "rows_enriched", silver_measures())
+    sales = F.zeroifnull(F.sum("sale_count"))
+    return _profile(silver, "_dates", {"rows_enriched": sales, **silver_measures(sales)}).drop("_dates")
 
 
 def gold_profile(summary: DataFrame, ranking: DataFrame) -> DataFrame:

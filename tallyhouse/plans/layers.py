@@ -1,6 +1,7 @@
 """Building one layer of a warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict
 from functools import reduce
 from typing import Any
@@ -13,7 +14,7 @@ from tallyhouse.functions.logic import any_null
 from tallyhouse.operators.gold import daily_summary, top_products
 from tallyhouse.operators.keyed import count_repeated_ids
 from tallyhouse.operators.listings import recent_sample
-from tallyhouse.operators.profiles import bronze_measures, silver_profile
+from tallyhouse.operators.profiles import bronze_measures, silver_profile, subtotals_by_date
 from tallyhouse.operators.silver import rejected_rows, to_silver
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.layer import JOURNAL
@@ -42,6 +43,24 @@ class LoadRefused(ValueError):
         self.repeated_keys = repeated_keys
 
 
+class SharedSubtotals:
+    """One version of silver summed by date, in a single scan for both its metrics and the daily summary."""
+
+    def __init__(self):
+        self._days: DataFrame | None = None
+
+    def of(self, silver: DataFrame) -> DataFrame:
+        """The subtotals, cached on first use. The calendar bounds their number, so one task can take them all."""
+        if self._days is None:
+            self._days = subtotals_by_date(silver).persist()
+        return self._days.coalesce(1)
+
+    def close(self) -> None:
+        """Release the cache."""
+        if self._days is not None:
+            self._days.unpersist()
+
+
 def in_stored_order(layer: str, rows: DataFrame) -> DataFrame:
     """Sort gold rows by date or by rank, so that a read of the top or the latest skips most files."""
     return rows.orderBy(*_ORDERS[layer]) if layer in _ORDERS else rows
@@ -54,6 +73,7 @@ def overwrite_layer(
     run: Run | None = None,
     notes: Mapping[str, Any] | None = None,
     arranged: bool = False,
+    subtotals: SharedSubtotals | None = None,
 ) -> Table:
     """Replace the layer with ``rows``, which may be ``arranged`` by period, and add its metrics to the run history."""
     run, table = run or Run(), warehouse.layer(layer)
@@ -64,8 +84,10 @@ def overwrite_layer(
         staged = table.stage(in_stored_order(layer, rows), measures=measures, parent=parent, arranged=arranged)
         record.update(staged.written)
         if layer == SILVER:
-            # Reading two columns back costs far less than summing decimals during the write.
-            record.update(silver_profile(table.read(staged)).drop("rows_enriched").collect()[0].asDict())
+            # Reading the amounts back costs far less than summing decimals during the write.
+            written = table.read(staged)
+            profile = silver_profile(subtotals.of(written), subtotals=True) if subtotals else silver_profile(written)
+            record.update(profile.drop("rows_enriched").collect()[0].asDict())
         elif layer == DAILY_SUMMARY:
             record["recent_sample"] = [row.asDict() for row in recent_sample(table.read(staged)).collect()]
         elif layer == TOP_PRODUCTS:
@@ -104,15 +126,30 @@ def movements_note(base: Snapshot, *folders: str) -> dict[str, Any]:
 
 
 @scratch_scope()
-def rebuild_layer(warehouse: Warehouse, layer: str, run: Run | None = None) -> Table:
+def rebuild_layer(
+    warehouse: Warehouse, layer: str, run: Run | None = None, subtotals: SharedSubtotals | None = None
+) -> Table:
     """Rebuild silver or a gold table alone from its stored upstream."""
     if LAYERS[layer].upstream is None:
         raise ValueError(f"{layer} has no upstream layer; load it from a source")
     upstream = warehouse.layer(LAYERS[layer].upstream).require()
     snapshot = upstream.snapshot()
-    rows = _DERIVATIONS[layer](upstream.read(snapshot))
+    stored = upstream.read(snapshot)
+    if subtotals and layer == DAILY_SUMMARY:
+        rows = daily_summary(subtotals.of(stored), subtotals=True)
+    else:
+        rows = _DERIVATIONS[layer](stored)
     arranged = warehouse.layer(layer).lies_by_period(rows)
-    return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot), arranged)
+    return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot), arranged, subtotals)
+
+
+def rebuild_layers(warehouse: Warehouse, layers: Sequence[str], run: Run) -> None:
+    """Rebuild the layers in build order. If silver and the daily summary are both among them, they share a scan."""
+    with closing(SharedSubtotals()) as subtotals:
+        shared = subtotals if SILVER in layers and DAILY_SUMMARY in layers else None
+        for layer in LAYERS:
+            if layer in layers:
+                rebuild_layer(warehouse, layer, run, shared)
 
 
 def keep_rejected_rows(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.contracts.sales import BRONZE, LAYERS
-from tallyhouse.plans.layers import BUILT_FROM, LoadRefused, load_bronze, rebuild_layer
+from tallyhouse.plans.layers import BUILT_FROM, LoadRefused, load_bronze, rebuild_layers
 from tallyhouse.sources.inputs import fingerprint, read_as
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.warehouse import Warehouse
@@ -47,8 +47,7 @@ def refresh(
         load_bronze(warehouse, sales, run, {BUILT_FROM: source_id})
     except LoadRefused as refusal:
         return RefreshReport(run, bad_rows=refusal.bad_rows, repeated_keys=refusal.repeated_keys)
-    for layer in layers[1:]:
-        rebuild_layer(warehouse, layer, run)
+    rebuild_layers(warehouse, layers[1:], run)
     return RefreshReport(run, layers)
 
 
@@ -76,6 +75,5 @@ def resume_refresh(warehouse: Warehouse, source: str) -> RefreshReport:
     attempts = max(snapshots[layer].notes.get("attempt", 1) for layer in complete)
     run = Run(snapshots[BRONZE].notes["run_id"], attempts + 1)
     remaining = [layer for layer in LAYERS if layer not in complete]
-    for layer in remaining:
-        rebuild_layer(warehouse, layer, run)
+    rebuild_layers(warehouse, remaining, run)
     return RefreshReport(run, remaining)
