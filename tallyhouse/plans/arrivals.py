@@ -1,5 +1,6 @@
 """Adding live sales to bronze or silver, each exactly once however often and however late it is delivered."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.contracts.sales import SILVER
 from tallyhouse.functions.logic import any_of
 from tallyhouse.operators.keyed import lookup_join
-from tallyhouse.operators.silver import passes_quality
+from tallyhouse.operators.silver import passes_quality, to_silver
 from tallyhouse.plans.layers import movements_note
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.layer import JOURNAL
@@ -19,32 +20,61 @@ from tallyhouse.storage.warehouse import Warehouse
 _MAX_ID_RANGES = 16
 
 
+@dataclass(frozen=True)
+class BatchIds:
+    """Stored ``rows`` with every id of a batch, and the filter ``near`` by which a search for them skips files."""
+
+    rows: DataFrame
+    near: Column
+
+
+def batch_ids(sales: DataFrame) -> BatchIds:
+    """The ids of the sales. They serve for any part of the sales too, until the enclosing scratch scope ends."""
+    ids = materialize(sales.select("sale_id", "sale_date").distinct())
+    return BatchIds(ids.select("sale_id"), _near_ids_of(ids))
+
+
 @scratch_scope()
-def add_new_sales(warehouse: Warehouse, layer: str, sales: DataFrame) -> None:
+def add_new_sales(
+    warehouse: Warehouse, layer: str, sales: DataFrame, ids: BatchIds | None = None, in_bronze: Snapshot | None = None
+) -> Snapshot | None:
     """Append the sales whose id is not stored, archived or changed yet. Copies of a sale must be exact.
 
     A change decides its sale whenever the sale itself arrives, so one that was deleted does not come back.
+
+    If every sale was new, this returns the write that holds them. Given bronze's as ``in_bronze``, silver reads
+    the same sales from there, where their copies are gone and they lie by period already.
     """
     table = warehouse.layer(layer)
     with warehouse.history.recording(Run(), layer):
         base = table.snapshot()
-        new = _without_ids(sales, _known_ids(warehouse, layer, base)) if base.version else sales
-        staged = table.stage(new.distinct(), base)
+        if in_bronze:
+            sales = to_silver(warehouse.bronze.read(in_bronze))
+            # The rejected sales have just become known, which must not send all others through a join.
+            ids = ids and BatchIds(sales.select("sale_id"), ids.near)
+        new = sales
+        if base.version:
+            new = _without_ids(sales, ids or batch_ids(sales), _known_ids(warehouse, layer, base))
+        all_new = new is sales
+        if in_bronze:
+            staged = table.stage(new, base, arranged=all_new and table.can_mirror(in_bronze, base))
+        else:
+            staged = table.stage(new.distinct(), base)
         if staged.written["row_count"] or not base.version:
             table.extend(base, staged, movements_note(base, *staged.folders))
         else:
             table.discard_staged()
+    return staged if all_new and staged.written["row_count"] else None
 
 
-def _without_ids(sales: DataFrame, known: DataFrame) -> DataFrame:
+def _without_ids(sales: DataFrame, ids: BatchIds, known: DataFrame) -> DataFrame:
     """The sales whose id is not known. Ids are compared on their own, so that a redelivery moves no whole rows."""
-    ids = materialize(sales.select("sale_id", "sale_date").distinct())
     # Narrowing the known ids first lets a small batch be broadcast in place of shuffling them.
-    seen = known.where(_near_ids_of(ids)).join(ids, "sale_id", "left_semi")
+    seen = known.where(ids.near).join(ids.rows, "sale_id", "left_semi")
     seen, counted = materialize_measured(seen, ids=F.count("*"))
     if not counted["ids"]:
         return sales
-    return lookup_join(sales, ids.select("sale_id").join(seen, "sale_id", "left_anti"), "sale_id", "left_semi")
+    return lookup_join(sales, ids.rows.join(seen, "sale_id", "left_anti"), "sale_id", "left_semi")
 
 
 def _known_ids(warehouse: Warehouse, layer: str, base: Snapshot) -> DataFrame:

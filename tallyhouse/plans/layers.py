@@ -17,7 +17,7 @@ from tallyhouse.operators.listings import recent_sample
 from tallyhouse.operators.profiles import bronze_measures, silver_profile, subtotals_by_date
 from tallyhouse.operators.silver import rejected_rows, to_silver
 from tallyhouse.storage.history import Run
-from tallyhouse.storage.layer import JOURNAL
+from tallyhouse.storage.layer import JOURNAL, has_revisions
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import Snapshot, Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -133,13 +133,13 @@ def rebuild_layer(
     if LAYERS[layer].upstream is None:
         raise ValueError(f"{layer} has no upstream layer; load it from a source")
     upstream = warehouse.layer(LAYERS[layer].upstream).require()
-    snapshot = upstream.snapshot()
+    table, snapshot = warehouse.layer(layer), upstream.snapshot()
     stored = upstream.read(snapshot)
     if subtotals and layer == DAILY_SUMMARY:
         rows = daily_summary(subtotals.of(stored), subtotals=True)
     else:
         rows = _DERIVATIONS[layer](stored)
-    arranged = warehouse.layer(layer).lies_by_period(rows)
+    arranged = (table.can_mirror(snapshot) and not has_revisions(snapshot)) or table.lies_by_period(rows)
     return overwrite_layer(warehouse, layer, rows, run, derived_notes(snapshot), arranged, subtotals)
 
 

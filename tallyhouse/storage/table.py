@@ -155,6 +155,10 @@ class Table:
         self._unpublished.append(files.OwnFolder(self.spark, f"{self.path}/{parent}", "write=id"))
         return self._unpublished[-1].path.removeprefix(f"{self.path}/")
 
+    def can_mirror(self, other: Snapshot, base: Snapshot | None = None) -> bool:
+        """Whether ``other`` is a single write in this table's layout, whose rows are thus arranged. Reads none."""
+        return len(other.folders) == 1 and other.partitioning is not None and other.partitioning == self._layout(base)
+
     def lies_by_period(self, rows: DataFrame, base: Snapshot | None = None) -> bool:
         """Whether ``rows`` would give each period files of a fair size just as they are. Reads their dates."""
         if not (partitioning := self._layout(base)):

@@ -15,11 +15,12 @@ from tallyhouse.contracts.sales import BRONZE, DAILY_SUMMARY, LAYERS, SALE_COLUM
 from tallyhouse.functions.logic import any_null
 from tallyhouse.operators import intake
 from tallyhouse.operators.keyed import latest_by
-from tallyhouse.plans.arrivals import add_new_sales
+from tallyhouse.plans.arrivals import add_new_sales, batch_ids
 from tallyhouse.plans.corrections import revise_silver
 from tallyhouse.plans.incremental import catch_up_gold
 from tallyhouse.storage.history import Run
 from tallyhouse.storage.layer import LOOSE_DELIVERIES, Layer
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.table import by_month_of
 from tallyhouse.storage.updates import insert_unseen
 from tallyhouse.storage.warehouse import Warehouse
@@ -86,15 +87,19 @@ def update_warehouse(warehouse: Warehouse, feed: DataFrame, interval: str | None
     return _follow_feed(warehouse, "update_warehouse", list(LAYERS), feed, interval)
 
 
+@scratch_scope()
 def take_live_sales(warehouse: Warehouse, feed: DataFrame, layers: Sequence[str] = tuple(LAYERS)) -> None:
     """Carry some rows of the feed into silver and the other named layers. Repeating any part changes nothing."""
     set_aside = invalid_sales(feed.where(any_null(FEED_COLUMNS)) if BRONZE in layers else feed)
     insert_unseen(warehouse.table(INVALID_SALES, partitioning=by_month_of("sent_at")), set_aside, "sale_id")
+    ids = in_bronze = None
     for layer in layers:
         if layer == BRONZE:
-            add_new_sales(warehouse, BRONZE, complete_sales(feed).select(*SALE_COLUMNS))
+            sales = complete_sales(feed).select(*SALE_COLUMNS)
+            ids = batch_ids(sales) if warehouse.bronze.exists() else None
+            in_bronze = add_new_sales(warehouse, BRONZE, sales, ids)
         elif layer == SILVER:
-            add_new_sales(warehouse, SILVER, valid_sales(feed).select(*LAYERS[SILVER].columns))
+            add_new_sales(warehouse, SILVER, valid_sales(feed).select(*LAYERS[SILVER].columns), ids, in_bronze)
         else:
             catch_up_gold(warehouse, layer)
 
